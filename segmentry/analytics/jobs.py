@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.analytics import campaigns, definitions, estimates, journeys, product, segments
+from segmentry.job_inputs import current_mart, next_staged_extract, staged_extract
 from segmentry.operators.consent import eligible_customers
 from segmentry.operators.customers import upgrade_outcomes
-from segmentry.operators.jobs import current_mart, next_staged_extract, staged_extract
 from segmentry.operators.metrics import customer_metrics
 from segmentry.plans.backfill import daily_metrics
 from segmentry.reporting_dates import AS_OF, HISTORY_DATES

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from segmentry.audiences import activation, explorer, exports, households
 from segmentry.audiences.explorer import AudienceFilter
-from segmentry.operators.jobs import current_mart, next_mart, staged_extract
+from segmentry.job_inputs import current_mart, next_mart, staged_extract
 from segmentry.plans.jobs import mart_upsert
 from segmentry.reporting_dates import AS_OF
 from segmentry.schemas import OPEN_RATE, PLANS, SEGMENT_FLAGS

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.compliance import consent, sends
-from segmentry.operators.jobs import next_staged_extract, staged_extract
+from segmentry.job_inputs import next_staged_extract, staged_extract
 from segmentry.sources.extract import read_extract
 
 

@@ -10,9 +10,13 @@ ID_PREFIX = "CUST_"
 ID_DIGITS = 6
 
 
-def fold_case(text: Column | str) -> Column:
-    """Lower-case by Unicode's own rules; plain ``lower`` follows the JVM's locale."""
-    return F.lower(F.collate(text, "UNICODE")).cast("string")
+def fold_case(text: str, usual: Iterable[str] = ()) -> Column:
+    """A column or SQL expression lower-cased by Unicode's own rules, whatever the JVM's locale.
+
+    Values among the ``usual`` ones, which must be lower case, skip the conversion.
+    """
+    folded = f"string(lower(collate({text}, 'UNICODE')))"
+    return F.expr(f"IF({text} IN ({quoted_list(usual)}), {text}, {folded})" if usual else folded)
 
 
 def trimmed_customer_id(raw_id: Column | str) -> Column:
@@ -31,12 +35,12 @@ def blank_as_null(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def email_key(email: Column | str) -> Column:
+def email_key(email: str) -> Column:
     """The form in which two spellings of an address are equal; null if nothing is left."""
-    return blank_as_null(fold_case(F.trim(email)))
+    return blank_as_null(fold_case(f"trim({email})"))
 
 
-def phone_key(phone_number: Column | str) -> Column:
+def phone_key(phone_number: str) -> Column:
     """The digits of a phone number; null if it has none."""
     return blank_as_null(F.regexp_replace(phone_number, "[^0-9]", ""))
 

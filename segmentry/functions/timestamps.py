@@ -41,9 +41,14 @@ def read_clock(spark: SparkSession, pinned: Moment | None = None) -> datetime:
     return spark.sql("SELECT localtimestamp()").first()[0]
 
 
+def timestamp_sql(value: Moment) -> str:
+    """A zoneless timestamp literal, for use in SQL text."""
+    return f"TIMESTAMP_NTZ '{to_moment(value)}'"
+
+
 def timestamp(value: Moment) -> Column:
     """A zoneless timestamp literal."""
-    return F.expr(f"TIMESTAMP_NTZ '{to_moment(value)}'")
+    return F.expr(timestamp_sql(value))
 
 
 def days(count: int) -> Column:

@@ -7,9 +7,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from segmentry.job_inputs import current_mart, next_staged_extract, staged_extract
 from segmentry.learning import behaviour, propensity, responses, uplift
 from segmentry.learning.scorecards import StoredModel
-from segmentry.operators.jobs import current_mart, next_staged_extract, staged_extract
 from segmentry.reporting_dates import AS_OF, PREVIOUS_MONTH_END
 from segmentry.sources.warehouse import Warehouse
 

@@ -2,41 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from segmentry.functions.timestamps import Moment, timestamp, to_midnight
+from segmentry.functions.timestamps import Moment, to_midnight
+from segmentry.job_inputs import next_staged_extract, staged_extract
 from segmentry.operators import customers
 from segmentry.operators.activity import campaign_activity
 from segmentry.operators.consent import holders, known_grants, marketing_grants
 from segmentry.operators.metrics import customer_metrics, window_totals, with_roster
 from segmentry.operators.profiles import PREVIEW
-from segmentry.operators.segments import (
-    customer_segments,
-    flag_all_customers,
-    preview_segments,
-    winback_targets,
-)
-from segmentry.operators.staging import stage, stage_consents
-from segmentry.reporting_dates import AS_OF, NEXT_AS_OF
-from segmentry.sources.extract import Extract, read_extract, read_next_extract
-
-
-def staged_extract(spark: SparkSession, data_dir: str) -> Extract:
-    """The first extract, staged."""
-    return stage(read_extract(spark, data_dir))
-
-
-def next_staged_extract(spark: SparkSession, data_dir: str) -> Extract:
-    """The extract that follows it, staged."""
-    return stage(read_next_extract(spark, data_dir))
-
-
-def current_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the configured-date mart, for the jobs that report on it."""
-    return customer_segments(staged_extract(spark, data_dir), AS_OF)
-
-
-def next_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same from the next extract, at its own date."""
-    return customer_segments(next_staged_extract(spark, data_dir), NEXT_AS_OF)
+from segmentry.operators.segments import flag_all_customers, preview_segments, winback_targets
+from segmentry.operators.staging import stage_consents
+from segmentry.reporting_dates import AS_OF
+from segmentry.sources.extract import read_extract
 
 
 def metrics_preview(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> DataFrame:
@@ -63,7 +39,7 @@ def campaign_counts(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -
     """The deliveries and opens behind each customer's open rate."""
     staged = staged_extract(spark, data_dir)
     logged = with_roster(campaign_activity(staged.interactions), staged.customers)
-    totals = window_totals(logged.withColumn("as_of_timestamp", timestamp(to_midnight(as_of))))
+    totals = window_totals(logged, to_midnight(as_of))
     return totals.where("is_listed").select(
         "customer_id", "delivered_last_60_days", "opened_last_60_days"
     )

@@ -5,11 +5,15 @@ shuffle and a very busy account costs no more there than any other. Distinct
 active dates are bits in a word for that reason.
 """
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import timedelta
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segmentry.functions.measures import rate
-from segmentry.functions.timestamps import Moment, timestamp
+from segmentry.functions.timestamps import Moment, timestamp_sql, to_moment
 from segmentry.operators.activity import activity
 from segmentry.operators.frames import stack
 from segmentry.operators.profiles import DATED, Profile
@@ -22,7 +26,8 @@ CAMPAIGN_DAYS = 60
 TICKET_DAYS = 90
 
 _DATES_PER_WORD = 64
-_KEYS = ("customer_id", "as_of_timestamp")
+_DATE_BIT = f"shiftleft(1L, pmod(unix_date(to_date(ts)), {_DATES_PER_WORD}))"
+_MAXIMA = {"last_event_ts": "max(IF(events > 0, ts, NULL))", "is_listed": "max(ts IS NULL)"}
 
 
 def customer_metrics(tables: Extract, anchor: Moment, profile: Profile = DATED) -> DataFrame:
@@ -35,86 +40,117 @@ def metrics_from_activity(
     customers: DataFrame, logged: DataFrame, anchor: Moment, profile: Profile = DATED
 ) -> DataFrame:
     """The same metrics from an activity frame, whether row by row or reduced to days."""
-    anchored = with_roster(logged, customers).withColumn("as_of_timestamp", timestamp(anchor))
-    return finish_metrics(window_totals(anchored, profile).where("is_listed"), profile)
+    totals = window_totals(with_roster(logged, customers), anchor, profile)
+    return finish_metrics(totals.where("is_listed"), profile)
+
+
+def metrics_at_each(
+    logged: DataFrame, anchors: Sequence[Moment], past_only: bool = False
+) -> DataFrame:
+    """Configured-date metrics at several anchors, from one pass over activity with its roster.
+
+    With ``past_only``, recency too ignores the events after an anchor. Every row
+    is repeated for each anchor, so reduce the activity to days first.
+    """
+    lengths = {RECENT_DAYS, 2 * RECENT_DAYS, DATED.login_days, CAMPAIGN_DAYS, TICKET_DAYS}
+    edge_columns = {0: "as_of_timestamp"} | {n: f"since_{n}_days" for n in sorted(lengths)}
+
+    def edges(anchor: Moment) -> str:
+        fields = (f"{_days_before(anchor, n)} AS {name}" for n, name in edge_columns.items())
+        return f"struct({', '.join(fields)})"
+
+    anchored = logged.selectExpr("*", f"{_DATE_BIT} AS date_bit").selectExpr(
+        "*", f"inline(array({', '.join(map(edges, anchors))}))"
+    )
+    if past_only:
+        anchored = anchored.where("ts IS NULL OR ts <= as_of_timestamp")
+    totals = _Windows(edge_columns.__getitem__, DATED, "date_bit").counts() | _MAXIMA
+    grouped = _reduced(anchored, ["customer_id", "as_of_timestamp"], totals)
+    return finish_metrics(grouped.where("is_listed"))
 
 
 def with_roster(logged: DataFrame, customers: DataFrame) -> DataFrame:
     """Activity and one timeless row per customer row.
 
-    The extra rows give idle customers their totals and mark the ids that are
-    known, which spares the join to the customer table.
+    The extra rows give idle customers their totals and mark the known ids as
+    ``is_listed``, which spares the join to the customer table.
     """
-    return stack([logged, customers.select("customer_id").dropna()])
-
-
-def window_totals(anchored: DataFrame, profile: Profile = DATED) -> DataFrame:
-    """Totals of each window, per customer and ``as_of_timestamp`` of an activity frame."""
-    counts = {
-        "logins_last_30_days": _sum_within("logins", profile.login_days, profile),
-        "logins_last_14_days": _sum_within("logins", RECENT_DAYS, profile),
-        "support_tickets_last_90_days": _sum_within("tickets", TICKET_DAYS, profile),
-        "active_days_last_14_days": _dates_within(_trailing(RECENT_DAYS, profile)),
-        "active_days_prior_14_days": _dates_within(_prior(RECENT_DAYS)),
-        "delivered_last_60_days": _sum_within("delivered", CAMPAIGN_DAYS, profile),
-        "opened_last_60_days": _sum_within("opened", CAMPAIGN_DAYS, profile),
-    }
-    maxima = {"last_event_ts": "max(IF(events > 0, ts, NULL))", "is_listed": "max(ts IS NULL)"}
-    totals = [F.expr(f"{total} AS {name}") for name, total in (counts | maxima).items()]
-    seen = anchored.where(_matters(profile))
+    return stack([logged, customers.where("customer_id IS NOT NULL").select("customer_id")])
+
+
+def window_totals(logged: DataFrame, anchor: Moment, profile: Profile = DATED) -> DataFrame:
+    """Each customer's totals of the windows that end at ``anchor``. The activity may be a stream."""
+    windows = _Windows(partial(_days_before, anchor), profile, _DATE_BIT)
+    seen, counts = logged.where(windows.in_sight()), windows.counts()
+    stamp = {"as_of_timestamp": timestamp_sql(anchor)}
     if not profile.open_ended:
-        return seen.groupBy(*_KEYS).agg(*totals)
+        return _reduced(seen, ["customer_id"], stamp | counts | _MAXIMA)
 
     # An open window can hold more dates than one word has bits: each run of dates gets its own.
-    first_date = _days_before(RECENT_DAYS)
-    word = F.expr(f"greatest(datediff(ts, {first_date}), 0) DIV {_DATES_PER_WORD} AS word")
-    combined = [F.expr(f"sum({name}) AS {name}") for name in counts]
-    combined += [F.expr(f"max({name}) AS {name}") for name in maxima]
-    return seen.groupBy(*_KEYS, word).agg(*totals).groupBy(*_KEYS).agg(*combined)
+    word = f"greatest(datediff(ts, {windows.edge(RECENT_DAYS)}), 0) DIV {_DATES_PER_WORD} AS word"
+    per_word = _reduced(seen, ["customer_id", F.expr(word)], counts | _MAXIMA)
+    sums, maxima = {n: f"sum({n})" for n in counts}, {n: f"max({n})" for n in _MAXIMA}
+    return _reduced(per_word, ["customer_id"], stamp | sums | maxima)
 
 
 def finish_metrics(totals: DataFrame, profile: Profile = DATED) -> DataFrame:
     """Window totals turned into the profile's published columns."""
-    open_rate = rate("opened_last_60_days", "delivered_last_60_days")
+    if profile.elapsed_recency:
+        recency = "extract(DAY FROM as_of_timestamp - last_event_ts)"
+    else:
+        recency = "datediff(as_of_timestamp, last_event_ts)"
+    if profile.recency_without_events is not None:
+        recency = f"nvl({recency}, {profile.recency_without_events})"
+    open_rate = "nvl(try_divide(opened_last_60_days, delivered_last_60_days), 0)"
     derived = {
-        "days_since_last_activity": _recency(profile),
+        "days_since_last_activity": recency,
         OPEN_RATE: open_rate,
-        OPEN_PERCENTAGE: F.round(open_rate * 100, 2),
+        OPEN_PERCENTAGE: f"round({open_rate} * 100, 2)",
     }
-    return totals.withColumns(derived).select("customer_id", *profile.metric_columns)
-
-
-def _recency(profile: Profile) -> Column:
-    if profile.elapsed_recency:
-        recency = F.expr("extract(DAY FROM as_of_timestamp - last_event_ts)")
-    else:
-        recency = F.expr("datediff(as_of_timestamp, last_event_ts)")
-    return F.coalesce(recency, F.lit(profile.recency_without_events))
+    columns = (f"{derived.get(name, name)} AS {name}" for name in profile.metric_columns)
+    return totals.selectExpr("customer_id", *columns)
 
 
-def _matters(profile: Profile) -> str:
-    """Rows that can affect a metric. Recency looks at events of any age, later ones too."""
-    visible = "true" if profile.visible_days is None else _trailing(profile.visible_days, profile)
-    return f"ts IS NULL OR (events > 0 AND {visible}) OR ({_trailing(CAMPAIGN_DAYS, profile)})"
+@dataclass(frozen=True)
+class _Windows:
+    """SQL for the windows of one anchor. ``edge(n)`` is the time ``n`` days before it."""
 
+    edge: Callable[[int], str]
+    profile: Profile
+    date_bit: str
 
-def _days_before(length: int) -> str:
-    return f"as_of_timestamp - INTERVAL {length} DAYS"
+    def counts(self) -> dict[str, str]:
+        prior = f"ts >= {self.edge(2 * RECENT_DAYS)} AND ts < {self.edge(RECENT_DAYS)}"
+        return {
+            "logins_last_30_days": self._total("logins", self.profile.login_days),
+            "logins_last_14_days": self._total("logins", RECENT_DAYS),
+            "support_tickets_last_90_days": self._total("tickets", TICKET_DAYS),
+            "active_days_last_14_days": self._active_dates(self._trailing(RECENT_DAYS)),
+            "active_days_prior_14_days": self._active_dates(prior),
+            "delivered_last_60_days": self._total("delivered", CAMPAIGN_DAYS),
+            "opened_last_60_days": self._total("opened", CAMPAIGN_DAYS),
+        }
 
+    def in_sight(self) -> str:
+        """Rows that can affect a metric. Recency looks at events of any age, later ones too."""
+        visible = self._trailing(self.profile.visible_days) if self.profile.visible_days else "true"
+        campaigns = f"events = 0 AND {self._trailing(CAMPAIGN_DAYS)}"
+        return f"events IS NULL OR (events > 0 AND {visible}) OR ({campaigns})"
 
-def _trailing(length: int, profile: Profile) -> str:
-    since = f"ts >= {_days_before(length)}"
-    return since if profile.open_ended else f"{since} AND ts <= as_of_timestamp"
+    def _trailing(self, length: int) -> str:
+        since = f"ts >= {self.edge(length)}"
+        return since if self.profile.open_ended else f"{since} AND ts <= {self.edge(0)}"
 
+    def _total(self, measure: str, length: int) -> str:
+        return f"sum(IF({self._trailing(length)}, {measure}, 0L))"
 
-def _prior(length: int) -> str:
-    return f"ts >= {_days_before(2 * length)} AND ts < {_days_before(length)}"
+    def _active_dates(self, window: str) -> str:
+        return f"bigint(bit_count(bit_or(IF(events > 0 AND {window}, {self.date_bit}, 0L))))"
 
 
-def _sum_within(measure: str, length: int, profile: Profile) -> str:
-    return f"sum(IF({measure} > 0 AND {_trailing(length, profile)}, {measure}, 0L))"
+def _days_before(anchor: Moment, length: int) -> str:
+    return timestamp_sql(to_moment(anchor) - timedelta(days=length))
 
 
-def _dates_within(window: str) -> str:
-    bit = f"shiftleft(1L, pmod(unix_date(to_date(ts)), {_DATES_PER_WORD}))"
-    return f"bigint(bit_count(bit_or(IF(events > 0 AND {window}, {bit}, 0L))))"
+def _reduced(rows: DataFrame, groups: list[Column | str], totals: dict[str, str]) -> DataFrame:
+    return rows.groupBy(groups).agg(*(F.expr(f"{sql} AS {name}") for name, sql in totals.items()))

@@ -4,26 +4,31 @@ No row is dropped and no label is trimmed, so that the quality checks still see
 every fault of a delivery. The functions work on streams as well as on tables.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from segmentry.functions.text import fold_case, padded_customer_id, trimmed_customer_id
-from segmentry.schemas import SOURCE_COLUMNS
+from segmentry.schemas import CHANNELS, EVENT_TYPES, FUNNEL_STAGES, PLANS, SOURCE_COLUMNS, STATUSES
 from segmentry.sources.extract import Extract
 
 
 def stage_customers(customers: DataFrame) -> DataFrame:
     """Customers with plan and status in lower case."""
-    return _lower_cased(customers, "customers", "subscription_plan", "subscription_status")
+    return _lower_cased(customers, "customers", subscription_plan=PLANS, subscription_status=STATUSES)
 
 
 def stage_events(events: DataFrame) -> DataFrame:
     """Product events with their type in lower case."""
-    return _lower_cased(events, "product_events", "event_type")
+    return _lower_cased(events, "product_events", event_type=EVENT_TYPES)
 
 
 def stage_interactions(interactions: DataFrame) -> DataFrame:
     """Campaign interactions with channel and funnel stage in lower case."""
-    return _lower_cased(interactions, "campaign_interactions", "channel", "interaction_type")
+    return _lower_cased(
+        interactions, "campaign_interactions", channel=CHANNELS, interaction_type=FUNNEL_STAGES
+    )
 
 
 def stage_consents(consents: DataFrame, pad_ids: bool = False) -> DataFrame:
@@ -54,13 +59,16 @@ def stage(raw: Extract) -> Extract:
     return Extract(lambda source: STAGERS[source](raw[source]))
 
 
-def _lower_cased(rows: DataFrame, source: str, *labels: str) -> DataFrame:
-    return _declared(rows, source, **{label: fold_case(label) for label in labels})
+def _lower_cased(rows: DataFrame, source: str, **vocabularies: Sequence[str]) -> DataFrame:
+    folded = {label: fold_case(label, usual) for label, usual in vocabularies.items()}
+    return _declared(rows, source, **folded)
 
 
 def _declared(rows: DataFrame, source: str, **changed: Column) -> DataFrame:
     """The source's declared columns and types, with some values changed."""
-    typed = rows.selectExpr(
-        *(f"CAST({name} AS {kind}) AS {name}" for name, kind in SOURCE_COLUMNS[source].items())
+    return rows.select(
+        [
+            changed[name].alias(name) if name in changed else F.expr(f"{name}::{kind} AS {name}")
+            for name, kind in SOURCE_COLUMNS[source].items()
+        ]
     )
-    return typed.withColumns(changed)

@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 
 from segmentry.functions.timestamps import Moment, days, timestamp, to_midnight
 from segmentry.operators.activity import activity, by_day
-from segmentry.operators.metrics import (
-    CAMPAIGN_DAYS,
-    TICKET_DAYS,
-    finish_metrics,
-    window_totals,
-    with_roster,
-)
+from segmentry.operators.metrics import CAMPAIGN_DAYS, TICKET_DAYS, metrics_at_each, with_roster
 from segmentry.operators.profiles import DATED
 from segmentry.sources.extract import Extract
 from segmentry.sources.warehouse import FEATURES, Warehouse
@@ -44,14 +38,8 @@ def daily_metrics(staged: Extract, first: Moment, last: Moment) -> DataFrame:
         logged.withColumn("tickets", tickets_in_reach), F.when(needs_own_day, F.to_date(ts))
     )
 
-    next_midnight = F.expr("date_add(to_date(ts - INTERVAL 1 MICROSECOND), 1)")
-    seen_on = F.sequence(F.greatest(next_midnight, F.to_date(start)), F.to_date(end))
-    anchored = (
-        with_roster(daily, staged.customers.select("customer_id").distinct())
-        .repartition("customer_id")
-        .withColumn("as_of_timestamp", F.explode(seen_on.cast("array<timestamp_ntz>")))
-    )
-    return finish_metrics(window_totals(anchored).where("is_listed"))
+    listed = with_roster(daily, staged.customers.select("customer_id").distinct())
+    return metrics_at_each(listed.repartition("customer_id"), _dates(first, last), past_only=True)
 
 
 class MetricsHistory:
@@ -77,12 +65,8 @@ class MetricsHistory:
 
         ``only_missing`` leaves dates that are already stored, which completes a stopped backfill.
         """
-        first, last = to_midnight(first).date(), to_midnight(last).date()
-        if first > last:
-            raise ValueError(f"the range starts on {first}, after its end on {last}")
         stored = set(self.dates() if only_missing else ())
-        wanted = (first + timedelta(days=offset) for offset in range((last - first).days + 1))
-        due = [day for day in wanted if day not in stored]
+        due = [day for day in _dates(first, last) if day not in stored]
         for start, end in _passes(due):
             self._replace_dates(daily_metrics(staged, start, end), start, end)
         return due
@@ -97,6 +81,13 @@ class MetricsHistory:
         self.table.commit(base, others + fresh, metrics.schema, None)
 
 
+def _dates(first: Moment, last: Moment) -> list[date]:
+    first, last = to_midnight(first).date(), to_midnight(last).date()
+    if first > last:
+        raise ValueError(f"the range starts on {first}, after its end on {last}")
+    return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+
+
 def _date_of(part: str) -> date:
     return date.fromisoformat(part.rsplit("=", 1)[1])
 

@@ -34,6 +34,7 @@ class Outcome:
 class BuildResult:
     """Each selected model's outcome, and the rows of the check report."""
 
+    is_gated: bool
     outcomes: dict[str, Outcome] = field(default_factory=dict)
     report: list[Row] = field(default_factory=list)
 
@@ -42,9 +43,11 @@ class BuildResult:
         return [row for row in self.report if row.status == "fail"]
 
     @property
-    def succeeded(self) -> bool:
-        """Whether every model passed its gate. Without a gate, failed checks stop nothing."""
-        return all(outcome.status == PASSED for outcome in self.outcomes.values())
+    def failed(self) -> bool:
+        """Whether a model failed its gate or, in a build without gates, any check failed."""
+        if self.is_gated:
+            return any(outcome.status != PASSED for outcome in self.outcomes.values())
+        return bool(self.failed_checks)
 
 
 class Journal:
@@ -194,7 +197,7 @@ def _carry_out(journal: Journal, warehouse: Warehouse, sources: Extract | None)
     as_of, clock = to_moment(settings["as_of"]), to_moment(settings["clock"])
     run = Run(warehouse, sources or raw_tables(warehouse), as_of, clock)
     allowed_percent = settings["allowed_percent"]
-    result = BuildResult()
+    result = BuildResult(is_gated=allowed_percent is not None)
 
     def write(model: Model) -> None:
         model.write(run)
@@ -207,11 +210,11 @@ def _carry_out(journal: Journal, warehouse: Warehouse, sources: Extract | None)
         side_by_side(warehouse.spark, write, (m for m in ready if m.name not in complete))
         for model in selected:
             result.outcomes[model.name] = Outcome(PASSED if model in ready else SKIPPED)
-        if ready and allowed_percent is not None:
+        if ready and result.is_gated:
             _gate(warehouse, [model.name for model in ready], allowed_percent, result)
 
     built_tables = [name for name in TABLE_NAMES if name in result.outcomes]
-    if allowed_percent is not None:
+    if result.is_gated:
         store_report(warehouse, result.report)
     elif settings["check"] and built_tables:
         result.report = check_stored_tables(warehouse, clock, built_tables).rows

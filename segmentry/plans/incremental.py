@@ -3,11 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from segmentry.functions.timestamps import Moment, timestamp, to_midnight
+from segmentry.functions.timestamps import Moment, to_midnight
 from segmentry.operators.activity import activity, by_day
-from segmentry.operators.metrics import finish_metrics, window_totals, with_roster
+from segmentry.operators.metrics import metrics_at_each, with_roster
 from segmentry.sources.tables import RunningTable
 from segmentry.sources.warehouse import FEATURES, Warehouse
 
@@ -41,7 +40,5 @@ class ActivityStore:
 
     def metrics(self, customers: DataFrame, dates: Sequence[Moment]) -> DataFrame:
         """Every customer's configured-date metrics at each of ``dates``, from the store alone."""
-        anchors = F.array(*map(timestamp, sorted(set(map(to_midnight, dates)))))
         days = with_roster(self.table.read_unfolded(), customers)
-        totals = window_totals(days.withColumn("as_of_timestamp", F.explode(anchors)))
-        return finish_metrics(totals.where("is_listed"))
+        return metrics_at_each(days, sorted(set(map(to_midnight, dates))))

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.functions.timestamps import Moment, read_clock, to_midnight
+from segmentry.job_inputs import next_staged_extract, staged_extract
 from segmentry.operators.frames import literal_rows, stack
-from segmentry.operators.jobs import next_staged_extract, staged_extract
 from segmentry.operators.staging import stage
 from segmentry.plans.backfill import MetricsHistory
 from segmentry.plans.build import build, build_with_gates

@@ -12,20 +12,26 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: rows, nulls, exact distinct values and, for text, total characters."""
     columns = [(table, *column) for table, rows in tables.items() for column in rows.dtypes]
 
+    def cell(number: int, name: str, kind: str) -> str:
+        """Dates and times keep a column of their own, since printing them is slow."""
+        if kind in ("date", "timestamp_ntz"):
+            return f"{number}, string(NULL), `{name}`::timestamp_ntz"
+        return f"{number}, string(`{name}`), NULL::timestamp_ntz"
+
     def cells(table: str) -> DataFrame:
-        own = [f"{n}, string(`{name}`)" for n, (of, name, _) in enumerate(columns) if of == table]
-        return tables[table].selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (number, value)")
+        own = [cell(number, *column) for number, (of, *column) in enumerate(columns) if of == table]
+        return tables[table].selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (number, text, ts)")
 
     measured = (
         stack(map(cells, tables))
-        .groupBy("number", "value")
+        .groupBy("number", "text", "ts")
         .agg(F.count("*").alias("copies"))
         .groupBy("number")
         .agg(
             F.expr("sum(copies) AS row_count"),
-            F.expr("sum(IF(value IS NULL, copies, 0)) AS null_count"),
-            F.expr("count(value) AS distinct_count"),
-            F.expr("sum(copies * length(value)) AS total_chars"),
+            F.expr("sum(IF(text IS NULL AND ts IS NULL, copies, 0)) AS null_count"),
+            F.expr("count(text) + count(ts) AS distinct_count"),
+            F.expr("sum(copies * length(text)) AS total_chars"),
         )
     )
     described = literal_rows(

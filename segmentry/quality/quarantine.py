@@ -1,5 +1,7 @@
 """Splitting the staged sources into rows that pass every staging check and rows that do not."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,45 +9,65 @@ from segmentry.operators.customers import unique_customers
 from segmentry.operators.frames import stack
 from segmentry.operators.skew import join_spread
 from segmentry.plans.models import staging_name
-from segmentry.quality.checks import ACCEPTED_VALUES, RELATIONSHIPS, UNIQUE, checks_on
-from segmentry.session import side_by_side
+from segmentry.quality.checks import (
+    ACCEPTED_VALUES,
+    RELATIONSHIPS,
+    UNIQUE,
+    checks_on,
+    offending_values,
+)
+from segmentry.session import materialize, side_by_side
 from segmentry.sources.extract import Extract
 from segmentry.sources.tables import Table
 from segmentry.sources.warehouse import QUALITY, Warehouse
 
 SCREENED_SOURCES = ("customers", "product_events", "campaign_interactions", "consent_registry")
 
+_KEPT_CUSTOMERS = "kept_customers"
+
+# The checks that a row cannot answer by itself. Only kept customers count as parents.
+_TABLE_WIDE_CHECKS = [
+    replace(check, parent=_KEPT_CUSTOMERS) if check.parent == staging_name("customers") else check
+    for check in checks_on(map(staging_name, SCREENED_SOURCES))
+    if check.kind in (UNIQUE, RELATIONSHIPS)
+]
+
+
+def faulty_keys(staged: Extract) -> DataFrame:
+    """The repeated keys and orphan values of all screened sources, found in one pass.
+
+    They are written out, so that Spark knows their size when it plans the joins of ``screen``.
+    """
+    tables = {staging_name(source): rows for source, rows in staged.items()}
+    tables[_KEPT_CUSTOMERS] = unique_customers(staged.customers.select("customer_id"))
+    return materialize(offending_values(tables, _TABLE_WIDE_CHECKS))
+
 
-def screen(staged: Extract, source: str) -> DataFrame:
-    """A source's rows, each with the first ``outcome`` that applies under its declared checks.
+def screen(rows: DataFrame, source: str, faulty: DataFrame) -> DataFrame:
+    """A source's staged rows, each with the first ``outcome`` that applies.
 
     The outcomes are null_key, repeated_key (every copy), null_reference, orphan,
     bad_value and kept. A row of a customer who is not kept is an orphan.
     """
-    rows, table = staged[source], [staging_name(source)]
-    keys = [check.column for check in checks_on(table, UNIQUE)]
-    links = [check.column for check in checks_on(table, RELATIONSHIPS)]
-
-    def marked_if_in(marked: DataFrame, values: DataFrame, column: str, flag: str) -> DataFrame:
-        marks = values.selectExpr(column, f"true AS {flag}")
-        return join_spread(marked, marks, [column], "left", rows.groupBy(column).count())
-
-    marked = rows
-    for column in keys:
-        repeated = rows.groupBy(column).count().where("`count` > 1")
-        marked = marked_if_in(marked, repeated, column, f"repeats_{column}")
-    for column in links:
-        marked = marked_if_in(marked, _valid_values(staged, column), column, f"knows_{column}")
-
-    faults = {
-        "null_key": [f"{column} IS NULL" for column in keys],
-        "repeated_key": [f"repeats_{column}" for column in keys],
-        "null_reference": [f"{column} IS NULL" for column in links],
-        "orphan": [f"knows_{column} IS NULL" for column in links],
-        "bad_value": [check.suspicion for check in checks_on(table, ACCEPTED_VALUES)],
-    }
-    cases = " ".join(f"WHEN {test} THEN '{name}'" for name, tests in faults.items() for test in tests)
-    return marked.selectExpr(*rows.columns, f"CASE {cases} ELSE 'kept' END AS outcome")
+    table, marked = staging_name(source), rows
+    faults = {"null_key": [], "repeated_key": [], "null_reference": [], "orphan": []}
+    for number, check in enumerate(_TABLE_WIDE_CHECKS):
+        if check.table != table:
+            continue
+        found = faulty.where(f"number = {number}").withColumnRenamed("value", check.column)
+        if check.kind == UNIQUE:
+            if_null, if_found = "null_key", "repeated_key"
+            sizes = found.withColumnRenamed("row_count", "count")
+        else:
+            if_null, if_found = "null_reference", "orphan"
+            sizes = rows.groupBy(check.column).count()
+        marks = found.selectExpr(check.column, f"true AS fails_{number}")
+        marked = join_spread(marked, marks, [check.column], "left", sizes)
+        faults[if_null].append(f"{check.column} IS NULL")
+        faults[if_found].append(f"fails_{number}")
+    faults["bad_value"] = [check.suspicion for check in checks_on([table], ACCEPTED_VALUES)]
+    cases = [f"WHEN {test} THEN '{outcome}'" for outcome, tests in faults.items() for test in tests]
+    return marked.selectExpr(*rows.columns, f"CASE {' '.join(cases)} ELSE 'kept' END AS outcome")
 
 
 class Quarantine:
@@ -60,9 +82,11 @@ class Quarantine:
 
     def replace(self, staged: Extract) -> None:
         """Screen the four sources afresh."""
+        faulty = faulty_keys(staged)
 
         def write(source: str) -> None:
-            self._table(source).replace(screen(staged, source), partition_by=["outcome"])
+            screened = screen(staged[source], source, faulty)
+            self._table(source).replace(screened, partition_by=["outcome"])
 
         side_by_side(self.warehouse.spark, write, SCREENED_SOURCES)
 

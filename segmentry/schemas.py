@@ -40,6 +40,15 @@ SOURCE_COLUMNS = {
     },
 }
 
+# Delivered CSV files that wait to be loaded, one row per line.
+LINE_COLUMNS = {
+    "line_id": "bigint",
+    "source_name": "string",
+    "file_name": "string",
+    "line_no": "bigint",
+    "line_text": "string",
+}
+
 # The column that dates a row, for the sources that are logs.
 TIME_COLUMNS = {
     "product_events": "event_ts",

@@ -2,20 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from segmentry.job_inputs import landing_lines
 from segmentry.sources.landing import load_lines
 from segmentry.sources.warehouse import Warehouse
 
-_LINE_COLUMNS = (
-    "line_id bigint, source_name string, file_name string, line_no bigint, line_text string"
-)
-
-
-def read_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the files that have been delivered but not loaded."""
-    return spark.read.schema(_LINE_COLUMNS).parquet(f"{data_dir}/landing_lines.parquet")
-
 
 def landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered files into typed tables and give the verdict on every line."""
-    receipts = load_lines(Warehouse.scratch(spark), read_landing_lines(spark, data_dir))
+    receipts = load_lines(Warehouse.scratch(spark), landing_lines(spark, data_dir))
     return receipts.select("line_id", "source_name", "verdict", "customer_id", "record_ts")

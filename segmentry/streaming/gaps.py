@@ -67,7 +67,7 @@ class Visits(GapJob):
 
     def still_open(self) -> DataFrame:
         """The visits that late events may yet extend or unite, read from the stream's state."""
-        state = self.spark.read.format("statestore").load(self._folder("_checkpoint").path)
+        state = self.spark.read.format("statestore").load(self.checkpoint)
         return state.selectExpr(
             "value.customer_id",
             "value.min AS session_start",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from segmentry.functions.timestamps import Moment, timestamp, to_midnight
+from segmentry.functions.timestamps import Moment, to_midnight
 from segmentry.operators.activity import activity
 from segmentry.operators.consent import eligible_customers
 from segmentry.operators.frames import literal_rows
@@ -39,8 +39,8 @@ class SegmentsMart(StreamJob):
             self._open(static, no_activity=literal_rows(self.spark, [], dict(logged.dtypes)))
         if (stored := self.table.current().notes["as_of"]) != self.as_of.isoformat():
             raise ValueError(f"this mart's totals are as of {stored}; use another warehouse")
-        totals = window_totals(logged.withColumn("as_of_timestamp", timestamp(self.as_of)))
-        return self._launch_batches(finish_metrics(totals), self._take, mode="update")
+        metrics = finish_metrics(window_totals(logged, self.as_of))
+        return self._launch_batches(metrics, self._take, mode="update")
 
     def read(self) -> DataFrame:
         return self.table.read().drop("batch_id")
