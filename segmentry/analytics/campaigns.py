@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from segmentry.functions.measures import funnel_counts, rate
 from segmentry.functions.timestamps import days, seconds_between
 from segmentry.operators.frames import literal_rows, stack
-from segmentry.operators.messages import MESSAGE_KEYS, moments
+from segmentry.operators.messages import MESSAGE_KEYS, deliveries_and_opens, steps
 from segmentry.operators.order_statistics import exact_medians
-from segmentry.operators.timeline import latest_before
+from segmentry.operators.timeline import with_nearest_mark
 from segmentry.schemas import FUNNEL_STAGES
 from segmentry.session import materialize
 
@@ -18,26 +18,26 @@ _GROUP = ["campaign_id", "channel"]
 def campaign_funnel(interactions: DataFrame) -> DataFrame:
     """Funnel counts, customers reached and rates per campaign and channel, with subtotals.
 
-    The log is reduced to one row per group and reached customer before the four
-    grains multiply it.
+    The log is reduced to one row per group and reached customer, and those are
+    brought together by customer before the four grains multiply them. Each grain
+    then counts its distinct customers without a shuffle of its own.
     """
     reached = F.expr("IF(interaction_type = 'delivered', customer_id, NULL) AS reached")
+    grains = """stack(4, 'campaign_channel', campaign_id, channel, 'campaign', campaign_id, NULL,
+                         'channel', NULL, channel, 'total', NULL, NULL)
+                AS (grain, campaign_id, channel)"""
+    totals = [F.expr(f"sum({stage}) AS {stage}") for stage in FUNNEL_STAGES]
     return (
         interactions.groupBy(*_GROUP, reached)
         .agg(*funnel_counts())
-        .cube(_GROUP)
-        .agg(
-            F.grouping_id().alias("level"),
-            *(F.sum(stage).alias(stage) for stage in FUNNEL_STAGES),
-            F.count_distinct("reached").alias("customers_reached"),
-        )
-        .select(
-            F.expr("array('campaign_channel', 'campaign', 'channel', 'total')[level] AS grain"),
-            *_GROUP,
-            *FUNNEL_STAGES,
-            "customers_reached",
-            rate("opened", "delivered").alias("open_rate"),
-            rate("clicked", "delivered").alias("click_rate"),
+        .repartition("reached")
+        .selectExpr(grains, "reached", *FUNNEL_STAGES)
+        .groupBy("grain", *_GROUP, "reached")
+        .agg(*totals)
+        .groupBy("grain", *_GROUP)
+        .agg(*totals, F.count("reached").alias("customers_reached"))
+        .withColumns(
+            {"open_rate": rate("opened", "delivered"), "click_rate": rate("clicked", "delivered")}
         )
     )
 
@@ -48,17 +48,18 @@ def matched_open_rates(interactions: DataFrame) -> DataFrame:
     An open belongs to the latest delivery of its message at or before it, and a
     delivery counts as opened once, by its first open.
     """
-    deliveries = moments(interactions, "delivered")
-    opens = latest_before(moments(interactions, "opened"), deliveries, MESSAGE_KEYS)
+    responses = deliveries_and_opens(interactions)
+    opened_ts = F.expr("IF(stage = 'opened', ts, NULL)")
     per_delivery = (
-        stack([deliveries, opens.selectExpr(*MESSAGE_KEYS, "mark.ts AS ts", "ts AS opened_ts")])
-        .groupBy(*MESSAGE_KEYS, "ts")
-        .agg(F.min("opened_ts").alias("first_open"), F.count("opened_ts").alias("opens"))
+        with_nearest_mark(responses, MESSAGE_KEYS, "stage = 'delivered'")
+        .groupBy(*MESSAGE_KEYS, F.col("mark.ts").alias("delivered_ts"))
+        .agg(F.min(opened_ts).alias("first_open"), F.count(opened_ts).alias("opens"))
     )
-    wait = seconds_between(F.col("ts"), F.col("first_open"))
+    wait = seconds_between(F.col("delivered_ts"), F.col("first_open"))
     per_wait = materialize(
         per_delivery.groupBy(*_GROUP, wait.alias("value")).agg(
-            F.expr("count(ts) AS weight"), F.expr("sum(IF(ts IS NULL, opens, 0)) AS unmatched")
+            F.expr("count(delivered_ts) AS weight"),
+            F.expr("sum(IF(delivered_ts IS NULL, opens, 0)) AS unmatched"),
         )
     )
     return (
@@ -81,9 +82,10 @@ def last_click_attribution(
     starts = events.where(
         "event_type = 'stream_start' AND customer_id IS NOT NULL AND event_ts IS NOT NULL"
     ).selectExpr("customer_id", "event_ts AS ts")
+    clicks = steps(interactions, "clicked").drop("interaction_id")
     return (
-        latest_before(starts, moments(interactions, "clicked"), ["customer_id"])
-        .where(F.col("mark.ts") >= F.col("ts") - days(lookback_days))
+        with_nearest_mark(stack([starts, clicks]), ["customer_id"], "stage = 'clicked'", _GROUP)
+        .where(F.isnull("stage") & (F.col("mark.ts") >= F.col("ts") - days(lookback_days)))
         .groupBy("mark.campaign_id", "mark.channel")
         .agg(
             F.sum("copies").alias("stream_starts"),
@@ -96,7 +98,8 @@ def greedy_reach_cover(interactions: DataFrame, picks: int = 10) -> DataFrame:
     """The campaigns that, one after another, add the most customers who opened none before.
 
     The log is reduced once to the distinct sets of campaigns that customers
-    opened. Each pick then scans those sets and shuffles one count per campaign.
+    opened; the number of campaigns bounds a set, however busy its customer is.
+    Each pick then scans those sets and shuffles one count per campaign.
     """
     patterns = materialize(
         interactions.where(

@@ -52,7 +52,8 @@ class DailyActives:
 
     def between(self, first: Moment, last: Moment) -> int:
         """The estimated number of customers active from one date to another, both included."""
-        in_range = F.col("activity_date").between(to_midnight(first).date(), to_midnight(last).date())
+        first, last = to_midnight(first).date(), to_midnight(last).date()
+        in_range = F.col("activity_date").between(first, last)
         union = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
         return self.table.read().where(in_range).agg(union).first()[0]
 
@@ -104,13 +105,13 @@ def campaign_overlap(interactions: DataFrame) -> DataFrame:
         side("a", "b")
         .join(side("b", "a").hint("merge"), ["tile_a", "tile_b"])
         .where("campaign_a < campaign_b")
+        .withColumn("shared", F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b")))
         .selectExpr(
             "campaign_a",
             "campaign_b",
             "reach_a",
             "reach_b",
-            """least(theta_sketch_estimate(theta_intersection(sketch_a, sketch_b)), reach_a, reach_b)
-               AS shared_customers""",
+            "least(shared, reach_a, reach_b) AS shared_customers",
         )
     )
 

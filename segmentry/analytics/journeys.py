@@ -23,7 +23,7 @@ def journey_moves(outcomes: DataFrame, interactions: DataFrame) -> DataFrame:
     through the channels that the customer opened, if any, to upgraded or lost.
     """
     opens = (
-        steps(interactions, "opened", ["customer_id"])
+        steps(interactions, "opened", required=["customer_id"])
         .where(F.col("channel").isin(*CHANNELS))
         .withColumnRenamed("channel", "state")
     )

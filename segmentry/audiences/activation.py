@@ -62,7 +62,8 @@ def holdout_arm(customer_id: Column, seed: int, control_share: float) -> Column:
         raise ValueError("control_share must lie between 0 and 1")
     digest = F.md5(F.concat(F.lit(f"{seed}:"), customer_id))
     draw = F.conv(F.substring(digest, 1, _HASH_HEX_DIGITS), 16, 10).cast("bigint")
-    return F.when(draw < int(control_share * 16**_HASH_HEX_DIGITS), "control").otherwise("treatment")
+    is_control = draw < int(control_share * 16**_HASH_HEX_DIGITS)
+    return F.when(is_control, "control").otherwise("treatment")
 
 
 def assign_holdout(mart: DataFrame, seed: int = 1, control_share: float = 0.10) -> DataFrame:

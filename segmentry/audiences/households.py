@@ -18,8 +18,8 @@ def contact_clusters(customers: DataFrame) -> DataFrame:
     of all accounts share makes one link per account.
     """
     identified = customers.where("customer_id IS NOT NULL")
-    both = F.array(email_key("email"), phone_key("phone_number"))
-    contacts = identified.select("customer_id", F.posexplode(both).alias("kind", "contact")).dropna()
+    both = F.posexplode(F.array(email_key("email"), phone_key("phone_number")))
+    contacts = identified.select("customer_id", both.alias("kind", "contact")).dropna()
     shared = (
         contacts.groupBy("kind", "contact")
         .agg(F.min("customer_id").alias("first_holder"), F.count("*").alias("count"))

@@ -12,8 +12,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from segmentry.audiences.explorer import AudienceFilter
-from segmentry.audiences.exports import DeltaExport, export_audience
+from segmentry.audiences import explorer
+from segmentry.audiences.exports import DeltaExport, export_audience, export_mart, load_audience
 from segmentry.functions.timestamps import to_midnight, to_moment
 from segmentry.plans.backfill import MetricsHistory
 from segmentry.plans.build import BuildResult, build, build_from_files, resume
@@ -23,7 +23,7 @@ from segmentry.quality.freshness import check_freshness
 from segmentry.quality.quarantine import Quarantine
 from segmentry.quality.report import Findings, check_stored_tables
 from segmentry.schemas import SEGMENTS
-from segmentry.session import build_session
+from segmentry.session import build_session, materialize
 from segmentry.sources.csv_files import load_source_files, raw_tables
 from segmentry.sources.landing import RECORD_TIMES, load_lines, read_lines
 from segmentry.sources.warehouse import FEATURES, REPORTING, Warehouse
@@ -67,7 +67,8 @@ def land_command(warehouse: Warehouse, args: Arguments) -> None:
 
 def build_command(warehouse: Warehouse, args: Arguments) -> bool:
     """Build, merge, publish and check the models."""
-    options = {name: getattr(args, name) for name in ("as_of", "clock", "select", "allowed_percent")}
+    names = ("as_of", "clock", "select", "allowed_percent")
+    options = {name: getattr(args, name) for name in names}
     if args.sources:
         return _print_build(build_from_files(warehouse, args.sources, **options))
     return _print_build(build(warehouse, **options))
@@ -113,10 +114,26 @@ def backfill_command(warehouse: Warehouse, args: Arguments) -> None:
     print(f"{len(written)} dates written")
 
 
+def explore_command(warehouse: Warehouse, args: Arguments) -> None:
+    """Summarise a filtered audience from a mart export or, if there is none, from a preview."""
+    audience = load_audience(warehouse.spark, args.export, raw_tables(warehouse), args.as_of)
+    print(f"{audience.origin}, data through {audience.data_through}")
+    customers, chosen = materialize(audience.customers), _chosen_audience(args)
+    explorer.facet_values(customers).show(truncate=False)
+    explorer.segment_reach(customers).show(truncate=False)
+    explorer.audience_kpis(chosen.apply(customers)).orderBy("segment_name").show(truncate=False)
+    explorer.audience_records(customers, chosen).show()
+
+
 def export_command(warehouse: Warehouse, args: Arguments) -> None:
     """Export a filtered audience from the configured-date mart, and print where its files are."""
-    chosen = AudienceFilter(args.segment, args.plans, args.statuses, args.min_open_rate)
-    print(export_audience(warehouse.read(FEATURES, DATED_MART.name), chosen, args.to).location())
+    mart = warehouse.read(FEATURES, DATED_MART.name)
+    print(export_audience(mart, _chosen_audience(args), args.to).location())
+
+
+def export_mart_command(warehouse: Warehouse, args: Arguments) -> None:
+    """Export the whole configured-date mart for the explorer, and print where its files are."""
+    print(export_mart(warehouse.read(FEATURES, DATED_MART.name), args.to).location())
 
 
 def export_changes_command(warehouse: Warehouse, args: Arguments) -> None:
@@ -145,7 +162,7 @@ def superseded_command(warehouse: Warehouse, args: Arguments) -> None:
 
 
 def make_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="segmentry", description="Audience segmentation on Spark.")
+    parser = argparse.ArgumentParser("segmentry", description="Audience segmentation on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, handler: Callable) -> Callable:
@@ -156,6 +173,13 @@ def make_parser() -> argparse.ArgumentParser:
         own.set_defaults(handler=handler)
         return own.add_argument
 
+    def with_filters(option: Callable) -> Callable:
+        option("--segment", choices=SEGMENTS)
+        option("--plans", nargs="*")
+        option("--statuses", nargs="*")
+        option("--min-open-rate", type=float, default=0.0)
+        return option
+
     a_date = {"type": to_midnight, "metavar": "YYYY-MM-DD"}
     a_clock = {"type": to_moment, "help": "pin the clock to this time instead of reading it"}
 
@@ -192,14 +216,14 @@ def make_parser() -> argparse.ArgumentParser:
     option("--last", required=True, **a_date)
     option("--only-missing", action="store_true", help="leave the dates that are already stored")
 
-    option = command("export", export_command)
-    option("--to", required=True, help="the export's folder")
-    option("--segment", choices=SEGMENTS)
-    option("--plans", nargs="*")
-    option("--statuses", nargs="*")
-    option("--min-open-rate", type=float, default=0.0)
+    option = with_filters(command("explore", explore_command))
+    option("--export", required=True, help="where to look for an export of the mart")
+    option("--as-of", required=True, help="the date of the preview", **a_date)
 
-    command("export-changes", export_changes_command)("--to", required=True)
+    a_target = {"required": True, "help": "the export's folder"}
+    with_filters(command("export", export_command))("--to", **a_target)
+    command("export-mart", export_mart_command)("--to", **a_target)
+    command("export-changes", export_changes_command)("--to", **a_target)
 
     option = command("stream", stream_command)
     option("job", choices=STREAM_JOBS)
@@ -223,11 +247,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 1 if failed else 0
 
 
+def _chosen_audience(args: Arguments) -> explorer.AudienceFilter:
+    return explorer.AudienceFilter(args.segment, args.plans, args.statuses, args.min_open_rate)
+
+
 def _print_build(result: BuildResult) -> bool:
     for name, outcome in result.outcomes.items():
         print(f"{outcome.status:8}{name}")
     for row in result.failed_checks:
-        print(f"check {row.check_name} on {row.table_name}.{row.column_name}: {row.failures} failures")
+        print(f"{row.check_name} on {row.table_name}.{row.column_name}: {row.failures} failures")
     return result.failed
 
 

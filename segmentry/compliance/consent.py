@@ -36,7 +36,7 @@ def eligibility_reasons(staged: Extract) -> DataFrame:
 
 
 def audit_consent_ids(raw: Extract) -> DataFrame:
-    """For each raw consent id, whether trimming it, padding it, both or neither finds a customer."""
+    """For each raw consent id, whether trimming, padding, both or neither finds a customer."""
     audited = (
         raw.consents.where("customer_id IS NOT NULL")
         .groupBy(F.col("customer_id").alias("raw_id"))

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from segmentry.functions.timestamps import days
 from segmentry.operators.consent import marketing_grants
-from segmentry.operators.messages import steps
+from segmentry.operators.messages import MESSAGE_KEYS, steps
 from segmentry.operators.skew import join_spread, repeat_rows
-from segmentry.operators.timeline import latest_before, peak_load
+from segmentry.operators.timeline import peak_load, with_nearest_mark
 from segmentry.sources.extract import Extract
 
 
@@ -16,25 +16,23 @@ def noncompliant_sends(staged: Extract) -> DataFrame:
 
     A grant without a time proves nothing, and a later grant does not undo an unsubscribe.
     """
-    keys = ["customer_id", "channel"]
-    sends = steps(staged.interactions, "sent", ["customer_id"])
-    unsubscribes = steps(staged.interactions, "unsubscribed", keys).select(*keys, "ts")
+    log = steps(staged.interactions, "sent", "unsubscribed", required=["customer_id"])
+    is_unsubscribe = "stage = 'unsubscribed' AND channel IS NOT NULL"
+    paired = with_nearest_mark(log, ["customer_id", "channel"], is_unsubscribe, inclusive=False)
     first_consents = (
         marketing_grants(staged.consents)
         .groupBy("customer_id")
         .agg(F.min("consent_ts").alias("first_consent_ts"))
     )
     judged = join_spread(
-        latest_before(sends, unsubscribes, keys, inclusive=False),
+        paired.where("stage = 'sent'"),
         first_consents,
         ["customer_id"],
         "left",
-        sizes=sends.groupBy("customer_id").count(),
+        sizes=log.groupBy("customer_id").count(),
     ).selectExpr(
         "interaction_id",
-        "customer_id",
-        "campaign_id",
-        "channel",
+        *MESSAGE_KEYS,
         "ts AS sent_ts",
         "(first_consent_ts <= ts) IS NOT TRUE AS lacks_consent",
         "mark.ts AS unsubscribed_ts",
@@ -45,6 +43,6 @@ def noncompliant_sends(staged: Extract) -> DataFrame:
 
 def contact_pressure(interactions: DataFrame, span_days: int = 7) -> DataFrame:
     """Per customer: all sends, the most in any span of days, and when that peak was first hit."""
-    sends = steps(interactions, "sent", ["customer_id"])
+    sends = steps(interactions, "sent", required=["customer_id"])
     peaks = peak_load(sends, ["customer_id"], days(span_days))
     return peaks.withColumnsRenamed({"total": "send_count", "peak": f"peak_{span_days}_day_sends"})

@@ -14,6 +14,8 @@ Moment = datetime | date | str
 
 EPOCH = datetime(1970, 1, 1)
 
+_DAYS_IN_2000_YEARS = 730_485
+
 
 def to_moment(value: Moment) -> datetime:
     """A zoneless ``datetime`` from a date (its midnight), a datetime or ISO text."""
@@ -61,9 +63,9 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18,6)")
 
 
-def period_number(ts: Column, hours: int) -> Column:
-    """Which period of ``hours`` hours, counted from 1970, a timestamp lies in."""
-    return F.floor((F.unix_date(F.to_date(ts)) * 24 + F.hour(ts)) / hours)
+def hour_number(ts: Column) -> Column:
+    """Which hour, counted from 1970, a timestamp lies in."""
+    return F.unix_date(F.to_date(ts)).cast("bigint") * 24 + F.hour(ts)
 
 
 def hour_start(ts: Column) -> Column:
@@ -71,6 +73,10 @@ def hour_start(ts: Column) -> Column:
     return F.to_date(ts).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(ts))
 
 
-def as_instant(ts: Column) -> Column:
-    """The timestamp read as UTC, for watermarks, which do not take zoneless values."""
-    return F.timestamp_seconds(seconds_between(timestamp(EPOCH), ts))
+def watermark_time(ts: Column) -> Column:
+    """The timestamp as an instant for a watermark: read as UTC, and 2,000 years later.
+
+    Watermarks do not take zoneless values, and they start at 1970, so Spark would
+    drop anything older as late. Progress reports show the year 2025 as 4025.
+    """
+    return F.timestamp_seconds(seconds_between(timestamp(EPOCH) - days(_DAYS_IN_2000_YEARS), ts))

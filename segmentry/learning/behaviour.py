@@ -38,7 +38,9 @@ class Scaling:
     @classmethod
     def fit(cls, customers: DataFrame) -> "Scaling":
         means = ", ".join(f"nvl(avg(log1p({trait})), 0)" for trait in TRAITS)
-        deviations = ", ".join(f"IF(min({t}) < max({t}), stddev_pop(log1p({t})), 0)" for t in TRAITS)
+        deviations = ", ".join(
+            f"IF(min({t}) < max({t}), stddev_pop(log1p({t})), 0)" for t in TRAITS
+        )
         return cls(*customers.selectExpr(f"array({means})", f"array({deviations})").first())
 
     def point(self) -> Column:

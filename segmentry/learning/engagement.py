@@ -24,6 +24,7 @@ _TOTALS = {
     "delivered": "sum(delivered)",
     "opened": "sum(opened)",
 }
+_COUNTS = ("events_14", "events_90", "logins_30", "tickets_30", "tickets_90", "delivered")
 
 FEATURES = {
     **{
@@ -32,10 +33,7 @@ FEATURES = {
         )
         for first, last in _SPANS
     },
-    **{
-        f"log_{total}": f"log1p({total})"
-        for total in ("events_14", "events_90", "logins_30", "tickets_30", "tickets_90", "delivered")
-    },
+    **{f"log_{count}": f"log1p({count})" for count in _COUNTS},
     "log_quiet_days": f"ln(least(quiet_days, {_QUIET_DAYS_CAP}))",
     "is_silent": "double(events_90 = 0)",
     "recent_share": "(events_14 + 0.5D) / (events_90 + 3)",
@@ -71,6 +69,8 @@ def with_engagement(customers: DataFrame, staged: Extract, cutoffs: Sequence[Mom
         .join(totals, ["customer_id", "cutoff"], "left")
         .fillna({**dict.fromkeys(_TOTALS, 0), "quiet_days": _QUIET_DAYS_CAP})
         .selectExpr(
-            *customers.columns, "cutoff", *(f"{value} AS {name}" for name, value in FEATURES.items())
+            *customers.columns,
+            "cutoff",
+            *(f"{value} AS {name}" for name, value in FEATURES.items()),
         )
     )

@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from segmentry.functions.timestamps import Moment, to_midnight
+from segmentry.functions.timestamps import Moment, timestamp_sql, to_midnight
 from segmentry.learning.engagement import FEATURES, with_engagement
 from segmentry.learning.scorecards import Quality, Scorecard, StoredModel
 from segmentry.operators.customers import unique_customers, upgrade_outcomes
@@ -24,13 +24,14 @@ def backtest_churn(staged: Extract, cutoff: Moment, model: StoredModel) -> DataF
     cutoff = to_midnight(cutoff)
     cutoffs = [cutoff - timedelta(days=CHURN_HORIZON_DAYS), cutoff]
     leaves_later = "subscription_status = 'churned' AND status_change_date >= to_date(cutoff)"
+    is_soon = f"datediff(status_change_date, cutoff) < {CHURN_HORIZON_DAYS}"
     examples = materialize(
         with_engagement(unique_customers(staged.customers), staged, cutoffs)
         .where(f"signup_date < to_date(cutoff) AND ({IS_ACTIVE} OR {leaves_later})")
         .selectExpr(
             "customer_id",
-            f"cutoff = TIMESTAMP_NTZ '{cutoff}' AS held_out",
-            f"{leaves_later} AND datediff(status_change_date, cutoff) < {CHURN_HORIZON_DAYS} AS churned",
+            f"cutoff = {timestamp_sql(cutoff)} AS held_out",
+            f"{leaves_later} AND {is_soon} AS churned",
             *FEATURES,
         )
     )
@@ -49,7 +50,10 @@ def backtest_upgrades(
     candidates = upgrade_outcomes(staged.customers, next_customers).where(IS_ACTIVE)
     examples = materialize(
         with_engagement(candidates, staged, [cutoff]).selectExpr(
-            "customer_id", "right(customer_id, 1) IN ('0', '1', '2') AS held_out", "upgraded", *FEATURES
+            "customer_id",
+            "right(customer_id, 1) IN ('0', '1', '2') AS held_out",
+            "upgraded",
+            *FEATURES,
         )
     )
     return _train_and_score(examples, "upgraded", "upgrade_score", model)

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmentry.audiences.activation import usable_channels
@@ -13,7 +13,12 @@ from segmentry.learning.scorecards import Quality, Scorecard, StoredModel
 from segmentry.operators.activity import activity
 from segmentry.operators.consent import eligible_customers
 from segmentry.operators.frames import stack
-from segmentry.operators.messages import MESSAGE_KEYS, RESPONSE_HOURS, delivery_outcomes, moments
+from segmentry.operators.messages import (
+    MESSAGE_KEYS,
+    RESPONSE_HOURS,
+    deliveries_and_opens,
+    delivery_outcomes,
+)
 from segmentry.operators.skew import join_spread
 from segmentry.schemas import CHANNEL_PURPOSES, CHANNELS
 from segmentry.session import materialize
@@ -79,16 +84,14 @@ def backtest_opens(
     A delivery is described by its channel and by how its customer and its campaign
     had done up to the day before. Returns the deliveries with ``opened`` and ``open_score``.
     """
-    split = to_midnight(split)
-    deliveries = moments(interactions, "delivered").where(F.col("ts") < timestamp(end))
-    described = _with_history(
-        _customer_examples(interactions, deliveries),
-        interactions,
-        deliveries,
-        "campaign_id",
-        _CAMPAIGN_COUNTS,
+    campaign_days = deliveries_and_opens(interactions).withColumn("day", F.to_date("ts"))
+    described = join_spread(
+        _customer_examples(interactions).where(F.col("ts") < timestamp(end)),
+        _history(interactions, "campaign_id", _CAMPAIGN_COUNTS),
+        ["campaign_id", "day"],
+        sizes=campaign_days.groupBy("campaign_id", "day").count(),
     )
-    scored = _train_and_score(described, MESSAGE_FEATURES, split, model)
+    scored = _train_and_score(described, MESSAGE_FEATURES, to_midnight(split), model)
     return scored.withColumnsRenamed({"ts": "delivered_ts", "score": "open_score"})
 
 
@@ -101,9 +104,8 @@ def next_best_contact(staged: Extract, as_of: Moment, model: StoredModel) -> Dat
     seen opening messages or using the product, leaning on everyone's habits
     where their own say little.
     """
-    as_of, interactions = to_midnight(as_of), staged.interactions
-    examples = _customer_examples(interactions, moments(interactions, "delivered"))
-    _train_and_score(examples, CUSTOMER_FEATURES, as_of, model)
+    as_of = to_midnight(as_of)
+    _train_and_score(_customer_examples(staged.interactions), CUSTOMER_FEATURES, as_of, model)
 
     eligible = materialize(eligible_customers(staged).select("customer_id"))
     past = staged.logged_until(as_of)
@@ -130,21 +132,21 @@ def next_best_contact(staged: Extract, as_of: Moment, model: StoredModel) -> Dat
     )
 
 
-def _customer_examples(interactions: DataFrame, deliveries: DataFrame) -> DataFrame:
-    labelled = delivery_outcomes(deliveries, moments(interactions, "opened"))
-    return _with_history(labelled, interactions, deliveries, "customer_id", _CUSTOMER_COUNTS)
+def _customer_examples(interactions: DataFrame) -> DataFrame:
+    """The deliveries with their outcome, their ``day`` and their customer's history before it."""
+    responses = deliveries_and_opens(interactions)
+    return join_spread(
+        delivery_outcomes(responses).withColumn("day", F.to_date("ts")),
+        _history(interactions, "customer_id", _CUSTOMER_COUNTS),
+        ["customer_id", "day"],
+        sizes=responses.groupBy("customer_id").count(),
+    )
 
 
-def _with_history(
-    examples: DataFrame,
-    interactions: DataFrame,
-    deliveries: DataFrame,
-    key: str,
-    counts: Mapping[str, str],
-) -> DataFrame:
-    """``examples`` of ``deliveries`` with their key's ``counts`` over all earlier days."""
+def _history(interactions: DataFrame, key: str, counts: Mapping[str, str]) -> DataFrame:
+    """Per ``key`` and ``day``, the ``counts`` over all earlier days. A window holds only days."""
     earlier_days = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    history = (
+    return (
         interactions.where(f"interaction_type IN ({quoted_list(_STAGES)})")
         .where(f"{key} IS NOT NULL AND interaction_ts IS NOT NULL")
         .groupBy(key, F.to_date("interaction_ts").alias("day"))
@@ -152,9 +154,6 @@ def _with_history(
         .withColumns({name: F.sum(name).over(earlier_days) for name in counts})
         .fillna(0)
     )
-    day = F.to_date("ts").alias("day")
-    sizes = deliveries.groupBy(key, day).count()
-    return join_spread(examples.select("*", day), history, [key, "day"], sizes=sizes).drop("day")
 
 
 def _train_and_score(
@@ -188,7 +187,9 @@ def _with_best_hour(customers: DataFrame, past: Extract) -> DataFrame:
     presence = materialize(
         activity(past.events, past.interactions)
         .where("events + opened > 0")
-        .selectExpr("customer_id", "hour(ts) AS hour", f"opened + {_EVENT_WEIGHT}D * events AS weight")
+        .selectExpr(
+            "customer_id", "hour(ts) AS hour", f"opened + {_EVENT_WEIGHT}D * events AS weight"
+        )
         .groupBy("customer_id")
         .agg(*(F.expr(f"sum(IF(hour = {hour}, weight, 0)) AS hour_{hour}") for hour in hours))
     )
@@ -207,7 +208,7 @@ def _with_best_hour(customers: DataFrame, past: Extract) -> DataFrame:
     )
 
 
-def _counts(conditions: Mapping[str, str]) -> list:
+def _counts(conditions: Mapping[str, str]) -> list[Column]:
     return [F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items()]
 
 

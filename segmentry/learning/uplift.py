@@ -118,7 +118,12 @@ def estimate_uplift(
         targets.where(F.col("segment_name").isin(*TARGET_SEGMENTS))
         .join(scored.where(cutoff == timestamp(as_of)), "customer_id")
         .select(
-            "customer_id", "segment_name", "if_contacted", "if_left_alone", "uplift", "is_persuadable"
+            "customer_id",
+            "segment_name",
+            "if_contacted",
+            "if_left_alone",
+            "uplift",
+            "is_persuadable",
         )
     )
 
@@ -133,10 +138,11 @@ def _panel(staged: Extract, starts: list[datetime]) -> DataFrame:
         .groupBy("customer_id", "cutoff")
         .agg(F.bool_or(is_contact).alias("contacted"), F.expr("max(events) > 0 AS returned"))
     )
+    had_signed_up = F.expr("(signup_date >= to_date(cutoff)) IS NOT TRUE")
     had_churned = "subscription_status = 'churned' AND status_change_date < to_date(cutoff)"
     return (
         with_engagement(unique_customers(staged.customers), staged, starts)
-        .where(F.expr("(signup_date >= to_date(cutoff)) IS NOT TRUE") | (cutoff == timestamp(starts[0])))
+        .where(had_signed_up | (cutoff == timestamp(max(starts))))
         .join(outcomes, ["customer_id", "cutoff"], "left")
         .fillna(False)
         .withColumn("had_churned", F.expr(f"double(({had_churned}) IS TRUE)"))

@@ -8,7 +8,7 @@ number of links never grows at all.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmentry.operators.skew import ROWS_PER_LANE, join_spread
+from segmentry.operators import skew
 from segmentry.session import materialize
 
 
@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         unsettled, largest_degree = _shape(links)
         if not unsettled:
             return links
-        has_hubs = largest_degree > ROWS_PER_LANE
+        has_hubs = largest_degree > skew.ROWS_PER_LANE
         links = _small_star(_large_star(links, has_hubs), has_hubs)
 
 
@@ -61,4 +61,4 @@ def _small_star(links: DataFrame, has_hubs: bool) -> DataFrame:
 
 
 def _join(links: DataFrame, facts: DataFrame, key: str, how: str, has_hubs: bool) -> DataFrame:
-    return join_spread(links, facts, [key], how) if has_hubs else links.join(facts, key, how)
+    return skew.join_spread(links, facts, [key], how) if has_hubs else links.join(facts, key, how)

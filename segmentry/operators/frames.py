@@ -11,7 +11,7 @@ from segmentry.schemas import ddl
 
 
 class LazyFrames(Mapping[str, DataFrame]):
-    """DataFrames by name, each opened when it is first needed, so unused tables are never listed."""
+    """DataFrames by name, each opened when it is first needed."""
 
     def __init__(self, names: Iterable[str], open_frame: Callable[[str], DataFrame]):
         self._frames: dict[str, DataFrame | None] = dict.fromkeys(names)

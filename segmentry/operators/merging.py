@@ -47,6 +47,6 @@ def _paired(stored: DataFrame, fresh: DataFrame, key: str) -> DataFrame:
 def _guarded(rows: DataFrame, key: str, name: str) -> DataFrame:
     """The key and its whole row as a struct. The grouping is the one that a join reuses."""
     is_sound = F.col(key).isNotNull() & (F.count("*") == 1)
-    complaint = F.concat(F.lit(f"null or repeated {key}: "), F.expr(f"nvl(string(`{key}`), 'null')"))
+    complaint = F.format_string(f"null or repeated {key}: %s", key)
     whole_row = F.when(is_sound, F.first(name)).otherwise(F.raise_error(complaint))
     return rows.select(key, F.struct("*").alias(name)).groupBy(key).agg(whole_row.alias(name))

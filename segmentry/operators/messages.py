@@ -8,7 +8,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from segmentry.operators.timeline import mark_answered
+from segmentry.functions.text import quoted_list
+from segmentry.operators.timeline import with_nearest_mark
 
 MESSAGE_KEYS = ("customer_id", "campaign_id", "channel")
 
@@ -16,19 +17,33 @@ MESSAGE_KEYS = ("customer_id", "campaign_id", "channel")
 RESPONSE_HOURS = 72
 
 
-def steps(interactions: DataFrame, stage: str, required: Sequence[str] = MESSAGE_KEYS) -> DataFrame:
-    """Staged interactions of one funnel stage that have a time, as ``ts``, and ``required``."""
+def steps(
+    interactions: DataFrame, *stages: str, required: Sequence[str] = MESSAGE_KEYS
+) -> DataFrame:
+    """Staged interactions of some funnel stages that have a time and the ``required`` columns.
+
+    The stage and the time are returned as ``stage`` and ``ts``.
+    """
     present = " AND ".join(f"{column} IS NOT NULL" for column in (*required, "interaction_ts"))
-    return interactions.where(f"interaction_type = '{stage}' AND {present}").selectExpr(
-        "interaction_id", *MESSAGE_KEYS, "interaction_ts AS ts"
+    chosen = interactions.where(f"interaction_type IN ({quoted_list(stages)}) AND {present}")
+    return chosen.selectExpr(
+        "interaction_id", *MESSAGE_KEYS, "interaction_type AS stage", "interaction_ts AS ts"
     )
 
 
-def moments(interactions: DataFrame, stage: str) -> DataFrame:
-    """The message keys and ``ts`` of one funnel stage."""
-    return steps(interactions, stage).drop("interaction_id")
+def deliveries_and_opens(interactions: DataFrame) -> DataFrame:
+    """The message keys, ``stage`` and ``ts`` of wholly known deliveries and opens."""
+    return steps(interactions, "delivered", "opened").drop("interaction_id")
 
 
-def delivery_outcomes(deliveries: DataFrame, opens: DataFrame) -> DataFrame:
-    """The distinct deliveries, each with ``opened``: whether an open followed in time."""
-    return mark_answered(deliveries.distinct(), opens, MESSAGE_KEYS, RESPONSE_HOURS, "opened")
+def delivery_outcomes(responses: DataFrame) -> DataFrame:
+    """The distinct deliveries among ``deliveries_and_opens``, and whether each was ``opened``."""
+    return (
+        with_nearest_mark(responses, MESSAGE_KEYS, "stage = 'opened'", forward=True)
+        .where("stage = 'delivered'")
+        .selectExpr(
+            *MESSAGE_KEYS,
+            "ts",
+            f"(mark.ts <= ts + INTERVAL {RESPONSE_HOURS} HOURS) IS TRUE AS opened",
+        )
+    )

@@ -79,7 +79,7 @@ def with_roster(logged: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def window_totals(logged: DataFrame, anchor: Moment, profile: Profile = DATED) -> DataFrame:
-    """Each customer's totals of the windows that end at ``anchor``. The activity may be a stream."""
+    """Each customer's totals of the windows that end at ``anchor``, from a table or a stream."""
     windows = _Windows(partial(_days_before, anchor), profile, _DATE_BIT)
     seen, counts = logged.where(windows.in_sight()), windows.counts()
     stamp = {"as_of_timestamp": timestamp_sql(anchor)}

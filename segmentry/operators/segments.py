@@ -85,7 +85,8 @@ def segment_rules(
 
 def with_flags(customers: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """Add a column ``is_<segment>`` per rule. A rule whose outcome is unknown gives false."""
-    return customers.withColumns({f"is_{name}": rule.eqNullSafe(True) for name, rule in rules.items()})
+    flags = {f"is_{name}": rule.eqNullSafe(True) for name, rule in rules.items()}
+    return customers.withColumns(flags)
 
 
 def assemble_mart(
@@ -143,9 +144,7 @@ def winback_targets(staged: Extract, anchor: Moment) -> DataFrame:
 
 def memberships(mart: DataFrame, *columns: str) -> DataFrame:
     """One row per true flag: ``segment_name``, ``customer_id`` and the given columns."""
-    return (
-        mart.select(segment_rows(), "customer_id", *columns).where("is_member").drop("is_member")
-    )
+    return mart.select(segment_rows(), "customer_id", *columns).where("is_member").drop("is_member")
 
 
 def _with_eligibility(customers: DataFrame, grants: DataFrame) -> DataFrame:

@@ -5,12 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is split once it has more rows than this.
+# A key is hot, and is split, once it has more rows than this.
 ROWS_PER_LANE = 10_000
 
-# The bound on the list of hot keys, which is broadcast. A key that misses the list
-# holds under a thousandth of the rows and is joined in the ordinary way.
-MAX_HOT_KEYS = 1_000
+# The bound on the list of hot keys, which is broadcast. A key that misses the list holds
+# less than this share of the rows, one in 100,000, and is handled like any other.
+MAX_HOT_KEYS = 100_000
+
+
+def hot_keys(sizes: DataFrame) -> DataFrame:
+    """The largest hot keys among ``sizes``, a frame of keys and their ``count``, to broadcast."""
+    keys = [name for name in sizes.columns if name != "count"]
+    hot = sizes.where(f"`count` > {ROWS_PER_LANE}").orderBy(F.desc("count"), *keys)
+    return F.broadcast(hot.limit(MAX_HOT_KEYS))
 
 
 def join_spread(
@@ -19,48 +26,48 @@ def join_spread(
     keys: Sequence[str],
     how: str = "inner",
     sizes: DataFrame | None = None,
-    rows_per_lane: int = ROWS_PER_LANE,
 ) -> DataFrame:
-    """``rows.join(facts, keys, how)`` with the hottest keys of ``rows`` salted.
+    """``rows.join(facts, keys, how)`` with the hot keys of ``rows`` salted.
 
     The rows of a hot key are dealt over several lanes and its facts are copied
     to each of them. Rows with a null key match nothing and are scattered freely.
 
     Args:
         how: an inner join or one of the left joins.
-        sizes: ``keys`` and their ``count`` of rows, if that is cheaper than counting ``rows``.
+        sizes: some or all of ``keys`` and their ``count`` of rows, where that is
+            cheaper than counting ``rows``. Wrong sizes cost time but not correctness.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copied facts several times")
-    keys = list(keys)
-    sizes = rows.groupBy(keys).count() if sizes is None else sizes
+    sizes = rows.groupBy(*keys).count() if sizes is None else sizes
+    sized_keys = [key for key in keys if key in sizes.columns]
     most_lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
-    hot = F.broadcast(
-        sizes.where(F.col("count") > rows_per_lane)
-        .orderBy(F.desc("count"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .selectExpr(*keys, f"least(ceil(`count` / {rows_per_lane}), {most_lanes}) AS _lanes")
+    hot = hot_keys(sizes.select(*sized_keys, "count")).selectExpr(
+        *sized_keys, f"least(ceil(`count` / {ROWS_PER_LANE}), {most_lanes}) AS _lanes"
     )
 
     # The input partition tells exact copies apart, and stays the same when a task is retried.
-    scatter = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    has_key = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    lane = F.when(~has_key, scatter).when(F.isnotnull("_lanes"), F.pmod(scatter, "_lanes"))
-    dealt = rows.join(hot, keys, "left").select(*rows.columns, lane.otherwise(0).alias("_lane"))
-    copied = facts.join(hot, keys, "left").select(
-        *facts.columns, F.expr("explode(sequence(0L, coalesce(_lanes, 1L) - 1)) AS _lane")
-    )
-    joined = dealt.join(copied, [*keys, "_lane"], how)
-    added = [name for name in joined.columns if name not in dealt.columns]
+    scatter = f"xxhash64(spark_partition_id(), {', '.join(f'`{c}`' for c in rows.columns)})"
+    lacks_key = " OR ".join(f"{key} IS NULL" for key in keys)
+    lane = f"IF({lacks_key}, {scatter}, IF(_lanes IS NULL, 0, pmod({scatter}, _lanes)))"
+    every_lane = "explode(sequence(0L, coalesce(_lanes, 1L) - 1))"
+
+    def in_lanes(side: DataFrame, lanes: str) -> DataFrame:
+        return side.join(hot, sized_keys, "left").withColumn("_lane", F.expr(lanes)).drop("_lanes")
+
+    joined = in_lanes(rows, lane).join(in_lanes(facts, every_lane), [*keys, "_lane"], how)
+    added = [name for name in joined.columns if name not in (*rows.columns, "_lane")]
     return joined.select(*rows.columns, *added)
 
 
-def repeat_rows(rows: DataFrame, copies: str, rows_per_lane: int = ROWS_PER_LANE) -> DataFrame:
+def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Each row as often as its column ``copies`` says; large counts unfold over many tasks."""
     columns = [name for name in rows.columns if name != copies]
+    lanes = f"explode(sequence(0L, {copies} - 1, {ROWS_PER_LANE}L))"
+    lane_copies = f"explode(sequence(1L, least({copies} - _done, {ROWS_PER_LANE})))"
     return (
-        rows.withColumn("_done", F.expr(f"explode(sequence(0L, {copies} - 1, {rows_per_lane}L))"))
+        rows.withColumn("_done", F.expr(lanes))
         .repartition(*columns, "_done")
-        .withColumn("_copy", F.expr(f"explode(sequence(1L, least({copies} - _done, {rows_per_lane})))"))
+        .withColumn("_copy", F.expr(lane_copies))
         .select(columns)
     )

@@ -16,7 +16,9 @@ from segmentry.sources.extract import Extract
 
 def stage_customers(customers: DataFrame) -> DataFrame:
     """Customers with plan and status in lower case."""
-    return _lower_cased(customers, "customers", subscription_plan=PLANS, subscription_status=STATUSES)
+    return _lower_cased(
+        customers, "customers", subscription_plan=PLANS, subscription_status=STATUSES
+    )
 
 
 def stage_events(events: DataFrame) -> DataFrame:

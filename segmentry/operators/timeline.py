@@ -1,11 +1,12 @@
-"""Order-dependent questions about each key's history, without sorting a key in one task.
+"""Order-dependent questions about each key's history, without sorting a hot key in one task.
 
-One account can own a large share of a log, so no window here is partitioned by
-the key alone over log rows. Each operator works inside hourly slices of a key
-and then joins the slices up through their summaries, of which a key has at most
-a few per hour of the calendar.
+An ordinary key's history is one window. One account can own a large share of a
+log, though, so the history of a hot key is cut into hourly slices. Each operator
+works inside the slices and then joins them up through their summaries, of which
+a key has at most a few per hour of the calendar.
 
-All inputs have the key columns and a zoneless timestamp ``ts``, none of them null.
+All inputs have the key columns and a zoneless timestamp ``ts`` that is not null.
+Hotness is judged on the first key column.
 """
 
 from collections.abc import Sequence
@@ -13,48 +14,56 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from segmentry.functions.timestamps import EPOCH, period_number, timestamp
+from segmentry.functions.timestamps import EPOCH, hour_number, timestamp
 from segmentry.operators.frames import stack
-from segmentry.operators.skew import join_spread
+from segmentry.operators.skew import hot_keys
 
 
-def latest_before(
-    probes: DataFrame, marks: DataFrame, keys: Sequence[str], inclusive: bool = True
+def with_nearest_mark(
+    rows: DataFrame,
+    keys: Sequence[str],
+    is_mark: str,
+    payload: Sequence[str] = (),
+    forward: bool = False,
+    inclusive: bool = True,
 ) -> DataFrame:
-    """An as-of join: find, for each probe, the latest mark of its key up to its time.
+    """An as-of join within one log: each row meets its key's last mark, or ``forward`` its next.
 
-    Returns the distinct probes with their number of ``copies`` and ``mark``, a
-    struct of the mark's ``ts`` and other columns, or null. Among marks of the
-    same instant, the smallest in those other columns wins. ``inclusive`` says
-    whether a mark at the probe's own instant counts.
+    Returns the distinct rows with their number of ``copies`` and ``mark``, a struct
+    of the mark's ``ts`` and ``payload`` columns, or null.
+
+    Args:
+        is_mark: an SQL condition that picks out the marks. A mark finds itself.
+        payload: the columns to bring along. The smallest wins among marks of one instant.
+        inclusive: whether a mark at another row's own instant counts for it.
     """
-    keys = list(keys)
-    payload = [name for name in marks.columns if name not in (*keys, "ts")]
-    newest_first = (timestamp(EPOCH) - F.col("ts")).alias("_order")
-    packed = marks.select(*keys, "ts", F.struct(newest_first, "ts", *payload).alias("mark"))
-    rows = _sliced(stack([probes, packed]))
+    direction = -1 if forward else 1
+    position = (F.col("ts") - timestamp(EPOCH)) * direction
+    marked = F.expr(f"({is_mark}) IS TRUE")
+    hot = _hot(rows, keys)
 
+    # Of the marks passed so far, the nearest is the least of these structs.
+    mark = F.when(marked, F.struct((-position).alias("_farness"), "ts", *payload))
     inherited = (
-        rows.groupBy(*keys, "_slice")
-        .agg(F.min("mark").alias("mark"))
+        _sliced(rows, hot, direction, how="inner")
+        .groupBy(*keys, "_slice")
+        .agg(F.min(mark).alias("mark"))
         .withColumn("mark", F.min("mark").over(_earlier_slices(keys)))
         .where("mark IS NOT NULL")
     )
-    distinct = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
+    distinct = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"), mark.alias("mark"))
 
     # Inherited marks have no time of their own, which sorts them to the head of their slice.
-    is_probe = F.col("_is_probe")
     so_far = (
         Window.partitionBy(*keys, "_slice")
-        .orderBy("ts", is_probe.asc() if inclusive else is_probe.desc())
+        .orderBy(position, marked.desc() if inclusive else marked.asc())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        stack([distinct, inherited])
-        .withColumn("_is_probe", F.isnull("mark"))
+        stack([_sliced(distinct, hot, direction), inherited])
         .withColumn("mark", F.min("mark").over(so_far))
-        .where(is_probe)
-        .select(*probes.columns, "copies", F.col("mark").dropFields("_order").alias("mark"))
+        .where("copies IS NOT NULL")
+        .select(*rows.columns, "copies", F.col("mark").dropFields("_farness").alias("mark"))
     )
 
 
@@ -64,28 +73,26 @@ def peak_load(rows: DataFrame, keys: Sequence[str], span: Column) -> DataFrame:
     A row adds one to the load at its time and takes it away ``span`` later, so
     the load is a running sum and no row is ever paired with another.
     """
-    keys = list(keys)
-    ts = F.col("ts")
-    steps = rows.select(
-        *keys, F.stack(F.lit(2), ts, F.lit(1), ts + span, F.lit(-1)).alias("ts", "step")
-    )
-    instants = steps.groupBy(*keys, "ts").agg(
-        F.expr("sum(step) AS step"), F.expr("count_if(step > 0) AS arrivals")
+    ts, count = F.col("ts"), F.col("count")
+    steps = (
+        rows.groupBy(*keys, "ts")
+        .count()
+        .select(*keys, F.stack(F.lit(2), ts, count, ts + span, -count).alias("ts", "step"))
     )
     in_slice = Window.partitionBy(*keys, "_slice").orderBy("ts")
     slices = (
-        _sliced(instants)
+        _sliced(steps, _hot(rows, keys))
         .withColumn("rise", F.sum("step").over(in_slice))
         .groupBy(*keys, "_slice")
         .agg(
             F.expr("sum(step) AS step"),
-            F.expr("sum(arrivals) AS arrivals"),
+            F.expr("sum(greatest(step, 0)) AS arrivals"),
             F.expr("min(struct(-rise AS depth, ts)) AS top"),
         )
     )
     return (
         slices.withColumn("opening", F.sum("step").over(_earlier_slices(keys)))
-        .groupBy(keys)
+        .groupBy(*keys)
         .agg(
             F.expr("sum(arrivals) AS total"),
             F.expr("min(struct(top.depth - nvl(opening, 0) AS depth, top.ts AS ts)) AS top"),
@@ -101,10 +108,9 @@ def transition_counts(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``to_state`` and ``moves``, where a pair may be on several rows. A key's
     first move comes from null and its last one goes to null.
     """
-    keys = list(keys)
     in_slice = Window.partitionBy(*keys, "_slice").orderBy("ts", "state")
     inside = (
-        _sliced(steps.select(*keys, "ts", "state").distinct())
+        _sliced(steps.select(*keys, "ts", "state").distinct(), _hot(steps, keys))
         .withColumn("previous", F.lag("state").over(in_slice))
         .groupBy(*keys, "_slice", "previous", "state")
         .agg(F.count("*").alias("moves"), F.max("ts").alias("ts"))
@@ -113,7 +119,7 @@ def transition_counts(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
     linked = inside.withColumns(
         {
             "previous": F.coalesce("previous", F.max(step).over(_earlier_slices(keys))["state"]),
-            "is_last": step == F.max(step).over(Window.partitionBy(keys)),
+            "is_last": step == F.max(step).over(Window.partitionBy(*keys)),
         }
     )
     return linked.selectExpr(
@@ -123,31 +129,14 @@ def transition_counts(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
     ).where("moves > 0")
 
 
-def mark_answered(
-    calls: DataFrame, answers: DataFrame, keys: Sequence[str], hours: int, flag: str
-) -> DataFrame:
-    """``calls`` with a column ``flag``: whether their key has an answer 0 to ``hours`` hours later.
-
-    Time is cut into periods of that length. A call is answered if the last answer
-    of its own period is not before it, or the first of the next one is in time,
-    so two timestamps per period stand for any number of answers.
-    """
-    keys = [*keys, "_period"]
-    ts, nothing = F.col("ts"), F.lit(None)
-    period = period_number(ts, hours)
-    seen_from = F.stack(F.lit(2), period, ts, nothing, period - 1, nothing, ts)
-    edges = (
-        answers.select(*keys[:-1], seen_from.alias("_period", "_own", "_next"))
-        .groupBy(keys)
-        .agg(F.max("_own").alias("_own"), F.min("_next").alias("_next"))
-    )
-    answered = f"(_own >= ts OR _next <= ts + INTERVAL {hours:d} HOURS) IS TRUE AS {flag}"
-    joined = join_spread(calls.withColumn("_period", period), edges, keys, "left")
-    return joined.select(*calls.columns, F.expr(answered))
+def _hot(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return hot_keys(rows.groupBy(keys[0]).count()).selectExpr(keys[0], "true AS _is_hot")
 
 
-def _sliced(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_slice", period_number(F.col("ts"), hours=1))
+def _sliced(rows: DataFrame, hot: DataFrame, direction: int = 1, how: str = "left") -> DataFrame:
+    """``rows`` with their ``_slice``: the hour for a hot key, otherwise 0."""
+    hour = F.when(F.col("_is_hot"), hour_number(F.col("ts")) * direction).otherwise(0)
+    return rows.join(hot, hot.columns[0], how).withColumn("_slice", hour).drop("_is_hot")
 
 
 def _earlier_slices(keys: Sequence[str]) -> WindowSpec:

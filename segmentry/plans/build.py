@@ -228,7 +228,9 @@ def _gate(
     """Check one level's models and enter their outcomes."""
     checks = checks_on(names)
     tables = stored_models(warehouse, {*names, *tables_behind(checks)})
-    sizes = stack(tables[name].selectExpr(f"'{name}' AS name", "count(*) AS size") for name in names)
+    sizes = stack(
+        tables[name].selectExpr(f"'{name}' AS name", "count(*) AS size") for name in names
+    )
     summaries = [sizes, column_report(tables, checks)] if checks else [sizes]
     size_rows, *reports = side_by_side(warehouse.spark, lambda rows: rows.collect(), summaries)
     row_counts, report = dict(size_rows), [row for rows in reports for row in rows]

@@ -1,4 +1,4 @@
-"""The thirteen models of a build: five staging tables, two metrics tables, two marts, four views."""
+"""The models of a build: five staging tables, two metrics tables, two marts, four views."""
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass

@@ -59,7 +59,8 @@ SHARED_VIEW_ROWS = WITH_MODELS + "\nUNION ALL BY NAME".join(
 )
 
 METRICS_HISTORY = union_all(
-    f"SELECT * FROM ({core.metrics(datetime(2025, 6, day), past_only=True)})" for day in range(1, 31)
+    f"SELECT * FROM ({core.metrics(datetime(2025, 6, day), past_only=True)})"
+    for day in range(1, 31)
 )
 
 

@@ -71,8 +71,11 @@ def flag_disagreements(variants: Mapping[str, DataFrame]) -> DataFrame:
     """
     flags = ("is_eligible", *SEGMENT_FLAGS)
     bits = " + ".join(f"IF({flag}, {1 << position}, 0)" for position, flag in enumerate(flags))
+    packed = [
+        rows.selectExpr("customer_id", f"{bits} AS {name}") for name, rows in variants.items()
+    ]
     beside = (
-        stack(rows.selectExpr("customer_id", f"{bits} AS {name}") for name, rows in variants.items())
+        stack(packed)
         .groupBy("customer_id")
         .agg(*(F.expr(f"nvl(bit_or({name}), 0) AS {name}") for name in variants))
     )

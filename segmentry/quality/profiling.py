@@ -20,7 +20,9 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def cells(table: str) -> DataFrame:
         own = [cell(number, *column) for number, (of, *column) in enumerate(columns) if of == table]
-        return tables[table].selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (number, text, ts)")
+        return tables[table].selectExpr(
+            f"stack({len(own)}, {', '.join(own)}) AS (number, text, ts)"
+        )
 
     measured = (
         stack(map(cells, tables))

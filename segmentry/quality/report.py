@@ -51,6 +51,7 @@ def column_report(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """
     offending = offending_values(tables, checks).select("number", "row_count")
     every_check = offending.sparkSession.range(len(checks), numPartitions=1).toDF("number")
+    counts_values = f"check_name IN ({quoted_list([UNIQUE, ACCEPTED_VALUES])})"
 
     def of_check(attribute: str) -> str:
         return f"array({quoted_list(getattr(check, attribute) for check in checks)})[number]"
@@ -63,7 +64,7 @@ def column_report(tables: Tables, checks: Sequence[Check]) -> DataFrame:
             f"{of_check('table')} AS table_name",
             f"{of_check('kind')} AS check_name",
             f"{of_check('column')} AS column_name",
-            f"IF(check_name IN ('{UNIQUE}', '{ACCEPTED_VALUES}'), bad_values, bad_rows) AS failures",
+            f"IF({counts_values}, bad_values, bad_rows) AS failures",
             _STATUS,
         )
     )

@@ -66,7 +66,12 @@ def unfounded_flags(mart: str) -> str:
     active, rate = "subscription_status = 'active'", "coalesce(campaign_open_rate_last_60_days, 0)"
     recent, prior = (f"coalesce(active_days_{span}_14_days, 0)" for span in ("last", "prior"))
     rules = {
-        "high_value_engaged": [active, "subscription_plan = 'premium'", f"{recent} >= 5", f"{rate} > 0.3"],
+        "high_value_engaged": [
+            active,
+            "subscription_plan = 'premium'",
+            f"{recent} >= 5",
+            f"{rate} > 0.3",
+        ],
         "at_risk_dormant": [active, "days_since_last_activity BETWEEN 30 AND 60"],
         "upgrade_candidate": [
             active,

@@ -54,7 +54,8 @@ def parse_lines(lines: DataFrame, source: str) -> DataFrame:
         .withColumn("_fields", F.transform(tokens, csv_text))
         .withColumn(source, record)
         .withColumn("verdict", verdict)
-        .selectExpr(*lines.columns, "verdict", f"IF(verdict = 'loaded', {source}, NULL) AS {source}")
+        .withColumn(source, F.when(F.col("verdict") == "loaded", F.col(source)))
+        .select(*lines.columns, "verdict", source)
     )
 
 

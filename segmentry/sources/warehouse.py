@@ -105,11 +105,15 @@ class Warehouse:
             else:
                 self._create_database(layer)
                 columns = _columns(version.schema)
-                self.spark.sql(f"CREATE TABLE {entry} ({columns}) USING parquet LOCATION {location}")
+                self.spark.sql(
+                    f"CREATE TABLE {entry} ({columns}) USING parquet LOCATION {location}"
+                )
 
     def _create_database(self, layer: str) -> None:
         location = quoted(f"{self.root.path}/{layer}")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace}_{layer} LOCATION {location}")
+        self.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {self.namespace}_{layer} LOCATION {location}"
+        )
 
 
 def _columns(schema: dict) -> str:

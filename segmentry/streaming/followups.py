@@ -8,7 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from segmentry.functions.timestamps import Moment, timestamp, to_moment
 from segmentry.operators.frames import literal_rows
-from segmentry.operators.messages import MESSAGE_KEYS, RESPONSE_HOURS, delivery_outcomes
+from segmentry.operators.messages import (
+    MESSAGE_KEYS,
+    RESPONSE_HOURS,
+    deliveries_and_opens,
+    delivery_outcomes,
+)
 from segmentry.operators.staging import stage_interactions
 from segmentry.sources.tables import RunningTable, Table
 from segmentry.sources.warehouse import Warehouse
@@ -48,13 +53,8 @@ class UnopenedDeliveries(StreamJob):
         return settled and to_moment(settled)
 
     def start(self, interactions: DataFrame) -> StreamingQuery:
-        steps = (
-            stage_interactions(interactions)
-            .where("interaction_type IN ('delivered', 'opened')")
-            .selectExpr(*MESSAGE_KEYS, "interaction_ts AS ts", "interaction_type = 'opened' AS is_open")
-            .dropna()
-        )
-        return self._launch_batches(steps, self._take)
+        responses = deliveries_and_opens(stage_interactions(interactions))
+        return self._launch_batches(responses, self._take)
 
     def settle(self, through: Moment) -> None:
         """Judge the deliveries due by ``through``, on the promise that no earlier row is missing.
@@ -64,14 +64,13 @@ class UnopenedDeliveries(StreamJob):
         since, through = self.settled_through, min(to_moment(through), self.until)
         if not self._waiting.exists() or (since and through <= since):
             return
-        waiting = self._unsettled(self._waiting.read_unfolded())
-        ts = F.col("ts")
-        due = waiting.where(~F.col("is_open") & (ts <= timestamp(through - _RESPONSE_TIME)))
-        opens = waiting.where(F.col("is_open") & (ts <= timestamp(through)))
+        ts, limit = F.col("ts"), timestamp(through)
+        waiting = self._unsettled(self._waiting.read_unfolded()).where(ts <= limit)
         unopened = (
-            delivery_outcomes(due, opens)
+            delivery_outcomes(waiting)
             .where("NOT opened")
             .select(*MESSAGE_KEYS, ts.alias("delivered_ts"), (ts + _RESPONSE_TIME).alias("due_ts"))
+            .where(F.col("due_ts") <= limit)
         )
         self.triggers.append(unopened, {"settled_through": through.isoformat()})
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from segmentry.functions.timestamps import Moment, as_instant, to_midnight
+from segmentry.functions.timestamps import Moment, to_midnight, watermark_time
 from segmentry.operators.activity import event_activity
 from segmentry.operators.frames import stack
 from segmentry.operators.segments import Thresholds
@@ -34,8 +34,9 @@ class GapJob(StreamJob):
         return self.spark.read.schema(self.columns).parquet(self._folder().path)
 
     def _launch_sessions(self, rows: DataFrame) -> StreamingQuery:
+        writer = rows.writeStream.format("parquet").option("path", self._folder().path)
         with setting(self.spark, _MERGE_BEFORE_SHUFFLE, "true"):
-            return self._launch(rows.writeStream.format("parquet").option("path", self._folder().path))
+            return self._launch(writer)
 
 
 class Visits(GapJob):
@@ -53,7 +54,7 @@ class Visits(GapJob):
         # The extra second keeps a visit open for an event that is exactly as late as allowed.
         visits = (
             event_activity(stage_events(events))
-            .withColumn("instant", as_instant(F.col("ts")))
+            .withColumn("instant", watermark_time(F.col("ts")))
             .withWatermark("instant", f"{LATENESS_DAYS} days 1 second")
             .groupBy("customer_id", F.session_window("instant", self.IDLE_GAP))
             .agg(
@@ -122,7 +123,7 @@ class DormancyAlerts(GapJob):
         # A date is complete once the newest one is a whole day past the allowed lateness.
         alerts = (
             stack([active, ticks])
-            .withColumn("instant", as_instant(F.col("tick").cast("timestamp_ntz")))
+            .withColumn("instant", watermark_time(F.col("tick").cast("timestamp_ntz")))
             .withWatermark("instant", f"{LATENESS_DAYS + 1} days")
             .groupBy("customer_id", F.session_window("instant", f"{24 * self.quiet_days} hours"))
             .agg(F.max("day").alias("last_active_date"))

@@ -62,7 +62,8 @@ def start_stream_job(
         case UnopenedDeliveries.name:
             return UnopenedDeliveries(warehouse, interval=interval).start(feed(_INTERACTIONS))
         case ConsentState.name:
-            return ConsentState(warehouse, interval).start(feed("consent_registry"), static.purposes)
+            state = ConsentState(warehouse, interval)
+            return state.start(feed("consent_registry"), static.purposes)
         case QualityMonitor.name:
             monitor = QualityMonitor(warehouse, interval)
             return monitor.start(feed(_EVENTS), feed(_INTERACTIONS), static.customers)

@@ -33,7 +33,7 @@ class SegmentsMart(StreamJob):
         self._eligible = Table(self._folder("_eligible"))
 
     def start(self, events: DataFrame, interactions: DataFrame, static: Extract) -> StreamingQuery:
-        """Follow both logs. ``static`` has the raw customers, consent and lookup of the first start."""
+        """Follow both logs. The raw ``static`` sources are read at the first start only."""
         logged = activity(stage_events(events), stage_interactions(interactions))
         if not self.table.exists():
             self._open(static, no_activity=literal_rows(self.spark, [], dict(logged.dtypes)))

@@ -35,9 +35,12 @@ def customer_id(number: int | None) -> str | None:
     return None if number is None else f"CUST_{number:06d}"
 
 
-def customer(number, plan="basic", status="active", changed=None, **contacts) -> tuple:
-    email = contacts.get("email", f"c{number}@example.com")
-    return customer_id(number), email, contacts.get("phone"), date(2024, 1, 15), plan, status, changed
+def number_of(identifier: str) -> int:
+    return int(identifier.removeprefix("CUST_"))
+
+
+def customer(number, plan="basic", status="active", changed=None, email="c@example.com") -> tuple:
+    return customer_id(number), email, None, date(2024, 1, 15), plan, status, changed
 
 
 def event(number, kind, ts, event_id="EVT", properties=None) -> tuple:
@@ -61,10 +64,12 @@ def frame(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFr
     return literal_rows(spark, rows, dict(column.split() for column in columns.split(", ")))
 
 
-def extract(spark: SparkSession, customers=(), events=(), interactions=(), consents=None) -> Extract:
+def extract(
+    spark: SparkSession, customers=(), events=(), interactions=(), consents=None
+) -> Extract:
     """Raw sources from tuples. Unless ``consents`` says otherwise, every customer has consent."""
     if consents is None:
-        consents = [(row[0].removeprefix("CUST_"), "PP_011", ago(200)) for row in customers if row[0]]
+        consents = [consent(number_of(row[0])) for row in customers if row[0]]
     tables = dict(zip(SOURCE_COLUMNS, (customers, events, interactions, consents, PURPOSES)))
     return Extract(lambda source: literal_rows(spark, tables[source], SOURCE_COLUMNS[source]))
 
@@ -87,7 +92,7 @@ def write_parquet(path: Path, columns: dict[str, str], rows: Iterable[Sequence])
 
 
 def write_awkward_extract(folder: Path, seed: int = 7) -> None:
-    """All sources, full of nulls, copies, ties and times on window edges, with one very busy account."""
+    """All sources, with nulls, copies, ties, times on window edges and one very busy account."""
     draw = random.Random(seed)
 
     def usually(common: Sequence, odd: Sequence = ()):
@@ -139,7 +144,9 @@ def write_awkward_extract(folder: Path, seed: int = 7) -> None:
             event_type(number),
             moment(number),
             usually([f"EVT_{n}"], ["EVT_0", "EVT_0"]),
-            usually(['{"feature":"cast"}', '{"feature":"a\\"b\\u00e4"}'], ['{"feature":1}', "{", ""]),
+            usually(
+                ['{"feature":"cast"}', '{"feature":"a\\"b\\u00e4"}'], ['{"feature":1}', "{", ""]
+            ),
         )
         for n in range(2_500)
     ]
@@ -149,7 +156,9 @@ def write_awkward_extract(folder: Path, seed: int = 7) -> None:
             customer_id(someone()),
             usually(["CMP_1", "CMP_1", "CMP_2"], ["CMP_3", "cmp_1"]),
             usually(["email", "Email", "sms", "push"], ["paid_social", "sms "]),
-            usually(["sent", "delivered", "Delivered", "opened"], ["clicked", "clicked", "unsubscribed"]),
+            usually(
+                ["sent", "delivered", "Delivered", "opened"], ["clicked", "clicked", "unsubscribed"]
+            ),
             moment(),
         )
         for n in range(2_500)
@@ -167,7 +176,9 @@ def write_awkward_extract(folder: Path, seed: int = 7) -> None:
         for part in range(2):
             write_parquet(folder / f"{name}.parquet" / f"{part}.parquet", columns, rows[part::2])
     purposes = [*PURPOSES, (None, "PP_020", "consent"), ("Unused", "PP_021", None)]
-    write_parquet(folder / "consent_purpose_code.parquet", SOURCE_COLUMNS["consent_purpose_code"], purposes)
+    write_parquet(
+        folder / "consent_purpose_code.parquet", SOURCE_COLUMNS["consent_purpose_code"], purposes
+    )
 
     # Deliberately broken CSV lines, mixed with sound ones.
     fields = ["", "a", '"b,""c"""', '""', 'x"y', '"open', "2025-07-14", "2025-02-30"]

@@ -58,10 +58,11 @@ def test_records_skip_display_columns_that_are_missing(mart):
 
 def test_reports_on_nobody_have_their_zeros(mart):
     nobody = mart.where("false")
+    cube, sweep = explorer.kpi_cube(nobody), high_value_sweep(nobody)
     assert bag(explorer.audience_kpis(nobody).drop("segment_name")) == {(0, 0.0, 0.0, 0.0): 6}
-    assert bag(explorer.kpi_cube(nobody).select("subscription_plan", "audience_size")) == {(None, 0): 126}
+    assert bag(cube.select("subscription_plan", "audience_size")) == {(None, 0): 126}
     assert bag(explorer.segment_reach(nobody).select("customer_count")) == {(0,): 5}
-    assert bag(high_value_sweep(nobody).select("customer_count", "gained", "lost")) == {(0, 0, 0): 50}
+    assert bag(sweep.select("customer_count", "gained", "lost")) == {(0, 0, 0): 50}
 
 
 def test_a_new_export_replaces_the_last_and_an_empty_one_has_its_header(mart, tmp_path):
@@ -79,18 +80,23 @@ def test_new_channel_lists_replace_all_earlier_ones(spark, tmp_path):
     lists = frame(spark, columns, [("new", "sms", "b", "007")])
     location = exports.export_channel_lists(lists, str(tmp_path)).location()
     assert [folder.name for folder in Path(location).glob("segment*")] == ["segment_name=new"]
-    assert csv_rows(f"{location}/segment_name=new/channel=sms") == [{"customer_id": "b", "contact": "007"}]
+    assert csv_rows(f"{location}/segment_name=new/channel=sms") == [
+        {"customer_id": "b", "contact": "007"}
+    ]
 
 
 def test_the_preview_is_used_only_without_an_export(spark, mart, tmp_path):
+    def summary(audience):
+        return audience.origin, audience.data_through, audience.customers.count()
+
     folder = str(tmp_path / "export")
     preview = exports.load_audience(spark, folder, extract(spark, [customer(1)]), ANCHOR)
-    assert (preview.origin, preview.data_through, preview.customers.count()) == ("preview", ANCHOR, 1)
+    assert summary(preview) == ("preview", ANCHOR, 1)
 
     (file,) = Path(exports.export_mart(mart, folder).location()).glob("*.csv")
     for place in (folder, str(file)):
         loaded = exports.load_audience(spark, place, extract(spark), ANCHOR)
-        assert (loaded.origin, loaded.data_through, loaded.customers.count()) == ("export", ago(1), 3)
+        assert summary(loaded) == ("export", ago(1), 3)
 
 
 def test_an_unreadable_export_is_an_error(spark, tmp_path):

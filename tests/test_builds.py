@@ -13,7 +13,7 @@ from segmentry.plans.models import MODELS, TABLE_NAMES
 from segmentry.sources.extract import read_extract
 from segmentry.sources.tables import Table
 from segmentry.sources.warehouse import FEATURES, QUALITY, SHARED
-from tests.samples import ANCHOR, ago, bag, customer, customer_id, event, extract, frame
+from tests.samples import ANCHOR, ago, bag, customer, customer_id, event, extract, frame, number_of
 
 LATER = ago(-14)
 
@@ -24,7 +24,7 @@ def versions(warehouse):
 
 def dated_view(warehouse):
     view = warehouse.read(SHARED, f"shared_{DATED_MART.name}")
-    return {int(row.customer_id[5:]): row.as_of_timestamp for row in view.collect()}
+    return {number_of(row.customer_id): row.as_of_timestamp for row in view.collect()}
 
 
 @pytest.fixture
@@ -44,8 +44,9 @@ def test_upsert_replaces_rows_whole_and_keeps_the_rest(spark):
 @pytest.mark.parametrize("keys", [[2, 2], [None]], ids=["repeated", "null"])
 def test_upsert_refuses_bad_keys(spark, keys):
     stored = frame(spark, "id int, a string", [(1, "kept")])
+    updates = frame(spark, "id int, a string", [(key, "x") for key in keys])
     with pytest.raises(Exception, match="null or repeated id"):
-        upsert(stored, frame(spark, "id int, a string", [(key, "x") for key in keys]), "id").collect()
+        upsert(stored, updates, "id").collect()
 
 
 def test_merge_never_deletes_but_sync_does(spark, warehouse):
@@ -59,8 +60,8 @@ def test_merge_never_deletes_but_sync_does(spark, warehouse):
     assert len(merged) == 4
     assert bag(DATED_MART.merge(warehouse, second, LATER)) == merged
 
-    log = DATED_MART.sync(warehouse, second, LATER).orderBy("customer_id")
-    assert [row.action for row in log.collect()] == ["unchanged", "unchanged", "delete", "unchanged"]
+    log = DATED_MART.sync(warehouse, second, LATER).orderBy("customer_id").collect()
+    assert [row.action for row in log] == ["unchanged", "unchanged", "delete", "unchanged"]
     assert bag(warehouse.read(FEATURES, DATED_MART.name)) == bag(DATED_MART.rows(second, LATER))
 
 
@@ -165,5 +166,7 @@ def test_a_backfill_replaces_only_its_dates_and_fills_gaps(spark, warehouse, mon
     filled = history.backfill(three, "2025-06-01", "2025-06-06", only_missing=True)
     assert filled == [date(2025, 6, day) for day in (1, 4, 5, 6)]
     rows = history.read().orderBy("as_of_timestamp").collect()
-    assert [int(row.customer_id[5:]) for row in rows] == [3, 1, 2, 3, 3, 3]
-    assert all("2025-06-03" in file for file in history.read("2025-06-03", "2025-06-03").inputFiles())
+    assert [number_of(row.customer_id) for row in rows] == [3, 1, 2, 3, 3, 3]
+    assert all(
+        "2025-06-03" in file for file in history.read("2025-06-03", "2025-06-03").inputFiles()
+    )

@@ -35,6 +35,12 @@ def test_a_day_of_operations(spark, warehouse, call, tmp_path, capsys):
     (file,) = Path(capsys.readouterr().out.strip()).glob("*.csv")
     assert "CUST_000001" in file.read_text()
 
+    explore = ("explore", "--export", tmp_path / "mart", "--as-of", "2025-06-01")
+    assert call(*explore) == 0
+    assert "preview, data through 2025-06-01" in capsys.readouterr().out
+    assert call("export-mart", "--to", tmp_path / "mart") == call(*explore) == 0
+    assert "export, data through 2025-06-30" in capsys.readouterr().out
+
     sources.consents.write.parquet(str(tmp_path / "feeds" / "consent_registry"))
     assert call("stream", "consent_state", "--feeds", tmp_path / "feeds") == 0
     assert ConsentState(warehouse).read().count() == 1

@@ -26,14 +26,22 @@ def sets_by_key(folder, query):
 
 
 def test_rolling_actives(spark, folder):
-    active = sets_by_key(folder, f"SELECT DISTINCT event_ts::DATE, customer_id FROM ({sql.DATED_EVENTS})")
-    counts = duck(folder).sql(f"SELECT event_ts::DATE, count(*) FROM ({sql.DATED_EVENTS}) GROUP BY 1")
+    active = sets_by_key(
+        folder, f"SELECT DISTINCT event_ts::DATE, customer_id FROM ({sql.DATED_EVENTS})"
+    )
+    counts = duck(folder).sql(
+        f"SELECT event_ts::DATE, count(*) FROM ({sql.DATED_EVENTS}) GROUP BY 1"
+    )
     rows = jobs.approx_active_customers(spark, folder).collect()
     assert bag(row[:2] for row in rows) == bag(counts.fetchall())
     for row in rows:
         for length in (1, 14, 30, 90):
-            within = [ids for day, ids in active.items() if 0 <= (row.activity_date - day).days < length]
-            assert row[f"active_{length}"] == pytest.approx(len(set().union(*within)), rel=0.05, abs=2)
+            within = [
+                ids for day, ids in active.items() if 0 <= (row.activity_date - day).days < length
+            ]
+            assert row[f"active_{length}"] == pytest.approx(
+                len(set().union(*within)), rel=0.05, abs=2
+            )
 
 
 def test_daily_sketches_take_in_late_events_and_answer_any_range(spark, warehouse):
@@ -78,7 +86,9 @@ def test_metric_quantiles(spark, folder):
     assert Counter(row[:2] for row in rows) == dict.fromkeys(values, 6)
     for plan, metric, percent, count, estimate in rows:
         ordered = values[plan, metric]
-        ranks = range(bisect.bisect_left(ordered, estimate) + 1, bisect.bisect(ordered, estimate) + 1)
+        ranks = range(
+            bisect.bisect_left(ordered, estimate) + 1, bisect.bisect(ordered, estimate) + 1
+        )
         assert count == len(ordered)
         assert any(abs(rank - count * percent / 100) <= 0.01 * count + 1 for rank in ranks)
 

@@ -21,7 +21,13 @@ def test_case_folding_covers_all_letters_and_trims_nothing(spark):
 
 
 def test_trimmed_ids_lose_only_spaces(spark):
-    expected = {" 7 ": "CUST_7", "7\t": "CUST_7\t", " ": "CUST_", "CUST_7": "CUST_CUST_7", None: None}
+    expected = {
+        " 7 ": "CUST_7",
+        "7\t": "CUST_7\t",
+        " ": "CUST_",
+        "CUST_7": "CUST_CUST_7",
+        None: None,
+    }
     assert results(spark, text.trimmed_customer_id, expected) == expected
 
 
@@ -67,7 +73,9 @@ def test_json_member_needs_one_whole_valid_object(spark):
 
 def test_only_moves_up_the_known_plans_are_upgrades(spark):
     moves = [("basic", "premium"), ("premium", "basic"), ("trial", "basic"), ("basic", None)]
-    judged = frame(spark, "old string, new string", moves).select(is_upgrade(F.col("old"), F.col("new")))
+    judged = frame(spark, "old string, new string", moves).select(
+        is_upgrade(F.col("old"), F.col("new"))
+    )
     assert [row[0] for row in judged.collect()] == [True, False, False, False]
 
 
@@ -77,12 +85,12 @@ def test_time_arithmetic_ignores_daylight_saving(spark):
         timestamps.hour_start(ts),
         ts + timestamps.days(1),
         timestamps.seconds_between(timestamps.timestamp("2025-03-09 01:59:59.5"), ts),
-        F.unix_seconds(timestamps.as_instant(ts)),
-        timestamps.period_number(ts, 1),
+        F.unix_seconds(timestamps.watermark_time(ts)),
+        timestamps.hour_number(ts),
     ).first()
-    elapsed = (SKIPPED_TIME - timestamps.EPOCH).total_seconds()
     assert row[:3] == (datetime(2025, 3, 9, 2), SKIPPED_TIME + timedelta(days=1), Decimal("1800.5"))
-    assert row[3:] == (elapsed, elapsed // 3600)
+    assert row[3] == (SKIPPED_TIME.replace(year=4025) - timestamps.EPOCH).total_seconds()
+    assert row[4] == (SKIPPED_TIME - timestamps.EPOCH) // timedelta(hours=1)
 
 
 def test_dates_are_read_strictly():

@@ -2,7 +2,7 @@
 
 import math
 import random
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -28,6 +28,7 @@ from tests.samples import (
     frame,
     interaction,
     mart_rows,
+    number_of,
 )
 
 
@@ -150,7 +151,8 @@ def test_identical_customers_make_one_cluster_and_no_seeds_no_lookalikes(spark,
     same = dict.fromkeys(behaviour.TRAITS, 3) | {"is_high_value_engaged": False}
     mart = mart_rows(spark, a=same, b=same)
     assert bag(behaviour.cluster_customers(mart, model)) == bag([("a", 0, 0.0), ("b", 0, 0.0)])
-    assert bag(behaviour.Clustering.load(model).assign(mart_rows(spark, c=same))) == bag([("c", 0, 0.0)])
+    newcomer = behaviour.Clustering.load(model).assign(mart_rows(spark, c=same))
+    assert bag(newcomer) == bag([("c", 0, 0.0)])
     assert behaviour.lookalikes(mart).count() == 0
 
 
@@ -170,7 +172,7 @@ def test_next_best_contact_finds_planted_habits_and_respects_wishes(spark, model
     consents = [consent(1, "PP_011"), *(consent(number, "PP_012") for number in range(2, 22))]
     staged = stage(extract(spark, [customer(n) for n in range(1, 23)], [], interactions, consents))
     rows = responses.next_best_contact(staged, ANCHOR, model).collect()
-    found = {int(row.customer_id[5:]): (row.best_channel, row.best_hour) for row in rows}
+    found = {number_of(row.customer_id): (row.best_channel, row.best_hour) for row in rows}
     assert set(found) == set(range(1, 22))
     assert all(found[number] == habit(number) for number in range(3, 21))
     assert found[1][0] != "email" and found[2][0] != "push"
@@ -190,7 +192,7 @@ def test_uplift_finds_the_group_that_contact_moves(spark, model):
             if draw.random() < (0.55 if contacted and plan == "premium" else 0.15):
                 events.append(event(number, "login", start + timedelta(days=9)))
     staged = stage(extract(spark, customers, events, interactions))
-    rows = uplift.estimate_uplift(staged, datetime(2025, 6, 30), model, min_uplift=0.2).collect()
+    rows = uplift.estimate_uplift(staged, ANCHOR, model, min_uplift=0.2).collect()
     assert len(rows) > 100
-    assert np.mean([row.is_persuadable == int(row.customer_id[5:]) % 2 for row in rows]) > 0.95
+    assert np.mean([row.is_persuadable == number_of(row.customer_id) % 2 for row in rows]) > 0.95
     assert model.quality()["persuadable_effect"] == pytest.approx(0.4, abs=0.12)

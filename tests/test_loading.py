@@ -30,8 +30,30 @@ def lines(spark, texts, source="consent_registry", file_name="a.csv"):
 
 
 def test_every_value_but_the_empty_string_survives_csv(spark, tmp_path):
-    texts = ["007", " x ", "a,b", '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "\r", "é字😀", "#", "null", "", None]
-    columns = {"first": "string", "day": "date", "ts": "timestamp_ntz", "x": "double", "last": "string"}
+    texts = [
+        "007",
+        " x ",
+        "a,b",
+        '"',
+        '""',
+        "\\",
+        '\\"',
+        "a\nb",
+        "a\r\nb",
+        "\r",
+        "é字😀",
+        "#",
+        "null",
+        "",
+        None,
+    ]
+    columns = {
+        "first": "string",
+        "day": "date",
+        "ts": "timestamp_ntz",
+        "x": "double",
+        "last": "string",
+    }
     rows = [(text, date(2025, 1, 2), SKIPPED_TIME + TICK, 1 / 3, text) for text in texts] * 2
     rows.append((None,) * 5)
     write_csv(literal_rows(spark, rows, columns).repartition(3), str(tmp_path / "out"))
@@ -72,7 +94,9 @@ def test_reading_is_strict(spark, tmp_path, text):
 
 
 def test_column_profiles_count_code_points_and_cover_empty_tables(spark):
-    rows = frame(spark, "name string, day date", [("é😀", "2025-01-01")] * 2 + [("É", None), (None, None)])
+    rows = frame(
+        spark, "name string, day date", [("é😀", "2025-01-01")] * 2 + [("É", None), (None, None)]
+    )
     assert bag(profile_columns({"full": rows, "empty": rows.where("false")})) == bag(
         [
             ("full", "name", 4, 1, 2, 5),

@@ -12,10 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from segmentry.functions.timestamps import days
-from segmentry.operators import components, timeline
+from segmentry.operators import components, skew, timeline
 from segmentry.operators.nearest import nearest_targets
 from segmentry.operators.order_statistics import exact_medians, flag_smallest
-from segmentry.operators.skew import join_spread, repeat_rows
 from segmentry.session import setting
 from tests.samples import SKIPPED_TIME, TICK, bag, frame
 
@@ -23,8 +22,9 @@ STEP_COLUMNS = "key string, ts timestamp_ntz, state string"
 
 
 @pytest.fixture(autouse=True)
-def as_on_a_cluster(spark):
-    """Small inputs are neither broadcast nor coalesced into one task."""
+def as_on_a_cluster(spark, monkeypatch):
+    """Small inputs have hot keys, and are neither broadcast nor coalesced into one task."""
+    monkeypatch.setattr(skew, "ROWS_PER_LANE", 100)
     with (
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
         setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
@@ -33,13 +33,15 @@ def as_on_a_cluster(spark):
 
 
 def random_steps(seed, count):
-    """Steps crowded on and around whole hours, most of them of one key."""
+    """Steps crowded on and around whole hours, of one hot key and three ordinary ones."""
     draw = random.Random(seed)
     start = SKIPPED_TIME.replace(minute=0) - timedelta(days=4)
     return [
         (
             draw.choice("aaaabcd"),
-            start + timedelta(hours=12 * draw.randrange(30)) + TICK * draw.choice([0, 0, 1, -1, 999]),
+            start + timedelta(hours=12 * draw.randrange(30)) + TICK * draw.choice(
+                [0, 0, 1, -1, 999]
+            ),
             draw.choice("xyz"),
         )
         for _ in range(count)
@@ -51,26 +53,36 @@ def spread(spark, columns, rows):
 
 
 @pytest.mark.parametrize("inclusive", [True, False])
-def test_latest_before(spark, inclusive):
-    probes, marks = random_steps(1, 400), random_steps(2, 90)
-
-    def latest(key, ts):
-        earlier = [m[1:] for m in marks if m[0] == key and (m[1] < ts or inclusive and m[1] == ts)]
-        return min(earlier, key=lambda mark: (ts - mark[0], mark[1]), default=None)
-
-    found = timeline.latest_before(
-        spread(spark, STEP_COLUMNS, probes), spread(spark, STEP_COLUMNS, marks), ["key"], inclusive
+@pytest.mark.parametrize("forward", [True, False])
+def test_nearest_mark(spark, forward, inclusive):
+    steps = random_steps(1, 300)
+    marks = [step for step in steps if step[2] != "y"]
+    probes = Counter(step for step in steps if step[2] == "y")
+
+    def nearest(key, ts):
+        own = [(at, state) for of, at, state in marks if of == key]
+        gaps = [(at - ts if forward else ts - at, at, state) for at, state in own]
+        found = [gap for gap in gaps if gap[0] >= (0 if inclusive else 1) * TICK]
+        return min(found)[1:] if found else None
+
+    paired = timeline.with_nearest_mark(
+        spread(spark, STEP_COLUMNS, steps), ["key"], "state != 'y'", ["state"], forward, inclusive
     )
-    assert bag(found) == bag((*probe, n, latest(*probe[:2])) for probe, n in Counter(probes).items())
+    expected = [(*probe, copies, nearest(*probe[:2])) for probe, copies in probes.items()]
+    assert bag(paired.where("state = 'y'")) == bag(expected)
 
 
 def test_peak_load(spark):
     steps, expected = random_steps(3, 300), []
     for key in "abcd":
         times = [ts for own, ts, _ in steps if own == key]
-        loads = {t: sum(t - timedelta(days=2) < other <= t for other in times) for t in sorted(times)}
+        loads = {
+            t: sum(t - timedelta(days=2) < other <= t for other in times) for t in sorted(times)
+        }
         expected.append((key, len(times), max(loads.values()), max(loads, key=loads.get)))
-    assert bag(timeline.peak_load(spread(spark, STEP_COLUMNS, steps), ["key"], days(2))) == bag(expected)
+    assert bag(timeline.peak_load(spread(spark, STEP_COLUMNS, steps), ["key"], days(2))) == bag(
+        expected
+    )
 
 
 def test_transition_counts(spark):
@@ -83,38 +95,35 @@ def test_transition_counts(spark):
     assert {tuple(row[:3]): row[3] for row in totals} == expected
 
 
-def test_mark_answered(spark):
-    calls, answers = random_steps(5, 400), random_steps(6, 40)
-
-    def answered(key, ts):
-        return any(a[0] == key and ts <= a[1] <= ts + timedelta(hours=24) for a in answers)
-
-    found = timeline.mark_answered(
-        spread(spark, STEP_COLUMNS, calls), spread(spark, STEP_COLUMNS, answers), ["key"], 24, "yes"
+def test_nearest_mark_splits_a_hot_key(spark):
+    rows = spark.range(4_000).selectExpr(
+        "'hot' AS key", "TIMESTAMP_NTZ '2025-01-01' + id * INTERVAL 1 MINUTE AS ts"
     )
-    assert bag(found) == bag((*call, answered(*call[:2])) for call in calls)
+    joined = timeline.with_nearest_mark(rows, ["key"], "minute(ts) = 0")
+    tasks = Counter(row[0] for row in joined.select(F.spark_partition_id(), "mark").collect())
+    assert max(tasks.values()) < 1_200
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_join_spread_equals_the_plain_join(spark, how):
-    keys = ["hot"] * 200 + ["stray"] * 50 + [None] * 50 + list("abc")
+    keys = ["hot"] * 900 + ["stray"] * 250 + [None] * 250 + list("abc")
     rows = spread(spark, "key string, n int", [(key, n % 7) for n, key in enumerate(keys)])
     facts = frame(spark, "key string, fact int", [("hot", 1), ("hot", 2), ("a", 3), (None, 4)])
-    assert bag(join_spread(rows, facts, ["key"], how, rows_per_lane=10)) == bag(rows.join(facts, "key", how))
+    assert bag(skew.join_spread(rows, facts, ["key"], how)) == bag(rows.join(facts, "key", how))
 
 
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
 def test_join_spread_splits_a_hot_key(spark, hot_key):
     rows = spark.range(9_000).selectExpr(f"IF(id % 3 > 0, {hot_key}, id) AS key", "id")
     facts = spark.range(9_000).selectExpr("id AS key", "1 AS fact")
-    joined = join_spread(rows, facts, ["key"], "left", rows_per_lane=100)
+    joined = skew.join_spread(rows, facts, ["key"], "left")
     tasks = Counter(row[0] for row in joined.select(F.spark_partition_id(), "fact").collect())
     assert max(tasks.values()) < 3_000
 
 
 def test_repeat_rows(spark):
-    rows = frame(spark, "key string, copies bigint", [("a", 1), ("b", 10), ("c", 25)])
-    assert bag(repeat_rows(rows, "copies", rows_per_lane=10)) == {("a",): 1, ("b",): 10, ("c",): 25}
+    rows = frame(spark, "key string, copies bigint", [("a", 1), ("b", 100), ("c", 250)])
+    assert bag(skew.repeat_rows(rows, "copies")) == {("a",): 1, ("b",): 100, ("c",): 250}
 
 
 def test_exact_medians(spark):
@@ -127,20 +136,27 @@ def test_exact_medians(spark):
         "wide": [round(draw.expovariate(0.01), 1) for _ in range(501)],
     }
     counted = [(key, *pair) for key, values in groups.items() for pair in Counter(values).items()]
-    found = exact_medians(spread(spark, "key string, value double, weight bigint", counted), ["key"])
-    assert dict(found.collect()) == {key: statistics.median(values) for key, values in groups.items()}
+    found = exact_medians(
+        spread(spark, "key string, value double, weight bigint", counted), ["key"]
+    )
+    assert dict(found.collect()) == {
+        key: statistics.median(values) for key, values in groups.items()
+    }
 
 
-@pytest.mark.parametrize("share", [Fraction(0), Fraction(1, 10), Fraction(2, 3), Fraction(1)], ids=str)
+@pytest.mark.parametrize(
+    "share", [Fraction(0), Fraction(1, 10), Fraction(2, 3), Fraction(1)], ids=str
+)
 def test_flag_smallest(spark, share):
     rows = [(number % 4, f"id {number}") for number in range(101)]
-    found = flag_smallest(spread(spark, "score int, id string", rows), ["score", "id"], share, "first")
+    found = flag_smallest(
+        spread(spark, "score int, id string", rows), ["score", "id"], share, "first"
+    )
     wanted = math.ceil(share * len(rows))
     assert bag(found) == bag((*row, rank < wanted) for rank, row in enumerate(sorted(rows)))
 
 
-def test_connected_components(spark, monkeypatch):
-    monkeypatch.setattr(components, "ROWS_PER_LANE", 60)
+def test_connected_components(spark):
     draw = random.Random(8)
     nodes = draw.sample(range(1_000), 300)
     links = [*pairwise(nodes[:120]), *((nodes[120], leaf) for leaf in nodes[121:170])]

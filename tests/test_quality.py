@@ -76,8 +76,9 @@ def test_freshness_limits_are_exact(spark):
         consents=[consent(1, ts=ago(-1))],
     )
     on_time, late = check_freshness(sources, ANCHOR), check_freshness(sources, ANCHOR + TICK)
-    assert ([row.status for row in on_time.rows], on_time.failed) == (["pass", "warn", "pass"], False)
-    assert ([row.status for row in late.rows], late.failed) == (["warn", "error", "pass"], True)
+    assert [row.status for row in on_time.rows] == ["pass", "warn", "pass"]
+    assert [row.status for row in late.rows] == ["warn", "error", "pass"]
+    assert late.failed and not on_time.failed
 
 
 def test_a_source_without_timestamps_is_in_error(spark):

@@ -18,7 +18,18 @@ from segmentry.operators.segments import (
 from segmentry.operators.staging import stage
 from segmentry.schemas import MARKETING_PURPOSES, MART_COLUMNS
 from segmentry.session import setting
-from tests.samples import ANCHOR, TICK, ago, bag, consent, customer, event, extract, interaction
+from tests.samples import (
+    ANCHOR,
+    TICK,
+    ago,
+    bag,
+    consent,
+    customer,
+    event,
+    extract,
+    interaction,
+    number_of,
+)
 
 
 def messages(number, delivered, opened):
@@ -49,7 +60,7 @@ def raw(spark):
 
 
 def by_number(rows):
-    return {int(row.customer_id[5:]): row for row in rows.collect()}
+    return {number_of(row.customer_id): row for row in rows.collect()}
 
 
 def members(rows):

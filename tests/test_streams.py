@@ -73,7 +73,10 @@ def test_hourly_funnel(warehouse, interactions):
     run_and_crash(job, interactions.deliver(sent, interaction(1, "bounced", ANCHOR, None, None)))
     run(job, interactions.deliver(sent, interaction(1, "sent", None)))
     assert bag(job.read()) == bag(
-        [(datetime(2025, 3, 9, 2), "CMP_1", "email", 2, 0, 0, 0, 0), (ANCHOR, None, None, 0, 0, 0, 0, 0)]
+        [
+            (datetime(2025, 3, 9, 2), "CMP_1", "email", 2, 0, 0, 0, 0),
+            (ANCHOR, None, None, 0, 0, 0, 0, 0),
+        ]
     )
 
 
@@ -103,7 +106,11 @@ def test_consent_state(spark, warehouse, tmp_path):
 def test_event_dedup_keeps_the_earliest_copy_whenever_it_comes(warehouse, events):
     job, anonymous = EventDedup(warehouse), event(1, "login", ANCHOR, None)
     first = [event(1, "login", ANCHOR, "a"), event(1, "login", None, "b"), anonymous]
-    late = [event(2, "LOGIN", ago(400), "a"), event(None, "a", ANCHOR, "b"), event(9, None, ANCHOR, "b")]
+    late = [
+        event(2, "LOGIN", ago(400), "a"),
+        event(None, "a", ANCHOR, "b"),
+        event(9, None, ANCHOR, "b"),
+    ]
     run_and_crash(job, events.deliver(*first))
     run(job, events.deliver(*late))
     assert bag(job.read()) == bag([(*event(2, "login", ago(400), "a"), 2), (*late[2], 3)])
@@ -143,7 +150,10 @@ def test_the_streamed_mart_equals_the_batch_mart_after_every_batch(
 ):
     customers = [customer(1), customer(2, "premium"), customer(3), customer(4, status="paused")]
     deliveries = [
-        ([event(n, "login", ago(2)) for n in (1, 2, 4, 9)] * 10, [interaction(2, "opened", ago(1))]),
+        (
+            [event(n, "login", ago(2)) for n in (1, 2, 4, 9)] * 10,
+            [interaction(2, "opened", ago(1))],
+        ),
         ([event(1, "support_ticket", ago(90))], [interaction(2, "delivered", ago(60))]),
     ]
     job, used, sent, upgrade_flags = SegmentsMart(warehouse, ANCHOR), [], [], []
@@ -166,7 +176,12 @@ def test_visits(warehouse, events):
     run_and_crash(job, events.deliver(*first, event(2, None, newest), event(None, "login", start)))
 
     # Exactly as late as allowed, and exactly half an hour from the visits on either side.
-    run(job, events.deliver(*[event(1, "feature_use", start + HALF_HOUR)] * 2, event(2, "login", ANCHOR)))
+    run(
+        job,
+        events.deliver(
+            *[event(1, "feature_use", start + HALF_HOUR)] * 2, event(2, "login", ANCHOR)
+        ),
+    )
     assert bag(job.closed()) == bag(
         [
             (customer_id(1), start, start + 2 * HALF_HOUR, 4, 2),
@@ -186,7 +201,9 @@ def test_dormancy_alerts(warehouse, events):
         return customer_id(number), last_active, last_active + timedelta(days=30)
 
     job = DormancyAlerts(warehouse)
-    run_and_crash(job, events.deliver(seen(1, 0), seen(2, 0), seen(2, 31), seen(3, -1), seen(4, 44)))
+    run_and_crash(
+        job, events.deliver(seen(1, 0), seen(2, 0), seen(2, 31), seen(3, -1), seen(4, 44))
+    )
     assert bag(job.read()) == bag([alert(3, -1)])
 
     # Customer 1's event of the thirtieth date is exactly as late as allowed.
