@@ -158,13 +158,15 @@ def heavy_customers(events: DataFrame, one_in: int = 500) -> DataFrame:
     ids = events.where("customer_id IS NOT NULL").selectExpr(
         "customer_id", f"pmod(xxhash64(customer_id), {one_in * _BUCKETS_PER_HEAVY}) AS bucket"
     )
-    sizes = dict(ids.groupBy("bucket").count().collect())
-    total = sum(sizes.values())
-    heavy = [bucket for bucket, size in sizes.items() if size * one_in >= total]
+    buckets = ids.groupBy("bucket").count()
+    is_heavy = F.col("count") * one_in >= F.col("total_events")
+
+    # At most ``one_in`` buckets can each hold that share, which bounds the broadcast.
+    heavy = buckets.withColumn("total_events", buckets.agg(F.sum("count")).scalar()).where(is_heavy)
     return (
-        ids.where(F.col("bucket").isin(heavy))
-        .groupBy("customer_id")
-        .agg(F.count("*").alias("estimated_events"))
-        .withColumn("total_events", F.lit(total).cast("bigint"))
-        .where(f"estimated_events * {one_in} >= total_events")
+        ids.join(F.broadcast(heavy.drop("count")), "bucket")
+        .groupBy("customer_id", "total_events")
+        .count()
+        .where(is_heavy)
+        .selectExpr("customer_id", "`count` AS estimated_events", "total_events")
     )

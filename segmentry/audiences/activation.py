@@ -1,10 +1,14 @@
-"""Getting segments ready for a campaign: send lists and control groups."""
+"""Getting segments ready for a campaign: send lists, a send plan and control groups."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from segmentry.functions.timestamps import Moment, days, timestamp
 from segmentry.operators.customers import unique_customers
 from segmentry.operators.frames import stack
+from segmentry.operators.messages import steps
 from segmentry.operators.segments import memberships
 from segmentry.schemas import CHANNEL_PURPOSES
 from segmentry.sources.extract import Extract
@@ -12,6 +16,15 @@ from segmentry.sources.extract import Extract
 # The customer column that each direct channel sends to.
 CONTACT_COLUMNS = {"email": "email", "sms": "phone_number"}
 
+# Keeping a customer comes before selling to them.
+SEGMENT_PRIORITY = (
+    "winback_target",
+    "at_risk_dormant",
+    "engagement_declining",
+    "upgrade_candidate",
+    "high_value_engaged",
+)
+
 _HASH_HEX_DIGITS = 12
 
 
@@ -52,6 +65,41 @@ def channel_lists(mart: DataFrame, staged: Extract) -> DataFrame:
     return listed.select("segment_name", "channel", "customer_id", "contact")
 
 
+def send_plan(
+    lists: DataFrame,
+    interactions: DataFrame,
+    send_time: Moment,
+    weekly_cap: int = 2,
+    priority: Sequence[str] = SEGMENT_PRIORITY,
+) -> DataFrame:
+    """One message per listed customer, so that overlapping segments do not compete.
+
+    The segment is the customer's first in ``priority``, and email goes before
+    SMS. A customer whose ``recent_sends``, on any channel in the seven days up to
+    ``send_time``, have reached ``weekly_cap`` is marked ``is_held_back``.
+    """
+    ts, now = F.col("ts"), timestamp(send_time)
+    recent = (
+        steps(interactions, "sent", required=["customer_id"])
+        .where((ts > now - days(7)) & (ts <= now))
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("recent_sends"))
+    )
+    preference = F.struct(
+        F.array_position(F.lit(list(priority)), F.col("segment_name")),
+        F.array_position(F.lit(list(CONTACT_COLUMNS)), F.col("channel")),
+    )
+    return (
+        lists.where(F.col("segment_name").isin(*priority))
+        .groupBy("customer_id")
+        .agg(F.min_by(F.struct("segment_name", "channel", "contact"), preference).alias("message"))
+        .join(recent, "customer_id", "left")
+        .fillna(0)
+        .select("customer_id", "message.*", "recent_sends")
+        .withColumn("is_held_back", F.col("recent_sends") >= weekly_cap)
+    )
+
+
 def holdout_arm(customer_id: Column, seed: int, control_share: float) -> Column:
     """Whether a customer is in the control or the treatment group.
 

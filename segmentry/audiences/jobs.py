@@ -87,6 +87,13 @@ def channel_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.read().select(lists.columns)
 
 
+def send_plan(spark: SparkSession, data_dir: str, weekly_cap: int = 2) -> DataFrame:
+    """The one message that each customer should get, and whether a frequency cap holds it back."""
+    staged = staged_extract(spark, data_dir)
+    lists = activation.channel_lists(current_mart(spark, data_dir), staged)
+    return activation.send_plan(lists, staged.interactions, AS_OF, weekly_cap)
+
+
 def audience_delta_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The additions and removals that the next extract's run exports after the first one."""
     deltas = exports.DeltaExport(spark, scratch_folder(spark).path)

@@ -1,5 +1,6 @@
 """The audience jobs stated in DuckDB SQL. The tests hold the Spark jobs to it."""
 
+from segmentry.audiences.activation import SEGMENT_PRIORITY
 from segmentry.operators import sql as core
 from segmentry.plans.sql import MERGED_DATED_MART
 from segmentry.schemas import OPEN_RATE, SEGMENT_FLAGS, SEGMENT_LABELS, SEGMENTS
@@ -88,6 +89,19 @@ ANTI JOIN (FROM ({core.STAGED_INTERACTIONS}) WHERE interaction_type = 'unsubscri
     USING (customer_id, channel)
 WHERE contact != ''"""
 
+SEND_PLAN = f"""
+SELECT customer_id, segment_name, channel, contact,
+    coalesce(sends, 0) AS recent_sends, recent_sends >= 2 AS is_held_back
+FROM (
+    SELECT DISTINCT ON (customer_id) * FROM ({CHANNEL_LISTS})
+    ORDER BY list_position({list(SEGMENT_PRIORITY)}, segment_name), channel
+) LEFT JOIN (
+    SELECT customer_id, count(*) AS sends FROM ({core.STAGED_INTERACTIONS})
+    WHERE interaction_type = 'sent'
+        AND interaction_ts > {core.AT} - INTERVAL 7 DAY AND interaction_ts <= {core.AT}
+    GROUP BY customer_id
+) USING (customer_id)"""
+
 MEMBERSHIP_CHANGES = f"""
 WITH earlier AS ({core.members_of(core.DATED_SEGMENTS)}),
     later AS ({core.members_of(core.NEXT_DATED_SEGMENTS)})

@@ -14,8 +14,8 @@ from segmentry.sources.warehouse import MODELS, Warehouse
 
 log = logging.getLogger(__name__)
 
-# Scores closer together than one part in this many count as tied in the ROC curve.
-_SCORE_STEPS = 10_000
+# The ROC curve is drawn through this many score bands, which are narrowest near 0 and 1.
+_SCORE_BANDS = 500
 
 # The ridge penalty is worth this many examples, so it fades as the data grows.
 _PRIOR_EXAMPLES = 5.0
@@ -60,8 +60,8 @@ class Quality:
     @classmethod
     def of(cls, scored: DataFrame, score: str, label: str) -> "Quality":
         """Measure in one pass, from a histogram of the scores."""
-        steps = (
-            scored.groupBy(F.expr(f"floor({score} * {_SCORE_STEPS})"))
+        bands = (
+            scored.groupBy(F.expr(f"floor(acos(1 - 2 * {score}) / pi() * {_SCORE_BANDS})"))
             .agg(
                 F.expr(f"count_if({label})"),
                 F.expr(f"count_if(NOT {label})"),
@@ -71,7 +71,7 @@ class Quality:
         )
         positives = negatives = 0
         ordered_pairs = squared_error = 0.0
-        for _, hits, misses, error in sorted(steps):
+        for _, hits, misses, error in sorted(bands):
             ordered_pairs += hits * (negatives + misses / 2)
             positives, negatives = positives + hits, negatives + misses
             squared_error += error

@@ -74,6 +74,12 @@ class Effects:
     persuadable_effect: float | None
     persuadable_standard_error: float | None
 
+    @property
+    def is_confirmed(self) -> bool:
+        """Whether the effect on the persuadable lies over two standard errors above zero."""
+        error = self.persuadable_standard_error
+        return error is not None and self.persuadable_effect > 2 * error
+
     @classmethod
     def of(cls, scored: DataFrame) -> "Effects":
         effects = scored.selectExpr(
@@ -101,6 +107,8 @@ def estimate_uplift(
 
     Returns their ``segment_name``, their chances of returning ``if_contacted`` and
     ``if_left_alone``, the ``uplift``, and ``is_persuadable`` if that reaches ``min_uplift``.
+    Two fitted models always differ somewhat, so act on that flag only when
+    ``effect_confirmed`` says that contact did move such customers in the kept-back period.
     """
     as_of = to_midnight(as_of)
     past = staged.logged_until(as_of)
@@ -111,7 +119,8 @@ def estimate_uplift(
     model.save(UpliftModel.fit(panel.where(is_quiet & (cutoff < timestamp(starts[1])))))
     scored = UpliftModel.load(model).apply(panel)
     scored = scored.withColumn("is_persuadable", F.col("uplift") >= min_uplift)
-    model.report(Effects.of(scored.where(is_quiet & (cutoff == timestamp(starts[1])))))
+    effects = Effects.of(scored.where(is_quiet & (cutoff == timestamp(starts[1]))))
+    model.report(effects)
 
     targets = memberships(flag_all_customers(past, as_of))
     return (
@@ -124,6 +133,7 @@ def estimate_uplift(
             "if_left_alone",
             "uplift",
             "is_persuadable",
+            F.lit(effects.is_confirmed).alias("effect_confirmed"),
         )
     )
 

@@ -6,12 +6,22 @@ from pyspark.sql import functions as F
 from segmentry.functions.measures import is_upgrade
 
 
+def one_row_per_id(customers: DataFrame) -> DataFrame:
+    """One row per id with its ``row_count``. The other columns hold only where that is 1."""
+    others = [name for name in customers.columns if name != "customer_id"]
+    return (
+        customers.where("customer_id IS NOT NULL")
+        .groupBy("customer_id")
+        .agg(F.expr("count(*) AS row_count"), *(F.expr(f"max(`{c}`) AS `{c}`") for c in others))
+    )
+
+
 def unique_customers(customers: DataFrame) -> DataFrame:
     """Customers whose id is on exactly one row.
 
     Nothing says which copy of a repeated id is right, so every copy is left out.
     """
-    return _per_id(customers).where("row_count = 1").drop("row_count")
+    return one_row_per_id(customers).where("row_count = 1").drop("row_count")
 
 
 def rejected_customers(customers: DataFrame) -> DataFrame:
@@ -54,7 +64,7 @@ def profile_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """
 
     def side(customers: DataFrame, name: str) -> DataFrame:
-        return _per_id(customers).select("customer_id", F.struct("*").alias(name))
+        return one_row_per_id(customers).select("customer_id", F.struct("*").alias(name))
 
     return (
         side(old, "old")
@@ -74,13 +84,3 @@ def profile_changes(old: DataFrame, new: DataFrame) -> DataFrame:
                AS contact_changed""",
         )
     )
-
-
-def _per_id(customers: DataFrame) -> DataFrame:
-    """One row per id with its ``row_count``. The other columns hold only where that is 1."""
-    others = [name for name in customers.columns if name != "customer_id"]
-    return (
-        customers.where("customer_id IS NOT NULL")
-        .groupBy("customer_id")
-        .agg(F.expr("count(*) AS row_count"), *(F.expr(f"max(`{c}`) AS `{c}`") for c in others))
-    )

@@ -16,9 +16,10 @@ MAX_CELLS = 2_048
 _SCALES = (0.0, *(2 ** (step / 2) for step in range(-4, 13)))
 
 _POINTS_PER_STEP = 256
+_ROUNDING_MARGIN = 1 + 1e-12
 
 
-def distance(a: Column, b: Column, dimensions: int) -> Column:
+def _distance(a: Column, b: Column, dimensions: int) -> Column:
     """The Euclidean distance between two arrays of doubles."""
     gaps = [a[axis] - b[axis] for axis in range(dimensions)]
     return F.sqrt(sum(gap * gap for gap in gaps))
@@ -47,14 +48,15 @@ def nearest_targets(
         )
         .collect()
     )
-    gap = distance(F.col("point"), F.col("target"), dimensions).alias("distance")
+    gap = _distance(F.col("point"), F.col("target"), dimensions)
     return (
         queries.select("point")
         .distinct()
-        .mapInArrow(_router(cells, dimensions), "point array<double>, cell bigint")
+        .mapInArrow(_router(cells, dimensions), "point array<double>, cell bigint, reach double")
         .join(gridded.withColumnRenamed("point", "target"), "cell")
+        .where(gap <= F.col("reach") * _ROUNDING_MARGIN)
         .groupBy("point")
-        .agg(F.min(F.struct(gap, "target_id")).alias("best"))
+        .agg(F.min(F.struct(gap.alias("distance"), "target_id")).alias("best"))
         .select("point", "best.target_id", "best.distance")
     )
 
@@ -91,8 +93,10 @@ def _router(cells: Sequence[Row], dimensions: int) -> Callable:
                     value = points[:, [axis]]
                     to_member += (value - member[:, axis]) ** 2
                     to_box += (value - np.clip(value, low[:, axis], high[:, axis])) ** 2
-                bound = to_member.min(axis=1, keepdims=True, initial=np.inf)
-                rows, near = np.nonzero(to_box <= bound)
-                yield pa.record_batch([column.take(rows), ids[near]], names=["point", "cell"])
+                reach = to_member.min(axis=1, initial=np.inf)
+                rows, near = np.nonzero(to_box <= reach[:, None])
+                yield pa.record_batch(
+                    {"point": column.take(rows), "cell": ids[near], "reach": np.sqrt(reach[rows])}
+                )
 
     return route

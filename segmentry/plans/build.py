@@ -1,5 +1,6 @@
 """Building the models in order, checking them, and resuming a build that was stopped."""
 
+import logging
 import threading
 from collections import Counter
 from collections.abc import Iterable, Sequence
@@ -18,6 +19,8 @@ from segmentry.sources.csv_files import load_source_files, raw_tables
 from segmentry.sources.extract import Extract
 from segmentry.sources.warehouse import QUALITY, Warehouse
 
+log = logging.getLogger(__name__)
+
 PASSED, FAILED, SKIPPED = "passed", "failed", "skipped"
 
 
@@ -202,6 +205,7 @@ def _carry_out(journal: Journal, warehouse: Warehouse, sources: Extract | None)
     def write(model: Model) -> None:
         model.write(run)
         journal.record(model.name)
+        log.info("built %s", model.name)
 
     for level in LEVELS:
         blocked = {name for name, outcome in result.outcomes.items() if outcome.status != PASSED}
@@ -219,6 +223,8 @@ def _carry_out(journal: Journal, warehouse: Warehouse, sources: Extract | None)
     elif settings["check"] and built_tables:
         result.report = check_stored_tables(warehouse, clock, built_tables).rows
     journal.finish()
+    if result.failed:
+        log.warning("%d of %d checks failed", len(result.failed_checks), len(result.report))
     return result
 
 

@@ -22,9 +22,11 @@ from segmentry.plans.models import (
     replace_staging_table,
     stored_models,
 )
+from segmentry.plans.subscriptions import SubscriptionHistory
 from segmentry.reporting_dates import (
     AS_OF,
     CLOCK,
+    EXTRACT_DATES,
     FIRST_CLOCK,
     HISTORY_DATES,
     NEXT_AS_OF,
@@ -177,5 +179,13 @@ def metrics_backfill(
     return history.read(*dates)
 
 
+def subscription_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's plans and statuses over time, as the two extracts show them."""
+    history = SubscriptionHistory(Warehouse.scratch(spark))
+    first, second = EXTRACT_DATES
+    history.record(staged_extract(spark, data_dir).customers, first)
+    return history.record(next_staged_extract(spark, data_dir).customers, second)
+
+
 def _staging_table(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     return replace_staging_table(Warehouse.scratch(spark), read_extract(spark, data_dir), source)

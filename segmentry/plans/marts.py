@@ -14,7 +14,6 @@ from segmentry.operators.metrics import customer_metrics
 from segmentry.operators.profiles import DATED, LIVE, Profile
 from segmentry.operators.segments import IS_ACTIVE, assemble_mart, segment_rules
 from segmentry.schemas import SEGMENT_FLAGS
-from segmentry.session import side_by_side
 from segmentry.sources.extract import Extract
 from segmentry.sources.warehouse import FEATURES, QUALITY, Warehouse
 
@@ -64,12 +63,11 @@ class Mart:
             merged = upsert(table.read(), fresh, KEY)
         else:
             merged = require_unique_key(fresh, KEY)
-        writes = [
-            (FEATURES, self.name, merged),
-            (QUALITY, self.rejects_name, rejected_customers(staged.customers)),
-        ]
-        stored, _ = side_by_side(warehouse.spark, lambda write: warehouse.replace(*write), writes)
-        return stored
+        rejects = rejected_customers(staged.customers)
+        warehouse.replace_together(
+            {(FEATURES, self.name): merged, (QUALITY, self.rejects_name): rejects}
+        )
+        return table.read()
 
     def sync(self, warehouse: Warehouse, staged: Extract, anchor: Moment) -> DataFrame:
         """Make the mart equal to one run's rows, deleting the others, and return the change log.

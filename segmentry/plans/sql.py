@@ -63,6 +63,20 @@ METRICS_HISTORY = union_all(
     for day in range(1, 31)
 )
 
+_SUBSCRIPTION = "customer_id, subscription_plan, subscription_status"
+
+SUBSCRIPTION_HISTORY = f"""
+WITH earlier AS (SELECT {_SUBSCRIPTION} FROM ({core.UNIQUE_CUSTOMERS})), later AS (
+    SELECT {_SUBSCRIPTION} FROM ({core.UNIQUE_NEXT_CUSTOMERS})
+    UNION ALL
+    FROM earlier
+    WHERE customer_id IN (SELECT customer_id FROM customers_next GROUP BY ALL HAVING count(*) > 1)
+)
+SELECT *, DATE '2025-07-02' AS valid_from, DATE '2025-07-14' AS valid_to
+FROM (FROM earlier EXCEPT FROM later)
+UNION ALL SELECT *, DATE '2025-07-02', NULL FROM (FROM earlier INTERSECT FROM later)
+UNION ALL SELECT *, DATE '2025-07-14', NULL FROM (FROM later EXCEPT FROM earlier)"""
+
 
 def _upstream(name: str) -> set[str]:
     return {found for need in MODELS[name].needs for found in (need, *_upstream(need))}

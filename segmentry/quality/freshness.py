@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.functions.timestamps import Moment, read_clock, seconds_between, timestamp
-from segmentry.operators.frames import literal_rows, stack
+from segmentry.operators.frames import stack
 from segmentry.quality.report import Findings
 from segmentry.schemas import TIME_COLUMNS
+from segmentry.session import materialize
 from segmentry.sources.extract import Extract
 
 WARN_AFTER = timedelta(hours=24)
@@ -38,8 +39,6 @@ def source_ages(
 
 def check_freshness(sources: Extract, clock: Moment | None = None) -> Findings:
     """Judge the sources at one reading of the clock; the findings fail if any is in error."""
-    spark = sources.events.sparkSession
-    ages = source_ages(sources, read_clock(spark, clock))
-    rows = ages.collect()
-    table = literal_rows(spark, rows, dict(ages.dtypes))
-    return Findings(table, rows, any(row.status == "error" for row in rows))
+    ages = materialize(source_ages(sources, read_clock(sources.events.sparkSession, clock)))
+    rows = sorted(ages.collect(), key=lambda row: list(TIME_COLUMNS).index(row.source_name))
+    return Findings(ages, rows, any(row.status == "error" for row in rows))

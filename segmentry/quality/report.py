@@ -98,11 +98,13 @@ def check_stored_tables(
 ) -> Findings:
     """Check tables as they are stored, rebuilding nothing, and store the report."""
     tables = stored_models(warehouse, tables_behind(checks_on(names)))
-    rows = full_report(tables, read_clock(warehouse.spark, clock), names).collect()
-    return Findings(store_report(warehouse, rows), rows, any(row.failures for row in rows))
+    report = full_report(tables, read_clock(warehouse.spark, clock), names)
+    stored = warehouse.replace(QUALITY, REPORT_TABLE, report)
+    rows = sorted(stored.collect())
+    return Findings(stored, rows, any(row.failures for row in rows))
 
 
 def store_report(warehouse: Warehouse, rows: Sequence[Row]) -> DataFrame:
-    """Replace the stored report."""
+    """Replace the stored report with rows that were gathered check by check."""
     report = literal_rows(warehouse.spark, sorted(rows), REPORT_COLUMNS)
     return warehouse.replace(QUALITY, REPORT_TABLE, report)

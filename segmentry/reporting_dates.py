@@ -9,7 +9,10 @@ from datetime import date, datetime
 AS_OF = datetime(2025, 6, 30)
 NEXT_AS_OF = datetime(2025, 7, 14)
 
-# The scheduled morning runs that follow those two extracts.
+# The dates on which those two extracts were taken.
+EXTRACT_DATES = (date(2025, 7, 2), date(2025, 7, 14))
+
+# The scheduled morning runs that follow them.
 FIRST_CLOCK = datetime(2025, 7, 2, 9, 30)
 CLOCK = datetime(2025, 7, 14, 9, 30)
 

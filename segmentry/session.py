@@ -15,10 +15,14 @@ from segmentry.sources.folders import Folder
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Results never depend on these; they only save time and space.
+# Results never depend on these. They spare bookkeeping, and let a build, which runs
+# many similar plans, compile each piece of generated code only once.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 
@@ -55,6 +59,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows`` computed once for the length of a block, during which their size is known."""
+    rows.persist()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -9,7 +9,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
 from segmentry.schemas import SOURCE_COLUMNS, ddl
-from segmentry.session import side_by_side
 from segmentry.sources.extract import Extract
 from segmentry.sources.folders import Folder
 from segmentry.sources.tables import Table
@@ -65,16 +64,15 @@ def load_source_files(warehouse: Warehouse, source_folder: str) -> Extract:
     """Replace the five raw tables with the CSV files in ``source_folder``.
 
     Each source is a file ``<source>.csv`` or a folder ``<source>`` of files. A
-    source that cannot be read fails the load and keeps its earlier table.
+    source that cannot be read fails the load, and all five earlier tables stay.
     """
     folder = Folder(warehouse.spark, source_folder)
-    paths = {source: _source_path(folder, source) for source in SOURCE_COLUMNS}
-
-    def load(source: str) -> None:
-        rows = read_csv(warehouse.spark, paths[source], SOURCE_COLUMNS[source])
-        warehouse.replace(RAW, source, rows)
-
-    side_by_side(warehouse.spark, load, paths)
+    warehouse.replace_together(
+        {
+            (RAW, source): read_csv(warehouse.spark, _source_path(folder, source), columns)
+            for source, columns in SOURCE_COLUMNS.items()
+        }
+    )
     return raw_tables(warehouse)
 
 

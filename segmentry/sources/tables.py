@@ -13,6 +13,7 @@ A table has one writer at a time. Nothing is ever overwritten or removed;
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
@@ -132,16 +133,17 @@ class RunningTable(Table):
     """
 
     def __init__(
-        self, folder: Folder, fold: Callable[[DataFrame], DataFrame], small_bytes: int = 64 << 20
+        self, folder: Folder, fold: Callable[[DataFrame], DataFrame], small_bytes: int = 16 << 20
     ):
         super().__init__(folder)
         self.fold = fold
         self.small_bytes = small_bytes
+        self._size_of = lru_cache(folder.size_of)
 
     def add(self, rows: DataFrame, notes: Notes | None = None) -> None:
         base = self.current()
         kept, absorbed_bytes = list(base.parts), 0
-        sizes = [self.folder.size_of(part) for part in kept]
+        sizes = [self._size_of(part) for part in kept]
         while sizes and self._is_due(sizes, absorbed_bytes):
             absorbed_bytes += sizes.pop()
             kept.pop()

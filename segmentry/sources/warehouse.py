@@ -2,14 +2,15 @@
 
 import re
 import threading
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from segmentry.functions.text import quoted
-from segmentry.session import scratch_folder
+from segmentry.session import scratch_folder, side_by_side
 from segmentry.sources.folders import Folder
-from segmentry.sources.tables import Notes, Table
+from segmentry.sources.tables import Notes, Table, Version
 
 RAW = "raw"
 LANDING = "landing"
@@ -59,12 +60,19 @@ class Warehouse:
         self, layer: str, name: str, rows: DataFrame, notes: Notes | None = None
     ) -> DataFrame:
         """Make ``rows`` the whole table, in one step, and return what was stored."""
-        table = self.table(layer, name)
-        earlier = table.current().schema
-        table.replace(rows, notes)
-        reshaped = earlier is not None and _columns(earlier) != _columns(table.current().schema)
-        self._point_catalog_at(table, layer, name, reshaped)
-        return table.read()
+        self.replace_together({(layer, name): rows}, notes)
+        return self.read(layer, name)
+
+    def replace_together(
+        self, contents: Mapping[tuple[str, str], DataFrame], notes: Notes | None = None
+    ) -> None:
+        """Replace several tables, given by layer and name. None changes unless all were written."""
+        bases = {place: self.table(*place).current() for place in contents}
+        parts = side_by_side(
+            self.spark, lambda place: self.table(*place).write_part(contents[place]), contents
+        )
+        for (place, rows), part in zip(contents.items(), parts, strict=True):
+            self._publish(*place, bases[place], part, rows.schema, notes)
 
     def publish_view(self, view: str, layer: str, name: str) -> None:
         """Create or replace a shared view that shows whatever a stored table holds."""
@@ -88,6 +96,20 @@ class Warehouse:
             for path in self.table(layer, name).superseded()
         ]
 
+    def _publish(
+        self,
+        layer: str,
+        name: str,
+        base: Version,
+        part: str,
+        schema: StructType,
+        notes: Notes | None,
+    ) -> None:
+        table = self.table(layer, name)
+        table.commit(base, [part], schema, notes)
+        reshaped = base.schema is not None and _columns(base.schema) != _columns(schema.jsonValue())
+        self._point_catalog_at(table, layer, name, reshaped)
+
     def _point_catalog_at(
         self, table: Table, layer: str, name: str, reshaped: bool = False
     ) -> None:

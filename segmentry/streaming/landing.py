@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from segmentry.operators.staging import stage_events
+from segmentry.session import cached
 from segmentry.sources.landing import (
     TEXT_OPTIONS,
     loaded_records,
@@ -44,9 +45,6 @@ class LandedEvents(StreamJob):
         return self.table.read()
 
     def _take(self, lines: DataFrame, batch_id: int) -> None:
-        judged = parse_lines(number_lines(lines), _SOURCE).persist()
-        try:
+        with cached(parse_lines(number_lines(lines), _SOURCE)) as judged:
             write_once(self.table, stage_events(loaded_records(judged, _SOURCE)), batch_id)
             write_once(self.quarantine, rejected_lines(judged), batch_id)
-        finally:
-            judged.unpersist()

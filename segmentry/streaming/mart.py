@@ -11,6 +11,7 @@ from segmentry.operators.frames import literal_rows
 from segmentry.operators.metrics import finish_metrics, metrics_from_activity, window_totals
 from segmentry.operators.segments import assemble_mart, segment_rules
 from segmentry.operators.staging import stage, stage_events, stage_interactions
+from segmentry.session import cached
 from segmentry.sources.extract import Extract
 from segmentry.sources.tables import RunningTable, Table
 from segmentry.sources.warehouse import Warehouse
@@ -52,9 +53,9 @@ class SegmentsMart(StreamJob):
         self.table.replace(self._rows(idle, -1), {"as_of": self.as_of.isoformat()})
 
     def _take(self, changed: DataFrame, batch_id: int) -> None:
-        if not write_once(self.table, self._rows(changed, batch_id), batch_id):
-            # The state store confirms a batch only once all of it has been consumed.
-            changed.write.format("noop").mode("append").save()
+        # Caching also updates the state when a batch is offered again and nothing is written.
+        with cached(changed):
+            write_once(self.table, self._rows(changed, batch_id), batch_id)
 
     def _rows(self, metrics: DataFrame, batch_id: int) -> DataFrame:
         rows = assemble_mart(self._eligible.read(), metrics, segment_rules(self.as_of), "inner")

@@ -10,6 +10,7 @@ from segmentry.plans.build import build, build_with_gates, describe_models, resu
 from segmentry.plans.incremental import ActivityStore
 from segmentry.plans.marts import DATED_MART, LIVE_MART
 from segmentry.plans.models import MODELS, TABLE_NAMES
+from segmentry.plans.subscriptions import SubscriptionHistory
 from segmentry.sources.extract import read_extract
 from segmentry.sources.tables import Table
 from segmentry.sources.warehouse import FEATURES, QUALITY, SHARED
@@ -170,3 +171,24 @@ def test_a_backfill_replaces_only_its_dates_and_fills_gaps(spark, warehouse, mon
     assert all(
         "2025-06-03" in file for file in history.read("2025-06-03", "2025-06-03").inputFiles()
     )
+
+
+def test_subscription_history_follows_moves_absences_and_returns(spark, warehouse):
+    history = SubscriptionHistory(warehouse)
+    extracts = {
+        "2025-01-01": [customer(1), customer(2), customer(3), customer(4, None)],
+        "2025-02-01": [customer(1, "premium"), *[customer(3, "premium")] * 2, customer(4, None)],
+        "2025-03-01": [customer(1, "premium"), customer(2), customer(3), customer(4, None)],
+    }
+    for day in [*extracts, "2025-03-01"]:
+        history.record(extract(spark, extracts[day]).customers, day)
+
+    def plans_on(day):
+        return {number_of(row[0]): row.subscription_plan for row in history.on(day).collect()}
+
+    assert history.read().count() == 6
+    assert plans_on("2025-01-31") == {1: "basic", 2: "basic", 3: "basic", 4: None}
+    assert plans_on("2025-02-01") == {1: "premium", 3: "basic", 4: None}
+    assert plans_on("2025-03-01") == {1: "premium", 2: "basic", 3: "basic", 4: None}
+    with pytest.raises(ValueError, match="already reaches"):
+        history.record(extract(spark).customers, "2025-02-15")

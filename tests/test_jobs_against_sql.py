@@ -87,6 +87,8 @@ CASES = [
     (operators.consent_marketing, operators_sql.PADDED_MARKETING_CONSENT),
     (operators.rejected_customers, operators_sql.REJECTED_CUSTOMERS),
     (audiences.household_audience, audiences_sql.HOUSEHOLD_AUDIENCE),
+    (audiences.send_plan, audiences_sql.SEND_PLAN),
+    (plans.subscription_history, plans_sql.SUBSCRIPTION_HISTORY),
 ]
 each_job = pytest.mark.parametrize("job, query", CASES, ids=[job.__name__ for job, _ in CASES])
 

@@ -179,7 +179,8 @@ def test_next_best_contact_finds_planted_habits_and_respects_wishes(spark, model
     assert model.quality()["area_under_roc"] > 0.95
 
 
-def test_uplift_finds_the_group_that_contact_moves(spark, model):
+def planted_campaigns(spark, premium_uplift):
+    """Random contact that raises only premium customers' 15% chance of returning."""
     draw = random.Random(3)
     customers, events, interactions = [], [], []
     for number in range(1_500):
@@ -189,10 +190,19 @@ def test_uplift_finds_the_group_that_contact_moves(spark, model):
             contacted = draw.random() < 0.5
             if contacted:
                 interactions.append(interaction(number, "delivered", start + timedelta(days=1)))
-            if draw.random() < (0.55 if contacted and plan == "premium" else 0.15):
+            if draw.random() < 0.15 + premium_uplift * (contacted and plan == "premium"):
                 events.append(event(number, "login", start + timedelta(days=9)))
-    staged = stage(extract(spark, customers, events, interactions))
+    return stage(extract(spark, customers, events, interactions))
+
+
+def test_uplift_finds_the_group_that_contact_moves(spark, model):
+    staged = planted_campaigns(spark, premium_uplift=0.4)
     rows = uplift.estimate_uplift(staged, ANCHOR, model, min_uplift=0.2).collect()
-    assert len(rows) > 100
+    assert len(rows) > 100 and all(row.effect_confirmed for row in rows)
     assert np.mean([row.is_persuadable == number_of(row.customer_id) % 2 for row in rows]) > 0.95
     assert model.quality()["persuadable_effect"] == pytest.approx(0.4, abs=0.12)
+
+
+def test_uplift_is_not_confirmed_where_contact_does_nothing(spark, model):
+    scored = uplift.estimate_uplift(planted_campaigns(spark, premium_uplift=0), ANCHOR, model)
+    assert {row.effect_confirmed for row in scored.collect()} == {False}

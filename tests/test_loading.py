@@ -69,12 +69,15 @@ def test_loading_again_replaces_the_raw_tables(warehouse, tmp_path):
     assert loaded.events.count() == 0
 
 
-def test_an_unreadable_file_fails_the_load_and_keeps_the_earlier_table(warehouse, tmp_path):
+def test_an_unreadable_file_fails_the_load_and_keeps_the_earlier_tables(warehouse, tmp_path):
     load_source_files(warehouse, write_sources(tmp_path / "good", consent_registry="1,PP_011,\n"))
-    bad = write_sources(tmp_path / "bad", consent_registry="2,PP_011,2025-02-30 00:00:00\n")
+    bad = write_sources(
+        tmp_path / "bad", consent_registry="2,PP_011,2025-02-30 00:00:00\n", product_events=",,,,\n"
+    )
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         load_source_files(warehouse, bad)
     assert bag(raw_tables(warehouse).consents) == bag([("1", "PP_011", None)])
+    assert raw_tables(warehouse).events.count() == 0
 
 
 @pytest.mark.parametrize(
