@@ -25,6 +25,8 @@ SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
 }
 
+_COALESCE_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -62,7 +64,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """``rows`` computed once for the length of a block, during which their size is known."""
-    rows.persist()
+    with setting(rows.sparkSession, _COALESCE_CACHED_PLANS, "true"):
+        rows.persist()
     try:
         rows.count()
         yield rows

@@ -1,8 +1,9 @@
 """Follow-up triggers for messages that were delivered but not opened in time."""
 
+import logging
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,6 +20,8 @@ from segmentry.sources.tables import RunningTable, Table
 from segmentry.sources.warehouse import Warehouse
 from segmentry.streaming.base import LATENESS_DAYS, StreamJob, write_once
 
+log = logging.getLogger(__name__)
+
 _RESPONSE_TIME = timedelta(hours=RESPONSE_HOURS)
 _TRIGGER_COLUMNS = {
     **dict.fromkeys(MESSAGE_KEYS, "string"),
@@ -65,7 +68,7 @@ class UnopenedDeliveries(StreamJob):
         if not self._waiting.exists() or (since and through <= since):
             return
         ts, limit = F.col("ts"), timestamp(through)
-        waiting = self._unsettled(self._waiting.read_unfolded()).where(ts <= limit)
+        waiting = self._waiting.read_unfolded().where(self._is_unsettled() & (ts <= limit))
         unopened = (
             delivery_outcomes(waiting)
             .where("NOT opened")
@@ -80,14 +83,16 @@ class UnopenedDeliveries(StreamJob):
         return self.triggers.read()
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
-        write_once(self._waiting, batch, batch_id)
-        if newest := batch.agg(F.max("ts")).first()[0]:
+        newest, too_late = batch.agg(F.max("ts"), F.count_if(~self._is_unsettled())).first()
+        if write_once(self._waiting, batch, batch_id) and too_late:
+            log.warning("%d rows of batch %d came after their time was settled", too_late, batch_id)
+        if newest:
             self.settle(newest - timedelta(days=LATENESS_DAYS, microseconds=1))
 
-    def _unsettled(self, steps: DataFrame) -> DataFrame:
-        """Deliveries that have not been judged, and the opens that could answer them."""
+    def _is_unsettled(self) -> Column:
+        """True for deliveries that have not been judged, and the opens that could answer them."""
         since = self.settled_through
-        return steps.where(F.col("ts") > timestamp(since - _RESPONSE_TIME)) if since else steps
+        return F.col("ts") > timestamp(since - _RESPONSE_TIME) if since else F.lit(True)
 
     def _still_needed(self, steps: DataFrame) -> DataFrame:
-        return self._unsettled(steps).distinct()
+        return steps.where(self._is_unsettled()).distinct()
