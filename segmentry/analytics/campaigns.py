@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from segmentry.functions.measures import funnel_counts, rate
 from segmentry.functions.timestamps import days, seconds_between
-from segmentry.operators.frames import literal_rows, stack
+from segmentry.operators.frames import literal_rows, union_all
 from segmentry.operators.messages import MESSAGE_KEYS, deliveries_and_opens, steps
 from segmentry.operators.order_statistics import exact_medians
 from segmentry.operators.timeline import with_nearest_mark
@@ -84,7 +84,7 @@ def last_click_attribution(
     ).selectExpr("customer_id", "event_ts AS ts")
     clicks = steps(interactions, "clicked").drop("interaction_id")
     return (
-        with_nearest_mark(stack([starts, clicks]), ["customer_id"], "stage = 'clicked'", _GROUP)
+        with_nearest_mark(union_all([starts, clicks]), ["customer_id"], "stage = 'clicked'", _GROUP)
         .where(F.isnull("stage") & (F.col("mark.ts") >= F.col("ts") - days(lookback_days)))
         .groupBy("mark.campaign_id", "mark.channel")
         .agg(

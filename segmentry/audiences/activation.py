@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from segmentry.functions.timestamps import Moment, days, timestamp
 from segmentry.operators.customers import unique_customers
-from segmentry.operators.frames import stack
+from segmentry.operators.frames import union_all
 from segmentry.operators.messages import steps
 from segmentry.operators.segments import memberships
 from segmentry.schemas import CHANNEL_PURPOSES
@@ -42,7 +42,7 @@ def usable_channels(staged: Extract) -> DataFrame:
         ).alias(f"allows_{channel}")
         for channel, purpose in CHANNEL_PURPOSES.items()
     ]
-    wishes = stack([grants, unsubscribes]).groupBy("customer_id").agg(*permissions)
+    wishes = union_all([grants, unsubscribes]).groupBy("customer_id").agg(*permissions)
     per_channel = ", ".join(
         f"'{channel}', trim({column}), allows_{channel}"
         for channel, column in CONTACT_COLUMNS.items()

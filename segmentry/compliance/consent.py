@@ -7,7 +7,7 @@ from segmentry.functions.measures import rate
 from segmentry.functions.text import padded_customer_id, quoted_list, trimmed_customer_id
 from segmentry.operators.consent import known_grants, mark_holders, marketing_grants
 from segmentry.operators.customers import unique_customers
-from segmentry.operators.frames import stack
+from segmentry.operators.frames import union_all
 from segmentry.operators.segments import IS_ACTIVE
 from segmentry.schemas import MARKETING_PURPOSES
 from segmentry.sources.extract import Extract
@@ -88,7 +88,7 @@ def consent_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     ``keeps_marketing`` tells whether the customer holds any marketing purpose afterwards.
     """
     pairs = (
-        stack([old.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))])
+        union_all([old.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))])
         .where("customer_id IS NOT NULL AND purpose_code IS NOT NULL")
         .groupBy("customer_id", "purpose_code")
         .agg(

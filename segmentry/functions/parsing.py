@@ -51,9 +51,9 @@ def json_string_member(text: Column, member: str) -> Column:
     head of an array that closes with a seal. Only a complete value with nothing
     after it leaves the seal, a hash of the text itself, in second place.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    items = F.from_json(sealed, f"array<struct<`{member}`: variant, _seal: bigint>>", _STRICT_JSON)
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal, F.lit("}]"))
+    items = F.from_json(sealed, f"array<struct<`{member}`: variant, _seal: string>>", _STRICT_JSON)
 
     def string_in(parsed: Column) -> Column:
         value = F.get(parsed, 0)[member]

@@ -12,7 +12,7 @@ from segmentry.functions.timestamps import Moment, timestamp, to_midnight
 from segmentry.learning.scorecards import Quality, Scorecard, StoredModel
 from segmentry.operators.activity import activity
 from segmentry.operators.consent import eligible_customers
-from segmentry.operators.frames import stack
+from segmentry.operators.frames import union_all
 from segmentry.operators.messages import (
     MESSAGE_KEYS,
     RESPONSE_HOURS,
@@ -178,7 +178,7 @@ def _open_channels(staged: Extract, customers: DataFrame) -> DataFrame:
     indirect = customers.withColumn("channel", F.explode(F.lit(needs_no_grant))).join(
         unsubscribed.select(pair).distinct(), pair, "left_anti"
     )
-    return stack([indirect, usable_channels(staged).select(pair)])
+    return union_all([indirect, usable_channels(staged).select(pair)])
 
 
 def _with_best_hour(customers: DataFrame, past: Extract) -> DataFrame:

@@ -29,7 +29,7 @@ class LazyFrames(Mapping[str, DataFrame]):
         return len(self._frames)
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
@@ -45,4 +45,4 @@ def literal_rows(
 
 def with_blank_row(rows: DataFrame) -> DataFrame:
     """``rows`` and one row of nulls, so that a report built on them has its zeros when empty."""
-    return stack([rows, rows.sparkSession.range(1, numPartitions=1).select()])
+    return union_all([rows, rows.sparkSession.range(1, numPartitions=1).select()])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from segmentry.functions.timestamps import Moment, timestamp_sql, to_moment
 from segmentry.operators.activity import activity
-from segmentry.operators.frames import stack
+from segmentry.operators.frames import union_all
 from segmentry.operators.profiles import DATED, Profile
 from segmentry.schemas import OPEN_PERCENTAGE, OPEN_RATE
 from segmentry.sources.extract import Extract
@@ -64,9 +64,10 @@ def metrics_at_each(
     )
     if past_only:
         anchored = anchored.where("ts IS NULL OR ts <= as_of_timestamp")
-    totals = _Windows(edge_columns.__getitem__, DATED, "date_bit").counts() | _MAXIMA
-    grouped = _reduced(anchored, ["customer_id", "as_of_timestamp"], totals)
-    return finish_metrics(grouped.where("is_listed"))
+    windows = _Windows(edge_columns.__getitem__, DATED, "date_bit")
+    keys = ["customer_id", "as_of_timestamp"]
+    totals = _reduced(anchored.where(windows.in_sight()), keys, windows.counts() | _MAXIMA)
+    return finish_metrics(totals.where("is_listed"))
 
 
 def with_roster(logged: DataFrame, customers: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def with_roster(logged: DataFrame, customers: DataFrame) -> DataFrame:
     The extra rows give idle customers their totals and mark the known ids as
     ``is_listed``, which spares the join to the customer table.
     """
-    return stack([logged, customers.where("customer_id IS NOT NULL").select("customer_id")])
+    return union_all([logged, customers.where("customer_id IS NOT NULL").select("customer_id")])
 
 
 def window_totals(logged: DataFrame, anchor: Moment, profile: Profile = DATED) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from segmentry.functions.timestamps import EPOCH, hour_number, timestamp
-from segmentry.operators.frames import stack
+from segmentry.operators.frames import union_all
 from segmentry.operators.skew import hot_keys
 
 
@@ -60,7 +60,7 @@ def with_nearest_mark(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        stack([_sliced(distinct, hot, direction), inherited])
+        union_all([_sliced(distinct, hot, direction), inherited])
         .withColumn("mark", F.min("mark").over(so_far))
         .where("copies IS NOT NULL")
         .select(*rows.columns, "copies", F.col("mark").dropFields("_farness").alias("mark"))

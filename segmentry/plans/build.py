@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from segmentry.functions.timestamps import Moment, read_clock, to_midnight, to_moment
-from segmentry.operators.frames import literal_rows, stack
+from segmentry.operators.frames import literal_rows, union_all
 from segmentry.plans.models import LEVELS, MODELS, TABLE_NAMES, Model, Run, stored_models
 from segmentry.quality.checks import checks_on, tables_behind
 from segmentry.quality.report import check_stored_tables, column_report, store_report
@@ -155,7 +155,7 @@ def describe_models(warehouse: Warehouse, names: Sequence[str] = tuple(MODELS))
     """Layer, materialization, row count and distinct customers of built models, as read back."""
     tables = stored_models(warehouse, names)
     keyed = {name for name, rows in tables.items() if "customer_id" in rows.columns}
-    ids = stack(
+    ids = union_all(
         rows.selectExpr(f"{number} AS number", f"{'' if name in keyed else 'NULL AS'} customer_id")
         for number, (name, rows) in enumerate(tables.items())
     )
@@ -234,7 +234,7 @@ def _gate(
     """Check one level's models and enter their outcomes."""
     checks = checks_on(names)
     tables = stored_models(warehouse, {*names, *tables_behind(checks)})
-    sizes = stack(
+    sizes = union_all(
         tables[name].selectExpr(f"'{name}' AS name", "count(*) AS size") for name in names
     )
     summaries = [sizes, column_report(tables, checks)] if checks else [sizes]

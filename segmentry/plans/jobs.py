@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from segmentry.functions.timestamps import Moment, read_clock, to_midnight
 from segmentry.job_inputs import next_staged_extract, staged_extract
-from segmentry.operators.frames import literal_rows, stack
+from segmentry.operators.frames import literal_rows, union_all
 from segmentry.operators.staging import stage
 from segmentry.plans.backfill import MetricsHistory
 from segmentry.plans.build import build, build_with_gates
@@ -135,7 +135,7 @@ def shared_views(spark: SparkSession, data_dir: str) -> DataFrame:
     side_by_side(spark, store, anchors)
     publish_views(warehouse)
     views = stored_models(warehouse, VIEW_NAMES)
-    stacked = stack(rows.withColumn("view_name", F.lit(name)) for name, rows in views.items())
+    stacked = union_all(rows.withColumn("view_name", F.lit(name)) for name, rows in views.items())
     return stacked.select("view_name", *MART_COLUMNS)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from segmentry.functions.timestamps import Moment, to_midnight
 from segmentry.operators.customers import one_row_per_id
-from segmentry.operators.frames import literal_rows, stack
+from segmentry.operators.frames import literal_rows, union_all
 from segmentry.sources.warehouse import FEATURES, Warehouse
 
 _NAME = "subscription_history"
@@ -72,4 +72,4 @@ def _extended(history: DataFrame, customers: DataFrame, day: str) -> DataFrame:
         .where("subscription IS NOT NULL")
         .select("customer_id", "subscription.*", "valid_from", "valid_to")
     )
-    return stack([history.where("valid_to IS NOT NULL"), periods])
+    return union_all([history.where("valid_to IS NOT NULL"), periods])

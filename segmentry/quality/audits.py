@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from segmentry.functions.text import quoted_list
 from segmentry.functions.timestamps import Moment
-from segmentry.operators.frames import stack
+from segmentry.operators.frames import union_all
 from segmentry.operators.metrics import RECENT_DAYS
 from segmentry.operators.profiles import LIVE, Profile
 from segmentry.operators.segments import memberships, segment_rules
@@ -41,7 +41,7 @@ def metrics_out_of_range(metrics_tables: Mapping[str, DataFrame]) -> DataFrame:
             F.lit(name).alias("model_name"), "customer_id"
         )
 
-    return stack(violations(name, metrics) for name, metrics in metrics_tables.items())
+    return union_all(violations(name, metrics) for name, metrics in metrics_tables.items())
 
 
 def unfounded_flags(mart: DataFrame, anchor: Moment, profile: Profile = LIVE) -> DataFrame:
@@ -75,7 +75,7 @@ def flag_disagreements(variants: Mapping[str, DataFrame]) -> DataFrame:
         rows.selectExpr("customer_id", f"{bits} AS {name}") for name, rows in variants.items()
     ]
     beside = (
-        stack(packed)
+        union_all(packed)
         .groupBy("customer_id")
         .agg(*(F.expr(f"nvl(bit_or({name}), 0) AS {name}") for name in variants))
     )

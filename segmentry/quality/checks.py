@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.functions.text import quoted, quoted_list
-from segmentry.operators.frames import stack
+from segmentry.operators.frames import union_all
 from segmentry.plans.marts import DATED_MART, LIVE_MART
 from segmentry.plans.models import staging_name
 from segmentry.schemas import (
@@ -132,7 +132,7 @@ def offending_values(tables: Tables, checks: Sequence[Check]) -> DataFrame:
         entries[check.table].append(f"{value}, 1, {check.suspicion}")
         if check.parent:
             entries[check.parent].append(f"{value}, 0, {check.suspicion}")
-    suspects = stack(
+    suspects = union_all(
         tables[name].selectExpr(
             f"stack({len(rows)}, {', '.join(rows)}) AS (number, value, weight, matters)"
         )
@@ -177,5 +177,5 @@ def list_null_rows(tables: Tables) -> DataFrame:
         )
 
     per_table = {name: checks_on([name], NOT_NULL) for name in tables}
-    listed = stack(null_rows(name, checks) for name, checks in per_table.items() if checks)
+    listed = union_all(null_rows(name, checks) for name, checks in per_table.items() if checks)
     return listed.where("is_missing").drop("is_missing")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.functions.timestamps import Moment, read_clock, seconds_between, timestamp
-from segmentry.operators.frames import stack
+from segmentry.operators.frames import union_all
 from segmentry.quality.report import Findings
 from segmentry.schemas import TIME_COLUMNS
 from segmentry.session import materialize
@@ -23,7 +23,7 @@ def source_ages(
     error_after: timedelta = ERROR_AFTER,
 ) -> DataFrame:
     """The age of each log's newest row, as pass, warn or error. A log without one is in error."""
-    latest = stack(
+    latest = union_all(
         sources[source].selectExpr(f"'{source}' AS source_name", f"max({column}) AS latest_ts")
         for source, column in TIME_COLUMNS.items()
     )

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmentry.operators.frames import literal_rows, stack
+from segmentry.operators.frames import literal_rows, union_all
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -25,7 +25,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         )
 
     measured = (
-        stack(map(cells, tables))
+        union_all(map(cells, tables))
         .groupBy("number", "text", "ts")
         .agg(F.count("*").alias("copies"))
         .groupBy("number")

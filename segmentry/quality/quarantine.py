@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.operators.customers import unique_customers
-from segmentry.operators.frames import stack
+from segmentry.operators.frames import union_all
 from segmentry.operators.skew import join_spread
 from segmentry.plans.models import staging_name
 from segmentry.quality.checks import (
@@ -99,7 +99,7 @@ class Quarantine:
 
     def summary(self) -> DataFrame:
         """``row_count`` per ``table_name`` and ``outcome``."""
-        outcomes = stack(
+        outcomes = union_all(
             self._table(source).read().selectExpr(f"'{source}' AS table_name", "outcome")
             for source in SCREENED_SOURCES
         )

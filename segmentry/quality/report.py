@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from segmentry.functions.text import quoted_list
 from segmentry.functions.timestamps import Moment, read_clock
-from segmentry.operators.frames import literal_rows, stack
+from segmentry.operators.frames import literal_rows, union_all
 from segmentry.plans.marts import DATED_MART, LIVE_MART
 from segmentry.plans.models import TABLE_NAMES, stored_models
 from segmentry.quality.audits import churned_high_value, metrics_out_of_range, unfounded_flags
@@ -57,7 +57,7 @@ def column_report(tables: Tables, checks: Sequence[Check]) -> DataFrame:
         return f"array({quoted_list(getattr(check, attribute) for check in checks)})[number]"
 
     return (
-        stack([offending, every_check])
+        union_all([offending, every_check])
         .groupBy("number")
         .agg(F.expr("count(row_count) AS bad_values"), F.expr("nvl(sum(row_count), 0) AS bad_rows"))
         .selectExpr(
@@ -90,7 +90,7 @@ def full_report(tables: Tables, clock: Moment, names: Sequence[str] = TABLE_NAME
         )
         for (table, audit), violations in audits.items()
     ]
-    return stack([column_report(tables, checks_on(names)), *audit_rows])
+    return union_all([column_report(tables, checks_on(names)), *audit_rows])
 
 
 def check_stored_tables(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segmentry.functions.parsing import csv_text, csv_tokens, tokens_cover, typed_value
-from segmentry.operators.frames import stack
+from segmentry.operators.frames import union_all
 from segmentry.operators.skew import join_spread
 from segmentry.schemas import SOURCE_COLUMNS, TIME_COLUMNS
 from segmentry.session import side_by_side
@@ -64,7 +64,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     source_name = F.col("source_name")
     known = [parse_lines(lines.where(source_name == source), source) for source in RECORD_TIMES]
     unknown = lines.where(~source_name.isin(*RECORD_TIMES))
-    return stack([*known, unknown.withColumn("verdict", F.lit("unknown_source"))])
+    return union_all([*known, unknown.withColumn("verdict", F.lit("unknown_source"))])
 
 
 def loaded_records(judged: DataFrame, source: str) -> DataFrame:

@@ -120,16 +120,16 @@ class Warehouse:
         (part,) = version.parts
         location = quoted(f"{table.folder.path}/{part}")
         with self._catalog_lock:
-            if reshaped:
-                self.spark.sql(f"DROP TABLE IF EXISTS {entry}")
             if self.spark.catalog.tableExists(entry):
-                self.spark.sql(f"ALTER TABLE {entry} SET LOCATION {location}")
-            else:
-                self._create_database(layer)
-                columns = _columns(version.schema)
-                self.spark.sql(
-                    f"CREATE TABLE {entry} ({columns}) USING parquet LOCATION {location}"
-                )
+                if self.spark.catalog.getTable(entry).tableType != "EXTERNAL":
+                    raise ValueError(f"{entry} belongs to someone else; choose another namespace")
+                if not reshaped:
+                    self.spark.sql(f"ALTER TABLE {entry} SET LOCATION {location}")
+                    return
+                self.spark.sql(f"DROP TABLE {entry}")
+            self._create_database(layer)
+            columns = _columns(version.schema)
+            self.spark.sql(f"CREATE TABLE {entry} ({columns}) USING parquet LOCATION {location}")
 
     def _create_database(self, layer: str) -> None:
         location = quoted(f"{self.root.path}/{layer}")

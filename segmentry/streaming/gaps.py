@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from segmentry.functions.timestamps import Moment, to_midnight, watermark_time
 from segmentry.operators.activity import event_activity
-from segmentry.operators.frames import stack
+from segmentry.operators.frames import union_all
 from segmentry.operators.segments import Thresholds
 from segmentry.operators.staging import stage_events
 from segmentry.session import setting
@@ -122,7 +122,7 @@ class DormancyAlerts(GapJob):
 
         # A date is complete once the newest one is a whole day past the allowed lateness.
         alerts = (
-            stack([active, ticks])
+            union_all([active, ticks])
             .withColumn("instant", watermark_time(F.col("tick").cast("timestamp_ntz")))
             .withWatermark("instant", f"{LATENESS_DAYS + 1} days")
             .groupBy("customer_id", F.session_window("instant", f"{24 * self.quiet_days} hours"))

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from segmentry.functions.text import quoted_list
 from segmentry.functions.timestamps import hour_start
 from segmentry.operators.consent import known_grants
-from segmentry.operators.frames import stack
+from segmentry.operators.frames import union_all
 from segmentry.operators.staging import STAGERS, stage_consents, stage_events, stage_interactions
 from segmentry.plans.models import staging_name
 from segmentry.quality.checks import ACCEPTED_VALUES, UNIQUE, checks_on
@@ -158,7 +158,7 @@ class QualityMonitor(SummaryJob):
             self._take(self._count(batch, known), batch_id)
 
         logs = {"product_events": events, "campaign_interactions": interactions}
-        return self._launch_batches(stack(self._judge(*log) for log in logs.items()), take)
+        return self._launch_batches(union_all(self._judge(*log) for log in logs.items()), take)
 
     @staticmethod
     def fold(rows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from segmentry.audiences import sql as audiences_sql
 from segmentry.compliance import jobs as compliance
 from segmentry.compliance import sql as compliance_sql
 from segmentry.operators import jobs as operators
+from segmentry.operators import skew
 from segmentry.operators import sql as operators_sql
 from segmentry.plans import jobs as plans
 from segmentry.plans import sql as plans_sql
@@ -100,7 +101,9 @@ def test_on_sample_tables(spark, data_root, job, query):
 
 
 @each_job
-def test_on_awkward_tables(spark, awkward_dir, job, query):
+def test_on_awkward_tables(spark, awkward_dir, monkeypatch, job, query):
+    """The busy account and the repeated ids count as hot here, so they are split and salted."""
+    monkeypatch.setattr(skew, "ROWS_PER_LANE", 25)
     result = job(spark, awkward_dir).toArrow()
     assert result.num_rows > 0
     assert_same_rows(result, duck(awkward_dir), query)

@@ -66,6 +66,15 @@ def test_views_can_be_published_into_a_catalog_that_never_saw_the_table(spark, w
     assert elsewhere.read(SHARED, "shared_numbers").count() == 2
 
 
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse):
+    entry = warehouse.catalog_name(FEATURES, "numbers")
+    spark.sql(f"CREATE DATABASE {entry.split('.')[0]}")
+    spark.range(7).write.saveAsTable(entry)
+    with pytest.raises(ValueError, match="another namespace"):
+        warehouse.replace(FEATURES, "numbers", spark.range(2))
+    assert spark.table(entry).count() == 7
+
+
 def test_a_running_table_adds_small_batches_without_rewriting_its_bulk(spark, warehouse):
     def fold(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
