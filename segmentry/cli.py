@@ -1,7 +1,7 @@
 """The command line: ``python -m segmentry <command> --warehouse <folder> ...``.
 
 The exit status is 1 when a check, a gate or a freshness rule fails, so that a
-scheduler can react, and 2 when the arguments are wrong.
+scheduler can react, and 2 when the request is refused.
 """
 
 import argparse
@@ -240,10 +240,14 @@ def make_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    args = make_parser().parse_args(argv)
+    parser = make_parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("segmentry").setLevel(logging.INFO)
-    failed = args.handler(Warehouse(build_session(), args.warehouse, args.namespace), args)
+    try:
+        failed = args.handler(Warehouse(build_session(), args.warehouse, args.namespace), args)
+    except (ValueError, FileNotFoundError) as refusal:
+        parser.error(str(refusal))
     return 1 if failed else 0
 
 

@@ -5,12 +5,28 @@ measures are counts, a row may stand for one log row or for a whole day of them,
 and the batch, incremental, backfill and streaming jobs share one calculation.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from segmentry.functions.timestamps import Moment, to_moment
+from segmentry.schemas import LOG_DATE
+
 MEASURES = ("events", "logins", "tickets", "delivered", "opened")
 
 
+def skipping_dates_before(log: DataFrame, anchor: Moment, days: int | None) -> DataFrame:
+    """Spare the scan the dates more than ``days`` before ``anchor``, if the log has a date column.
+
+    Spark cannot skip Parquet files by a zoneless timestamp, but it can by a date.
+    Callers still apply their own exact window.
+    """
+    if days is None or LOG_DATE not in log.columns:
+        return log
+    return log.where(F.col(LOG_DATE) >= to_moment(anchor).date() - timedelta(days=days))
+
+
 def event_activity(events: DataFrame) -> DataFrame:
     """Product events that have a customer and a time."""
     return _activity(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.functions.timestamps import Moment, timestamp_sql, to_moment
-from segmentry.operators.activity import activity
+from segmentry.operators.activity import activity, skipping_dates_before
 from segmentry.operators.frames import union_all
 from segmentry.operators.profiles import DATED, Profile
 from segmentry.schemas import OPEN_PERCENTAGE, OPEN_RATE
@@ -32,7 +32,10 @@ _MAXIMA = {"last_event_ts": "max(IF(events > 0, ts, NULL))", "is_listed": "max(t
 
 def customer_metrics(tables: Extract, anchor: Moment, profile: Profile = DATED) -> DataFrame:
     """One row of metrics at ``anchor`` for each distinct customer id."""
-    logged = activity(tables.events, tables.interactions)
+    logged = activity(
+        skipping_dates_before(tables.events, anchor, profile.visible_days),
+        skipping_dates_before(tables.interactions, anchor, CAMPAIGN_DAYS),
+    )
     return metrics_from_activity(tables.customers, logged, anchor, profile)
 
 

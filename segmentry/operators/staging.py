@@ -10,7 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.functions.text import fold_case, padded_customer_id, trimmed_customer_id
-from segmentry.schemas import CHANNELS, EVENT_TYPES, FUNNEL_STAGES, PLANS, SOURCE_COLUMNS, STATUSES
+from segmentry.schemas import (
+    CHANNELS,
+    EVENT_TYPES,
+    FUNNEL_STAGES,
+    LOG_DATE,
+    PLANS,
+    SOURCE_COLUMNS,
+    STATUSES,
+)
 from segmentry.sources.extract import Extract
 
 
@@ -67,10 +75,9 @@ def _lower_cased(rows: DataFrame, source: str, **vocabularies: Sequence[str]) ->
 
 
 def _declared(rows: DataFrame, source: str, **changed: Column) -> DataFrame:
-    """The source's declared columns and types, with some values changed."""
-    return rows.select(
-        [
-            changed[name].alias(name) if name in changed else F.expr(f"{name}::{kind} AS {name}")
-            for name, kind in SOURCE_COLUMNS[source].items()
-        ]
-    )
+    """The source's declared columns and types with some values changed, and any log date."""
+    declared = [
+        changed[name].alias(name) if name in changed else F.expr(f"{name}::{kind} AS {name}")
+        for name, kind in SOURCE_COLUMNS[source].items()
+    ]
+    return rows.select([*declared, LOG_DATE] if LOG_DATE in rows.columns else declared)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.functions.timestamps import Moment, days, timestamp, to_midnight
-from segmentry.operators.activity import activity, by_day
+from segmentry.operators.activity import activity, by_day, skipping_dates_before
 from segmentry.operators.metrics import CAMPAIGN_DAYS, TICKET_DAYS, metrics_at_each, with_roster
 from segmentry.operators.profiles import DATED
 from segmentry.sources.extract import Extract
@@ -27,7 +27,8 @@ def daily_metrics(staged: Extract, first: Moment, last: Moment) -> DataFrame:
     """
     start, end = timestamp(to_midnight(first)), timestamp(to_midnight(last))
     ts = F.col("ts")
-    logged = activity(staged.events, staged.interactions).where(
+    interactions = skipping_dates_before(staged.interactions, first, CAMPAIGN_DAYS)
+    logged = activity(staged.events, interactions).where(
         (ts <= end) & ((F.col("events") > 0) | (ts >= start - days(CAMPAIGN_DAYS)))
     )
 

@@ -21,7 +21,8 @@ from segmentry.sources.warehouse import QUALITY, Warehouse
 
 log = logging.getLogger(__name__)
 
-PASSED, FAILED, SKIPPED = "passed", "failed", "skipped"
+# A model that has been written is built; a gate then turns that into passed or failed.
+BUILT, PASSED, FAILED, SKIPPED = "built", "passed", "failed", "skipped"
 
 
 @dataclass(frozen=True)
@@ -45,12 +46,15 @@ class BuildResult:
     def failed_checks(self) -> list[Row]:
         return [row for row in self.report if row.status == "fail"]
 
+    @property
+    def blocked(self) -> set[str]:
+        """The models that failed their gate or were skipped."""
+        return {name for name, own in self.outcomes.items() if own.status in (FAILED, SKIPPED)}
+
     @property
     def failed(self) -> bool:
         """Whether a model failed its gate or, in a build without gates, any check failed."""
-        if self.is_gated:
-            return any(outcome.status != PASSED for outcome in self.outcomes.values())
-        return bool(self.failed_checks)
+        return bool(self.blocked if self.is_gated else self.failed_checks)
 
 
 class Journal:
@@ -208,12 +212,11 @@ def _carry_out(journal: Journal, warehouse: Warehouse, sources: Extract | None)
         log.info("built %s", model.name)
 
     for level in LEVELS:
-        blocked = {name for name, outcome in result.outcomes.items() if outcome.status != PASSED}
         selected = [model for model in level if model.name in settings["selected"]]
-        ready = [model for model in selected if blocked.isdisjoint(model.needs)]
+        ready = [model for model in selected if result.blocked.isdisjoint(model.needs)]
         side_by_side(warehouse.spark, write, (m for m in ready if m.name not in complete))
         for model in selected:
-            result.outcomes[model.name] = Outcome(PASSED if model in ready else SKIPPED)
+            result.outcomes[model.name] = Outcome(BUILT if model in ready else SKIPPED)
         if ready and result.is_gated:
             _gate(warehouse, [model.name for model in ready], allowed_percent, result)
 

@@ -56,6 +56,9 @@ TIME_COLUMNS = {
     "consent_registry": "consent_ts",
 }
 
+# A log may also have this column, the date of that timestamp, usually as its partition column.
+LOG_DATE = "log_date"
+
 # Allowed values of the enumerated columns. Plans run from cheapest to dearest.
 PLANS = ("basic", "standard", "premium")
 STATUSES = ("active", "churned", "paused")

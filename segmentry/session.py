@@ -1,7 +1,6 @@
 """Session set-up, shared scratch space, and running independent Spark jobs side by side."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -10,7 +9,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from segmentry.sources.folders import Folder
+from segmentry.sources.folders import Folder, ScratchFolder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -36,7 +35,7 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def scratch_folder(spark: SparkSession) -> Folder:
+def scratch_folder(spark: SparkSession) -> ScratchFolder:
     """A new folder that every executor can reach; it goes when the application ends.
 
     It lies under ``spark.checkpoint.dir``. Only a local session may do without that setting.
@@ -47,7 +46,7 @@ def scratch_folder(spark: SparkSession) -> Folder:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         shared = tempfile.mkdtemp(prefix="segmentry-")
         spark.sparkContext.setCheckpointDir(shared)
-    return Folder(spark, shared).temporary_child(f"segmentry_{uuid.uuid4().hex}")
+    return ScratchFolder(Folder(spark, shared))
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -33,14 +33,6 @@ class Folder:
         self._files.mkdirs(self._location)
         return self
 
-    def temporary_child(self, name: str) -> "Folder":
-        """Create a subfolder that is removed when the application ends."""
-        if self.has(name):
-            raise FileExistsError(f"{self.path}/{name}")
-        child = self.child(name).create()
-        self._files.deleteOnExit(self._entry(name))
-        return child
-
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
@@ -81,3 +73,18 @@ class Folder:
 
     def _entry(self, name: str):
         return self._path_class(f"{self.path}/{name}")
+
+
+class ScratchFolder(Folder):
+    """A new subfolder that removes itself: at the end of a ``with`` block or of the application."""
+
+    def __init__(self, parent: Folder):
+        super().__init__(parent.spark, f"{parent.path}/segmentry_{uuid.uuid4().hex}")
+        self.create()
+        self._files.deleteOnExit(self._location)
+
+    def __enter__(self) -> "ScratchFolder":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._files.delete(self._location, True)

@@ -5,9 +5,9 @@ still open. Results are exact as long as no row is more than ``LATENESS_DAYS``
 older than one in an earlier batch; Spark reports later ones as dropped.
 """
 
-from datetime import timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,18 +25,56 @@ _MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.loc
 
 
 class GapJob(StreamJob):
-    """A job that appends each closed session window once to a Parquet table."""
+    """A job that appends each session window once to a Parquet table, when it has closed.
+
+    Time moves on with anyone's events, or with a declaration that no more are to come.
+    If the feed limits its files per batch, let the job catch up before declaring that.
+    """
 
     columns: str
 
-    def closed(self) -> DataFrame:
-        """The rows that no late event can change any more."""
+    def read(self) -> DataFrame:
         return self.spark.read.schema(self.columns).parquet(self._folder().path)
 
-    def _launch_sessions(self, rows: DataFrame) -> StreamingQuery:
-        writer = rows.writeStream.format("parquet").option("path", self._folder().path)
+    def declare_complete(self, through: Moment) -> None:
+        """Promise that every event up to the end of a date has landed.
+
+        The job's next batch closes what was over by then, without waiting for late rows.
+        """
+        self._declare(to_midnight(through).date(), extra_days=0)
+
+    def declare_ended(self) -> None:
+        """Promise that no event will ever come again, so that the next batch closes everything."""
+        self._declare(date.max, extra_days=1)
+
+    def _declare(self, through: date, extra_days: int) -> None:
+        declarations, name = self._folder("_declarations"), f"{through}_{extra_days}.json"
+        if not declarations.has(name):
+            declarations.write_json(name, {"through": str(through), "extra_days": extra_days})
+
+    def _sessions(self, events: DataFrame, time: Column, gap: str, delay: str) -> GroupedData:
+        """Event activity grouped by customer and session of ``time``.
+
+        A declaration enters as a row without a customer or ``ts``, far enough
+        ahead to pull the watermark to the end of its date.
+        """
+        declared = self.spark.readStream.schema("through date, extra_days int").json(
+            self._folder("_declarations").create().path
+        )
+        ticks = declared.selectExpr(
+            f"(through + extra_days + {LATENESS_DAYS + 1})::timestamp_ntz AS time"
+        )
+        return (
+            union_all([event_activity(stage_events(events)).withColumn("time", time), ticks])
+            .withColumn("time", watermark_time(F.col("time")))
+            .withWatermark("time", delay)
+            .groupBy("customer_id", F.session_window("time", gap))
+        )
+
+    def _launch_sessions(self, sessions: DataFrame) -> StreamingQuery:
+        writer = sessions.drop("session_window").writeStream.format("parquet")
         with setting(self.spark, _MERGE_BEFORE_SHUFFLE, "true"):
-            return self._launch(writer)
+            return self._launch(writer.option("path", self._folder().path))
 
 
 class Visits(GapJob):
@@ -52,41 +90,21 @@ class Visits(GapJob):
 
     def start(self, events: DataFrame) -> StreamingQuery:
         # The extra second keeps a visit open for an event that is exactly as late as allowed.
-        visits = (
-            event_activity(stage_events(events))
-            .withColumn("instant", watermark_time(F.col("ts")))
-            .withWatermark("instant", f"{LATENESS_DAYS} days 1 second")
-            .groupBy("customer_id", F.session_window("instant", self.IDLE_GAP))
-            .agg(
-                F.expr("min(ts) AS session_start"),
-                F.expr("max(ts) AS session_end"),
-                F.expr("count(*) AS event_count"),
-                F.expr("sum(logins) AS login_count"),
-            )
-        )
-        return self._launch_sessions(visits.drop("session_window"))
-
-    def still_open(self) -> DataFrame:
-        """The visits that late events may yet extend or unite, read from the stream's state."""
-        state = self.spark.read.format("statestore").load(self.checkpoint)
-        return state.selectExpr(
-            "value.customer_id",
-            "value.min AS session_start",
-            "value.max AS session_end",
-            "value.count AS event_count",
-            "value.sum AS login_count",
+        delay = f"{LATENESS_DAYS} days 1 second"
+        visits = self._sessions(events, F.col("ts"), self.IDLE_GAP, delay).agg(
+            F.expr("min(ts) AS session_start"),
+            F.expr("max(ts) AS session_end"),
+            F.expr("count(ts) AS event_count"),
+            F.expr("sum(logins) AS login_count"),
         )
-
-    def read(self) -> DataFrame:
-        """All visits, closed or open. Call it between runs, when neither side is changing."""
-        return self.closed().union(self.still_open())
+        return self._launch_sessions(visits.where("event_count > 0"))
 
 
 class DormancyAlerts(GapJob):
     """An alert whenever a customer's last active date is followed by 30 dates without an event.
 
-    Time moves on with anyone's events, so no alert waits for the customer's own
-    return. With ``until``, alerts that fall due after that date are not raised.
+    No alert waits for the customer's own return. With ``until``, alerts that
+    fall due after that date are not raised.
     """
 
     name = "dormancy_alerts"
@@ -102,38 +120,17 @@ class DormancyAlerts(GapJob):
         super().__init__(warehouse, interval)
         self.until = until and to_midnight(until).date()
         self.quiet_days = quiet_days
-        self._declarations = self._folder("_complete_dates")
-
-    def declare_complete(self, through: Moment) -> None:
-        """Promise that every event up to the end of a date has landed.
-
-        The job then raises the alerts due by that date without waiting for late rows.
-        """
-        day = to_midnight(through).date()
-        if not self._declarations.has(f"{day}.json"):
-            tick = day + timedelta(days=LATENESS_DAYS + 1)
-            self._declarations.write_json(f"{day}.json", {"tick": tick.isoformat()})
 
     def start(self, events: DataFrame) -> StreamingQuery:
-        ticks = self.spark.readStream.schema("tick date").json(self._declarations.create().path)
-        active = event_activity(events).selectExpr(
-            "customer_id", "to_date(ts) AS day", "to_date(ts) AS tick"
-        )
-
         # A date is complete once the newest one is a whole day past the allowed lateness.
+        delay = f"{LATENESS_DAYS + 1} days"
+        midnight = F.to_date("ts").cast("timestamp_ntz")
         alerts = (
-            union_all([active, ticks])
-            .withColumn("instant", watermark_time(F.col("tick").cast("timestamp_ntz")))
-            .withWatermark("instant", f"{LATENESS_DAYS + 1} days")
-            .groupBy("customer_id", F.session_window("instant", f"{24 * self.quiet_days} hours"))
-            .agg(F.max("day").alias("last_active_date"))
+            self._sessions(events, midnight, f"{24 * self.quiet_days} hours", delay)
+            .agg(F.expr("to_date(max(ts)) AS last_active_date"))
             .where("last_active_date IS NOT NULL")
-            .drop("session_window")
             .withColumn("dormant_on", F.date_add("last_active_date", self.quiet_days))
         )
         if self.until:
             alerts = alerts.where(F.col("dormant_on") <= self.until)
         return self._launch_sessions(alerts)
-
-    def read(self) -> DataFrame:
-        return self.closed()

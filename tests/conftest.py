@@ -38,4 +38,4 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "warehouse"), f"test_{uuid.uuid4().hex}")
+    return Warehouse(spark, str(tmp_path / "the warehouse"), f"test_{uuid.uuid4().hex}")

@@ -51,7 +51,8 @@ def test_a_ready_made_job_is_stored_as_a_report(warehouse, call, data_root):
     assert warehouse.read(REPORTING, "segment_reach").count() == 5
 
 
-def test_an_impossible_date_is_refused_before_anything_is_written(warehouse, call):
+@pytest.mark.parametrize("words", ["build --as-of 2025-02-30", "resume", "check"])
+def test_impossible_requests_are_refused_before_anything_is_written(warehouse, call, words):
     with pytest.raises(SystemExit, match="2"):
-        call("build", "--as-of", "2025-02-30")
+        call(*words.split())
     assert not warehouse.root.exists()

@@ -3,10 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from segmentry.cli import ready_made_jobs
 from segmentry.job_inputs import current_mart
+from segmentry.operators.segments import customer_segments
+from segmentry.operators.staging import stage
+from segmentry.schemas import LOG_DATE
 from segmentry.session import setting
+from tests.samples import ANCHOR, ago, bag, customer, extract, interaction
 
 # Jobs that only declare a plan, so that all of their work can be inspected without running it.
 DECLARED_JOBS = """
@@ -44,3 +49,17 @@ def test_the_mart_reads_each_log_once_and_only_what_it_needs(plan_of):
     assert plan.count("ReadSchema: struct<customer_id:string,interaction_type:string,") == 1
     assert "event_properties" not in plan
     assert "GreaterThanOrEqual(interaction_ts,2025-05-01T00:00)" in plan
+
+
+def test_a_log_partitioned_by_date_is_read_only_as_far_back_as_needed(spark, tmp_path, capsys):
+    interactions = [interaction(1, "Delivered", ago(days)) for days in (1, 60, 61)]
+    plain = extract(spark, [customer(1)], [], [*interactions, interaction(1, "opened", ago(1))])
+    dated = plain.interactions.withColumn(LOG_DATE, F.to_date("interaction_ts"))
+    for source, rows in plain.items():
+        writer = dated.write.partitionBy(LOG_DATE) if rows is plain.interactions else rows.write
+        writer.parquet(str(tmp_path / f"{source}.parquet"))
+
+    mart = current_mart(spark, str(tmp_path))
+    mart.explain("formatted")
+    assert re.search(r"PartitionFilters: .*log_date#\d+ >= 2025-05-01", capsys.readouterr().out)
+    assert bag(mart) == bag(customer_segments(stage(plain), ANCHOR))

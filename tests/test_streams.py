@@ -171,8 +171,9 @@ def test_the_streamed_mart_equals_the_batch_mart_after_every_batch(
 def test_visits(warehouse, events):
     job, start = Visits(warehouse), SKIPPED_TIME
     newest = start + HALF_HOUR + timedelta(days=14)
-    beyond = start + 3 * HALF_HOUR + TICK
+    beyond, ancient = start + 3 * HALF_HOUR + TICK, datetime(1900, 1, 1)
     first = [event(1, "Login", ts) for ts in (start, start + 2 * HALF_HOUR, beyond)]
+    first.append(event(3, "login", ancient))
     run_and_crash(job, events.deliver(*first, event(2, None, newest), event(None, "login", start)))
 
     # Exactly as late as allowed, and exactly half an hour from the visits on either side.
@@ -182,14 +183,17 @@ def test_visits(warehouse, events):
             *[event(1, "feature_use", start + HALF_HOUR)] * 2, event(2, "login", ANCHOR)
         ),
     )
-    assert bag(job.closed()) == bag(
-        [
-            (customer_id(1), start, start + 2 * HALF_HOUR, 4, 2),
-            (customer_id(1), beyond, beyond, 1, 1),
-            (customer_id(2), newest, newest, 1, 0),
-        ]
-    )
-    assert bag(job.read()) - bag(job.closed()) == bag([(customer_id(2), ANCHOR, ANCHOR, 1, 1)])
+    closed = [
+        (customer_id(1), start, start + 2 * HALF_HOUR, 4, 2),
+        (customer_id(1), beyond, beyond, 1, 1),
+        (customer_id(2), newest, newest, 1, 0),
+        (customer_id(3), ancient, ancient, 1, 1),
+    ]
+    assert bag(job.read()) == bag(closed)
+
+    job.declare_ended()
+    run(job, events.deliver())
+    assert bag(job.read()) == bag([*closed, (customer_id(2), ANCHOR, ANCHOR, 1, 1)])
 
 
 def test_dormancy_alerts(warehouse, events):

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from segmentry.session import materialize, scratch_folder, side_by_side
+from segmentry.sources.folders import Folder, ScratchFolder
 from segmentry.sources.tables import RunningTable
 from segmentry.sources.warehouse import FEATURES, SHARED, Warehouse
 from tests.samples import bag
@@ -96,6 +97,13 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     assert all(Path(shared).name in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scratch_folder_removes_only_itself(spark, tmp_path):
+    (tmp_path / "other.txt").write_text("stays")
+    with ScratchFolder(Folder(spark, str(tmp_path))) as scratch:
+        scratch.write_json("own.json", {})
+    assert [path.name for path in tmp_path.iterdir()] == ["other.txt"]
+
+
 def test_work_side_by_side_all_ends_before_a_failure_is_raised(spark):
     finished = []
 
