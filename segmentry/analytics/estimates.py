@@ -26,6 +26,9 @@ QUANTILE_METRICS = (
     OPEN_RATE,
 )
 
+# A large campaign gets a sketch from every input partition; this many tasks share their merging.
+_MERGE_LANES = 256
+
 # The table of campaign pairs is computed in this many tiles each way.
 _TILES = 8
 
@@ -88,8 +91,11 @@ def campaign_overlap(interactions: DataFrame) -> DataFrame:
         interactions.where(
             "interaction_type = 'delivered' AND customer_id IS NOT NULL AND campaign_id IS NOT NULL"
         )
-        .groupBy("campaign_id")
+        .withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        .groupBy("campaign_id", "lane")
         .agg(F.theta_sketch_agg(F.xxhash64("customer_id"), THETA_SIZE).alias("sketch"))
+        .groupBy("campaign_id")
+        .agg(F.theta_union_agg("sketch", THETA_SIZE).alias("sketch"))
     )
 
     def side(own: str, other: str) -> DataFrame:

@@ -15,16 +15,21 @@ from pyspark.sql import DataFrame
 from segmentry.audiences import explorer
 from segmentry.audiences.exports import DeltaExport, export_audience, export_mart, load_audience
 from segmentry.functions.timestamps import to_midnight, to_moment
+from segmentry.learning.propensity import backtest_churn, score_active_customers
+from segmentry.learning.scorecards import StoredModel
+from segmentry.operators.staging import stage
 from segmentry.plans.backfill import MetricsHistory
 from segmentry.plans.build import BuildResult, build, build_from_files, resume
+from segmentry.plans.incremental import ActivityStore
 from segmentry.plans.marts import DATED_MART
-from segmentry.plans.models import MODELS, publish_views, staging_tables
+from segmentry.plans.models import MODELS, TABLE_NAMES, publish_views, staging_tables
 from segmentry.quality.freshness import check_freshness
 from segmentry.quality.quarantine import Quarantine
 from segmentry.quality.report import Findings, check_stored_tables
 from segmentry.schemas import SEGMENTS
 from segmentry.session import build_session, materialize
 from segmentry.sources.csv_files import load_source_files, raw_tables
+from segmentry.sources.extract import read_extract
 from segmentry.sources.landing import RECORD_TIMES, load_lines, read_lines
 from segmentry.sources.warehouse import FEATURES, REPORTING, Warehouse
 from segmentry.streaming.launch import STREAM_JOBS, start_stream_job
@@ -85,8 +90,8 @@ def publish_command(warehouse: Warehouse, args: Arguments) -> None:
 
 
 def check_command(warehouse: Warehouse, args: Arguments) -> bool:
-    """Run all checks on the stored tables."""
-    return _print_findings(check_stored_tables(warehouse, args.clock))
+    """Run the checks of the stored tables, all or some."""
+    return _print_findings(check_stored_tables(warehouse, args.clock, args.select))
 
 
 def freshness_command(warehouse: Warehouse, args: Arguments) -> bool:
@@ -107,6 +112,14 @@ def sync_command(warehouse: Warehouse, args: Arguments) -> None:
     log.groupBy("action").count().show()
 
 
+def ingest_command(warehouse: Warehouse, args: Arguments) -> None:
+    """Add one delivery of both logs to the daily activity, and refresh the mart from that."""
+    store, delivery = ActivityStore(warehouse), stage(read_extract(warehouse.spark, args.delivery))
+    if not store.apply(args.id, delivery.events, delivery.interactions):
+        print(f"delivery {args.id} had been added before")
+    store.refresh_mart(staging_tables(warehouse), args.as_of)
+
+
 def backfill_command(warehouse: Warehouse, args: Arguments) -> None:
     """Fill the daily metrics history for a range of dates."""
     history, staged = MetricsHistory(warehouse), staging_tables(warehouse)
@@ -143,6 +156,20 @@ def export_changes_command(warehouse: Warehouse, args: Arguments) -> None:
     print(deltas.location(deltas.last_delivery))
 
 
+def train_churn_command(warehouse: Warehouse, args: Arguments) -> None:
+    """Train and store the churn model, and test it on the 30 days from the as-of date."""
+    model = StoredModel(warehouse, "churn")
+    backtest_churn(staging_tables(warehouse), args.as_of, model)
+    print(model.quality())
+
+
+def score_churn_command(warehouse: Warehouse, args: Arguments) -> None:
+    """Score the active customers with the stored churn model, as the report churn_scores."""
+    model = StoredModel(warehouse, "churn")
+    scores = score_active_customers(staging_tables(warehouse), args.as_of, model)
+    warehouse.replace(REPORTING, "churn_scores", scores)
+
+
 def stream_command(warehouse: Warehouse, args: Arguments) -> None:
     """Run a stream job over the files that land in <feeds>/<source>."""
     query = start_stream_job(args.job, warehouse, args.feeds, args.interval, args.as_of)
@@ -206,11 +233,20 @@ def make_parser() -> argparse.ArgumentParser:
 
     command("resume", resume_command)
     command("publish", publish_command)
-    command("check", check_command)("--clock", **a_clock)
+
+    option = command("check", check_command)
+    option("--clock", **a_clock)
+    option("--select", nargs="+", choices=TABLE_NAMES, default=TABLE_NAMES, metavar="MODEL")
+
     command("freshness", freshness_command)("--clock", **a_clock)
     command("quarantine", quarantine_command)
     command("sync", sync_command)("--as-of", required=True, **a_date)
 
+    option = command("ingest", ingest_command)
+    option("--delivery", required=True, help="folder with both logs as <source>.parquet")
+    option("--id", required=True, help="a name by which the delivery is recognised again")
+    option("--as-of", required=True, **a_date)
+
     option = command("backfill", backfill_command)
     option("--first", required=True, **a_date)
     option("--last", required=True, **a_date)
@@ -225,6 +261,9 @@ def make_parser() -> argparse.ArgumentParser:
     command("export-mart", export_mart_command)("--to", **a_target)
     command("export-changes", export_changes_command)("--to", **a_target)
 
+    command("train-churn", train_churn_command)("--as-of", required=True, **a_date)
+    command("score-churn", score_churn_command)("--as-of", required=True, **a_date)
+
     option = command("stream", stream_command)
     option("job", choices=STREAM_JOBS)
     option("--feeds", required=True, help="folder with a subfolder of files per source")

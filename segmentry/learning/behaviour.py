@@ -115,10 +115,8 @@ def lookalikes(
     seeds = placed.where("is_seed").selectExpr("customer_id AS target_id", "point")
     others = placed.where("NOT is_seed").select("customer_id", "point")
     answers = nearest_targets(others, seeds, len(TRAITS))
-    matched = materialize(
-        join_spread(others, answers, ["point"]).selectExpr(
-            "customer_id", "target_id AS seed_id", "distance"
-        )
+    matched = join_spread(others, answers, ["point"]).selectExpr(
+        "customer_id", "target_id AS seed_id", "distance"
     )
     return flag_smallest(matched, ["distance", "customer_id"], share, "is_lookalike")
 

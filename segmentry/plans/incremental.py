@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from segmentry.functions.timestamps import Moment, to_midnight
 from segmentry.operators.activity import activity, by_day
 from segmentry.operators.metrics import metrics_at_each, with_roster
+from segmentry.plans.marts import DATED_MART
+from segmentry.sources.extract import Extract
 from segmentry.sources.tables import RunningTable
 from segmentry.sources.warehouse import FEATURES, Warehouse
 
@@ -19,6 +21,7 @@ class ActivityStore:
     """
 
     def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
         self.table = RunningTable(warehouse.folder(FEATURES, "daily_activity"), by_day)
 
     @property
@@ -42,3 +45,9 @@ class ActivityStore:
         """Every customer's configured-date metrics at each of ``dates``, from the store alone."""
         days = with_roster(self.table.read_unfolded(), customers)
         return metrics_at_each(days, sorted(set(map(to_midnight, dates))))
+
+    def refresh_mart(self, staged: Extract, as_of: Moment) -> DataFrame:
+        """Replace the configured-date metrics and merge their mart, without reading either log."""
+        metrics = self.metrics(staged.customers, [as_of])
+        stored = self.warehouse.replace(FEATURES, DATED_MART.metrics_name, metrics)
+        return DATED_MART.merge(self.warehouse, staged, as_of, stored)

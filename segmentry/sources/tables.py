@@ -132,12 +132,12 @@ class RunningTable(Table):
     folded in on reading. A row is thus rewritten a logarithmic number of times.
     """
 
-    def __init__(
-        self, folder: Folder, fold: Callable[[DataFrame], DataFrame], small_bytes: int = 16 << 20
-    ):
+    # A part of up to this size is cheaper to rewrite than to keep apart.
+    small_bytes = 16 << 20
+
+    def __init__(self, folder: Folder, fold: Callable[[DataFrame], DataFrame]):
         super().__init__(folder)
         self.fold = fold
-        self.small_bytes = small_bytes
         self._size_of = lru_cache(folder.size_of)
 
     def add(self, rows: DataFrame, notes: Notes | None = None) -> None:

@@ -180,7 +180,7 @@ def write_awkward_extract(folder: Path, seed: int = 7) -> None:
         folder / "consent_purpose_code.parquet", SOURCE_COLUMNS["consent_purpose_code"], purposes
     )
 
-    # Deliberately broken CSV lines, mixed with sound ones.
+    # CSV lines made up for the tests, many of them broken on purpose.
     fields = ["", "a", '"b,""c"""', '""', 'x"y', '"open', "2025-07-14", "2025-02-30"]
     fields += ["", "", "", "2025-07-14 01:02:03.5", "2025-03-09 02:30:00", "2025-07-14 24:00:00"]
     lines = [

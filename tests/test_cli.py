@@ -3,10 +3,15 @@ from pathlib import Path
 import pytest
 
 from segmentry.cli import main
+from segmentry.job_inputs import current_mart
+from segmentry.plans.build import build
+from segmentry.plans.marts import DATED_MART
+from segmentry.plans.models import STAGING_MODELS
 from segmentry.sources.csv_files import write_csv
-from segmentry.sources.warehouse import REPORTING, SHARED
+from segmentry.sources.extract import read_extract
+from segmentry.sources.warehouse import FEATURES, REPORTING, SHARED
 from segmentry.streaming.summaries import ConsentState
-from tests.samples import ago, consent, customer, event, extract, interaction
+from tests.samples import ANCHOR, ago, bag, consent, customer, event, extract, interaction
 
 
 @pytest.fixture
@@ -27,6 +32,7 @@ def test_a_day_of_operations(spark, warehouse, call, tmp_path, capsys):
     assert call("build", "--sources", tmp_path / "in", "--as-of", "2025-06-30") == 1
     assert "not_null on fct_customer_segments.email: 1 failures" in capsys.readouterr().out
     assert warehouse.read(SHARED, "shared_fct_customer_segments_date").count() == 1
+    assert call("check", "--select", "fct_customer_segments_date") == 0
     assert call("freshness", "--clock", "2025-06-30 12:00") == 0
     assert call("freshness", "--clock", "2025-07-01 00:01") == 1
 
@@ -46,6 +52,20 @@ def test_a_day_of_operations(spark, warehouse, call, tmp_path, capsys):
     assert ConsentState(warehouse).read().count() == 1
 
 
+def test_a_mart_and_a_model_kept_from_deliveries(spark, warehouse, call, data_root):
+    folder = f"{data_root}/sf0.001"
+    staging = [model.name for model in STAGING_MODELS]
+    build(warehouse, read_extract(spark, folder), as_of=ANCHOR, select=staging, check=False)
+    for _ in range(2):
+        assert call("ingest", "--delivery", folder, "--id", "all", "--as-of", "2025-06-30") == 0
+    assert bag(warehouse.read(FEATURES, DATED_MART.name)) == bag(current_mart(spark, folder))
+
+    assert call("train-churn", "--as-of", "2025-05-31") == 0
+    assert call("score-churn", "--as-of", "2025-06-30") == 0
+    scores = [row.score for row in warehouse.read(REPORTING, "churn_scores").collect()]
+    assert 0 < min(scores) < max(scores) < 1
+
+
 def test_a_ready_made_job_is_stored_as_a_report(warehouse, call, data_root):
     assert call("run", "segment_reach", "--data", f"{data_root}/sf0.001") == 0
     assert warehouse.read(REPORTING, "segment_reach").count() == 5

@@ -48,7 +48,7 @@ def test_json_member_needs_one_whole_valid_object(spark):
         '{"feature":""}': "",
         '{"feature":"same","feature":"same"}': "same",
     }
-    # Deliberately broken or unsuitable JSON.
+    # Broken or unsuitable JSON, made up for the test.
     unsound = [
         None,
         "",

@@ -8,7 +8,9 @@ import pytest
 from segmentry.operators.segments import customer_segments
 from segmentry.operators.staging import stage
 from segmentry.schemas import SOURCE_COLUMNS
-from segmentry.streaming.base import read_feed
+from segmentry.sources.tables import RunningTable
+from segmentry.sources.warehouse import STREAMS
+from segmentry.streaming.base import read_feed, write_once
 from segmentry.streaming.followups import UnopenedDeliveries
 from segmentry.streaming.gaps import DormancyAlerts, Visits
 from segmentry.streaming.landing import LandedEvents
@@ -45,6 +47,12 @@ class Feed:
         return read_feed(self.spark, str(self.folder), self.source)
 
 
+@pytest.fixture(autouse=True)
+def tables_too_large_to_rewrite(monkeypatch):
+    """Each batch keeps a part of its own, as it would beside a large table."""
+    monkeypatch.setattr(RunningTable, "small_bytes", 0)
+
+
 @pytest.fixture
 def events(spark, tmp_path):
     return Feed(spark, tmp_path, "product_events")
@@ -68,6 +76,13 @@ def run_and_crash(job, *inputs):
     (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
+def test_a_reset_checkpoint_is_an_error_and_not_a_silent_skip(spark, warehouse):
+    table = warehouse.table(STREAMS, "numbers")
+    assert [write_once(table, spark.range(1), batch) for batch in (0, 1, 1)] == [True, True, False]
+    with pytest.raises(ValueError, match="ahead of its checkpoint"):
+        write_once(table, spark.range(1), 0)
+
+
 def test_hourly_funnel(warehouse, interactions):
     job, sent = HourlyFunnel(warehouse), interaction(1, "SENT", SKIPPED_TIME)
     run_and_crash(job, interactions.deliver(sent, interaction(1, "bounced", ANCHOR, None, None)))

@@ -80,7 +80,8 @@ def test_a_running_table_adds_small_batches_without_rewriting_its_bulk(spark, wa
     def fold(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    table = RunningTable(warehouse.folder(FEATURES, "counts"), fold, small_bytes=0)
+    table = RunningTable(warehouse.folder(FEATURES, "counts"), fold)
+    table.small_bytes = 0
     table.add(spark.range(50_000).selectExpr("id", "1L AS n"))
     (bulk,) = table.current().parts
     for _ in range(9):
