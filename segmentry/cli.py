@@ -189,6 +189,7 @@ def superseded_command(warehouse: Warehouse, args: Arguments) -> None:
 
 
 def make_parser() -> argparse.ArgumentParser:
+    """One subcommand per handler, described by the handler's docstring."""
     parser = argparse.ArgumentParser("segmentry", description="Audience segmentation on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -279,6 +280,7 @@ def make_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     parser = make_parser()
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(name)s: %(message)s")

@@ -101,6 +101,7 @@ LEFT JOIN used USING (customer_id) LEFT JOIN reached USING (customer_id)"""
 
 
 def flags(anchor: datetime, in_scope: str, engagement: str = "logins_last_14_days") -> str:
+    """The five segment flags as a select list."""
     return f"""
     coalesce({in_scope} AND subscription_plan = 'premium' AND {engagement} >= 5
         AND campaign_open_rate_last_60_days > 0.30, false) AS is_high_value_engaged,
@@ -116,6 +117,7 @@ def flags(anchor: datetime, in_scope: str, engagement: str = "logins_last_14_day
 
 
 def all_flagged(anchor: datetime, live: bool = False, past_only: bool = False) -> str:
+    """The mart's columns for every unique customer."""
     engagement = "active_days_last_14_days" if live else "logins_last_14_days"
     return f"""
 SELECT customer_id, email, subscription_plan, subscription_status, signup_date, status_change_date,

@@ -45,6 +45,7 @@ class Model:
 
 
 def staging_name(source: str) -> str:
+    """The name of a source's staging table."""
     return f"stg_{source}"
 
 

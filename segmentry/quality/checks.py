@@ -60,14 +60,17 @@ class Check:
 
 
 def key(table: str, column: str) -> tuple[Check, ...]:
+    """The checks of a column that identifies its rows."""
     return Check(table, UNIQUE, column), Check(table, NOT_NULL, column)
 
 
 def link(table: str, column: str, parent: str) -> tuple[Check, ...]:
+    """The checks of a column that must point at a row of ``parent``."""
     return Check(table, NOT_NULL, column), Check(table, RELATIONSHIPS, column, parent=parent)
 
 
 def one_of(table: str, column: str, accepted: Iterable[str]) -> Check:
+    """The check of an enumerated column."""
     return Check(table, ACCEPTED_VALUES, column, accepted=tuple(accepted))
 
 

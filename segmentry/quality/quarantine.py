@@ -107,9 +107,3 @@ class Quarantine:
 
     def _table(self, source: str) -> Table:
         return self.warehouse.table(QUALITY, f"screened_{source}")
-
-
-def _valid_values(staged: Extract, column: str) -> DataFrame:
-    if column == "customer_id":
-        return unique_customers(staged.customers.select(column))
-    return staged.purposes.select(column).distinct()

@@ -22,7 +22,13 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "dateFormat": "yyyy-MM-dd",
 }
-_WRITE_OPTIONS = {**_DIALECT, "emptyValue": "", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+_WRITE_OPTIONS = {
+    **_DIALECT,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "emptyValue": "",
+    # A file cannot be split when it is read back, so a large partition goes to several.
+    "maxRecordsPerFile": 200_000,
+}
 _READ_OPTIONS = {
     **_DIALECT,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
@@ -34,7 +40,7 @@ _READ_OPTIONS = {
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files, one per partition, each with a header."""
+    """Write a new folder of CSV files, each with a header."""
     rows.write.options(**_WRITE_OPTIONS).csv(path)
 
 

@@ -95,4 +95,5 @@ class UnopenedDeliveries(StreamJob):
         return F.col("ts") > timestamp(since - _RESPONSE_TIME) if since else F.lit(True)
 
     def _still_needed(self, steps: DataFrame) -> DataFrame:
-        return steps.where(self._is_unsettled()).distinct()
+        """Settled rows drop out whenever their part is rewritten; copies go when judged."""
+        return steps.where(self._is_unsettled())
