@@ -9,7 +9,8 @@ from segmentry.plans.marts import DATED_MART
 from segmentry.plans.models import STAGING_MODELS
 from segmentry.sources.csv_files import write_csv
 from segmentry.sources.extract import read_extract
-from segmentry.sources.warehouse import FEATURES, REPORTING, SHARED
+from segmentry.sources.warehouse import FEATURES, RAW, REPORTING, SHARED, STREAMS
+from segmentry.streaming.launch import STREAM_JOBS
 from segmentry.streaming.summaries import ConsentState
 from tests.samples import ANCHOR, ago, bag, consent, customer, event, extract, interaction
 
@@ -47,6 +48,11 @@ def test_a_day_of_operations(spark, warehouse, call, tmp_path, capsys):
     assert call("export-mart", "--to", tmp_path / "mart") == call(*explore) == 0
     assert "export, data through 2025-06-30" in capsys.readouterr().out
 
+    assert call("export-changes", "--to", tmp_path / "changes") == 0
+    assert Path(capsys.readouterr().out.strip()).is_dir()
+    assert call("load", "--sources", tmp_path / "in") == call("publish") == call("quarantine") == 0
+    assert "kept" in capsys.readouterr().out
+
     sources.consents.write.parquet(str(tmp_path / "feeds" / "consent_registry"))
     assert call("stream", "consent_state", "--feeds", tmp_path / "feeds") == 0
     assert ConsentState(warehouse).read().count() == 1
@@ -66,6 +72,16 @@ def test_a_mart_and_a_model_kept_from_deliveries(spark, warehouse, call, data_ro
     assert 0 < min(scores) < max(scores) < 1
 
 
+@pytest.mark.parametrize("job", STREAM_JOBS)
+def test_every_stream_job_starts_and_ends_on_empty_feeds(spark, warehouse, call, tmp_path, job):
+    static = extract(spark, [customer(1)])
+    warehouse.replace_together({(RAW, source): rows for source, rows in static.items()})
+    for source in static:
+        (tmp_path / "feeds" / source).mkdir(parents=True)
+    assert call("stream", job, "--feeds", tmp_path / "feeds", "--as-of", "2025-06-30") == 0
+    assert warehouse.folder(STREAMS, f"{job}_checkpoint").exists()
+
+
 def test_a_ready_made_job_is_stored_as_a_report(warehouse, call, data_root):
     assert call("run", "segment_reach", "--data", f"{data_root}/sf0.001") == 0
     assert warehouse.read(REPORTING, "segment_reach").count() == 5
