@@ -8,7 +8,7 @@ number of links never grows at all.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmentry.operators import skew
+from segmentry.operators.skew import join_spread
 from segmentry.session import materialize
 
 
@@ -25,40 +25,35 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     while True:
         links = materialize(links)
-        unsettled, largest_degree = _shape(links)
-        if not unsettled:
+        if _are_stars(links):
             return links
-        has_hubs = largest_degree > skew.ROWS_PER_LANE
-        links = _small_star(_large_star(links, has_hubs), has_hubs)
+        links = _small_star(_large_star(links))
 
 
-def _shape(links: DataFrame) -> tuple[int, int]:
-    """How many nodes are neither a pure root nor a leaf, and the most links at one node."""
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node is either a root or a leaf."""
     return (
         links.selectExpr("stack(2, node, true, root, false) AS (node, points_down)")
         .groupBy("node")
-        .agg(F.expr("count(*) AS degree"), F.expr("max(points_down) AS points_down"))
-        .agg(F.expr("count_if(points_down AND degree > 1)"), F.max("degree"))
-        .first()
+        .agg(F.expr("max(points_down) AND count(*) > 1 AS unsettled"))
+        .agg(F.expr("count_if(unsettled) = 0"))
+        .first()[0]
     )
 
 
-def _large_star(links: DataFrame, has_hubs: bool) -> DataFrame:
+def _large_star(links: DataFrame) -> DataFrame:
     """Move each link's lower end on to that end's smallest neighbour."""
     onward = links.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
-    moved = _join(links, onward, "root", "left", has_hubs)
+    moved = join_spread(links, onward, ["root"], "left")
     return moved.selectExpr("node", "coalesce(lowest, root) AS root")
 
 
-def _small_star(links: DataFrame, has_hubs: bool) -> DataFrame:
+def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and all its smaller neighbours to the smallest of them."""
-    lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
+    links = materialize(links)
+    lowest = links.groupBy("node").agg(F.min("root").alias("lowest"), F.count("*").alias("count"))
     return (
-        _join(links, lowest, "node", "inner", has_hubs)
+        join_spread(links, lowest.drop("count"), ["node"], sizes=lowest)
         .selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root")
         .distinct()
     )
-
-
-def _join(links: DataFrame, facts: DataFrame, key: str, how: str, has_hubs: bool) -> DataFrame:
-    return skew.join_spread(links, facts, [key], how) if has_hubs else links.join(facts, key, how)

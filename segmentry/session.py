@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -38,14 +39,14 @@ def build_session(
 def scratch_folder(spark: SparkSession) -> ScratchFolder:
     """A new folder that every executor can reach; it goes when the application ends.
 
-    It lies under ``spark.checkpoint.dir``. Only a local session may do without that setting.
+    It lies under ``spark.checkpoint.dir``. Only a local session may do without that setting,
+    and then uses the machine's temporary folder.
     """
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = tempfile.mkdtemp(prefix="segmentry-")
-        spark.sparkContext.setCheckpointDir(shared)
+        shared = Path(tempfile.gettempdir()).as_uri()
     return ScratchFolder(Folder(spark, shared))
 
 
