@@ -60,15 +60,19 @@ class Lexicon:
     gram_vectors: np.ndarray
 
     @classmethod
-    def of(cls, vocabulary: pa.LargeBinaryArray, sightings: np.ndarray) -> "Lexicon":
+    def of(
+        cls, vocabulary: pa.LargeBinaryArray, sightings: np.ndarray, rng: np.random.Generator
+    ) -> "Lexicon":
+        """Common words start far apart, so that the network can learn what they do as context."""
         owners, grams = character_grams(vocabulary)
         encoded = pa.array(grams).dictionary_encode()
         common = np.bincount(encoded.indices, sightings[owners]) >= _LEAST_SIGHTINGS
-        words = vocabulary.filter(sightings >= _LEAST_SIGHTINGS)
+        known = sightings >= _LEAST_SIGHTINGS
+        spread = np.append(sightings[known], 0)[:, None] / sightings.max(initial=1)
         return cls(
-            words,
+            vocabulary.filter(known),
             encoded.dictionary.to_numpy()[common],
-            np.zeros((len(words) + 1, EMBEDDING_SIZE), np.float32),
+            rng.normal(0, spread, (len(spread), EMBEDDING_SIZE)).astype(np.float32),
             np.zeros((common.sum(), EMBEDDING_SIZE), np.float32),
         )
 

@@ -9,7 +9,7 @@ from segmentry.llm.arrays import bounds_of, run_numbers
 
 FANOUT = 4
 MAX_BITMAP_WORDS = 128
-_PAIRS_PER_STEP = 4096
+_PAIRS_PER_STEP = 512
 
 
 class _Level(NamedTuple):

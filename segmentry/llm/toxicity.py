@@ -166,7 +166,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, training: Training = Training()) ->
     folds = np.arange(len(toxic)) % _FOLDS
     sightings = count_sightings(words, 2 * folds + toxic, 2 * _FOLDS).reshape(_FOLDS, 2, -1)
     in_all = sightings.sum(axis=0, dtype=np.int32)
-    lexicon = Lexicon.of(words.vocabulary, in_all.sum(axis=0)[:-1])
+    lexicon = Lexicon.of(words.vocabulary, in_all.sum(axis=0)[:-1], rng)
     spelled, windows = lexicon.spell(words.vocabulary), Windows(words)
     model = ToxicityModel(lexicon, lexicon.weigh(spelled, in_all), _first_weights(rng))
     if not toxic.any():
