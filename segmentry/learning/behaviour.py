@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.learning.scorecards import StoredModel
-from segmentry.operators.nearest import nearest_targets
+from segmentry.operators.nearest import PointTree
 from segmentry.operators.order_statistics import flag_smallest
 from segmentry.operators.skew import join_spread
 from segmentry.schemas import OPEN_RATE
@@ -114,7 +114,7 @@ def lookalikes(
     placed = described.withColumn("point", Scaling.fit(described).point())
     seeds = placed.where("is_seed").selectExpr("customer_id AS target_id", "point")
     others = placed.where("NOT is_seed").select("customer_id", "point")
-    answers = nearest_targets(others, seeds, len(TRAITS))
+    answers = PointTree(seeds, len(TRAITS)).nearest(others)
     matched = join_spread(others, answers, ["point"]).selectExpr(
         "customer_id", "target_id AS seed_id", "distance"
     )

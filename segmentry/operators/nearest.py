@@ -1,102 +1,90 @@
 """An exact nearest-neighbour join for points of a few dimensions."""
 
-from collections.abc import Callable, Iterator, Sequence
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segmentry.operators.frames import union_all
+from segmentry.operators.skew import join_spread
 from segmentry.session import materialize
 
-# The bound on the grid summary that every task gets, however many targets there are.
-MAX_CELLS = 2_048
-
-# Grids to choose from, in cells per unit. Scale 0 puts everything in one cell.
-_SCALES = (0.0, *(2 ** (step / 2) for step in range(-4, 13)))
+_ROUNDING_MARGIN = "(1 + 1e-12D)"
 
-_POINTS_PER_STEP = 256
-_ROUNDING_MARGIN = 1 + 1e-12
 
+class PointTree:
+    """Targets in nested boxes, as one table per level. Nothing is collected or broadcast.
 
-def _distance(a: Column, b: Column, dimensions: int) -> Column:
-    """The Euclidean distance between two arrays of doubles."""
-    gaps = [a[axis] - b[axis] for axis in range(dimensions)]
-    return F.sqrt(sum(gap * gap for gap in gaps))
+    A cell with more than ``leaf_size`` targets is halved along every axis; the children of any
+    other are its targets. So a cell has a bounded number of children however many targets
+    there are, and a query opens a number of cells that grows with their logarithm.
 
+    Args:
+        targets: ``target_id`` and ``point``. The smallest id stands for equal points.
+    """
 
-def nearest_targets(
-    queries: DataFrame, targets: DataFrame, dimensions: int, max_cells: int = MAX_CELLS
-) -> DataFrame:
-    """For each distinct ``point`` of ``queries``, the nearest ``target_id`` and its ``distance``.
+    def __init__(self, targets: DataFrame, dimensions: int, leaf_size: int = 32):
+        self._axes, self._levels = range(dimensions), []
+        self.opened: list[DataFrame] = []
+        distinct = targets.groupBy("point").agg(F.min("target_id").alias("target_id"))
+        rest = materialize(distinct.withColumn("cell", F.lit("")))
+        while not self._levels or not rest.isEmpty():
+            placed = materialize(self._with_children(rest, leaf_size))
+            child = F.struct("child", "count", "low", "high", "member")
+            level = self._boxes(placed, "cell", "child").groupBy("cell")
+            self._levels.append(level.agg(F.collect_list(child).alias("children")))
+            rest = placed.where("is_halved").selectExpr("point", "target_id", "child AS cell")
+
+    def nearest(self, queries: DataFrame) -> DataFrame:
+        """For each distinct ``point`` of ``queries``, the nearest ``target_id`` and ``distance``.
+
+        One member of each child tells a query how far its neighbour can be at most, and it
+        opens only the children whose box is no farther. Ties go to the smallest id.
+        ``opened`` keeps the pairs of a query and a cell, by level, as a measure of the work.
+        """
+        gaps = {
+            "member": "point[{0}] - c.member.point[{0}]",
+            "box": "greatest(c.low[{0}] - point[{0}], point[{0}] - c.high[{0}], 0)",
+        }
+        to = {
+            name: f"sqrt({' + '.join(f'({gap}) * ({gap})'.format(a) for a in self._axes)})"
+            for name, gap in gaps.items()
+        }
+        members = f"transform(children, c -> ({to['member']} AS distance, c.member.target_id))"
+        boxes = f"transform(filter(children, c -> c.count > 1), c -> ({to['box']} AS gap, c.child))"
+        in_reach = f"filter({{}}, box -> box.gap <= best.distance * {_ROUNDING_MARGIN})".format
+
+        asking = queries.select("point").distinct()
+        asking = materialize(asking).selectExpr("point", "NULL AS best", "array('') AS cells")
+        answers = []
+        for level in self._levels:
+            visits = asking.selectExpr("point", "best", "explode(cells) AS cell")
+            self.opened.append(join_spread(visits, level, ["cell"]))
+            asking = materialize(
+                self.opened[-1]
+                .withColumn("best", F.expr(f"least(best, array_min({members}))"))
+                .selectExpr("point", "best", f"{in_reach(boxes)} AS boxes")
+                .groupBy("point")
+                .agg(F.expr("min(best) AS best"), F.expr("flatten(collect_list(boxes)) AS boxes"))
+                .selectExpr("point", "best", f"{in_reach('boxes')}.child AS cells")
+            )
+            answers.append(asking.where("size(cells) = 0"))
+        return union_all(answers).select("point", "best.target_id", "best.distance")
+
+    def _with_children(self, targets: DataFrame, leaf_size: int) -> DataFrame:
+        """The targets with the ``child`` of their cell that holds them, named by its path."""
+        cells = self._boxes(targets, "cell").drop("member")
+        side = "int(point[{0}] - low[{0}] > high[{0}] - point[{0}])"
+        sides = ", ".join(map(side.format, self._axes))
+        return join_spread(targets, cells, ["cell"]).selectExpr(
+            *targets.columns,
+            f"`count` > {leaf_size} AS is_halved",
+            f"IF(is_halved, concat(cell, {sides}), string(point)) AS child",
+        )
 
-    Targets are sorted into the finest grid with at most ``max_cells`` occupied
-    cells. From one member of each cell a query learns how far its neighbour can
-    be at most, and it is joined only with the cells whose bounding box is no
-    farther than that. Equal points are handled once on both sides, and ties go
-    to the smallest id.
-    """
-    targets = materialize(targets.groupBy("point").agg(F.min("target_id").alias("target_id")))
-    gridded = targets.withColumn("cell", _cell(F.lit(_finest_scale(targets, max_cells))))
-    axes = [F.col("point")[axis] for axis in range(dimensions)]
-    cells = (
-        gridded.groupBy("cell")
-        .agg(
-            F.min("point").alias("member"),
+    def _boxes(self, targets: DataFrame, *keys: str) -> DataFrame:
+        axes = [F.col("point")[axis] for axis in self._axes]
+        return targets.groupBy(*keys).agg(
+            F.count("*").alias("count"),
             F.array(*map(F.min, axes)).alias("low"),
             F.array(*map(F.max, axes)).alias("high"),
+            F.min(F.struct("target_id", "point")).alias("member"),
         )
-        .collect()
-    )
-    gap = _distance(F.col("point"), F.col("target"), dimensions)
-    return (
-        queries.select("point")
-        .distinct()
-        .mapInArrow(_router(cells, dimensions), "point array<double>, cell bigint, reach double")
-        .join(gridded.withColumnRenamed("point", "target"), "cell")
-        .where(gap <= F.col("reach") * _ROUNDING_MARGIN)
-        .groupBy("point")
-        .agg(F.min(F.struct(gap.alias("distance"), "target_id")).alias("best"))
-        .select("point", "best.target_id", "best.distance")
-    )
-
-
-def _cell(scale: Column) -> Column:
-    return F.xxhash64(F.transform("point", lambda value: F.floor(value * scale)))
-
-
-def _finest_scale(targets: DataFrame, max_cells: int) -> float:
-    occupied = (
-        targets.withColumn("scale", F.explode(F.lit(list(_SCALES))))
-        .groupBy("scale")
-        .agg(F.count_distinct(_cell(F.col("scale"))))
-    )
-    return max((scale for scale, cells in occupied.collect() if cells <= max_cells), default=0.0)
-
-
-def _router(cells: Sequence[Row], dimensions: int) -> Callable:
-    """A task function that pairs each point with the cells that may hold its neighbour."""
-    ids = np.array([cell.cell for cell in cells], dtype=np.int64)
-    member, low, high = (
-        np.array([cell[corner] for cell in cells]).reshape(-1, dimensions)
-        for corner in ("member", "low", "high")
-    )
-    step = _POINTS_PER_STEP
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, step):
-                column = batch.column(0).slice(start, step)
-                points = column.flatten().to_numpy().reshape(-1, dimensions)
-                to_member, to_box = np.zeros((2, len(points), len(ids)))
-                for axis in range(dimensions):
-                    value = points[:, [axis]]
-                    to_member += (value - member[:, axis]) ** 2
-                    to_box += (value - np.clip(value, low[:, axis], high[:, axis])) ** 2
-                reach = to_member.min(axis=1, initial=np.inf)
-                rows, near = np.nonzero(to_box <= reach[:, None])
-                yield pa.record_batch(
-                    {"point": column.take(rows), "cell": ids[near], "reach": np.sqrt(reach[rows])}
-                )
-
-    return route

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from segmentry.functions.timestamps import days
 from segmentry.operators import components, skew, timeline
-from segmentry.operators.nearest import nearest_targets
+from segmentry.operators.nearest import PointTree
 from segmentry.operators.order_statistics import exact_medians, flag_smallest
 from segmentry.session import setting
 from tests.samples import SKIPPED_TIME, TICK, bag, frame
@@ -170,18 +170,14 @@ def test_connected_components(spark):
     assert bag(found) == bag((node, root) for node, root in roots.items() if node != root)
 
 
-@pytest.mark.parametrize("max_cells", [1, 30, 2_048])
-def test_nearest_targets(spark, max_cells):
+@pytest.mark.parametrize("leaf_size", [1, 30, 2_048])
+def test_nearest_targets(spark, leaf_size):
     draw = random.Random(9)
     points = [tuple(draw.randint(-12, 12) / 4 for _ in range(3)) for _ in range(700)]
     targets = [(point, number) for number, point in enumerate(points[:150] + points[:10])]
     queries = [*points[140:], (90.0, 0.0, -90.0)]
-    found = nearest_targets(
-        spread(spark, "point array<double>", [(point,) for point in queries]),
-        spread(spark, "point array<double>, target_id int", targets),
-        3,
-        max_cells,
-    )
+    tree = PointTree(spread(spark, "point array<double>, target_id int", targets), 3, leaf_size)
+    found = tree.nearest(spread(spark, "point array<double>", zip(queries)))
 
     def nearest(query):
         return min((math.sqrt(sum((a - b) ** 2 for a, b in zip(query, t))), n) for t, n in targets)
@@ -189,3 +185,16 @@ def test_nearest_targets(spark, max_cells):
     assert {tuple(row.point): (row.distance, row.target_id) for row in found.collect()} == {
         query: nearest(query) for query in queries
     }
+
+
+def test_four_times_the_points_take_under_eight_times_the_comparisons(spark):
+    def points(count, seed):
+        axes = F.array(*(F.randn(100 * (seed + axis)) for axis in range(5)))
+        return spark.range(count, numPartitions=4).toDF("target_id").withColumn("point", axes)
+
+    def comparisons(targets):
+        tree = PointTree(points(targets, 0), 5)
+        tree.nearest(points(targets // 4, 5))
+        return sum(cells.agg(F.sum(F.size("children"))).first()[0] or 0 for cells in tree.opened)
+
+    assert comparisons(20_000) < 8 * comparisons(5_000)
