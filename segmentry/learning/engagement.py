@@ -11,7 +11,6 @@ from segmentry.sources.extract import Extract
 
 # Spans of days before the cutoff, first and last included; day 1 is the day before it.
 _SPANS = ((1, 7), (8, 14), (15, 28), (29, 56))
-_QUIET_DAYS_CAP = 120
 
 _TOTALS = {
     "active_bits": "bit_or(IF(events > 0 AND age <= 56, shiftleft(1L, age - 1), 0L))",
@@ -34,7 +33,7 @@ FEATURES = {
         for first, last in _SPANS
     },
     **{f"log_{count}": f"log1p({count})" for count in _COUNTS},
-    "log_quiet_days": f"ln(least(quiet_days, {_QUIET_DAYS_CAP}))",
+    "log_quiet_days": "ln(coalesce(quiet_days, greatest(datediff(cutoff, signup_date), 1)))",
     "is_silent": "double(events_90 = 0)",
     "recent_share": "(events_14 + 0.5D) / (events_90 + 3)",
     "ticket_share": "tickets_90 / (events_90 + 3)",
@@ -55,7 +54,8 @@ def with_engagement(customers: DataFrame, staged: Extract, cutoffs: Sequence[Mom
     """Unique ``customers`` once per ``cutoff``, with the ``FEATURES`` at that midnight.
 
     The features use the plan, the signup date and log rows strictly before the
-    cutoff. All cutoffs share one pass over the logs.
+    cutoff. Someone without any event has been quiet since signing up. All cutoffs
+    share one pass over the logs.
     """
     totals = (
         at_cutoffs(activity(staged.events, staged.interactions), cutoffs)
@@ -67,7 +67,7 @@ def with_engagement(customers: DataFrame, staged: Extract, cutoffs: Sequence[Mom
     return (
         at_cutoffs(customers, cutoffs)
         .join(totals, ["customer_id", "cutoff"], "left")
-        .fillna({**dict.fromkeys(_TOTALS, 0), "quiet_days": _QUIET_DAYS_CAP})
+        .fillna(0, [name for name in _TOTALS if name != "quiet_days"])
         .selectExpr(
             *customers.columns,
             "cutoff",

@@ -13,8 +13,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmentry.functions.timestamps import Moment, days, timestamp, to_midnight
-from segmentry.learning.engagement import FEATURES, at_cutoffs, with_engagement
+from segmentry.functions.timestamps import Moment, timestamp, to_midnight
+from segmentry.learning.engagement import FEATURES, with_engagement
 from segmentry.learning.scorecards import Scorecard, StoredModel
 from segmentry.operators.activity import activity
 from segmentry.operators.customers import unique_customers
@@ -22,14 +22,12 @@ from segmentry.operators.segments import flag_all_customers, memberships
 from segmentry.session import materialize, side_by_side
 from segmentry.sources.extract import Extract
 
-# A study period starts with the days in which a delivery counts as contact,
-# and any event in the whole period counts as a return.
+# A study period starts with the days in which a delivery counts as contact. Only those
+# who are still quiet then are compared, by whether they have an event in the rest of it.
+# An event that comes before a message can thus never pass for its effect.
 CONTACT_DAYS = 7
 PERIOD_DAYS = 14
 
-# The latest of the past periods is kept back to test the model.
-PERIODS = 4
-
 TARGET_SEGMENTS = ("at_risk_dormant", "winback_target")
 
 _PREDICTORS = [*FEATURES, "had_churned"]
@@ -109,13 +107,14 @@ def estimate_uplift(
     ``if_left_alone``, the ``uplift``, and ``is_persuadable`` if that reaches ``min_uplift``.
     Two fitted models always differ somewhat, so act on that flag only when
     ``effect_confirmed`` says that contact did move such customers in the kept-back period.
+    That is the latest; the model learns from all others that the log covers.
     """
     as_of = to_midnight(as_of)
     past = staged.logged_until(as_of)
-    starts = [as_of - timedelta(days=PERIOD_DAYS * back) for back in range(PERIODS + 1)]
+    starts = _period_starts(past.events, as_of)
     panel = materialize(_panel(past, starts))
 
-    cutoff, is_quiet = F.col("cutoff"), F.col("log_events_14") == 0
+    cutoff, is_quiet = F.col("cutoff"), F.expr("log_events_14 = 0 AND NOT came_early")
     model.save(UpliftModel.fit(panel.where(is_quiet & (cutoff < timestamp(starts[1])))))
     scored = UpliftModel.load(model).apply(panel)
     scored = scored.withColumn("is_persuadable", F.col("uplift") >= min_uplift)
@@ -138,23 +137,38 @@ def estimate_uplift(
     )
 
 
+def _period_starts(events: DataFrame, as_of: datetime) -> list[datetime]:
+    """``as_of``, the latest period and every other that has events and follows one with events.
+
+    Where the log begins or has a hole, everyone would merely seem to have gone quiet.
+    """
+    periods_back = F.ceil(F.datediff(timestamp(as_of), "event_ts") / PERIOD_DAYS)
+    logged = {back for (back,) in events.select(periods_back).distinct().collect()}
+    studied = {0, 1} | {back for back in logged if back + 1 in logged}
+    return [as_of - timedelta(days=PERIOD_DAYS * back) for back in sorted(studied)]
+
+
 def _panel(staged: Extract, starts: list[datetime]) -> DataFrame:
     """Per customer and period: the predictors at its start, and whether contact and return came."""
-    ts, cutoff = F.col("ts"), F.col("cutoff")
-    is_contact = (F.col("delivered") > 0) & (ts < cutoff + days(CONTACT_DAYS))
+    ts, cutoff, latest = F.col("ts"), F.col("cutoff"), timestamp(max(starts))
+    day_of_period = F.pmod(F.datediff(ts, latest), F.lit(PERIOD_DAYS))
     outcomes = (
-        at_cutoffs(activity(staged.events, staged.interactions), starts)
-        .where((ts >= cutoff) & (ts < cutoff + days(PERIOD_DAYS)))
-        .groupBy("customer_id", "cutoff")
-        .agg(F.bool_or(is_contact).alias("contacted"), F.expr("max(events) > 0 AS returned"))
+        activity(staged.events, staged.interactions)
+        .withColumn("is_early", day_of_period < CONTACT_DAYS)
+        .groupBy("customer_id", F.date_sub(ts, day_of_period).cast("timestamp_ntz").alias("cutoff"))
+        .agg(
+            F.expr("bool_or(is_early AND delivered > 0) AS contacted"),
+            F.expr("bool_or(is_early AND events > 0) AS came_early"),
+            F.expr("bool_or(NOT is_early AND events > 0) AS returned"),
+        )
     )
     had_signed_up = F.expr("(signup_date >= to_date(cutoff)) IS NOT TRUE")
     had_churned = "subscription_status = 'churned' AND status_change_date < to_date(cutoff)"
     return (
         with_engagement(unique_customers(staged.customers), staged, starts)
-        .where(had_signed_up | (cutoff == timestamp(max(starts))))
+        .where(had_signed_up | (cutoff == latest))
         .join(outcomes, ["customer_id", "cutoff"], "left")
         .fillna(False)
         .withColumn("had_churned", F.expr(f"double(({had_churned}) IS TRUE)"))
-        .select("customer_id", "cutoff", "contacted", "returned", *_PREDICTORS)
+        .select("customer_id", "cutoff", "contacted", "came_early", "returned", *_PREDICTORS)
     )

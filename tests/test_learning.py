@@ -206,3 +206,27 @@ def test_uplift_finds_the_group_that_contact_moves(spark, model):
 def test_uplift_is_not_confirmed_where_contact_does_nothing(spark, model):
     scored = uplift.estimate_uplift(planted_campaigns(spark, premium_uplift=0), ANCHOR, model)
     assert {row.effect_confirmed for row in scored.collect()} == {False}
+
+
+def test_a_login_before_the_message_is_not_its_effect(spark, model):
+    """Those who come back by themselves are messaged more often afterwards."""
+    draw, events, interactions = random.Random(4), [], []
+    for number in range(1_500):
+        for start in (ago(days) for days in range(14, 99, 14)):
+            came_back = draw.random() < 0.3
+            if came_back:
+                events += [event(number, "login", start + timedelta(days=n)) for n in (1, 8)]
+            elif draw.random() < 0.1:
+                events.append(event(number, "login", start + timedelta(days=9)))
+            if draw.random() < (0.8 if came_back else 0.3):
+                interactions.append(interaction(number, "delivered", start + timedelta(days=6)))
+    staged = stage(extract(spark, list(map(customer, range(1_500))), events, interactions))
+    scored = uplift.estimate_uplift(staged, ANCHOR, model)
+    assert {row.effect_confirmed for row in scored.collect()} == {False}
+    assert model.quality()["effect"] == pytest.approx(0, abs=0.06)
+
+
+def test_uplift_studies_every_period_that_the_log_covers(spark):
+    times = [*(ago(days) for days in range(0, 181, 5)), ago(9_000), None]
+    events = extract(spark, events=[event(1, "login", ts) for ts in times]).logged_until(ANCHOR)
+    assert uplift._period_starts(events.events, ANCHOR) == [ago(14 * n) for n in range(13)]
