@@ -8,6 +8,7 @@ from segmentry.operators.consent import marketing_grants
 from segmentry.operators.messages import MESSAGE_KEYS, steps
 from segmentry.operators.skew import join_spread, repeat_rows
 from segmentry.operators.timeline import peak_load, with_nearest_mark
+from segmentry.session import materialize
 from segmentry.sources.extract import Extract
 
 
@@ -29,7 +30,7 @@ def noncompliant_sends(staged: Extract) -> DataFrame:
         first_consents,
         ["customer_id"],
         "left",
-        sizes=log.groupBy("customer_id").count(),
+        sizes=materialize(log.groupBy("customer_id").count()),
     ).selectExpr(
         "interaction_id",
         *MESSAGE_KEYS,

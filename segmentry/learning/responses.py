@@ -1,6 +1,6 @@
 """How likely a message is to be opened, and where and when each customer is best reached."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -84,13 +84,9 @@ def backtest_opens(
     A delivery is described by its channel and by how its customer and its campaign
     had done up to the day before. Returns the deliveries with ``opened`` and ``open_score``.
     """
-    campaign_days = deliveries_and_opens(interactions).withColumn("day", F.to_date("ts"))
-    described = join_spread(
-        _customer_examples(interactions).where(F.col("ts") < timestamp(end)),
-        _history(interactions, "campaign_id", _CAMPAIGN_COUNTS),
-        ["campaign_id", "day"],
-        sizes=campaign_days.groupBy("campaign_id", "day").count(),
-    )
+    daily = _daily_counts(interactions)
+    examples = _customer_examples(interactions, daily).where(F.col("ts") < timestamp(end))
+    described = _with_history(examples, daily, "campaign_id", _CAMPAIGN_COUNTS)
     scored = _train_and_score(described, MESSAGE_FEATURES, to_midnight(split), model)
     return scored.withColumnsRenamed({"ts": "delivered_ts", "score": "open_score"})
 
@@ -105,7 +101,8 @@ def next_best_contact(staged: Extract, as_of: Moment, model: StoredModel) -> Dat
     where their own say little.
     """
     as_of = to_midnight(as_of)
-    _train_and_score(_customer_examples(staged.interactions), CUSTOMER_FEATURES, as_of, model)
+    examples = _customer_examples(staged.interactions, _daily_counts(staged.interactions))
+    _train_and_score(examples, CUSTOMER_FEATURES, as_of, model)
 
     eligible = materialize(eligible_customers(staged).select("customer_id"))
     past = staged.logged_until(as_of)
@@ -132,28 +129,29 @@ def next_best_contact(staged: Extract, as_of: Moment, model: StoredModel) -> Dat
     )
 
 
-def _customer_examples(interactions: DataFrame) -> DataFrame:
+def _daily_counts(interactions: DataFrame) -> DataFrame:
+    """All counts per customer and ``day`` and per campaign and day, from one pass over the log."""
+    dated = interactions.where(
+        f"interaction_type IN ({quoted_list(_STAGES)}) AND interaction_ts IS NOT NULL"
+    ).withColumn("day", F.to_date("interaction_ts"))
+    grains = [["customer_id", "day"], ["campaign_id", "day"]]
+    counts = _counts({"count": "true", **_CUSTOMER_COUNTS, **_CAMPAIGN_COUNTS})
+    return materialize(dated.groupingSets(grains, "customer_id", "campaign_id", "day").agg(*counts))
+
+
+def _customer_examples(interactions: DataFrame, daily: DataFrame) -> DataFrame:
     """The deliveries with their outcome, their ``day`` and their customer's history before it."""
-    responses = deliveries_and_opens(interactions)
-    return join_spread(
-        delivery_outcomes(responses).withColumn("day", F.to_date("ts")),
-        _history(interactions, "customer_id", _CUSTOMER_COUNTS),
-        ["customer_id", "day"],
-        sizes=responses.groupBy("customer_id").count(),
-    )
+    outcomes = delivery_outcomes(deliveries_and_opens(interactions))
+    dated = outcomes.withColumn("day", F.to_date("ts"))
+    return _with_history(dated, daily, "customer_id", _CUSTOMER_COUNTS)
 
 
-def _history(interactions: DataFrame, key: str, counts: Mapping[str, str]) -> DataFrame:
-    """Per ``key`` and ``day``, the ``counts`` over all earlier days. A window holds only days."""
+def _with_history(rows: DataFrame, daily: DataFrame, key: str, names: Collection[str]) -> DataFrame:
+    """``rows`` with some counts of their ``key`` over all earlier days; a window holds days."""
+    own_days = daily.where(F.col(key).isNotNull()).select(key, "day", "count", *names)
     earlier_days = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        interactions.where(f"interaction_type IN ({quoted_list(_STAGES)})")
-        .where(f"{key} IS NOT NULL AND interaction_ts IS NOT NULL")
-        .groupBy(key, F.to_date("interaction_ts").alias("day"))
-        .agg(*_counts(counts))
-        .withColumns({name: F.sum(name).over(earlier_days) for name in counts})
-        .fillna(0)
-    )
+    history = own_days.withColumns({name: F.sum(name).over(earlier_days) for name in names})
+    return join_spread(rows, history.drop("count").fillna(0), [key, "day"], sizes=own_days)
 
 
 def _train_and_score(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from segmentry.functions.timestamps import EPOCH, hour_number, timestamp
 from segmentry.operators.frames import union_all
 from segmentry.operators.skew import hot_keys
+from segmentry.session import materialize
 
 
 def with_nearest_mark(
@@ -30,7 +31,7 @@ def with_nearest_mark(
     """An as-of join within one log: each row meets its key's last mark, or ``forward`` its next.
 
     Returns the distinct rows with their number of ``copies`` and ``mark``, a struct
-    of the mark's ``ts`` and ``payload`` columns, or null.
+    of the mark's ``ts`` and ``payload`` columns, or null. ``rows`` are read once.
 
     Args:
         is_mark: an SQL condition that picks out the marks. A mark finds itself.
@@ -40,18 +41,18 @@ def with_nearest_mark(
     direction = -1 if forward else 1
     position = (F.col("ts") - timestamp(EPOCH)) * direction
     marked = F.expr(f"({is_mark}) IS TRUE")
-    hot = _hot(rows, keys)
+    distinct = materialize(rows.groupBy(rows.columns).agg(F.count("*").alias("copies")))
+    hot = _hot(distinct, keys)
 
     # Of the marks passed so far, the nearest is the least of these structs.
     mark = F.when(marked, F.struct((-position).alias("_farness"), "ts", *payload))
     inherited = (
-        _sliced(rows, hot, direction, how="inner")
+        _sliced(distinct, hot, direction, how="inner")
         .groupBy(*keys, "_slice")
         .agg(F.min(mark).alias("mark"))
         .withColumn("mark", F.min("mark").over(_earlier_slices(keys)))
         .where("mark IS NOT NULL")
     )
-    distinct = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"), mark.alias("mark"))
 
     # Inherited marks have no time of their own, which sorts them to the head of their slice.
     so_far = (
@@ -60,7 +61,7 @@ def with_nearest_mark(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        union_all([_sliced(distinct, hot, direction), inherited])
+        union_all([_sliced(distinct.withColumn("mark", mark), hot, direction), inherited])
         .withColumn("mark", F.min("mark").over(so_far))
         .where("copies IS NOT NULL")
         .select(*rows.columns, "copies", F.col("mark").dropFields("_farness").alias("mark"))
