@@ -1,5 +1,6 @@
 """Figures from small mergeable summaries, where exact answers would shuffle every customer."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -29,8 +30,8 @@ QUANTILE_METRICS = (
 # A large campaign gets a sketch from every input partition; this many tasks share their merging.
 _MERGE_LANES = 256
 
-# The table of campaign pairs is computed in this many tiles each way.
-_TILES = 8
+# The table of campaign pairs is computed in about this many tiles per core of the cluster.
+_TILES_PER_CORE = 4
 
 # How many times more hash buckets there are than can possibly be heavy.
 _BUCKETS_PER_HEAVY = 32
@@ -40,11 +41,12 @@ class DailyActives:
     """One HyperLogLog sketch of the active customers per date, which answers any date range."""
 
     def __init__(self, warehouse: Warehouse):
-        self.table = RunningTable(warehouse.folder(REPORTING, "daily_actives"), self._merge)
+        folder = warehouse.folder(REPORTING, "daily_actives")
+        self.table = RunningTable(folder, ["activity_date"], self._merge)
 
     def add(self, events: DataFrame) -> None:
         """Take in events that have not been added before; they may belong to any dates."""
-        self.table.add(
+        self.table.append(
             event_activity(events)
             .groupBy(F.to_date("ts").alias("activity_date"))
             .agg(
@@ -97,15 +99,17 @@ def campaign_overlap(interactions: DataFrame) -> DataFrame:
         .groupBy("campaign_id")
         .agg(F.theta_union_agg("sketch", THETA_SIZE).alias("sketch"))
     )
+    tiles = math.isqrt(_TILES_PER_CORE * sketches.sparkSession.sparkContext.defaultParallelism)
 
     def side(own: str, other: str) -> DataFrame:
-        return sketches.selectExpr(
+        copies = sketches.selectExpr(
             f"campaign_id AS campaign_{own}",
             f"sketch AS sketch_{own}",
             f"theta_sketch_estimate(sketch) AS reach_{own}",
-            f"pmod(hash(campaign_id), {_TILES}) AS tile_{own}",
-            f"explode(sequence(0, {_TILES - 1})) AS tile_{other}",
+            f"pmod(hash(campaign_id), {tiles}) AS tile_{own}",
+            f"explode(sequence(0, {tiles - 1})) AS tile_{other}",
         )
+        return copies.repartition(tiles**2, "tile_a", "tile_b")
 
     return (
         side("a", "b")

@@ -3,13 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.analytics import campaigns, definitions, estimates, journeys, product, segments
-from segmentry.job_inputs import current_mart, next_staged_extract, staged_extract
+from segmentry.analytics.experiments import measure_lift
+from segmentry.analytics.survival import survival_curves
+from segmentry.functions.timestamps import Moment
+from segmentry.job_inputs import (
+    current_mart,
+    holdout_assignments,
+    next_staged_extract,
+    staged_extract,
+)
 from segmentry.operators.consent import eligible_customers
 from segmentry.operators.customers import upgrade_outcomes
 from segmentry.operators.metrics import customer_metrics
 from segmentry.plans.backfill import daily_metrics
 from segmentry.reporting_dates import AS_OF, HISTORY_DATES
-from segmentry.sources.warehouse import Warehouse
+from segmentry.sources.warehouse import REPORTING, Warehouse
 
 
 def segment_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +77,19 @@ def channel_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.removal_effects(journeys.journey_moves(outcomes, staged.interactions))
 
 
+def holdout_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each campaign caused, by its treatment and control group. Who is left out is stored."""
+    staged = staged_extract(spark, data_dir)
+    lift = measure_lift(holdout_assignments(spark, data_dir), staged, AS_OF)
+    Warehouse.scratch(spark).replace(REPORTING, "holdout_left_out", lift.left_out)
+    return lift.effects
+
+
+def subscription_survival(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> DataFrame:
+    """The share of each plan's subscriptions that outlast each tenure."""
+    return survival_curves(staged_extract(spark, data_dir).customers, as_of)
+
+
 def weekly_activity_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly active customers as new, retained and returned, and those who lapsed."""
     return product.weekly_activity_flows(staged_extract(spark, data_dir).events)

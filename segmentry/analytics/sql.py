@@ -248,3 +248,58 @@ HEAVY_CUSTOMERS = """
 SELECT customer_id, count(*) AS estimated_events, (sum(count(*)) OVER ())::BIGINT AS total_events
 FROM product_events WHERE customer_id IS NOT NULL GROUP BY customer_id
 QUALIFY estimated_events * 500 >= total_events"""
+
+CAMPAIGN_LIFT = f"""
+WITH members AS (
+    SELECT campaign_id, customer_id, min(lower(arm)) AS own_arm, min(assigned_ts) AS began
+    FROM holdout_assignments
+    WHERE COLUMNS(*) IS NOT NULL AND lower(arm) IN ('treatment', 'control')
+    GROUP BY ALL HAVING count(DISTINCT lower(arm)) = 1 AND began <= {AT}
+), followed AS (
+    SELECT *, (
+        SELECT count(DISTINCT event_ts::DATE) FROM product_events
+        WHERE customer_id = members.customer_id
+            AND event_ts >= began AND event_ts < began + INTERVAL 14 DAY
+    ) AS active_days, EXISTS (
+        FROM ({core.STAGED_INTERACTIONS})
+        WHERE customer_id = members.customer_id AND interaction_type = 'unsubscribed'
+            AND interaction_ts >= began AND interaction_ts < began + INTERVAL 14 DAY
+    ) AS unsubscribed
+    FROM members
+), arms AS (
+    SELECT campaign_id, outcome_name, own_arm,
+        count(*) AS size, avg(outcome) AS mean, var_samp(outcome) / count(*) AS variance
+    FROM (
+        SELECT *, unnest(['active_days', 'active', 'unsubscribed']) AS outcome_name,
+            unnest([active_days, (active_days > 0)::BIGINT, unsubscribed::BIGINT]) AS outcome
+        FROM followed
+    )
+    GROUP BY ALL
+)
+SELECT campaign_id, outcome_name,
+    coalesce(t.size, 0) AS treatment_size, coalesce(c.size, 0) AS control_size,
+    t.mean AS treatment_mean, c.mean AS control_mean, t.mean - c.mean AS lift,
+    lift - 1.96 * sqrt(t.variance + c.variance) AS lift_low,
+    lift + 1.96 * sqrt(t.variance + c.variance) AS lift_high
+FROM (FROM arms WHERE own_arm = 'treatment') t
+FULL JOIN (FROM arms WHERE own_arm = 'control') c USING (campaign_id, outcome_name)"""
+
+SURVIVAL_CURVES = f"""
+WITH spans AS (
+    SELECT subscription_plan,
+        coalesce(subscription_status = 'churned' AND status_change_date <= {AT}, false) AS churns,
+        (IF(churns, status_change_date, {AT}::DATE) - signup_date)::INTEGER AS tenure_days
+    FROM ({core.UNIQUE_CUSTOMERS})
+    WHERE signup_date <= {AT}
+        AND (subscription_status IS DISTINCT FROM 'churned' OR status_change_date >= signup_date)
+), steps AS (
+    SELECT subscription_plan, tenure_days, (
+        SELECT count(*) FROM spans other WHERE other.tenure_days >= own.tenure_days
+            AND other.subscription_plan IS NOT DISTINCT FROM own.subscription_plan
+    ) AS at_risk,
+        count(*) FILTER (churns) AS churned_count, count(*) FILTER (NOT churns) AS censored_count
+    FROM spans own GROUP BY subscription_plan, tenure_days
+)
+SELECT *, product(1 - churned_count / at_risk)
+    OVER (PARTITION BY subscription_plan ORDER BY tenure_days) AS survival
+FROM steps"""

@@ -1,9 +1,11 @@
 """CSV exports for campaign tools, and the explorer's way of loading its audience.
 
-An export folder holds one subfolder of files per run, and a record of which is
-current. A rerun thus replaces the export in one step, and a failed one changes nothing.
+An export's folder holds finished, current files and nothing else, so that a tool can be
+pointed at it once. Drafts and replaced exports lie beside it, in ``_<name>.history``.
 """
 
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -12,13 +14,82 @@ from pyspark.sql import functions as F
 
 from segmentry.audiences.explorer import AudienceFilter
 from segmentry.functions.timestamps import Moment, to_midnight
+from segmentry.operators.frames import literal_rows
 from segmentry.operators.segments import memberships, preview_segments
 from segmentry.schemas import MART_COLUMNS
-from segmentry.sources.csv_files import CsvTable, read_csv
+from segmentry.sources.csv_files import read_csv, write_csv
 from segmentry.sources.extract import Extract
 from segmentry.sources.folders import Folder
 from segmentry.sources.tables import Table
 
+_LAYOUT = "_layout.json"
+
+
+class _Target:
+    """A folder for outside readers, and the history beside it in which its files are drafted."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.folder = Folder(spark, path)
+        self._name, self._parent = self.folder.absolute().name, self.folder.parent
+        self._history = self._parent.child(f"_{self._name}.history")
+
+    def superseded(self) -> list[str]:
+        """Replaced exports and broken-off drafts, for a retention job to clear."""
+        return [f"{self._history.path}/{name}" for name in self._history.names()]
+
+    def draft(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        """Write headered CSV where no reader of the folder sees it, and return its name."""
+        name = f"{self._history.name}/draft_{uuid.uuid4().hex}"
+        draft = self._parent.child(name)
+        write_csv(rows, draft.path, partition_by)
+        draft.write_json(_LAYOUT, {"columns": dict(rows.dtypes), "entries": draft.names()})
+        return name
+
+
+class CsvExport(_Target):
+    """CSV files at a fixed path, which each export replaces as a whole.
+
+    The earlier export is moved to the history and kept. A folder with anything in it
+    that no export wrote is never moved: exporting there is refused.
+    """
+
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> "CsvExport":
+        self._require_own_files()
+        self.publish(self.draft(rows, partition_by))
+        return self
+
+    def publish(self, draft: str) -> None:
+        """Put a draft in the export's place. Between two renames the path is briefly missing."""
+        self._require_own_files()
+        if self.folder.exists():
+            self._parent.publish(self._name, f"{self._history.name}/replaced_{uuid.uuid4().hex}")
+        self._parent.publish(draft, self._name)
+
+    def exists(self) -> bool:
+        """Whether there is an export, also one placed by hand or caught between the renames."""
+        if self.folder.exists():
+            return self.folder.has(_LAYOUT) or bool(_visible(self.folder))
+        return any(name.startswith("replaced_") for name in self._history.names())
+
+    def read(self) -> DataFrame:
+        """The exported rows. Files placed by hand must have the columns of the mart."""
+        spark, layout = self.folder.spark, self._layout()
+        if not self.folder.exists():
+            raise FileNotFoundError(f"{self.folder.path} is missing; export again")
+        if not _visible(self.folder):
+            return literal_rows(spark, [], layout["columns"])
+        return read_csv(spark, self.folder.path, layout["columns"])
+
+    def _layout(self) -> dict:
+        if self.folder.has(_LAYOUT):
+            return self.folder.read_json(_LAYOUT)
+        return {"columns": MART_COLUMNS, "entries": []}
+
+    def _require_own_files(self) -> None:
+        own = {_LAYOUT, "_SUCCESS", *self._layout()["entries"]}
+        if foreign := sorted(set(self.folder.names()) - own):
+            raise ValueError(f"{self.folder.path} holds {foreign[:3]}, which no export wrote")
+
 
 @dataclass(frozen=True)
 class Audience:
@@ -29,23 +100,19 @@ class Audience:
     data_through: datetime | None
 
 
-def export_mart(mart: DataFrame, folder: str) -> CsvTable:
+def export_mart(mart: DataFrame, folder: str) -> CsvExport:
     """Export all rows and columns as headered CSV. Even an empty export has its header."""
-    export = CsvTable(Folder(mart.sparkSession, folder))
-    export.replace(mart)
-    return export
+    return CsvExport(mart.sparkSession, folder).replace(mart)
 
 
-def export_audience(mart: DataFrame, chosen: AudienceFilter, folder: str) -> CsvTable:
+def export_audience(mart: DataFrame, chosen: AudienceFilter, folder: str) -> CsvExport:
     """Export the chosen customers with all their columns."""
     return export_mart(chosen.apply(mart), folder)
 
 
-def export_channel_lists(lists: DataFrame, folder: str) -> CsvTable:
+def export_channel_lists(lists: DataFrame, folder: str) -> CsvExport:
     """Export send lists with a subfolder per segment and channel, in place of all earlier ones."""
-    export = CsvTable(Folder(lists.sparkSession, folder))
-    export.replace(lists, partition_by=["segment_name", "channel"])
-    return export
+    return CsvExport(lists.sparkSession, folder).replace(lists, ["segment_name", "channel"])
 
 
 def load_audience(spark: SparkSession, export_path: str, raw: Extract, as_of: Moment) -> Audience:
@@ -54,11 +121,11 @@ def load_audience(spark: SparkSession, export_path: str, raw: Extract, as_of: Mo
     ``export_path`` is a folder written by ``export_mart``, or CSV placed there by
     hand. An export that cannot be read is an error, never a reason to fall back.
     """
-    files = _export_files(Folder(spark, export_path))
-    if files is None:
+    export = CsvExport(spark, export_path)
+    if not export.exists():
         anchor = to_midnight(as_of)
         return Audience(preview_segments(raw, anchor).where("is_eligible"), "preview", anchor)
-    exported = read_csv(spark, files, MART_COLUMNS)
+    exported = export.read()
 
     # Counting every column makes the reader parse them all, so that a bad value fails here.
     parsed = [f"count({column})" for column in MART_COLUMNS]
@@ -66,17 +133,17 @@ def load_audience(spark: SparkSession, export_path: str, raw: Extract, as_of: Mo
     return Audience(exported.where("is_eligible"), "export", latest)
 
 
-class DeltaExport:
+class DeltaExport(_Target):
     """Numbered deliveries of who joined and left each segment since the delivery before.
 
-    A delivery's CSV files and the memberships that result from it are published
-    in one step. After a stop, a change is therefore either in no delivery and
-    still to be found, or in exactly one.
+    A delivery is drafted, then recorded with the memberships that result from it, and
+    only then appears under its number. After a stop, a change is therefore either still
+    to be found, or in one recorded draft, which the next run publishes first.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._state = Table(Folder(spark, folder))
-        self._files = CsvTable(self._state.folder)
+        super().__init__(spark, folder)
+        self._state = Table(self.folder.child("_members"))
 
     @property
     def last_delivery(self) -> int:
@@ -85,7 +152,7 @@ class DeltaExport:
 
     def location(self, delivery: int) -> str:
         """The folder of a delivery's CSV files, with a subfolder per segment."""
-        return f"{self._state.folder.path}/{self._state.version(delivery).notes['files']}"
+        return f"{self.folder.path}/{_delivery_name(delivery)}"
 
     def members(self) -> DataFrame:
         """The memberships that the deliveries so far add up to."""
@@ -93,15 +160,27 @@ class DeltaExport:
 
     def export(self, mart: DataFrame) -> DataFrame:
         """Deliver the changes that lead to ``mart``'s segments, and return them."""
+        self._publish_recorded()
         base = self._state.current()
         new = memberships(mart, "email")
         compared = _compare(self.members() if self._state.exists() else new.where("false"), new)
         part = self._state.write_part(compared)
         delta = self._state.read_parts([part], compared.schema).where("action != 'keep'")
-        files = self._files.write_part(delta, ["segment_name"], prefix="delivery")
-        self._state.commit(base, [part], compared.schema, {"files": files})
+        draft = self.draft(delta, ["segment_name"])
+        self._state.commit(base, [part], compared.schema, {"draft": draft})
+        self._publish_recorded()
         return delta
 
+    def superseded(self) -> list[str]:
+        recorded = f"{self._parent.path}/{self._state.current().notes.get('draft')}"
+        drafts = [path for path in super().superseded() if path != recorded]
+        return drafts + self._state.superseded()
+
+    def _publish_recorded(self) -> None:
+        draft = self._state.current().notes.get("draft")
+        if draft and self._parent.has(draft):
+            self._parent.publish(draft, f"{self._name}/{_delivery_name(self.last_delivery)}")
+
 
 def _compare(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each membership in either side with its ``action``: add, remove or keep."""
@@ -119,10 +198,9 @@ def _compare(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _export_files(place: Folder) -> str | None:
-    """Where the current export's files are. What a broken-off first export left does not count."""
-    export = CsvTable(place)
-    if export.exists():
-        return export.location()
-    is_placed_by_hand = any(not name.startswith(("rows_", "_", ".")) for name in place.names())
-    return place.path if is_placed_by_hand else None
+def _delivery_name(number: int) -> str:
+    return f"delivery_{number:06d}"
+
+
+def _visible(folder: Folder) -> list[str]:
+    return [name for name in folder.names() if not name.startswith(("_", "."))]

@@ -5,9 +5,14 @@ from pyspark.sql import functions as F
 
 from segmentry.functions.text import email_key, phone_key
 from segmentry.operators.components import connected_components
+from segmentry.operators.consent import mark_holders
 from segmentry.operators.segments import memberships
 from segmentry.operators.skew import join_spread
 from segmentry.schemas import OPEN_RATE
+from segmentry.session import materialize
+
+# An address or number that more accounts than this share is a shop's or an office's.
+MAX_PRIVATE_HOLDERS = 10
 
 
 def contact_clusters(customers: DataFrame) -> DataFrame:
@@ -17,17 +22,55 @@ def contact_clusters(customers: DataFrame) -> DataFrame:
     linked to its smallest holder and not to each other, so a number that a third
     of all accounts share makes one link per account.
     """
-    identified = customers.where("customer_id IS NOT NULL")
+    return _clusters(customers, _contact_links(customers))
+
+
+def households(customers: DataFrame, max_holders: int = MAX_PRIVATE_HOLDERS) -> DataFrame:
+    """``contact_clusters`` by private contacts only, and who ``has_business_contact``."""
+    links = materialize(_contact_links(customers))
+    is_private = F.col("holders") <= max_holders
+    clusters = _clusters(customers, links.where(is_private))
+    return mark_holders(clusters, links.where(~is_private), "has_business_contact")
+
+
+def household_audience(mart: DataFrame, households: DataFrame, channels: DataFrame) -> DataFrame:
+    """One account per segment and household: of those with a usable channel, the keenest opener.
+
+    Ties go to the smallest id. ``is_contactable`` is false only if no member has a row
+    in ``channels``. ``member_count`` is the number of the household's accounts in the
+    segment, all but one of which need no message of their own.
+    """
+    preference = f"(NOT is_contactable, -{OPEN_RATE}, customer_id)"
+    return (
+        mark_holders(memberships(mart, OPEN_RATE), channels, "is_contactable")
+        .join(households, "customer_id")
+        .groupBy("segment_name", "cluster_id")
+        .agg(
+            F.expr(f"min_by(customer_id, {preference}) AS customer_id"),
+            F.count("*").alias("member_count"),
+            F.bool_or("is_contactable").alias("is_contactable"),
+            F.bool_or("has_business_contact").alias("has_business_contact"),
+        )
+    )
+
+
+def _contact_links(customers: DataFrame) -> DataFrame:
+    """Each holder of a shared contact, with its ``first_holder`` and number of ``holders``."""
     both = F.posexplode(F.array(email_key("email"), phone_key("phone_number")))
-    contacts = identified.select("customer_id", both.alias("kind", "contact")).dropna()
+    contacts = customers.select("customer_id", both.alias("kind", "contact")).dropna()
     shared = (
-        contacts.groupBy("kind", "contact")
+        contacts.distinct()
+        .groupBy("kind", "contact")
         .agg(F.min("customer_id").alias("first_holder"), F.count("*").alias("count"))
         .where("`count` > 1")
     )
-    links = join_spread(contacts, shared.drop("count"), ["kind", "contact"], sizes=shared)
-    members = connected_components(links.select("customer_id", "first_holder"))
+    links = join_spread(contacts, shared, ["kind", "contact"], sizes=shared)
+    return links.selectExpr("customer_id", "first_holder", "`count` AS holders")
 
+
+def _clusters(customers: DataFrame, links: DataFrame) -> DataFrame:
+    identified = customers.where("customer_id IS NOT NULL")
+    members = connected_components(links.select("customer_id", "first_holder"))
     sizes = members.groupBy("root").count()
     clustered = join_spread(members, sizes, ["root"], sizes=sizes).unionByName(
         sizes.withColumn("node", F.col("root"))
@@ -42,20 +85,3 @@ def contact_clusters(customers: DataFrame) -> DataFrame:
             "1 + coalesce(`count`, 0) AS cluster_size",
         )
     )
-
-
-def household_audience(mart: DataFrame, clusters: DataFrame) -> DataFrame:
-    """One account per segment and household: the member most likely to open a message.
-
-    Ties go to the smallest id. ``member_count`` is the number of the household's
-    accounts in the segment, all but one of which need no message of their own.
-    """
-    return (
-        memberships(mart, OPEN_RATE)
-        .join(clusters, "customer_id")
-        .groupBy("segment_name", "cluster_id")
-        .agg(
-            F.expr(f"min_by(customer_id, struct(-{OPEN_RATE}, customer_id)) AS customer_id"),
-            F.count("*").alias("member_count"),
-        )
-    )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from segmentry.audiences import activation, explorer, exports, households
 from segmentry.audiences.explorer import AudienceFilter
 from segmentry.job_inputs import current_mart, next_mart, staged_extract
+from segmentry.operators.segments import flag_all_customers
 from segmentry.plans.jobs import mart_upsert
 from segmentry.reporting_dates import AS_OF
 from segmentry.schemas import OPEN_RATE, PLANS, SEGMENT_FLAGS
@@ -19,7 +20,7 @@ RESPONSIVE_SUBSCRIBERS = AudienceFilter(plans=PLANS, statuses=("active",), min_o
 
 def export_or_compute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The explorer's audience before the merged mart has been exported, and after."""
-    raw, export_path = read_extract(spark, data_dir), scratch_folder(spark).path
+    raw, export_path = read_extract(spark, data_dir), _export_path(spark)
 
     def load() -> DataFrame:
         audience = exports.load_audience(spark, export_path, raw, AS_OF)
@@ -47,7 +48,7 @@ def audience_export_csv(
 ) -> DataFrame:
     """A filtered audience, exported as CSV and read back from the export."""
     mart = current_mart(spark, data_dir)
-    return exports.export_audience(mart, chosen, scratch_folder(spark).path).read()
+    return exports.export_audience(mart, chosen, _export_path(spark)).read()
 
 
 def audience_records(
@@ -83,20 +84,22 @@ def audience_facets(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ready-to-send lists per segment and channel, read back from their CSV folders."""
     lists = activation.channel_lists(current_mart(spark, data_dir), staged_extract(spark, data_dir))
-    export = exports.export_channel_lists(lists, scratch_folder(spark).path)
+    export = exports.export_channel_lists(lists, _export_path(spark))
     return export.read().select(lists.columns)
 
 
 def send_plan(spark: SparkSession, data_dir: str, weekly_cap: int = 2) -> DataFrame:
     """The one message that each customer should get, and whether a frequency cap holds it back."""
     staged = staged_extract(spark, data_dir)
-    lists = activation.channel_lists(current_mart(spark, data_dir), staged)
+    # The mart holds no churned customers. Each channel asks for its own consent anyway.
+    addressed = flag_all_customers(staged, AS_OF).where("is_eligible OR is_winback_target")
+    lists = activation.channel_lists(addressed, staged)
     return activation.send_plan(lists, staged.interactions, AS_OF, weekly_cap)
 
 
 def audience_delta_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The additions and removals that the next extract's run exports after the first one."""
-    deltas = exports.DeltaExport(spark, scratch_folder(spark).path)
+    deltas = exports.DeltaExport(spark, _export_path(spark))
     deltas.export(current_mart(spark, data_dir))
     return deltas.export(next_mart(spark, data_dir))
 
@@ -116,6 +119,11 @@ def contact_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def household_audience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each segment reduced to one account per household."""
-    clusters = contact_clusters(spark, data_dir)
-    return households.household_audience(current_mart(spark, data_dir), clusters)
+    """Each segment reduced to one account per household, a contactable one if there is any."""
+    staged = staged_extract(spark, data_dir)
+    homes, channels = households.households(staged.customers), activation.usable_channels(staged)
+    return households.household_audience(current_mart(spark, data_dir), homes, channels)
+
+
+def _export_path(spark: SparkSession) -> str:
+    return scratch_folder(spark).child("export").path

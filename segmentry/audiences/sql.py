@@ -76,8 +76,7 @@ FROM (
     UNION SELECT 'subscription_status', subscription_status FROM mart
 ) WHERE facet_value IS NOT NULL"""
 
-CHANNEL_LISTS = f"""
-{_WITH_MART}, contacts AS (
+_LISTS_OF_MART = f"""contacts AS (
     SELECT customer_id, 'email' AS channel, 'PP_012' AS purpose_code, trim(email, ' ') AS contact
     FROM customers
     UNION ALL SELECT customer_id, 'sms', 'PP_013', trim(phone_number, ' ') FROM customers
@@ -89,11 +88,17 @@ ANTI JOIN (FROM ({core.STAGED_INTERACTIONS}) WHERE interaction_type = 'unsubscri
     USING (customer_id, channel)
 WHERE contact != ''"""
 
+CHANNEL_LISTS = f"{_WITH_MART}, {_LISTS_OF_MART}"
+
+_LISTS_WITH_WINBACK = f"""
+WITH mart AS (FROM ({core.ALL_CUSTOMERS_FLAGGED}) WHERE is_eligible OR is_winback_target),
+{_LISTS_OF_MART}"""
+
 SEND_PLAN = f"""
 SELECT customer_id, segment_name, channel, contact,
     coalesce(sends, 0) AS recent_sends, recent_sends >= 2 AS is_held_back
 FROM (
-    SELECT DISTINCT ON (customer_id) * FROM ({CHANNEL_LISTS})
+    SELECT DISTINCT ON (customer_id) * FROM ({_LISTS_WITH_WINBACK})
     ORDER BY list_position({list(SEGMENT_PRIORITY)}, segment_name), channel
 ) LEFT JOIN (
     SELECT customer_id, count(*) AS sends FROM ({core.STAGED_INTERACTIONS})
@@ -118,16 +123,22 @@ SELECT segment_name, customer_id,
          ELSE 'treatment' END AS arm
 FROM ({_MEMBERS})"""
 
-CONTACT_CLUSTERS = """
-WITH RECURSIVE contacts AS (
+_CONTACTS = """
+SELECT *, count(DISTINCT customer_id) OVER (PARTITION BY contact) AS holders
+FROM (
     SELECT customer_id, unnest([
         'email ' || nullif(lower(trim(email, ' ')), ''),
         'phone ' || nullif(regexp_replace(phone_number, '[^0-9]', '', 'g'), '')
     ]) AS contact
     FROM customers WHERE customer_id IS NOT NULL
-), links AS (
+)"""
+
+
+def _clusters(is_link: str) -> str:
+    return f"""
+WITH RECURSIVE contacts AS ({_CONTACTS}), links AS (
     SELECT DISTINCT a.customer_id AS one, b.customer_id AS other
-    FROM contacts a JOIN contacts b USING (contact)
+    FROM contacts a JOIN contacts b USING (contact, holders) WHERE {is_link}
 ), reached (customer_id, origin) AS (
     SELECT customer_id, customer_id FROM contacts
     UNION
@@ -136,10 +147,20 @@ WITH RECURSIVE contacts AS (
 SELECT *, count(*) OVER (PARTITION BY cluster_id) AS cluster_size
 FROM (SELECT customer_id, min(origin) AS cluster_id FROM reached GROUP BY customer_id)"""
 
+
+CONTACT_CLUSTERS = _clusters("true")
+
 HOUSEHOLD_AUDIENCE = f"""
-{_WITH_MART}
+WITH members AS (
+    SELECT *, customer_id IN (SELECT customer_id FROM ({CHANNEL_LISTS})) AS has_channel,
+        customer_id IN (
+            SELECT customer_id FROM ({_CONTACTS}) WHERE holders > 10 AND contact IS NOT NULL
+        ) AS is_at_business
+    FROM ({core.members_of(core.DATED_SEGMENTS)})
+)
 SELECT segment_name, cluster_id,
-    first(customer_id ORDER BY {OPEN_RATE} DESC, customer_id) AS customer_id,
-    count(*) AS member_count
-FROM ({_MEMBERS}) JOIN ({CONTACT_CLUSTERS}) USING (customer_id)
+    first(customer_id ORDER BY has_channel DESC, {OPEN_RATE} DESC, customer_id) AS customer_id,
+    count(*) AS member_count, bool_or(has_channel) AS is_contactable,
+    bool_or(is_at_business) AS has_business_contact
+FROM members JOIN ({_clusters("holders <= 10")}) USING (customer_id)
 GROUP BY segment_name, cluster_id"""

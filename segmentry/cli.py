@@ -1,38 +1,49 @@
 """The command line: ``python -m segmentry <command> --warehouse <folder> ...``.
 
-The exit status is 1 when a check, a gate or a freshness rule fails, so that a
+The exit status is 1 when a check, gate, audit or freshness rule fails, so that a
 scheduler can react, and 2 when the request is refused.
 """
 
 import argparse
 import importlib
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from segmentry.analytics.experiments import measure_lift
 from segmentry.audiences import explorer
 from segmentry.audiences.exports import DeltaExport, export_audience, export_mart, load_audience
+from segmentry.compliance.erasure import Erasure
 from segmentry.functions.timestamps import to_midnight, to_moment
 from segmentry.learning.propensity import backtest_churn, score_active_customers
 from segmentry.learning.scorecards import StoredModel
 from segmentry.operators.staging import stage
 from segmentry.plans.backfill import MetricsHistory
-from segmentry.plans.build import BuildResult, build, build_from_files, resume
+from segmentry.plans.build import BuildResult, build, resume
+from segmentry.plans.daily import run_daily
 from segmentry.plans.incremental import ActivityStore
 from segmentry.plans.marts import DATED_MART
 from segmentry.plans.models import MODELS, TABLE_NAMES, publish_views, staging_tables
+from segmentry.plans.rules import Rules
+from segmentry.quality.drift import check_drift
+from segmentry.quality.findings import Findings
 from segmentry.quality.freshness import check_freshness
 from segmentry.quality.quarantine import Quarantine
-from segmentry.quality.report import Findings, check_stored_tables
+from segmentry.quality.report import check_stored_tables
+from segmentry.quality.rule_audit import audit_stored_mart
 from segmentry.schemas import SEGMENTS
 from segmentry.session import build_session, materialize
-from segmentry.sources.csv_files import load_source_files, raw_tables
+from segmentry.sources.csv_files import read_csv
 from segmentry.sources.extract import read_extract
 from segmentry.sources.landing import RECORD_TIMES, load_lines, read_lines
+from segmentry.sources.raw import load_source_files, raw_tables
 from segmentry.sources.warehouse import FEATURES, REPORTING, Warehouse
 from segmentry.streaming.launch import STREAM_JOBS, start_stream_job
+from segmentry.streaming.timeliness import Timeliness
 
 JOB_PACKAGES = (
     "sources",
@@ -72,11 +83,14 @@ def land_command(warehouse: Warehouse, args: Arguments) -> None:
 
 def build_command(warehouse: Warehouse, args: Arguments) -> bool:
     """Build, merge, publish and check the models."""
-    names = ("as_of", "clock", "select", "allowed_percent")
+    names = ("as_of", "clock", "select", "allowed_percent", "rules")
     options = {name: getattr(args, name) for name in names}
-    if args.sources:
-        return _print_build(build_from_files(warehouse, args.sources, **options))
-    return _print_build(build(warehouse, **options))
+    return _print_build(build(warehouse, source_folder=args.sources, **options))
+
+
+def daily_command(warehouse: Warehouse, args: Arguments) -> bool:
+    """Carry newly delivered CSV files through staging and metrics into the configured-date mart."""
+    return _print_build(run_daily(warehouse, args.landing, args.as_of))
 
 
 def resume_command(warehouse: Warehouse, args: Arguments) -> bool:
@@ -99,6 +113,35 @@ def freshness_command(warehouse: Warehouse, args: Arguments) -> bool:
     return _print_findings(check_freshness(raw_tables(warehouse), args.clock))
 
 
+def audit_command(warehouse: Warehouse, args: Arguments) -> bool:
+    """Audit the configured-date mart against the agreed rules, and store the findings."""
+    audit = audit_stored_mart(warehouse, staging_tables(warehouse), intended=args.rules or Rules())
+    for flag_name, finding, customers in audit.rows:
+        print(f"{flag_name} {finding}: {customers} customers")
+    return audit.failed
+
+
+def drift_command(warehouse: Warehouse, args: Arguments) -> bool:
+    """Compare the spread of each metric and segment between two as-of dates."""
+    return _print_findings(check_drift(staging_tables(warehouse), args.old, args.new, args.limit))
+
+
+def lift_command(warehouse: Warehouse, args: Arguments) -> None:
+    """Compare treatment and control groups, as the report holdout_lift, and say who is left out."""
+    groups = warehouse.spark.read.parquet(args.assignments)
+    lift = measure_lift(groups, staging_tables(warehouse), args.cutoff, args.period_days)
+    warehouse.replace(REPORTING, "holdout_lift", lift.effects)
+    lift.left_out.show()
+
+
+def erase_command(warehouse: Warehouse, args: Arguments) -> None:
+    """Erase customers for good; print the receipt and the folders that still hold their rows."""
+    erasure = Erasure(warehouse)
+    erasure.erase(read_csv(warehouse.spark, args.ids, {"customer_id": "string"})).show(50, False)
+    for path in erasure.remnants():
+        print(path)
+
+
 def quarantine_command(warehouse: Warehouse, args: Arguments) -> None:
     """Split the staged tables into kept and quarantined rows."""
     quarantine = Quarantine(warehouse)
@@ -141,12 +184,12 @@ def explore_command(warehouse: Warehouse, args: Arguments) -> None:
 def export_command(warehouse: Warehouse, args: Arguments) -> None:
     """Export a filtered audience from the configured-date mart, and print where its files are."""
     mart = warehouse.read(FEATURES, DATED_MART.name)
-    print(export_audience(mart, _chosen_audience(args), args.to).location())
+    print(export_audience(mart, _chosen_audience(args), args.to).folder.path)
 
 
 def export_mart_command(warehouse: Warehouse, args: Arguments) -> None:
     """Export the whole configured-date mart for the explorer, and print where its files are."""
-    print(export_mart(warehouse.read(FEATURES, DATED_MART.name), args.to).location())
+    print(export_mart(warehouse.read(FEATURES, DATED_MART.name), args.to).folder.path)
 
 
 def export_changes_command(warehouse: Warehouse, args: Arguments) -> None:
@@ -172,7 +215,8 @@ def score_churn_command(warehouse: Warehouse, args: Arguments) -> None:
 
 def stream_command(warehouse: Warehouse, args: Arguments) -> None:
     """Run a stream job over the files that land in <feeds>/<source>."""
-    query = start_stream_job(args.job, warehouse, args.feeds, args.interval, args.as_of)
+    limits = Timeliness(args.lateness_days, args.clock)
+    query = start_stream_job(args.job, warehouse, args.feeds, args.interval, args.as_of, limits)
     query.awaitTermination()
 
 
@@ -210,6 +254,7 @@ def make_parser() -> argparse.ArgumentParser:
 
     a_date = {"type": to_midnight, "metavar": "YYYY-MM-DD"}
     a_clock = {"type": to_moment, "help": "pin the clock to this time instead of reading it"}
+    some_rules = {"type": _read_rules, "help": "JSON: thresholds, purpose_codes, added_segments"}
 
     command("load", load_command)("--sources", required=True, help="folder of the CSV sources")
 
@@ -221,6 +266,7 @@ def make_parser() -> argparse.ArgumentParser:
     option("--sources", help="load this folder of CSV sources first")
     option("--as-of", required=True, **a_date)
     option("--clock", **a_clock)
+    option("--rules", **some_rules)
     option("--select", nargs="+", choices=MODELS, metavar="MODEL", help="build only these models")
     option(
         "--gate",
@@ -232,6 +278,10 @@ def make_parser() -> argparse.ArgumentParser:
         help="skip what depends on a model with more failing rows than this (default 0)",
     )
 
+    option = command("daily", daily_command)
+    option("--landing", required=True, help="folder with a subfolder of CSV files per source")
+    option("--as-of", required=True, **a_date)
+
     command("resume", resume_command)
     command("publish", publish_command)
 
@@ -240,6 +290,19 @@ def make_parser() -> argparse.ArgumentParser:
     option("--select", nargs="+", choices=TABLE_NAMES, default=TABLE_NAMES, metavar="MODEL")
 
     command("freshness", freshness_command)("--clock", **a_clock)
+    command("audit", audit_command)("--rules", **some_rules)
+
+    option = command("drift", drift_command)
+    option("--old", required=True, **a_date)
+    option("--new", required=True, **a_date)
+    option("--limit", type=float, default=0.1, help="the greatest stability index that passes")
+
+    option = command("lift", lift_command)
+    option("--assignments", required=True, help="Parquet table of the campaigns' groups")
+    option("--cutoff", required=True, help="leave out groups drawn after this date", **a_date)
+    option("--period-days", type=int, default=14)
+
+    command("erase", erase_command)("--ids", required=True, help="CSV with a column customer_id")
     command("quarantine", quarantine_command)
     command("sync", sync_command)("--as-of", required=True, **a_date)
 
@@ -270,6 +333,8 @@ def make_parser() -> argparse.ArgumentParser:
     option("--feeds", required=True, help="folder with a subfolder of files per source")
     option("--interval", help='keep running, with a batch every so often, such as "1 minute"')
     option("--as-of", **a_date)
+    option("--lateness-days", type=int, default=Timeliness.lateness_days)
+    option("--clock", **a_clock)
 
     option = command("run", run_command)
     option("job", choices=sorted(ready_made_jobs()), metavar="JOB", help="one of: %(choices)s")
@@ -292,6 +357,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 1 if failed else 0
 
 
+def _read_rules(path: str) -> Rules:
+    try:
+        return Rules(**json.loads(Path(path).read_text(encoding="utf-8")))
+    except (OSError, TypeError, ValueError) as fault:
+        raise argparse.ArgumentTypeError(str(fault)) from fault
+
+
 def _chosen_audience(args: Arguments) -> explorer.AudienceFilter:
     return explorer.AudienceFilter(args.segment, args.plans, args.statuses, args.min_open_rate)
 

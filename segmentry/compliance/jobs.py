@@ -3,8 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.compliance import consent, sends
+from segmentry.compliance.erasure import Erasure
 from segmentry.job_inputs import next_staged_extract, staged_extract
-from segmentry.sources.extract import read_extract
+from segmentry.plans.build import build
+from segmentry.reporting_dates import AS_OF, CLOCK
+from segmentry.sources.extract import read_extract, read_next_extract
+from segmentry.sources.raw import replace_raw_tables
+from segmentry.sources.warehouse import Warehouse
 
 
 def eligibility_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +41,13 @@ def send_compliance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def contact_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most messages that each customer was sent in any seven days."""
     return sends.contact_pressure(staged_extract(spark, data_dir).interactions)
+
+
+def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The receipt of erasing, from a built warehouse, the customers whom the next extract lacks."""
+    warehouse, sources = Warehouse.scratch(spark), read_extract(spark, data_dir)
+    replace_raw_tables(warehouse, sources)
+    build(warehouse, as_of=AS_OF, clock=CLOCK, check=False)
+    remaining = read_next_extract(spark, data_dir).customers.select("customer_id").distinct()
+    departed = sources.customers.select("customer_id").distinct().subtract(remaining)
+    return Erasure(warehouse).erase(departed).drop("layer")

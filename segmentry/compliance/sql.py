@@ -92,3 +92,39 @@ FROM (
     ) AS pressure
     FROM ({_SENDS})
 ) GROUP BY customer_id"""
+
+
+def _erasure_line(name: str, table: str, *ids: str) -> str:
+    """A receipt's line for a table whose rows stand for ``ids``, by default their customer's."""
+    goes = " OR ".join(f"({own}) IN (FROM departed)" for own in ids or ["customer_id"])
+    return f"""
+SELECT '{name}' AS table_name, count(*) FILTER (goes) AS rows_erased,
+    count(*) FILTER (NOT goes) AS rows_left,
+    count(DISTINCT customer_id) FILTER (NOT goes) AS customers_left
+FROM (SELECT customer_id, coalesce({goes}, false) AS goes FROM ({table}))"""
+
+
+_BARE_ID = "trim(consent_registry.customer_id, ' ') AS bare"
+_CONSENT_IDS = "'CUST_' || bare", "'CUST_' || repeat('0', greatest(6 - length(bare), 0)) || bare"
+_ERASED_FROM = {
+    **{
+        prefix + source: (f"FROM {source}",)
+        for prefix in ("", "stg_")
+        for source in ("customers", "product_events", "campaign_interactions")
+    },
+    "consent_registry": (f"SELECT *, {_BARE_ID} FROM consent_registry", *_CONSENT_IDS),
+    "stg_consent_registry": (
+        f"SELECT {core.TRIMMED_ID} AS customer_id, {_BARE_ID} FROM consent_registry",
+        *_CONSENT_IDS,
+    ),
+    "int_customer_metrics": (core.LIVE_METRICS,),
+    "int_customer_metrics_date": (core.DATED_METRICS,),
+    "fct_customer_segments": (core.LIVE_SEGMENTS,),
+    "fct_customer_segments_date": (core.DATED_SEGMENTS,),
+}
+
+ERASURE_RECEIPT = """
+WITH departed AS (
+    SELECT customer_id FROM customers WHERE customer_id IS NOT NULL
+    EXCEPT SELECT customer_id FROM customers_next
+)""" + " UNION ALL".join(_erasure_line(name, *how) for name, how in _ERASED_FROM.items())

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from segmentry.operators.segments import customer_segments
 from segmentry.operators.staging import stage
 from segmentry.reporting_dates import AS_OF, NEXT_AS_OF
-from segmentry.schemas import LINE_COLUMNS, ddl
+from segmentry.schemas import ASSIGNMENT_COLUMNS, LINE_COLUMNS, ddl
 from segmentry.sources.extract import Extract, read_extract, read_next_extract
 
 
@@ -24,6 +24,12 @@ def landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(ddl(LINE_COLUMNS)).parquet(f"{data_dir}/landing_lines.parquet")
 
 
+def holdout_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored treatment and control groups of campaigns."""
+    path = f"{data_dir}/holdout_assignments.parquet"
+    return spark.read.schema(ddl(ASSIGNMENT_COLUMNS)).parquet(path)
+
+
 def current_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the configured-date mart, for the jobs that report on it."""
     return customer_segments(staged_extract(spark, data_dir), AS_OF)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.functions.timestamps import Moment, to_moment
-from segmentry.schemas import LOG_DATE
+from segmentry.schemas import LOG_DATE, LOG_MONTH
 
 MEASURES = ("events", "logins", "tickets", "delivered", "opened")
 
@@ -22,9 +22,13 @@ def skipping_dates_before(log: DataFrame, anchor: Moment, days: int | None) -> D
     Spark cannot skip Parquet files by a zoneless timestamp, but it can by a date.
     Callers still apply their own exact window.
     """
-    if days is None or LOG_DATE not in log.columns:
+    if days is None:
         return log
-    return log.where(F.col(LOG_DATE) >= to_moment(anchor).date() - timedelta(days=days))
+    first = to_moment(anchor).date() - timedelta(days=days)
+    for column, start in {LOG_DATE: first, LOG_MONTH: first.replace(day=1)}.items():
+        if column in log.columns:
+            log = log.where(F.col(column) >= start)
+    return log
 
 
 def event_activity(events: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ shuffle and a very busy account costs no more there than any other. Distinct
 active dates are bits in a word for that reason.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
@@ -13,11 +13,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segmentry.functions.timestamps import Moment, timestamp_sql, to_moment
+from segmentry.functions.timestamps import Moment, timestamp, timestamp_sql, to_moment
 from segmentry.operators.activity import activity, skipping_dates_before
 from segmentry.operators.frames import union_all
 from segmentry.operators.profiles import DATED, Profile
 from segmentry.schemas import OPEN_PERCENTAGE, OPEN_RATE
+from segmentry.session import materialize
 from segmentry.sources.extract import Extract
 
 # Window lengths in days.
@@ -47,6 +48,32 @@ def metrics_from_activity(
     return finish_metrics(totals.where("is_listed"), profile)
 
 
+def metrics_of_variants(
+    tables: Extract, anchors: Mapping[Profile, Moment]
+) -> dict[Profile, DataFrame]:
+    """The metrics of several profiles, each at its own anchor, from one pass over the logs."""
+    if any(profile.visible_days for profile in anchors):
+        raise ValueError("only profiles that see all events can share a pass")
+    earliest = min(map(to_moment, anchors.values()))
+    interactions = skipping_dates_before(tables.interactions, earliest, CAMPAIGN_DAYS)
+    logged = with_roster(activity(tables.events, interactions), tables.customers)
+    variants = [_Windows(partial(_days_before, at), own, _DATE_BIT) for own, at in anchors.items()]
+    counts = {
+        f"{name}_{number}": total
+        for number, windows in enumerate(variants)
+        for name, total in windows.counts().items()
+    }
+    seen = logged.where(" OR ".join(windows.in_sight() for windows in variants))
+    totals = materialize(_reduced_by_word(seen, earliest, counts).where("is_listed"))
+
+    def finish(number: int, windows: _Windows) -> DataFrame:
+        own = totals.withColumnsRenamed({f"{name}_{number}": name for name in windows.counts()})
+        stamped = own.withColumn("as_of_timestamp", F.expr(windows.edge(0)))
+        return finish_metrics(stamped, windows.profile)
+
+    return {windows.profile: finish(number, windows) for number, windows in enumerate(variants)}
+
+
 def metrics_at_each(
     logged: DataFrame, anchors: Sequence[Moment], past_only: bool = False
 ) -> DataFrame:
@@ -89,12 +116,7 @@ def window_totals(logged: DataFrame, anchor: Moment, profile: Profile = DATED) -
     stamp = {"as_of_timestamp": timestamp_sql(anchor)}
     if not profile.open_ended:
         return _reduced(seen, ["customer_id"], stamp | counts | _MAXIMA)
-
-    # An open window can hold more dates than one word has bits: each run of dates gets its own.
-    word = f"greatest(datediff(ts, {windows.edge(RECENT_DAYS)}), 0) DIV {_DATES_PER_WORD} AS word"
-    per_word = _reduced(seen, ["customer_id", F.expr(word)], counts | _MAXIMA)
-    sums, maxima = {n: f"sum({n})" for n in counts}, {n: f"max({n})" for n in _MAXIMA}
-    return _reduced(per_word, ["customer_id"], stamp | sums | maxima)
+    return _reduced_by_word(seen, anchor, counts).withColumn("as_of_timestamp", timestamp(anchor))
 
 
 def finish_metrics(totals: DataFrame, profile: Profile = DATED) -> DataFrame:
@@ -156,5 +178,17 @@ def _days_before(anchor: Moment, length: int) -> str:
     return timestamp_sql(to_moment(anchor) - timedelta(days=length))
 
 
+def _reduced_by_word(seen: DataFrame, anchor: Moment, counts: dict[str, str]) -> DataFrame:
+    """Totals per customer where a window is open and can hold more dates than a word has bits.
+
+    Each run of dates after the start of ``anchor``'s recent window gets a word of its own.
+    """
+    start = _days_before(anchor, RECENT_DAYS)
+    word = F.expr(f"greatest(datediff(ts, {start}), 0) DIV {_DATES_PER_WORD} AS word")
+    per_word = _reduced(seen, ["customer_id", word], counts | _MAXIMA)
+    sums, maxima = {n: f"sum({n})" for n in counts}, {n: f"max({n})" for n in _MAXIMA}
+    return _reduced(per_word, ["customer_id"], sums | maxima)
+
+
 def _reduced(rows: DataFrame, groups: list[Column | str], totals: dict[str, str]) -> DataFrame:
     return rows.groupBy(groups).agg(*(F.expr(f"{sql} AS {name}") for name, sql in totals.items()))

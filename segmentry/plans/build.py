@@ -1,5 +1,6 @@
 """Building the models in order, checking them, and resuming a build that was stopped."""
 
+import hashlib
 import logging
 import threading
 from collections import Counter
@@ -11,12 +12,23 @@ from pyspark.sql import functions as F
 
 from segmentry.functions.timestamps import Moment, read_clock, to_midnight, to_moment
 from segmentry.operators.frames import literal_rows, union_all
-from segmentry.plans.models import LEVELS, MODELS, TABLE_NAMES, Model, Run, stored_models
+from segmentry.plans.marts import DATED_MART, LIVE_MART
+from segmentry.plans.models import (
+    LEVELS,
+    MODELS,
+    TABLE_NAMES,
+    Model,
+    Run,
+    staging_name,
+    stored_models,
+)
+from segmentry.plans.rules import Rules
 from segmentry.quality.checks import checks_on, tables_behind
 from segmentry.quality.report import check_stored_tables, column_report, store_report
+from segmentry.schemas import SOURCE_COLUMNS
 from segmentry.session import side_by_side
-from segmentry.sources.csv_files import load_source_files, raw_tables
 from segmentry.sources.extract import Extract
+from segmentry.sources.raw import load_source_files, raw_tables, raw_version
 from segmentry.sources.warehouse import QUALITY, Warehouse
 
 log = logging.getLogger(__name__)
@@ -58,14 +70,17 @@ class BuildResult:
 
 
 class Journal:
-    """The lasting record of the latest build: its settings and the models that it completed."""
+    """The lasting record of the latest build: its settings, inputs and completed models."""
 
     def __init__(self, warehouse: Warehouse):
         self._log = warehouse.table(QUALITY, "build_journal")
         self._lock = threading.Lock()
 
     def begin(self, **settings) -> None:
-        self._log.note(settings=settings, complete=[], finished=False)
+        self._log.note(settings=settings, inputs=None, complete=[], finished=False)
+
+    def record_inputs(self, versions: dict[str, str]) -> None:
+        self._log.note(inputs=versions)
 
     def record(self, model_name: str) -> None:
         with self._lock:
@@ -78,6 +93,11 @@ class Journal:
     def settings(self) -> dict:
         return self._log.current().notes["settings"]
 
+    @property
+    def inputs(self) -> dict[str, str] | None:
+        """The version of each source that the build stages; ``None`` until they are loaded."""
+        return self._log.current().notes["inputs"]
+
     @property
     def complete(self) -> list[str]:
         return self._log.current().notes["complete"]
@@ -96,11 +116,13 @@ def build(
     select: Iterable[str] | None = None,
     allowed_percent: float | None = None,
     check: bool = True,
+    rules: Rules | None = None,
+    source_folder: str | None = None,
 ) -> BuildResult:
     """Build models in dependency order. Bad arguments are refused before anything is written.
 
     Args:
-        sources: the raw tables; by default those last loaded into the warehouse.
+        sources: the raw tables; by default those in the warehouse, with what has landed since.
         as_of: the date of the configured-date models.
         clock: the time of the clock-based models; by default now, read once.
         select: the models to build. The others are read as stored and left untouched.
@@ -108,11 +130,17 @@ def build(
             has more failures than this percentage of its rows, and all that is
             downstream of it is skipped.
         check: whether to check the built tables and store the report, in an ungated build.
+        rules: thresholds, consent purposes and added segments for the selected marts,
+            in this build and later ones. By default each mart keeps its own.
+        source_folder: CSV sources to load into the warehouse as the first step.
     """
     as_of, clock = to_midnight(as_of), read_clock(warehouse.spark, clock)
     selected = _validated_selection(warehouse, select)
     if allowed_percent is not None and allowed_percent < 0:
         raise ValueError("allowed_percent cannot be negative")
+    for mart in (LIVE_MART, DATED_MART):
+        if rules and mart.name in selected:
+            rules.validate(warehouse.spark, mart.profile)
     journal = Journal(warehouse)
     journal.begin(
         as_of=as_of.isoformat(),
@@ -120,6 +148,8 @@ def build(
         selected=selected,
         allowed_percent=allowed_percent,
         check=check,
+        rules=rules and rules.as_note(),
+        source_folder=source_folder,
     )
     return _carry_out(journal, warehouse, sources)
 
@@ -131,24 +161,16 @@ def build_with_gates(
     return build(warehouse, sources, allowed_percent=allowed_percent, **options)
 
 
-def build_from_files(
-    warehouse: Warehouse,
-    source_folder: str,
-    *,
-    as_of: Moment,
-    clock: Moment | None = None,
-    select: Iterable[str] | None = None,
-    **options,
-) -> BuildResult:
+def build_from_files(warehouse: Warehouse, source_folder: str, **options) -> BuildResult:
     """Load the five CSV sources in ``source_folder``, then ``build`` from them."""
-    as_of, clock = to_midnight(as_of), read_clock(warehouse.spark, clock)
-    selected = _validated_selection(warehouse, select)
-    sources = load_source_files(warehouse, source_folder)
-    return build(warehouse, sources, as_of=as_of, clock=clock, select=selected, **options)
+    return build(warehouse, source_folder=source_folder, **options)
 
 
 def resume(warehouse: Warehouse, sources: Extract | None = None) -> BuildResult:
-    """Finish the stopped build with its own date and clock, writing only unfinished models."""
+    """Finish the stopped build with its own settings, writing only unfinished models.
+
+    It is refused if staging is unfinished and a source has changed since the build began.
+    """
     journal = Journal(warehouse)
     if not journal.is_unfinished:
         raise ValueError(f"there is no stopped build in {warehouse.root.path}")
@@ -199,10 +221,30 @@ def _validated_selection(warehouse: Warehouse, select: Iterable[str] | None) ->
     return selected
 
 
+def _hold_inputs(journal: Journal, warehouse: Warehouse, sources: Extract | None) -> None:
+    """Load the sources and note their versions or, on resuming, require the same ones."""
+    staged = [name for name in SOURCE_COLUMNS if staging_name(name) in journal.settings["selected"]]
+
+    def version(source: str) -> str:
+        if sources is None:
+            return raw_version(warehouse, source)
+        return hashlib.sha256(repr(sorted(sources[source].inputFiles())).encode()).hexdigest()
+
+    if journal.inputs is None:
+        if folder := journal.settings["source_folder"]:
+            load_source_files(warehouse, folder)
+        journal.record_inputs({source: version(source) for source in staged})
+    elif not set(map(staging_name, staged)) <= set(journal.complete):
+        if changed := [source for source in staged if version(source) != journal.inputs[source]]:
+            raise ValueError(f"{changed} changed after the stopped build began; build anew")
+
+
 def _carry_out(journal: Journal, warehouse: Warehouse, sources: Extract | None) -> BuildResult:
     settings, complete = journal.settings, set(journal.complete)
     as_of, clock = to_moment(settings["as_of"]), to_moment(settings["clock"])
-    run = Run(warehouse, sources or raw_tables(warehouse), as_of, clock)
+    _hold_inputs(journal, warehouse, sources)
+    rules = settings["rules"] and Rules(**settings["rules"])
+    run = Run(warehouse, sources or raw_tables(warehouse), as_of, clock, rules)
     allowed_percent = settings["allowed_percent"]
     result = BuildResult(is_gated=allowed_percent is not None)
 

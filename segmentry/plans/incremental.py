@@ -9,7 +9,6 @@ from segmentry.operators.activity import activity, by_day
 from segmentry.operators.metrics import metrics_at_each, with_roster
 from segmentry.plans.marts import DATED_MART
 from segmentry.sources.extract import Extract
-from segmentry.sources.tables import RunningTable
 from segmentry.sources.warehouse import FEATURES, Warehouse
 
 
@@ -22,7 +21,7 @@ class ActivityStore:
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.table = RunningTable(warehouse.folder(FEATURES, "daily_activity"), by_day)
+        self.table = warehouse.table(FEATURES, "daily_activity")
 
     @property
     def deliveries(self) -> list[str]:
@@ -38,12 +37,12 @@ class ActivityStore:
         if delivery_id in self.deliveries:
             return False
         notes = {"deliveries": [*self.deliveries, delivery_id]}
-        self.table.add(activity(events, interactions), notes)
+        self.table.append(by_day(activity(events, interactions)), notes)
         return True
 
     def metrics(self, customers: DataFrame, dates: Sequence[Moment]) -> DataFrame:
         """Every customer's configured-date metrics at each of ``dates``, from the store alone."""
-        days = with_roster(self.table.read_unfolded(), customers)
+        days = with_roster(self.table.read(), customers)
         return metrics_at_each(days, sorted(set(map(to_midnight, dates))))
 
     def refresh_mart(self, staged: Extract, as_of: Moment) -> DataFrame:

@@ -9,33 +9,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.functions.timestamps import Moment, read_clock, to_midnight
-from segmentry.job_inputs import next_staged_extract, staged_extract
+from segmentry.job_inputs import landing_lines, next_staged_extract, staged_extract
 from segmentry.operators.frames import literal_rows, union_all
 from segmentry.operators.staging import stage
 from segmentry.plans.backfill import MetricsHistory
 from segmentry.plans.build import build, build_with_gates
+from segmentry.plans.daily import DAILY_MODELS, carry_to_mart
 from segmentry.plans.marts import DATED_MART, LIVE_MART, Mart, stale_rows
 from segmentry.plans.models import (
-    STAGING_MODELS,
     VIEW_NAMES,
     publish_views,
     replace_staging_table,
     stored_models,
 )
+from segmentry.plans.rules import Rules
 from segmentry.plans.subscriptions import SubscriptionHistory
 from segmentry.reporting_dates import (
     AS_OF,
     CLOCK,
+    DAILY_AS_OF,
     EXTRACT_DATES,
     FIRST_CLOCK,
     HISTORY_DATES,
     NEXT_AS_OF,
     PREVIOUS_MONTH_END,
 )
-from segmentry.schemas import MART_COLUMNS, SEGMENT_FLAGS
+from segmentry.schemas import MARKETING_PURPOSES, MART_COLUMNS, SEGMENT_FLAGS
 from segmentry.session import side_by_side
 from segmentry.sources.extract import read_extract, read_next_extract
-from segmentry.sources.warehouse import FEATURES, Warehouse
+from segmentry.sources.raw import replace_raw_tables
+from segmentry.sources.warehouse import FEATURES, SHARED, Warehouse
+
+MARKETING_RULES = Rules(
+    thresholds={"high_value_engagement": 3, "high_value_open_rate": 0.20},
+    purpose_codes=MARKETING_PURPOSES,
+    added_segments={"support_heavy": "support_tickets_last_90_days >= 2"},
+)
 
 
 def stage_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,13 +172,32 @@ def dated_build(
 ) -> DataFrame:
     """The configured-date mart after only it and its metrics were rebuilt for another date."""
     warehouse, sources = Warehouse.scratch(spark), read_extract(spark, data_dir)
-    staging = [model.name for model in STAGING_MODELS]
     dated = [DATED_MART.metrics_name, DATED_MART.name]
-    build(warehouse, sources, as_of=AS_OF, clock=CLOCK, select=staging + dated, check=False)
+    build(warehouse, sources, as_of=AS_OF, clock=CLOCK, select=DAILY_MODELS, check=False)
     build(warehouse, as_of=as_of, clock=CLOCK, select=dated)
     return warehouse.read(FEATURES, DATED_MART.name)
 
 
+def landing_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart of the next extract after the daily run that takes in the delivered files."""
+    warehouse = Warehouse.scratch(spark)
+    stored = replace_raw_tables(warehouse, read_next_extract(spark, data_dir))
+    DATED_MART.merge(warehouse, stage(stored), NEXT_AS_OF)
+    carry_to_mart(warehouse, landing_lines(spark, data_dir), DAILY_AS_OF, check=False)
+    return warehouse.read(FEATURES, DATED_MART.name)
+
+
+def mart_rule_change(
+    spark: SparkSession, data_dir: str, rules: Rules = MARKETING_RULES
+) -> DataFrame:
+    """What the mart's shared view shows after the mart alone was built again under other rules."""
+    warehouse, view = Warehouse.scratch(spark), f"shared_{DATED_MART.name}"
+    sources = read_extract(spark, data_dir)
+    build(warehouse, sources, as_of=AS_OF, select=[*DAILY_MODELS, view], check=False)
+    build(warehouse, as_of=AS_OF, select=[DATED_MART.name], rules=rules, check=False)
+    return warehouse.read(SHARED, view)
+
+
 def metrics_backfill(
     spark: SparkSession, data_dir: str, dates: tuple[Moment, Moment] = HISTORY_DATES
 ) -> DataFrame:

@@ -12,7 +12,8 @@ from segmentry.operators.customers import rejected_customers
 from segmentry.operators.merging import changes, require_unique_key, upsert
 from segmentry.operators.metrics import customer_metrics
 from segmentry.operators.profiles import DATED, LIVE, Profile
-from segmentry.operators.segments import IS_ACTIVE, assemble_mart, segment_rules
+from segmentry.operators.segments import IS_ACTIVE, assemble_mart
+from segmentry.plans.rules import Rules
 from segmentry.schemas import SEGMENT_FLAGS
 from segmentry.sources.extract import Extract
 from segmentry.sources.warehouse import FEATURES, QUALITY, Warehouse
@@ -33,12 +34,22 @@ class Mart:
         """The quality table that lists the customer rows left out of the last run."""
         return f"{self.name}_rejects"
 
-    def rows(self, staged: Extract, anchor: Moment, metrics: DataFrame | None = None) -> DataFrame:
+    def rules(self, warehouse: Warehouse) -> Rules:
+        """The rules that the stored mart was built with."""
+        return Rules(**warehouse.table(FEATURES, self.name).current().notes.get("rules", {}))
+
+    def rows(
+        self,
+        staged: Extract,
+        anchor: Moment,
+        metrics: DataFrame | None = None,
+        rules: Rules = Rules(),
+    ) -> DataFrame:
         """One run's mart rows, from stored ``metrics`` or else straight from the logs."""
         if metrics is None:
             metrics = customer_metrics(staged, anchor, self.profile)
-        rules = segment_rules(anchor, self.profile)
-        return assemble_mart(eligible_customers(staged), metrics, rules)
+        eligible = eligible_customers(staged, rules.purpose_codes)
+        return assemble_mart(eligible, metrics, rules.conditions(anchor, self.profile))
 
     def replace_metrics(self, warehouse: Warehouse, staged: Extract, anchor: Moment) -> DataFrame:
         """Replace the metrics table and return it."""
@@ -51,21 +62,28 @@ class Mart:
         staged: Extract,
         anchor: Moment,
         metrics: DataFrame | None = None,
+        rules: Rules | None = None,
     ) -> DataFrame:
         """Merge one run into the mart by customer id, report its rejects, and return the mart.
 
         The first run creates the table. Nobody is ever removed: a customer who
         stops being eligible keeps their last row. ``sync`` does remove them.
+
+        A mart keeps its rules until it is given other ``rules``. That run replaces
+        it whole, so that no row judged by the earlier ones remains.
         """
-        table = warehouse.table(FEATURES, self.name)
-        fresh = self.rows(staged, anchor, metrics)
-        if table.exists():
-            merged = upsert(table.read(), fresh, KEY)
-        else:
-            merged = require_unique_key(fresh, KEY)
+        table, earlier = warehouse.table(FEATURES, self.name), self.rules(warehouse)
+        rules = rules or earlier
+        merged = self.rows(staged, anchor, metrics, rules)
+        if table.exists() and rules.as_note() == earlier.as_note():
+            merged = upsert(table.read(), merged, KEY)
+        elif metrics is not None:
+            # Rows made straight from the logs have a unique key by construction.
+            merged = require_unique_key(merged, KEY)
         rejects = rejected_customers(staged.customers)
         warehouse.replace_together(
-            {(FEATURES, self.name): merged, (QUALITY, self.rejects_name): rejects}
+            {(FEATURES, self.name): merged, (QUALITY, self.rejects_name): rejects},
+            {"rules": rules.as_note()},
         )
         return table.read()
 
@@ -76,7 +94,7 @@ class Mart:
         step as the new rows, so the two never disagree.
         """
         table = warehouse.table(FEATURES, self.name)
-        fresh = self.rows(staged, anchor)
+        fresh = self.rows(staged, anchor, rules=self.rules(warehouse))
         stored = table.read() if table.exists() else fresh.where("false")
         log = changes(stored, fresh, KEY, ignoring=["as_of_timestamp"])
         part = table.write_part(log, prefix="changes")

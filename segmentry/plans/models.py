@@ -3,17 +3,21 @@
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import cache, partial
 from operator import getitem
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from segmentry.functions.timestamps import Moment
 from segmentry.operators.frames import LazyFrames
-from segmentry.operators.metrics import customer_metrics
+from segmentry.operators.metrics import metrics_of_variants
 from segmentry.operators.staging import STAGERS, stage
 from segmentry.plans.marts import DATED_MART, LIVE_MART, Mart
-from segmentry.sources.extract import Extract
+from segmentry.plans.rules import Rules
+from segmentry.schemas import LOG_MONTH, TIME_COLUMNS
+from segmentry.sources.blocklist import Blocklist
+from segmentry.sources.extract import LOGS, Extract
 from segmentry.sources.warehouse import FEATURES, SHARED, STAGING, Warehouse
 
 
@@ -25,6 +29,7 @@ class Run:
     sources: Extract
     as_of: datetime
     clock: datetime
+    rules: Rules | None = None
 
     def anchor(self, mart: Mart) -> datetime:
         return self.clock if mart is LIVE_MART else self.as_of
@@ -50,8 +55,12 @@ def staging_name(source: str) -> str:
 
 
 def replace_staging_table(warehouse: Warehouse, sources: Extract, source: str) -> DataFrame:
-    """Stage one source into its table and return what was stored."""
-    return warehouse.replace(STAGING, staging_name(source), STAGERS[source](sources[source]))
+    """Stage one source, less erased customers, into its table and return what was stored."""
+    staged = STAGERS[source](Blocklist(warehouse).screen(sources[source], source))
+    if source in LOGS:
+        month = F.trunc(F.to_date(TIME_COLUMNS[source]), "month")
+        staged = staged.withColumn(LOG_MONTH, month)
+    return warehouse.replace(STAGING, staging_name(source), staged).drop(LOG_MONTH)
 
 
 def staging_tables(warehouse: Warehouse) -> Extract:
@@ -77,7 +86,8 @@ def _metrics_model(mart: Mart) -> Model:
 def _mart_model(mart: Mart) -> Model:
     def write(run: Run) -> None:
         metrics = run.warehouse.read(FEATURES, mart.metrics_name)
-        mart.merge(run.warehouse, staging_tables(run.warehouse), run.anchor(mart), metrics)
+        staged = staging_tables(run.warehouse)
+        mart.merge(run.warehouse, staged, run.anchor(mart), metrics, run.rules)
 
     needs = map(staging_name, ("customers", "consent_registry", "consent_purpose_code"))
     return Model(mart.name, FEATURES, "incremental", (*needs, mart.metrics_name), write)
@@ -116,10 +126,21 @@ def stored_models(warehouse: Warehouse, names: Iterable[str] = TABLE_NAMES) -> d
 
 
 def unstored_models(sources: Extract, as_of: Moment, clock: Moment) -> LazyFrames:
-    """The nine tables as a first build would leave them, as plans that write nothing."""
-    staged = stage(sources)
+    """The nine tables as a first build would leave them, without a warehouse.
+
+    Both metrics tables and both marts come from one pass over the logs.
+    """
+    staged, anchors = stage(sources), {LIVE_MART: clock, DATED_MART: as_of}
+    variants = {mart.profile: anchor for mart, anchor in anchors.items()}
+    measured = cache(partial(metrics_of_variants, staged, variants))
+
+    def metrics_of(mart: Mart) -> DataFrame:
+        return measured()[mart.profile]
+
+    def rows_of(mart: Mart) -> DataFrame:
+        return mart.rows(staged, anchors[mart], metrics_of(mart))
+
     plans = {staging_name(source): partial(getitem, staged, source) for source in STAGERS}
-    for mart, anchor in ((LIVE_MART, clock), (DATED_MART, as_of)):
-        plans[mart.metrics_name] = partial(customer_metrics, staged, anchor, mart.profile)
-        plans[mart.name] = partial(mart.rows, staged, anchor)
+    for mart in anchors:
+        plans |= {mart.metrics_name: partial(metrics_of, mart), mart.name: partial(rows_of, mart)}
     return LazyFrames(plans, lambda name: plans[name]())

@@ -5,8 +5,15 @@ from datetime import datetime
 from segmentry.operators import sql as core
 from segmentry.plans.models import MODELS
 from segmentry.quality.sql import COLUMN_FAILURES, WITH_MODELS, union_all
-from segmentry.reporting_dates import CLOCK, FIRST_CLOCK, NEXT_AS_OF, PREVIOUS_MONTH_END
-from segmentry.schemas import SEGMENT_FLAGS
+from segmentry.reporting_dates import (
+    CLOCK,
+    DAILY_AS_OF,
+    FIRST_CLOCK,
+    NEXT_AS_OF,
+    PREVIOUS_MONTH_END,
+)
+from segmentry.schemas import SEGMENT_FLAGS, SOURCE_COLUMNS
+from segmentry.sources.sql import parsed_lines
 
 FEATURE_TABLES = (
     "int_customer_metrics",
@@ -30,6 +37,44 @@ MERGED_LIVE_MART = _merged(
 )
 MONTH_END_MART = core.mart(PREVIOUS_MONTH_END)
 
+MART_UNDER_MARKETING_RULES = f"""
+SELECT * REPLACE (
+        coalesce(subscription_plan = 'premium' AND logins_last_14_days >= 3
+            AND campaign_open_rate_last_60_days > 0.20, false) AS is_high_value_engaged
+    ),
+    support_tickets_last_90_days >= 2 AS is_support_heavy
+FROM ({core.DATED_SEGMENTS})
+WHERE customer_id IN (
+    SELECT customer_id FROM ({core.STAGED_CONSENTS}) JOIN consent_purpose_code USING (purpose_code)
+    WHERE purpose_code IN {core.MARKETING}
+)"""
+
+
+def _landed(source: str) -> str:
+    columns = ", ".join(SOURCE_COLUMNS[source])
+    return f"SELECT {columns} FROM ({parsed_lines(source)}) WHERE verdict = 'loaded'"
+
+
+_MART_OF_LANDED_SOURCES = f"""
+WITH landed_customers AS (
+    {_landed("customers")}
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY customer_id ORDER BY file_name DESC, line_no DESC, line_id DESC
+    )
+), customers AS (
+    FROM landed_customers
+    UNION ALL FROM customers_next ANTI JOIN landed_customers USING (customer_id)
+), product_events AS (
+    FROM main.product_events UNION ALL {_landed("product_events")}
+), campaign_interactions AS (
+    FROM main.campaign_interactions UNION ALL {_landed("campaign_interactions")}
+), consent_registry AS (
+    FROM consent_registry_next UNION ALL {_landed("consent_registry")}
+)
+SELECT * FROM ({core.mart(DAILY_AS_OF)})"""
+
+MART_AFTER_DAILY_RUN = _merged(core.NEXT_DATED_SEGMENTS, _MART_OF_LANDED_SOURCES)
+
 SYNC_LOG = f"""
 WITH earlier AS ({core.DATED_SEGMENTS}), later AS ({core.NEXT_DATED_SEGMENTS}),
 same AS (

@@ -9,8 +9,9 @@ from segmentry.functions.text import quoted_list
 from segmentry.functions.timestamps import Moment
 from segmentry.operators.frames import union_all
 from segmentry.operators.metrics import RECENT_DAYS
-from segmentry.operators.profiles import LIVE, Profile
-from segmentry.operators.segments import memberships, segment_rules
+from segmentry.operators.segments import memberships
+from segmentry.plans.rules import Rules
+from segmentry.quality.rule_audit import agreed_flags
 from segmentry.schemas import OPEN_RATE, SEGMENT_FLAGS
 
 # The greatest valid value of each count and rate, where there is one. None may be negative.
@@ -44,15 +45,14 @@ def metrics_out_of_range(metrics_tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(violations(name, metrics) for name, metrics in metrics_tables.items())
 
 
-def unfounded_flags(mart: DataFrame, anchor: Moment, profile: Profile = LIVE) -> DataFrame:
+def unfounded_flags(mart: DataFrame, clock: Moment, intended: Rules = Rules()) -> DataFrame:
     """``customer_id`` and ``segment_name`` of true flags that the row's own values contradict.
 
+    The mart is clock-based, and judged by the agreed rules and not by those that built it.
     Missing counts and rates are taken as 0. A rule that other nulls leave undecided passes.
     """
-    contradicted = {
-        f"is_{segment}": F.col(f"is_{segment}") & ~rule
-        for segment, rule in segment_rules(anchor, profile).items()
-    }
+    rules = agreed_flags(clock, intended.thresholds)
+    contradicted = {flag: F.col(flag) & ~rule for flag, rule in rules.items()}
     filled = mart.fillna(0, [column for column in UPPER_BOUNDS if column in mart.columns])
     return memberships(filled.withColumns(contradicted)).select("customer_id", "segment_name")
 

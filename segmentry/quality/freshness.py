@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from segmentry.functions.timestamps import Moment, read_clock, seconds_between, timestamp
 from segmentry.operators.frames import union_all
-from segmentry.quality.report import Findings
+from segmentry.quality.findings import Findings
 from segmentry.schemas import TIME_COLUMNS
 from segmentry.session import materialize
 from segmentry.sources.extract import Extract

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.functions.timestamps import Moment
-from segmentry.operators.profiles import DATED, LIVE
-from segmentry.operators.segments import customer_segments, preview_segments
+from segmentry.job_inputs import staged_extract
+from segmentry.operators.segments import preview_segments
 from segmentry.operators.staging import stage
 from segmentry.plans.build import build
+from segmentry.plans.marts import DATED_MART, LIVE_MART
 from segmentry.plans.models import METRICS_MODELS, TABLE_NAMES, unstored_models
 from segmentry.quality.audits import flag_disagreements, metrics_out_of_range
 from segmentry.quality.checks import (
@@ -17,10 +18,11 @@ from segmentry.quality.checks import (
     list_null_rows,
     list_offending_values,
 )
+from segmentry.quality.drift import check_drift
 from segmentry.quality.freshness import check_freshness
 from segmentry.quality.quarantine import Quarantine
 from segmentry.quality.report import check_stored_tables
-from segmentry.reporting_dates import AS_OF, CLOCK, FRESHNESS_CLOCK
+from segmentry.reporting_dates import AS_OF, CLOCK, DRIFT_AS_OF, FRESHNESS_CLOCK
 from segmentry.sources.extract import read_extract
 from segmentry.sources.warehouse import Warehouse
 
@@ -75,15 +77,22 @@ def dq_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def variant_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the clock-based, configured-date and preview logic disagree at the same moment."""
     raw = read_extract(spark, data_dir)
-    staged = stage(raw)
+    models = unstored_models(raw, as_of=AS_OF, clock=AS_OF)
     return flag_disagreements(
         {
-            "live": customer_segments(staged, AS_OF, LIVE),
-            "as_of": customer_segments(staged, AS_OF, DATED),
+            "live": models[LIVE_MART.name],
+            "as_of": models[DATED_MART.name],
             "preview": preview_segments(raw, AS_OF),
         }
     )
 
 
+def metric_drift(
+    spark: SparkSession, data_dir: str, old: Moment = AS_OF, new: Moment = DRIFT_AS_OF
+) -> DataFrame:
+    """How far the spread of each metric and segment has moved between two as-of dates."""
+    return check_drift(staged_extract(spark, data_dir), old, new).table
+
+
 def _models(spark: SparkSession, data_dir: str) -> Tables:
     return unstored_models(read_extract(spark, data_dir), AS_OF, CLOCK)

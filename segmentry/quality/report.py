@@ -1,7 +1,6 @@
 """All checks and audits as one report, with a row for each, passing or not."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from segmentry.functions.timestamps import Moment, read_clock
 from segmentry.operators.frames import literal_rows, union_all
 from segmentry.plans.marts import DATED_MART, LIVE_MART
 from segmentry.plans.models import TABLE_NAMES, stored_models
+from segmentry.plans.rules import Rules
 from segmentry.quality.audits import churned_high_value, metrics_out_of_range, unfounded_flags
 from segmentry.quality.checks import (
     ACCEPTED_VALUES,
@@ -21,6 +21,7 @@ from segmentry.quality.checks import (
     offending_values,
     tables_behind,
 )
+from segmentry.quality.findings import Findings
 from segmentry.sources.warehouse import QUALITY, Warehouse
 
 REPORT_TABLE = "check_report"
@@ -35,15 +36,6 @@ REPORT_COLUMNS = {
 _STATUS = "IF(failures = 0, 'pass', 'fail') AS status"
 
 
-@dataclass(frozen=True)
-class Findings:
-    """A short report, as a table and as rows, and whether it calls for action."""
-
-    table: DataFrame
-    rows: list[Row]
-    failed: bool
-
-
 def column_report(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """A report row per column check.
 
@@ -70,7 +62,9 @@ def column_report(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     )
 
 
-def full_report(tables: Tables, clock: Moment, names: Sequence[str] = TABLE_NAMES) -> DataFrame:
+def full_report(
+    tables: Tables, clock: Moment, names: Sequence[str] = TABLE_NAMES, intended: Rules = Rules()
+) -> DataFrame:
     """The column checks of the tables ``names``, and the audits that apply to them."""
     audits = {}
     metrics = [mart.metrics_name for mart in (LIVE_MART, DATED_MART) if mart.metrics_name in names]
@@ -78,8 +72,9 @@ def full_report(tables: Tables, clock: Moment, names: Sequence[str] = TABLE_NAME
         violations = metrics_out_of_range({name: tables[name] for name in metrics})
         audits[metrics[0], "metric_ranges"] = violations
     if LIVE_MART.name in names:
-        audits[LIVE_MART.name, "segment_rules"] = unfounded_flags(tables[LIVE_MART.name], clock)
-        audits[LIVE_MART.name, "exclusive_segments"] = churned_high_value(tables[LIVE_MART.name])
+        mart = tables[LIVE_MART.name]
+        audits[LIVE_MART.name, "segment_rules"] = unfounded_flags(mart, clock, intended)
+        audits[LIVE_MART.name, "exclusive_segments"] = churned_high_value(mart)
     audit_rows = [
         violations.selectExpr("count(*) AS failures").selectExpr(
             f"'{table}' AS table_name",
@@ -98,7 +93,8 @@ def check_stored_tables(
 ) -> Findings:
     """Check tables as they are stored, rebuilding nothing, and store the report."""
     tables = stored_models(warehouse, tables_behind(checks_on(names)))
-    report = full_report(tables, read_clock(warehouse.spark, clock), names)
+    clock = read_clock(warehouse.spark, clock)
+    report = full_report(tables, clock, names, LIVE_MART.rules(warehouse))
     stored = warehouse.replace(QUALITY, REPORT_TABLE, report)
     rows = sorted(stored.collect())
     return Findings(stored, rows, any(row.failures for row in rows))

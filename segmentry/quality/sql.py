@@ -4,7 +4,8 @@ from collections.abc import Iterable
 
 from segmentry.operators import sql as core
 from segmentry.quality.checks import ACCEPTED_VALUES, CHECKS, NOT_NULL, RELATIONSHIPS, UNIQUE, Check
-from segmentry.reporting_dates import AS_OF, CLOCK, FRESHNESS_CLOCK
+from segmentry.quality.drift import METRICS
+from segmentry.reporting_dates import AS_OF, CLOCK, DRIFT_AS_OF, FRESHNESS_CLOCK
 from segmentry.schemas import CHANNELS, EVENT_TYPES, FUNNEL_STAGES, SEGMENT_FLAGS, TIME_COLUMNS
 
 MODEL_TABLES = {
@@ -174,3 +175,50 @@ FLAG_DISAGREEMENTS = f"""
 WITH live AS ({core.mart(AS_OF, live=True)}), dated AS ({core.DATED_SEGMENTS}),
     preview AS ({core.PREVIEW_SEGMENTS})
 SELECT * FROM ({_FLAG_VALUES}) WHERE live_value != as_of_value OR live_value != preview_value"""
+
+_DRIFT_VALUES = union_all(
+    f"""SELECT '{side}' AS side, unnest({list(names)}) AS measure_name,
+        unnest([{", ".join(f"{name}::DOUBLE" for name in names)}]) AS x
+    FROM ({rows(anchor, past_only=True)})"""
+    for side, anchor in {"old": AS_OF, "new": DRIFT_AS_OF}.items()
+    for names, rows in ((METRICS, core.metrics), (SEGMENT_FLAGS, core.mart))
+)
+
+METRIC_DRIFT = f"""
+WITH seen AS ({_DRIFT_VALUES}), sizes AS (
+    SELECT measure_name,
+        count(*) FILTER (side = 'old') AS old_rows, count(*) FILTER (side = 'new') AS new_rows,
+        count(*) FILTER (side = 'old' AND x IS NULL) AS old_nulls,
+        count(*) FILTER (side = 'new' AND x IS NULL) AS new_nulls,
+        avg(x) FILTER (side = 'old') AS old_mean, avg(x) FILTER (side = 'new') AS new_mean
+    FROM (SELECT unnest({[*METRICS, *SEGMENT_FLAGS]}) AS measure_name)
+    LEFT JOIN seen USING (measure_name) GROUP BY ALL
+), cuts AS (
+    SELECT DISTINCT measure_name, x AS cut FROM (
+        SELECT *, row_number() OVER (PARTITION BY measure_name ORDER BY x) AS place,
+            count(*) OVER (PARTITION BY measure_name) AS n
+        FROM seen WHERE side = 'old' AND x IS NOT NULL
+    ), range(1, 10) deciles(k)
+    WHERE place = ceil(k * n / 10)
+), shares AS (
+    SELECT measure_name,
+        greatest(count(*) FILTER (side = 'old') / old_rows, 0.0001) AS o,
+        greatest(count(*) FILTER (side = 'new') / new_rows, 0.0001) AS n
+    FROM (
+        SELECT *, CASE WHEN x IS NULL OR measure_name IN {SEGMENT_FLAGS} THEN x ELSE (
+            SELECT count(*) FROM cuts WHERE cuts.measure_name = seen.measure_name AND cut < x
+        ) END AS bin
+        FROM seen
+    ) JOIN sizes USING (measure_name)
+    GROUP BY measure_name, old_rows, new_rows, bin
+), gaps AS (
+    SELECT measure_name, abs(count(*) FILTER (side = 'old') OVER rising / old_rows
+        - count(*) FILTER (side = 'new') OVER rising / new_rows) AS gap
+    FROM seen JOIN sizes USING (measure_name)
+    WINDOW rising AS (PARTITION BY measure_name ORDER BY x NULLS FIRST)
+)
+SELECT *, coalesce(psi > 0.1, true) AS drifted
+FROM sizes
+LEFT JOIN (SELECT measure_name, max(gap) AS ks_distance FROM gaps GROUP BY ALL) USING (measure_name)
+LEFT JOIN (SELECT measure_name, sum((n - o) * ln(n / o)) AS psi FROM shares GROUP BY ALL)
+    USING (measure_name)"""

@@ -20,5 +20,11 @@ CLOCK = datetime(2025, 7, 14, 9, 30)
 HISTORY_DATES = (date(2025, 6, 1), date(2025, 6, 30))
 PREVIOUS_MONTH_END = datetime(2025, 5, 31)
 
+# The daily run that takes in the files delivered after the second extract.
+DAILY_AS_OF = datetime(2025, 7, 15)
+
+# The date whose metrics are compared with those of the first as-of date.
+DRIFT_AS_OF = datetime(2025, 7, 23)
+
 # When source freshness is judged.
 FRESHNESS_CLOCK = datetime(2025, 7, 15, 12)

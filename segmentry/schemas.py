@@ -59,6 +59,18 @@ TIME_COLUMNS = {
 # A log may also have this column, the date of that timestamp, usually as its partition column.
 LOG_DATE = "log_date"
 
+# The staged logs are partitioned by this one, the first day of that month. Late rows spread over
+# few months, so a task writes few files, and a 60-day window still skips all but three.
+LOG_MONTH = "log_month"
+
+# Stored treatment and control groups of campaigns.
+ASSIGNMENT_COLUMNS = {
+    "campaign_id": "string",
+    "customer_id": "string",
+    "arm": "string",
+    "assigned_ts": "timestamp_ntz",
+}
+
 # Allowed values of the enumerated columns. Plans run from cheapest to dearest.
 PLANS = ("basic", "standard", "premium")
 STATUSES = ("active", "churned", "paused")

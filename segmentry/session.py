@@ -15,14 +15,15 @@ from segmentry.sources.folders import Folder, ScratchFolder
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Results never depend on these. They spare bookkeeping, and let a build, which runs
-# many similar plans, compile each piece of generated code only once.
+# Results never depend on these. They spare bookkeeping, let a build, which runs many similar
+# plans, compile each piece of generated code only once, and write a log's months without a sort.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
 }
 
 _COALESCE_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"

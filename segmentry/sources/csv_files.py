@@ -4,15 +4,17 @@ Quoting follows RFC 4180, nothing is trimmed and an empty field means null, so
 the empty string is the one value that does not come back.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from segmentry.schemas import SOURCE_COLUMNS, ddl
-from segmentry.sources.extract import Extract
+from segmentry.schemas import ddl
 from segmentry.sources.folders import Folder
-from segmentry.sources.tables import Table
-from segmentry.sources.warehouse import RAW, Warehouse
+
+# Spark's CSV reader gives a whole file to one task, since a field may hold line breaks. It is the
+# quicker way up to this size; a source with a larger file is read in splits, to the same rows.
+BYTES_PER_TASK = 256 << 20
 
 _DIALECT = {
     "header": True,
@@ -26,7 +28,7 @@ _WRITE_OPTIONS = {
     **_DIALECT,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "emptyValue": "",
-    # A file cannot be split when it is read back, so a large partition goes to several.
+    # Small files are quickest to read back, so a large partition goes to several.
     "maxRecordsPerFile": 200_000,
 }
 _READ_OPTIONS = {
@@ -39,56 +41,62 @@ _READ_OPTIONS = {
 }
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new folder of CSV files, each with a header."""
-    rows.write.options(**_WRITE_OPTIONS).csv(path)
+    rows.write.partitionBy(*partition_by).options(**_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
-    """Read a CSV file or folder. A wrong header or an unreadable value fails the job.
-
-    Fields may hold line breaks, so a file is read by one task: deliver large
-    sources as many files.
-    """
+    """Read a CSV file or folder. A wrong header or an unreadable value fails the job."""
+    if Folder(spark, path).size_of() > BYTES_PER_TASK:
+        files = spark.read.format("binaryFile").load(path).select("length")
+        if not files.where(F.col("length") > BYTES_PER_TASK).isEmpty():
+            return _read_in_splits(spark, path, columns)
     return spark.read.schema(ddl(columns)).options(**_READ_OPTIONS).csv(path)
 
 
-class CsvTable(Table):
-    """A table kept as CSV, for tools outside Spark. A new version replaces the last in one step."""
-
-    def location(self) -> str:
-        """The folder that holds the current files."""
-        (part,) = self.current().parts
-        return f"{self.folder.path}/{part}"
-
-    def _format(self, io: DataFrameReader | DataFrameWriter):
-        options = _READ_OPTIONS if isinstance(io, DataFrameReader) else _WRITE_OPTIONS
-        return io.format("csv").options(**options)
-
-
-def load_source_files(warehouse: Warehouse, source_folder: str) -> Extract:
-    """Replace the five raw tables with the CSV files in ``source_folder``.
+def _read_in_splits(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """Read lines in parallel, and put together the records that span several.
 
-    Each source is a file ``<source>.csv`` or a folder ``<source>`` of files. A
-    source that cannot be read fails the load, and all five earlier tables stay.
+    Quotes come in pairs, so such a record runs from a line with an odd number of them to
+    the next. Counting those lines per split tells each split how it begins.
     """
-    folder = Folder(warehouse.spark, source_folder)
-    warehouse.replace_together(
-        {
-            (RAW, source): read_csv(warehouse.spark, _source_path(folder, source), columns)
-            for source, columns in SOURCE_COLUMNS.items()
-        }
+    text = spark.read.text(path, lineSep="\n")
+    partitions = text.columns[1:]
+    fields = {name: kind for name, kind in columns.items() if name not in partitions}
+    lines = text.selectExpr(
+        "*",
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS split",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd""",
+    )
+    in_file = Window.partitionBy("file").orderBy("split")
+    splits = (
+        lines.groupBy("file", "split")
+        .agg(F.sum("odd").alias("odd"))
+        .select("file", "split", (F.sum("odd").over(in_file) - F.col("odd")).alias("odd_before"))
+    )
+    in_split = Window.partitionBy("file", "split").orderBy("stamp")
+    lines = (
+        lines.withColumn("stamp", F.monotonically_increasing_id())
+        .join(splits, ["file", "split"])
+        .withColumn("place", F.row_number().over(in_split))
+        .withColumn("odd_so_far", F.col("odd_before") + F.sum("odd").over(in_split))
+    )
+    # A line that is a record by itself stays with its split; the others go to their record.
+    is_whole = "odd = 0 AND odd_so_far % 2 = 0"
+    record = f"IF({is_whole}, array(split, place), array(-1, (odd_so_far + 1) DIV 2)) AS record"
+    joined = "array_join(sort_array(collect_list((split, place, value))).value, '\\n')"
+    records = lines.groupBy("file", *partitions, F.expr(record)).agg(
+        F.regexp_replace(F.expr(joined), r"\r\z", "").alias("value"), F.sum("odd").alias("odd")
     )
-    return raw_tables(warehouse)
-
-
-def raw_tables(warehouse: Warehouse) -> Extract:
-    """The sources as they were last loaded."""
-    return Extract(lambda source: warehouse.read(RAW, source))
-
 
-def _source_path(folder: Folder, source: str) -> str:
-    for name in (f"{source}.csv", source):
-        if folder.has(name):
-            return f"{folder.path}/{name}"
-    raise FileNotFoundError(f"{folder.path} has neither {source}.csv nor a folder {source}")
+    value, is_header = F.col("value"), F.expr("record = array(0L, 1L)")
+    has_other_names = F.lower(F.replace(value, F.lit('"'))) != ",".join(fields).lower()
+    is_faulty = (is_header & has_other_names) | (F.col("odd") == 1)
+    complaint = F.format_string("wrong header or unclosed quote in %s", "file")
+    is_data = F.when(is_faulty, F.raise_error(complaint)).otherwise(~is_header & (value != ""))
+    options = {name: str(setting) for name, setting in _READ_OPTIONS.items()}
+    parsed = records.where(is_data).withColumn("parsed", F.from_csv(value, ddl(fields), options))
+    typed = [F.col(name).cast(kind) for name, kind in columns.items()]
+    return parsed.select("parsed.*", *partitions).select(typed)

@@ -11,7 +11,7 @@ from segmentry.schemas import SOURCE_COLUMNS, TIME_COLUMNS, ddl
 
 # Sources that are delivered whole each time, and those that only grow.
 _SNAPSHOTS = ("customers", "consent_registry")
-_LOGS = ("product_events", "campaign_interactions")
+LOGS = ("product_events", "campaign_interactions")
 
 
 class Extract(LazyFrames):
@@ -49,7 +49,7 @@ class Extract(LazyFrames):
         """The extract with only the events and interactions stamped at or before ``moment``."""
 
         def cut(source: str) -> DataFrame:
-            if source not in _LOGS:
+            if source not in LOGS:
                 return self[source]
             return self[source].where(F.col(TIME_COLUMNS[source]) <= timestamp(moment))
 

@@ -14,13 +14,17 @@ class Folder:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._location = self._path_class(self.path)
+        self._location = self._path_class(str(path))
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
     def name(self) -> str:
         return self.path.rsplit("/", 1)[-1]
 
+    @property
+    def parent(self) -> "Folder":
+        return Folder(self.spark, self._files.makeQualified(self._location).getParent().toString())
+
     def absolute(self) -> "Folder":
         """The same folder with its scheme and full path, as a catalog needs it."""
         return Folder(self.spark, self._files.makeQualified(self._location).toString())
@@ -45,8 +49,8 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
-    def size_of(self, name: str) -> int:
-        """Bytes stored under an entry."""
+    def size_of(self, name: str = "") -> int:
+        """Bytes stored under an entry, by default under the whole path."""
         return self._files.getContentSummary(self._entry(name)).getLength()
 
     def read_json(self, name: str) -> Any:

@@ -4,7 +4,7 @@ Lines come as a frame with ``source_name``, ``file_name``, ``line_no`` and
 ``line_text``; ``read_lines`` makes one from a folder of files.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,7 +13,9 @@ from segmentry.functions.parsing import csv_text, csv_tokens, tokens_cover, type
 from segmentry.operators.frames import union_all
 from segmentry.operators.skew import join_spread
 from segmentry.schemas import SOURCE_COLUMNS, TIME_COLUMNS
-from segmentry.session import side_by_side
+from segmentry.session import materialize, side_by_side
+from segmentry.sources.blocklist import Blocklist, possible_ids
+from segmentry.sources.folders import Folder
 from segmentry.sources.tables import Table
 from segmentry.sources.warehouse import LANDING, Warehouse
 
@@ -29,44 +31,40 @@ TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _FILE = ("source_name", "file_name")
 
 
-def parse_lines(lines: DataFrame, source: str) -> DataFrame:
-    """Judge lines of one source.
+def judge_lines(lines: DataFrame, sources: Collection[str] = tuple(RECORD_TIMES)) -> DataFrame:
+    """Add each line's ``verdict``: unknown_source, header, blank, malformed or loaded.
 
-    Adds ``verdict`` (header, blank, malformed or loaded) and a struct named after
-    the source, which holds the typed record of a loaded line.
+    A struct per source, named after it, holds the typed record of its loaded lines.
     """
-    columns = SOURCE_COLUMNS[source]
-    text, tokens = F.col("line_text"), F.col("_tokens")
-    fields = {name: F.get("_fields", position) for position, name in enumerate(columns)}
-    record = F.struct(*(typed_value(fields[n], kind).alias(n) for n, kind in columns.items()))
-
-    is_sound = tokens_cover(tokens, text) & (F.size(tokens) == len(columns))
-    for name in (name for name, kind in columns.items() if kind != "string"):
-        is_sound &= fields[name].isNull() | F.col(source)[name].isNotNull()
+    text, tokens, source_name = F.col("line_text"), F.col("_tokens"), F.col("source_name")
+    records, fits = {}, F.lit(False)
+    for source in sources:
+        columns = SOURCE_COLUMNS[source]
+        fields = {name: F.get("_fields", position) for position, name in enumerate(columns)}
+        record = F.struct(*(typed_value(fields[n], kind).alias(n) for n, kind in columns.items()))
+        records[source] = F.when(source_name == source, record)
+
+        is_sound = (source_name == source) & (F.size(tokens) == len(columns))
+        for name in (name for name, kind in columns.items() if kind != "string"):
+            is_sound &= fields[name].isNull() | F.col(source)[name].isNotNull()
+        fits |= is_sound
     verdict = (
-        F.when(F.col("line_no") == 1, "header")
+        F.when(~source_name.isin(*sources), "unknown_source")
+        .when(F.col("line_no") == 1, "header")
         .when(text == "", "blank")
-        .when(is_sound, "loaded")
+        .when(tokens_cover(tokens, text) & fits, "loaded")
         .otherwise("malformed")
     )
+    loaded = [F.expr(f"IF(verdict = 'loaded', {source}, NULL) AS {source}") for source in sources]
     return (
         lines.withColumn("_tokens", csv_tokens(text))
         .withColumn("_fields", F.transform(tokens, csv_text))
-        .withColumn(source, record)
+        .withColumns(records)
         .withColumn("verdict", verdict)
-        .withColumn(source, F.when(F.col("verdict") == "loaded", F.col(source)))
-        .select(*lines.columns, "verdict", source)
+        .select(*lines.columns, "verdict", *loaded)
     )
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
-    """``parse_lines`` for lines of any source. Those of no known one are ``unknown_source``."""
-    source_name = F.col("source_name")
-    known = [parse_lines(lines.where(source_name == source), source) for source in RECORD_TIMES]
-    unknown = lines.where(~source_name.isin(*RECORD_TIMES))
-    return union_all([*known, unknown.withColumn("verdict", F.lit("unknown_source"))])
-
-
 def loaded_records(judged: DataFrame, source: str) -> DataFrame:
     """The typed rows of one source's loaded lines."""
     return judged.where(f"verdict = 'loaded' AND source_name = '{source}'").select(f"{source}.*")
@@ -81,6 +79,9 @@ def rejected_lines(judged: DataFrame) -> DataFrame:
 def load_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Load the files that have not been loaded before, and account for every line so far.
 
+    A file is known by its name and content together, so a changed file under an old
+    name is loaded as a new one. Records of erased customers get the verdict erased.
+
     Lines are parsed once, into a table of receipts. The typed tables, the
     quarantine and the list of loaded files are filled from those, and each
     remembers how far it has come, so a load that was stopped is completed by the
@@ -89,11 +90,15 @@ def load_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """
     receipts = warehouse.table(LANDING, RECEIPTS)
     _distribute(warehouse, receipts)
-    loaded_files = warehouse.table(LANDING, LOADED_FILES)
-    if loaded_files.exists():
-        lines = join_spread(lines, loaded_files.read().select(*_FILE), _FILE, "left_anti")
-    unparsed_text = F.expr("IF(verdict = 'loaded', NULL, line_text)")
-    receipts.append(judge_lines(lines).withColumn("line_text", unparsed_text))
+    if "line_id" not in lines.columns:
+        lines = lines.withColumn("line_id", F.lit(None).cast("bigint"))
+    new_lines = _of_new_files(lines, warehouse.table(LANDING, LOADED_FILES))
+    number, unparsed_text = last_load(receipts) + 1, "IF(verdict = 'loaded', NULL, line_text)"
+    judged = judge_lines(new_lines).withColumns(
+        {"line_text": F.expr(unparsed_text), "load_number": F.lit(number)}
+    )
+    marked = Blocklist(warehouse).mark(judged, receipt_ids())
+    receipts.append(blank_erased(marked), {"last_load": number})
     _distribute(warehouse, receipts)
 
     summary = {
@@ -105,6 +110,33 @@ def load_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     return receipts.read().withColumns(summary).drop("line_text", *RECORD_TIMES)
 
 
+def last_load(table: Table) -> int:
+    """The number of the last load that a table takes account of; 0 before the first."""
+    return table.current().notes.get("last_load", 0)
+
+
+def receipt_ids() -> list[Column]:
+    """The customer ids that the record of a receipt may stand for."""
+    trimmed, padded = possible_ids(F.col("consent_registry.customer_id"), "consent_registry")
+    given = _of_any_source(lambda source: f"{source}.customer_id")
+    return [F.coalesce(trimmed, given), F.coalesce(padded, given)]
+
+
+def blank_erased(marked: DataFrame) -> DataFrame:
+    """Receipts without the records marked ``is_erased``. Their lines stay accounted for."""
+    blanked = {source: F.expr(f"IF(is_erased, NULL, {source})") for source in RECORD_TIMES}
+    verdict = F.expr("IF(is_erased, 'erased', verdict)")
+    return marked.withColumns({**blanked, "verdict": verdict}).drop("is_erased")
+
+
+def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbered lines of all files under ``<folder>/<source>``, for any source."""
+    sources = [name for name in Folder(spark, folder).names() if not name.startswith(("_", "."))]
+    if not sources:
+        raise FileNotFoundError(f"{folder} has no folder of delivered files")
+    return union_all(read_lines(spark, f"{folder}/{source}", source) for source in sources)
+
+
 def read_lines(spark: SparkSession, folder: str, source: str) -> DataFrame:
     """The numbered lines of all files under ``folder``, which are for ``source``."""
     return number_lines(locate_lines(spark.read.options(**TEXT_OPTIONS).text(folder), source))
@@ -135,16 +167,27 @@ def number_lines(located: DataFrame) -> DataFrame:
     )
 
 
+def _of_new_files(lines: DataFrame, loaded_files: Table) -> DataFrame:
+    """The lines of the files that are not listed yet, with their file's ``digest``."""
+    digest = F.sum(F.xxhash64("line_no", "line_text").cast("decimal(28)")).alias("digest")
+    files = lines.groupBy(*_FILE).agg(digest, F.count("*").alias("count"))
+    if loaded_files.exists():
+        files = files.join(loaded_files.read(), [*_FILE, "digest"], "left_anti")
+    files = materialize(files)
+    return join_spread(lines, files.drop("count"), _FILE, sizes=files)
+
+
 def _distribute(warehouse: Warehouse, receipts: Table) -> None:
     """Bring every table that is filled from the receipts up to date with them."""
-    parts = receipts.current().parts
+    newest = last_load(receipts)
 
     def catch_up(name: str) -> None:
         table = warehouse.table(LANDING, name)
-        if unseen := parts[table.current().notes.get("receipt_parts", 0) :]:
-            table.append(_share_of(name, receipts.read(unseen)), {"receipt_parts": len(parts)})
+        if last_load(table) < newest:
+            unseen = receipts.read().where(F.col("load_number") > last_load(table))
+            table.append(_share_of(name, unseen), {"last_load": newest})
 
-    if parts:
+    if newest:
         side_by_side(warehouse.spark, catch_up, [*RECORD_TIMES, QUARANTINE, LOADED_FILES])
 
 
@@ -152,7 +195,7 @@ def _share_of(table_name: str, judged: DataFrame) -> DataFrame:
     if table_name == QUARANTINE:
         return rejected_lines(judged)
     if table_name == LOADED_FILES:
-        return judged.groupBy(*_FILE).agg(
+        return judged.groupBy(*_FILE, "digest").agg(
             F.expr("count(*) AS line_count"), F.expr("count_if(verdict = 'loaded') AS loaded_count")
         )
     return loaded_records(judged, table_name)

@@ -11,20 +11,24 @@ A table has one writer at a time. Nothing is ever overwritten or removed;
 """
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import lru_cache
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from segmentry.session import cached
 from segmentry.sources.folders import Folder
 
 Notes = Mapping[str, Any]
 
 _VERSIONS = "_versions"
 
+# So many added parts of one tier are merged into one of the next. A table thus has a
+# logarithmic number of parts, and a row is rewritten a logarithmic number of times.
+PARTS_PER_TIER = 8
+
 
 @dataclass(frozen=True)
 class Version:
@@ -77,8 +81,7 @@ class Table:
         self.commit(base, [self.write_part(rows, partition_by)], rows.schema, notes)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        base = self.current()
-        self.commit(base, [*base.parts, self.write_part(rows)], rows.schema, notes)
+        self._add(self.current(), rows, notes)
 
     def note(self, **notes: Any) -> None:
         """Change notes and leave the rows as they are."""
@@ -97,14 +100,14 @@ class Table:
         """Write rows to a new subfolder, which no reader sees before it is committed."""
         part = f"{prefix}_{uuid.uuid4().hex}"
         writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
-        self._format(writer).save(f"{self.folder.path}/{part}")
+        writer.parquet(f"{self.folder.path}/{part}")
         return part
 
     def read_parts(self, parts: Sequence[str], schema: StructType | str) -> DataFrame:
         if not parts:
             return self.folder.spark.createDataFrame([], schema)
-        reader = self._format(self.folder.spark.read.schema(schema))
-        return reader.load([f"{self.folder.path}/{part}" for part in parts])
+        reader = self.folder.spark.read.schema(schema)
+        return reader.parquet(*(f"{self.folder.path}/{part}" for part in parts))
 
     def commit(
         self, base: Version, parts: Sequence[str], schema: StructType | None, notes: Notes | None
@@ -119,52 +122,57 @@ class Table:
         self.folder.child(_VERSIONS).write_json(f"{version.number:010d}.json", asdict(version))
         self._known = version
 
-    def _format(self, io: DataFrameReader | DataFrameWriter):
-        return io.format("parquet")
+    def _add(
+        self, base: Version, rows: DataFrame, notes: Notes | None, touched: Collection[str] = ()
+    ) -> None:
+        """Write ``rows`` as one part with the ``touched`` ones and those of every full tier."""
+        folders, tier, full = {part.split("/")[0] for part in base.parts}, 0, ()
+        while sum(name.startswith(f"rows_{tier}_") for name in folders) >= PARTS_PER_TIER - 1:
+            tier, full = tier + 1, (*full, f"rows_{tier}_")
+        kept = [part for part in base.parts if part not in touched and not part.startswith(full)]
+        if absorbed := sorted(set(base.parts) - set(kept)):
+            rows = self._combine(self.read(absorbed), rows)
+        self.commit(base, [*kept, self.write_part(rows, (), f"rows_{tier}")], rows.schema, notes)
+
+    def _combine(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return stored.unionByName(rows)
 
 
 class RunningTable(Table):
-    """A table of summaries that is kept current without being rewritten each time.
+    """A table with one row per key, kept current by rewriting only the files that change.
 
-    ``fold`` reduces rows to one per key and must accept its own output, as sums,
-    minima and "latest wins" do. New rows are folded together with the newest
-    parts only while those are small; larger parts stay as they are and are
-    folded in on reading. A row is thus rewritten a logarithmic number of times.
+    ``fold`` reduces rows to one per value of ``keys``, null included, and must accept its
+    own output, as sums, minima and "latest wins" do. The table's parts are single files.
     """
 
-    # A part of up to this size is cheaper to rewrite than to keep apart.
-    small_bytes = 16 << 20
-
-    def __init__(self, folder: Folder, fold: Callable[[DataFrame], DataFrame]):
+    def __init__(self, folder: Folder, keys: Sequence[str], fold: Callable[[DataFrame], DataFrame]):
         super().__init__(folder)
-        self.fold = fold
-        self._size_of = lru_cache(folder.size_of)
+        self.keys, self.fold = keys, fold
 
-    def add(self, rows: DataFrame, notes: Notes | None = None) -> None:
+    def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
+        """Fold ``rows`` in. Of the files that hold none of their keys, only the keys are read."""
         base = self.current()
-        kept, absorbed_bytes = list(base.parts), 0
-        sizes = [self._size_of(part) for part in kept]
-        while sizes and self._is_due(sizes, absorbed_bytes):
-            absorbed_bytes += sizes.pop()
-            kept.pop()
-        if absorbed := base.parts[len(kept) :]:
-            rows = super().read(absorbed).unionByName(rows)
-        folded = self.fold(rows)
-        self.commit(base, [*kept, self.write_part(folded)], folded.schema, notes)
+        with cached(self.fold(rows)) as folded:
+            self._add(base, folded, notes, self._files_with(folded) if base.parts else ())
 
-    def read(self, parts: Sequence[str] | None = None) -> DataFrame:
-        parts = self.current().parts if parts is None else parts
-        rows = super().read(parts)
-        return self.fold(rows) if len(parts) > 1 else rows
-
-    def read_unfolded(self) -> DataFrame:
-        """The stored rows, a key possibly on several, for readers that aggregate anyway."""
-        return super().read()
-
-    def _is_due(self, sizes: Sequence[int], absorbed_bytes: int) -> bool:
-        """Whether the newest part is small, or no longer much smaller than a neighbour."""
-        has_caught_up = not absorbed_bytes and len(sizes) > 1 and sizes[-2] <= 2 * sizes[-1]
-        return has_caught_up or sizes[-1] <= max(self.small_bytes, 2 * absorbed_bytes)
+    def commit(
+        self, base: Version, parts: Sequence[str], schema: StructType | None, notes: Notes | None
+    ) -> None:
+        files = [part for part in parts if "/" in part]
+        for part in set(parts) - set(files):
+            names = self.folder.child(part).names()
+            files += [f"{part}/{name}" for name in names if name.endswith(".parquet")]
+        super().commit(base, files, schema, notes)
+
+    def _combine(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return self.fold(stored.unionByName(rows))
+
+    def _files_with(self, rows: DataFrame) -> set[str]:
+        stored = self.read().select(*self.keys, "_metadata.file_name")
+        same_key = [stored[key].eqNullSafe(rows[key]) for key in self.keys]
+        holders = stored.join(rows, same_key, "left_semi").select("file_name").distinct()
+        names = {name for (name,) in holders.collect()}
+        return {part for part in self.current().parts if part.split("/")[1] in names}
 
 
 def _record_name(number: int) -> str:

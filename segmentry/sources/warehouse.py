@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from segmentry.functions.text import quoted
+from segmentry.schemas import LOG_MONTH
 from segmentry.session import scratch_folder, side_by_side
 from segmentry.sources.folders import Folder
 from segmentry.sources.tables import Notes, Table, Version
@@ -21,6 +22,9 @@ QUALITY = "quality"
 REPORTING = "reporting"
 MODELS = "models"
 STREAMS = "streams"
+PRIVACY = "privacy"
+
+_OWN_VIEW = "The current version of a segmentry table"
 
 
 class Warehouse:
@@ -28,6 +32,7 @@ class Warehouse:
 
     Tables written through ``replace`` are also entered in Spark's catalog as
     ``<namespace>_<layer>.<name>``, where SQL users and the shared views find them.
+    A table that has a ``log_month`` is partitioned by it.
     """
 
     def __init__(self, spark: SparkSession, root: str, namespace: str = "segmentry"):
@@ -68,15 +73,18 @@ class Warehouse:
     ) -> None:
         """Replace several tables, given by layer and name. None changes unless all were written."""
         bases = {place: self.table(*place).current() for place in contents}
-        parts = side_by_side(
-            self.spark, lambda place: self.table(*place).write_part(contents[place]), contents
-        )
+
+        def write(place: tuple[str, str]) -> str:
+            rows = contents[place]
+            return self.table(*place).write_part(rows, [c for c in rows.columns if c == LOG_MONTH])
+
+        parts = side_by_side(self.spark, write, contents)
         for (place, rows), part in zip(contents.items(), parts, strict=True):
             self._publish(*place, bases[place], part, rows.schema, notes)
 
     def publish_view(self, view: str, layer: str, name: str) -> None:
         """Create or replace a shared view that shows whatever a stored table holds."""
-        self._point_catalog_at(self.table(layer, name), layer, name)
+        self.enter_in_catalog(layer, name)
         with self._catalog_lock:
             self._create_database(SHARED)
             self.spark.sql(
@@ -84,17 +92,45 @@ class Warehouse:
                 f" AS SELECT * FROM {self.catalog_name(layer, name)}"
             )
 
+    def enter_in_catalog(self, layer: str, name: str) -> None:
+        """Enter the current version as an external table of its own, behind a view.
+
+        Sessions remember a table's files but resolve a view on every query, so all of
+        them see the change at once. The version before stays for queries under way.
+        """
+        table = self.table(layer, name)
+        if not table.exists():
+            raise FileNotFoundError(f"{layer}.{name} has not been built")
+        version, entry = table.current(), self.catalog_name(layer, name)
+        (part,) = version.parts
+        by_month = LOG_MONTH in StructType.fromJson(version.schema).names
+        catalog, sql = self.spark.catalog, self.spark.sql
+        with self._catalog_lock:
+            if catalog.tableExists(entry) and catalog.getTable(entry).description != _OWN_VIEW:
+                raise ValueError(f"{entry} belongs to someone else; choose another namespace")
+            self._create_database(layer)
+        sql(
+            f"CREATE TABLE IF NOT EXISTS {entry}_{part} ({_columns(version.schema)}) USING parquet"
+            + (f" PARTITIONED BY ({LOG_MONTH})" if by_month else "")
+            + f" LOCATION {quoted(f'{table.folder.path}/{part}')}"
+        )
+        if by_month:
+            catalog.recoverPartitions(f"{entry}_{part}")
+        sql(f"CREATE OR REPLACE VIEW {entry} COMMENT '{_OWN_VIEW}' AS TABLE {entry}_{part}")
+        for outdated in table.version(version.number - 2).parts if version.number > 2 else ():
+            sql(f"DROP TABLE IF EXISTS {entry}_{outdated}")
+
     def catalog_name(self, layer: str, name: str) -> str:
         return f"{self.namespace}_{layer}.{name}"
 
     def superseded(self) -> list[str]:
         """Folders that no table reads any more, for a retention job to clear."""
-        return [
-            path
-            for layer in self.root.names()
-            for name in self.root.child(layer).names()
-            for path in self.table(layer, name).superseded()
-        ]
+        return [path for place in self.places() for path in self.table(*place).superseded()]
+
+    def places(self) -> list[tuple[str, str]]:
+        """The layer and name of everything stored."""
+        layers = self.root.names()
+        return [(layer, name) for layer in layers for name in self.root.child(layer).names()]
 
     def _publish(
         self,
@@ -105,31 +141,8 @@ class Warehouse:
         schema: StructType,
         notes: Notes | None,
     ) -> None:
-        table = self.table(layer, name)
-        table.commit(base, [part], schema, notes)
-        reshaped = base.schema is not None and _columns(base.schema) != _columns(schema.jsonValue())
-        self._point_catalog_at(table, layer, name, reshaped)
-
-    def _point_catalog_at(
-        self, table: Table, layer: str, name: str, reshaped: bool = False
-    ) -> None:
-        """Enter the current version as an external table, which never owns its files."""
-        if not table.exists():
-            raise FileNotFoundError(f"{layer}.{name} has not been built")
-        version, entry = table.current(), self.catalog_name(layer, name)
-        (part,) = version.parts
-        location = quoted(f"{table.folder.path}/{part}")
-        with self._catalog_lock:
-            if self.spark.catalog.tableExists(entry):
-                if self.spark.catalog.getTable(entry).tableType != "EXTERNAL":
-                    raise ValueError(f"{entry} belongs to someone else; choose another namespace")
-                if not reshaped:
-                    self.spark.sql(f"ALTER TABLE {entry} SET LOCATION {location}")
-                    return
-                self.spark.sql(f"DROP TABLE {entry}")
-            self._create_database(layer)
-            columns = _columns(version.schema)
-            self.spark.sql(f"CREATE TABLE {entry} ({columns}) USING parquet LOCATION {location}")
+        self.table(layer, name).commit(base, [part], schema, notes)
+        self.enter_in_catalog(layer, name)
 
     def _create_database(self, layer: str) -> None:
         location = quoted(f"{self.root.path}/{layer}")

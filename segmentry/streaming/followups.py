@@ -1,11 +1,12 @@
 """Follow-up triggers for messages that were delivered but not opened in time."""
 
-import logging
-from datetime import datetime, timedelta
+from collections.abc import Sequence
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from segmentry.functions.timestamps import Moment, timestamp, to_moment
 from segmentry.operators.frames import literal_rows
@@ -16,11 +17,12 @@ from segmentry.operators.messages import (
     delivery_outcomes,
 )
 from segmentry.operators.staging import stage_interactions
-from segmentry.sources.tables import RunningTable, Table
+from segmentry.session import cached
+from segmentry.sources.folders import Folder
+from segmentry.sources.tables import Table
 from segmentry.sources.warehouse import Warehouse
-from segmentry.streaming.base import LATENESS_DAYS, StreamJob, write_once
-
-log = logging.getLogger(__name__)
+from segmentry.streaming.base import write_once
+from segmentry.streaming.timeliness import IN_THE_FUTURE, TOO_LATE, ClosingJob, Timeliness
 
 _RESPONSE_TIME = timedelta(hours=RESPONSE_HOURS)
 _TRIGGER_COLUMNS = {
@@ -30,7 +32,28 @@ _TRIGGER_COLUMNS = {
 }
 
 
-class UnopenedDeliveries(StreamJob):
+class _Backlog(Table):
+    """Waiting rows in a folder per date, seen from ``first`` to ``last``.
+
+    Only those dates are read, so earlier ones drop out when parts are merged.
+    """
+
+    def __init__(self, folder: Folder, first: date, last: date):
+        super().__init__(folder)
+        self._first, self._last = f"day={first}", f"day={last}"
+
+    def write_part(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), prefix: str = "rows"
+    ) -> str:
+        return super().write_part(rows.withColumn("day", F.to_date("ts")), ["day"], prefix)
+
+    def read_parts(self, parts: Sequence[str], schema: StructType | str) -> DataFrame:
+        days = [(part, day) for part in parts for day in self.folder.child(part).names()]
+        seen = [f"{part}/{day}" for part, day in days if self._first <= day <= self._last]
+        return super().read_parts(seen, schema)
+
+
+class UnopenedDeliveries(ClosingJob):
     """One trigger per delivery that no open follows within 72 hours.
 
     A stream-stream join would pair each delivery of a busy account with each of
@@ -42,17 +65,19 @@ class UnopenedDeliveries(StreamJob):
     name = "unopened_deliveries"
 
     def __init__(
-        self, warehouse: Warehouse, until: Moment | None = None, interval: str | None = None
+        self,
+        warehouse: Warehouse,
+        until: Moment | None = None,
+        interval: str | None = None,
+        limits: Timeliness = Timeliness(),
     ):
-        super().__init__(warehouse, interval)
+        super().__init__(warehouse, interval, limits)
         self.until = datetime.max if until is None else to_moment(until)
-        self.triggers = Table(self._folder())
-        self._waiting = RunningTable(self._folder("_waiting"), self._still_needed)
 
     @property
     def settled_through(self) -> datetime | None:
         """The due time up to which all deliveries have been judged."""
-        settled = self.triggers.current().notes.get("settled_through")
+        settled = self.table.current().notes.get("settled_through")
         return settled and to_moment(settled)
 
     def start(self, interactions: DataFrame) -> StreamingQuery:
@@ -65,35 +90,40 @@ class UnopenedDeliveries(StreamJob):
         The running job does this by itself; call it between runs when the feed has ended.
         """
         since, through = self.settled_through, min(to_moment(through), self.until)
-        if not self._waiting.exists() or (since and through <= since):
+        if not self._waiting().exists() or (since and through <= since):
             return
         ts, limit = F.col("ts"), timestamp(through)
-        waiting = self._waiting.read_unfolded().where(self._is_unsettled() & (ts <= limit))
+        waiting = self._waiting(through.date()).read().where(self._is_unsettled() & (ts <= limit))
         unopened = (
             delivery_outcomes(waiting)
             .where("NOT opened")
             .select(*MESSAGE_KEYS, ts.alias("delivered_ts"), (ts + _RESPONSE_TIME).alias("due_ts"))
             .where(F.col("due_ts") <= limit)
         )
-        self.triggers.append(unopened, {"settled_through": through.isoformat()})
+        self.table.append(unopened, {"settled_through": through.isoformat()})
 
     def read(self) -> DataFrame:
-        if not self.triggers.exists():
+        if not self.table.exists():
             return literal_rows(self.spark, [], _TRIGGER_COLUMNS)
-        return self.triggers.read()
+        return self.table.read()
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
-        newest, too_late = batch.agg(F.max("ts"), F.count_if(~self._is_unsettled())).first()
-        if write_once(self._waiting, batch, batch_id) and too_late:
-            log.warning("%d rows of batch %d came after their time was settled", too_late, batch_id)
+        is_future = self.limits.is_in_the_future(F.col("ts"))
+        reason = F.when(is_future, IN_THE_FUTURE).when(~self._is_unsettled(), TOO_LATE)
+        with cached(batch.withColumn("reason", reason)) as judged:
+            timely = judged.where("reason IS NULL").drop("reason")
+            write_once(self.set_aside, judged.where("reason IS NOT NULL"), batch_id)
+            write_once(self._waiting(), timely, batch_id)
+            newest = timely.agg(F.max("ts")).first()[0]
         if newest:
-            self.settle(newest - timedelta(days=LATENESS_DAYS, microseconds=1))
+            self.settle(newest - timedelta(days=self.limits.lateness_days, microseconds=1))
+
+    def _waiting(self, last: date = date.max) -> _Backlog:
+        since = self.settled_through
+        first = (since - _RESPONSE_TIME).date() if since else date.min
+        return _Backlog(self._folder("_waiting"), first, last)
 
     def _is_unsettled(self) -> Column:
         """True for deliveries that have not been judged, and the opens that could answer them."""
         since = self.settled_through
         return F.col("ts") > timestamp(since - _RESPONSE_TIME) if since else F.lit(True)
-
-    def _still_needed(self, steps: DataFrame) -> DataFrame:
-        """Settled rows drop out whenever their part is rewritten; copies go when judged."""
-        return steps.where(self._is_unsettled())

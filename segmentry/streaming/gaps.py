@@ -1,40 +1,69 @@
 """Stream jobs that watch for gaps in a customer's activity: visits and dormancy.
 
 Both are session windows behind a watermark, so the state holds only what is
-still open. Results are exact as long as no row is more than ``LATENESS_DAYS``
-older than one in an earlier batch; Spark reports later ones as dropped.
+still open. Results are exact as long as no row is later than ``Timeliness``
+allows. A later one is still counted if a session of its own would be open, though
+it cannot join one that has closed; otherwise it is set aside.
 """
 
-from datetime import date
+from abc import abstractmethod
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from segmentry.functions.timestamps import Moment, to_midnight, watermark_time
-from segmentry.operators.activity import event_activity
-from segmentry.operators.frames import union_all
+from segmentry.operators.frames import literal_rows, union_all
 from segmentry.operators.segments import Thresholds
 from segmentry.operators.staging import stage_events
-from segmentry.session import setting
+from segmentry.session import cached, setting
 from segmentry.sources.warehouse import Warehouse
-from segmentry.streaming.base import LATENESS_DAYS, StreamJob
+from segmentry.streaming.base import write_once
+from segmentry.streaming.timeliness import IN_THE_FUTURE, TOO_LATE, ClosingJob, Timeliness
 
 # Merges each partition's events into sessions before the shuffle, which shrinks a busy account.
 _MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
+# Without this, the watermark that closes sessions is also the one that turns rows away.
+_LAGGING_WATERMARK = "spark.sql.streaming.statefulOperator.allowMultiple"
 
-class GapJob(StreamJob):
-    """A job that appends each session window once to a Parquet table, when it has closed.
+
+class GapJob(ClosingJob):
+    """A job that appends each session window once to a table, when it has closed.
 
     Time moves on with anyone's events, or with a declaration that no more are to come.
     If the feed limits its files per batch, let the job catch up before declaring that.
+
+    Attributes:
+        time: the SQL for an event's place in time, given its ``ts``.
+        gap: how long a session lasts beyond its last event.
+        grace: how much longer than the allowed lateness a session is kept open.
     """
 
-    columns: str
+    columns: dict[str, str]
+    time: str
+    gap: timedelta
+    grace: timedelta
+
+    def start(self, events: DataFrame) -> StreamingQuery:
+        timed = self._timed(events)
+        sessions = (
+            timed.where("time IS NOT NULL")
+            .withWatermark("time", _interval(self._delay))
+            .groupBy("customer_id", F.session_window("time", _interval(self.gap)))
+        )
+        closed = self._summarise(sessions).select(F.struct(*self.columns).alias("closed"))
+        with (
+            setting(self.spark, _MERGE_BEFORE_SHUFFLE, "true"),
+            setting(self.spark, _LAGGING_WATERMARK, "false"),
+        ):
+            return self._launch_batches(union_all([timed, closed]), self._take)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.columns).parquet(self._folder().path)
+        if not self.table.exists():
+            return literal_rows(self.spark, [], self.columns)
+        return self.table.read()
 
     def declare_complete(self, through: Moment) -> None:
         """Promise that every event up to the end of a date has landed.
@@ -52,8 +81,16 @@ class GapJob(StreamJob):
         if not declarations.has(name):
             declarations.write_json(name, {"through": str(through), "extra_days": extra_days})
 
-    def _sessions(self, events: DataFrame, time: Column, gap: str, delay: str) -> GroupedData:
-        """Event activity grouped by customer and session of ``time``.
+    @property
+    def _delay(self) -> timedelta:
+        return timedelta(days=self.limits.lateness_days) + self.grace
+
+    @abstractmethod
+    def _summarise(self, sessions: GroupedData) -> DataFrame:
+        """The job's ``columns`` for the sessions that it reports."""
+
+    def _timed(self, events: DataFrame) -> DataFrame:
+        """Events with the ``time`` that the watermark sees, which is null for those in the future.
 
         A declaration enters as a row without a customer or ``ts``, far enough
         ahead to pull the watermark to the end of its date.
@@ -62,42 +99,53 @@ class GapJob(StreamJob):
             self._folder("_declarations").create().path
         )
         ticks = declared.selectExpr(
-            f"(through + extra_days + {LATENESS_DAYS + 1})::timestamp_ntz AS time"
+            f"(through + extra_days + {self.limits.lateness_days + 1})::timestamp_ntz AS time"
         )
-        return (
-            union_all([event_activity(stage_events(events)).withColumn("time", time), ticks])
-            .withColumn("time", watermark_time(F.col("time")))
-            .withWatermark("time", delay)
-            .groupBy("customer_id", F.session_window("time", gap))
+        is_credible = ~self.limits.is_in_the_future(F.col("ts"))
+        dated = (
+            stage_events(events)
+            .selectExpr("event_id", "customer_id", "event_type", "event_ts AS ts")
+            .where("customer_id IS NOT NULL AND ts IS NOT NULL")
+            .withColumn("time", F.when(is_credible, F.expr(self.time)))
         )
+        return union_all([dated, ticks]).withColumn("time", watermark_time(F.col("time")))
 
-    def _launch_sessions(self, sessions: DataFrame) -> StreamingQuery:
-        writer = sessions.drop("session_window").writeStream.format("parquet")
-        with setting(self.spark, _MERGE_BEFORE_SHUFFLE, "true"):
-            return self._launch(writer.option("path", self._folder().path))
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
+        """Store a batch's closed sessions, and those of its events that no session took."""
+        newest = self.set_aside.current().notes.get("newest_millis", 0)
+        is_late = F.col("time") + self.gap <= F.timestamp_millis(F.lit(newest)) - self._delay
+        reason = F.when(F.isnull("time"), IN_THE_FUTURE).when(is_late, TOO_LATE)
+        with cached(batch):
+            write_once(self.table, batch.where("closed IS NOT NULL").select("closed.*"), batch_id)
+            aside = batch.withColumn("reason", reason).dropna(subset=["ts", "reason"])
+            newest = max(newest, batch.agg(F.max(F.unix_millis("time"))).first()[0] or 0)
+            notes = {"newest_millis": newest}
+            write_once(self.set_aside, aside.drop("time", "closed"), batch_id, notes)
 
 
 class Visits(GapJob):
     """Each customer's events grouped into visits, which end after 30 idle minutes."""
 
     name = "visits"
-    columns = (
-        "customer_id string, session_start timestamp_ntz, session_end timestamp_ntz,"
-        " event_count bigint, login_count bigint"
-    )
-
-    IDLE_GAP = "30 minutes"
-
-    def start(self, events: DataFrame) -> StreamingQuery:
-        # The extra second keeps a visit open for an event that is exactly as late as allowed.
-        delay = f"{LATENESS_DAYS} days 1 second"
-        visits = self._sessions(events, F.col("ts"), self.IDLE_GAP, delay).agg(
+    columns = {
+        "customer_id": "string",
+        "session_start": "timestamp_ntz",
+        "session_end": "timestamp_ntz",
+        "event_count": "bigint",
+        "login_count": "bigint",
+    }
+    time = "ts"
+    gap = timedelta(minutes=30)
+    # This keeps a visit open for an event that is exactly as late as allowed.
+    grace = timedelta(seconds=1)
+
+    def _summarise(self, sessions: GroupedData) -> DataFrame:
+        return sessions.agg(
             F.expr("min(ts) AS session_start"),
             F.expr("max(ts) AS session_end"),
             F.expr("count(ts) AS event_count"),
-            F.expr("sum(logins) AS login_count"),
-        )
-        return self._launch_sessions(visits.where("event_count > 0"))
+            F.expr("count_if(event_type = 'login') AS login_count"),
+        ).where("event_count > 0")
 
 
 class DormancyAlerts(GapJob):
@@ -108,7 +156,10 @@ class DormancyAlerts(GapJob):
     """
 
     name = "dormancy_alerts"
-    columns = "customer_id string, last_active_date date, dormant_on date"
+    columns = {"customer_id": "string", "last_active_date": "date", "dormant_on": "date"}
+    time = "to_date(ts)::timestamp_ntz"
+    # A date is complete once the newest one is a whole day past the allowed lateness.
+    grace = timedelta(days=1)
 
     def __init__(
         self,
@@ -116,21 +167,20 @@ class DormancyAlerts(GapJob):
         until: Moment | None = None,
         quiet_days: int = Thresholds.dormant_from_days,
         interval: str | None = None,
+        limits: Timeliness = Timeliness(),
     ):
-        super().__init__(warehouse, interval)
+        super().__init__(warehouse, interval, limits)
         self.until = until and to_midnight(until).date()
-        self.quiet_days = quiet_days
+        self.gap = timedelta(days=quiet_days)
 
-    def start(self, events: DataFrame) -> StreamingQuery:
-        # A date is complete once the newest one is a whole day past the allowed lateness.
-        delay = f"{LATENESS_DAYS + 1} days"
-        midnight = F.to_date("ts").cast("timestamp_ntz")
+    def _summarise(self, sessions: GroupedData) -> DataFrame:
         alerts = (
-            self._sessions(events, midnight, f"{24 * self.quiet_days} hours", delay)
-            .agg(F.expr("to_date(max(ts)) AS last_active_date"))
+            sessions.agg(F.expr("to_date(max(ts)) AS last_active_date"))
             .where("last_active_date IS NOT NULL")
-            .withColumn("dormant_on", F.date_add("last_active_date", self.quiet_days))
+            .withColumn("dormant_on", F.date_add("last_active_date", self.gap.days))
         )
-        if self.until:
-            alerts = alerts.where(F.col("dormant_on") <= self.until)
-        return self._launch_sessions(alerts)
+        return alerts.where(F.col("dormant_on") <= self.until) if self.until else alerts
+
+
+def _interval(span: timedelta) -> str:
+    return f"{span.total_seconds():.0f} seconds"

@@ -7,10 +7,10 @@ from segmentry.operators.staging import stage_events
 from segmentry.session import cached
 from segmentry.sources.landing import (
     TEXT_OPTIONS,
+    judge_lines,
     loaded_records,
     locate_lines,
     number_lines,
-    parse_lines,
     rejected_lines,
 )
 from segmentry.sources.tables import Table
@@ -45,6 +45,6 @@ class LandedEvents(StreamJob):
         return self.table.read()
 
     def _take(self, lines: DataFrame, batch_id: int) -> None:
-        with cached(parse_lines(number_lines(lines), _SOURCE)) as judged:
+        with cached(judge_lines(number_lines(lines), [_SOURCE])) as judged:
             write_once(self.table, stage_events(loaded_records(judged, _SOURCE)), batch_id)
             write_once(self.quarantine, rejected_lines(judged), batch_id)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from segmentry.functions.timestamps import Moment
-from segmentry.sources.csv_files import raw_tables
+from segmentry.sources.raw import raw_tables
 from segmentry.sources.warehouse import Warehouse
 from segmentry.streaming.base import read_feed
 from segmentry.streaming.followups import UnopenedDeliveries
@@ -12,6 +12,7 @@ from segmentry.streaming.gaps import DormancyAlerts, Visits
 from segmentry.streaming.landing import LandedEvents
 from segmentry.streaming.mart import SegmentsMart
 from segmentry.streaming.summaries import ConsentState, EventDedup, HourlyFunnel, QualityMonitor
+from segmentry.streaming.timeliness import Timeliness
 
 STREAM_JOBS = tuple(
     job.name
@@ -37,6 +38,7 @@ def start_stream_job(
     feeds: str,
     interval: str | None = None,
     as_of: Moment | None = None,
+    limits: Timeliness = Timeliness(),
 ) -> StreamingQuery:
     """Start a job on the files in ``<feeds>/<source>``: CSV for landed events, otherwise Parquet.
 
@@ -60,7 +62,8 @@ def start_stream_job(
         case HourlyFunnel.name:
             return HourlyFunnel(warehouse, interval).start(feed(_INTERACTIONS))
         case UnopenedDeliveries.name:
-            return UnopenedDeliveries(warehouse, interval=interval).start(feed(_INTERACTIONS))
+            followups = UnopenedDeliveries(warehouse, interval=interval, limits=limits)
+            return followups.start(feed(_INTERACTIONS))
         case ConsentState.name:
             state = ConsentState(warehouse, interval)
             return state.start(feed("consent_registry"), static.purposes)
@@ -68,7 +71,7 @@ def start_stream_job(
             monitor = QualityMonitor(warehouse, interval)
             return monitor.start(feed(_EVENTS), feed(_INTERACTIONS), static.customers)
         case Visits.name:
-            return Visits(warehouse, interval).start(feed(_EVENTS))
+            return Visits(warehouse, interval, limits).start(feed(_EVENTS))
         case DormancyAlerts.name:
-            return DormancyAlerts(warehouse, interval=interval).start(feed(_EVENTS))
+            return DormancyAlerts(warehouse, interval=interval, limits=limits).start(feed(_EVENTS))
     raise ValueError(f"unknown stream job {name!r}; choose from {STREAM_JOBS}")

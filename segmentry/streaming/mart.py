@@ -30,36 +30,44 @@ class SegmentsMart(StreamJob):
     def __init__(self, warehouse: Warehouse, as_of: Moment, interval: str | None = None):
         super().__init__(warehouse, interval)
         self.as_of = to_midnight(as_of)
-        self.table = RunningTable(self._folder(), _latest_rows)
+        self.table = RunningTable(self._folder(), ["customer_id"], _latest_rows)
+        self._metrics = RunningTable(self._folder("_metrics"), ["customer_id"], _latest_rows)
         self._eligible = Table(self._folder("_eligible"))
 
     def start(self, events: DataFrame, interactions: DataFrame, static: Extract) -> StreamingQuery:
-        """Follow both logs. The raw ``static`` sources are read at the first start only."""
-        logged = activity(stage_events(events), stage_interactions(interactions))
-        if not self.table.exists():
-            self._open(static, no_activity=literal_rows(self.spark, [], dict(logged.dtypes)))
-        if (stored := self.table.current().notes["as_of"]) != self.as_of.isoformat():
+        """Follow both logs. Who is in the mart is decided anew from ``static`` at every start."""
+        stored = self.table.current().notes.get("as_of")
+        if stored not in (None, self.as_of.isoformat()):
             raise ValueError(f"this mart's totals are as of {stored}; use another warehouse")
+        logged = activity(stage_events(events), stage_interactions(interactions))
+        self._admit(static, no_activity=literal_rows(self.spark, [], dict(logged.dtypes)))
         metrics = finish_metrics(window_totals(logged, self.as_of))
         return self._launch_batches(metrics, self._take, mode="update")
 
     def read(self) -> DataFrame:
         return self.table.read().drop("batch_id")
 
-    def _open(self, static: Extract, no_activity: DataFrame) -> None:
-        """Give every eligible customer the row of someone who has done nothing yet."""
+    def _admit(self, static: Extract, no_activity: DataFrame) -> None:
+        """Give exactly the eligible customers a row, with their metrics so far."""
         self._eligible.replace(eligible_customers(stage(static)))
         idle = metrics_from_activity(self._eligible.read(), no_activity, self.as_of)
-        self.table.replace(self._rows(idle, -1), {"as_of": self.as_of.isoformat()})
+        metrics = _of_batch(idle, -1)
+        if self._metrics.exists():
+            metrics = _latest_rows(metrics.union(self._metrics.read()))
+        self.table.replace(self._rows(metrics), {"as_of": self.as_of.isoformat()})
 
     def _take(self, changed: DataFrame, batch_id: int) -> None:
         # Caching also updates the state when a batch is offered again and nothing is written.
-        with cached(changed):
-            write_once(self.table, self._rows(changed, batch_id), batch_id)
+        with cached(_of_batch(changed, batch_id)) as metrics:
+            write_once(self._metrics, metrics, batch_id)
+            write_once(self.table, self._rows(metrics), batch_id)
+
+    def _rows(self, metrics: DataFrame) -> DataFrame:
+        return assemble_mart(self._eligible.read(), metrics, segment_rules(self.as_of), "inner")
+
 
-    def _rows(self, metrics: DataFrame, batch_id: int) -> DataFrame:
-        rows = assemble_mart(self._eligible.read(), metrics, segment_rules(self.as_of), "inner")
-        return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+def _of_batch(metrics: DataFrame, batch_id: int) -> DataFrame:
+    return metrics.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
 
 def _latest_rows(rows: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from segmentry.operators.staging import STAGERS, stage_consents, stage_events, s
 from segmentry.plans.models import staging_name
 from segmentry.quality.checks import ACCEPTED_VALUES, UNIQUE, checks_on
 from segmentry.schemas import FUNNEL_STAGES, MARKETING_PURPOSES, SOURCE_COLUMNS, TIME_COLUMNS
+from segmentry.session import materialize
 from segmentry.sources.tables import RunningTable, Table
 from segmentry.sources.warehouse import Warehouse
 from segmentry.streaming.base import StreamJob, write_once
@@ -27,9 +28,11 @@ from segmentry.streaming.base import StreamJob, write_once
 class SummaryJob(StreamJob):
     """A job that keeps one running table."""
 
+    keys: tuple[str, ...]
+
     def __init__(self, warehouse: Warehouse, interval: str | None = None):
         super().__init__(warehouse, interval)
-        self.table = RunningTable(self._folder(), self.fold)
+        self.table = RunningTable(self._folder(), self.keys, self.fold)
 
     @staticmethod
     @abstractmethod
@@ -47,6 +50,7 @@ class HourlyFunnel(SummaryJob):
     """Funnel counts per hour, campaign and channel."""
 
     name = "campaign_hourly"
+    keys = ("hour_start", "campaign_id", "channel")
 
     def start(self, interactions: DataFrame) -> StreamingQuery:
         counted = (
@@ -64,13 +68,14 @@ class HourlyFunnel(SummaryJob):
     @staticmethod
     def fold(rows: DataFrame) -> DataFrame:
         totals = [F.expr(f"sum({stage}) AS {stage}") for stage in FUNNEL_STAGES]
-        return rows.groupBy("hour_start", "campaign_id", "channel").agg(*totals)
+        return rows.groupBy(*HourlyFunnel.keys).agg(*totals)
 
 
 class ConsentState(SummaryJob):
     """Each customer's purposes and first and last grant. The lookup bounds a customer's row."""
 
     name = "consent_state"
+    keys = ("customer_id",)
 
     def start(self, consents: DataFrame, purposes: DataFrame) -> StreamingQuery:
         grants = (
@@ -115,6 +120,7 @@ class EventDedup(SummaryJob):
     """
 
     name = "unique_events"
+    keys = ("event_id",)
 
     # Which copy wins: the least in these columns, in turn, with nulls last.
     PRECEDENCE = ("event_ts", "customer_id", "event_type", "event_properties")
@@ -146,13 +152,14 @@ class QualityMonitor(SummaryJob):
     """Fault counters and the newest timestamp per log and date."""
 
     name = "quality_monitor"
+    keys = ("source_name", "log_date")
 
     COUNTERS = ("row_count", "null_ids", "null_customers", "orphans", "bad_values")
 
     def start(
         self, events: DataFrame, interactions: DataFrame, customers: DataFrame
     ) -> StreamingQuery:
-        known = customers.selectExpr("customer_id", "true AS is_known").distinct()
+        known = materialize(customers.selectExpr("customer_id", "true AS is_known").distinct())
 
         def take(batch: DataFrame, batch_id: int) -> None:
             self._take(self._count(batch, known), batch_id)
@@ -163,7 +170,7 @@ class QualityMonitor(SummaryJob):
     @staticmethod
     def fold(rows: DataFrame) -> DataFrame:
         totals = [F.expr(f"sum({counter}) AS {counter}") for counter in QualityMonitor.COUNTERS]
-        return rows.groupBy("source_name", "log_date").agg(
+        return rows.groupBy(*QualityMonitor.keys).agg(
             *totals, F.max("latest_ts").alias("latest_ts")
         )
 

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.operators.frames import literal_rows
-from segmentry.schemas import LINE_COLUMNS, MART_COLUMNS, SOURCE_COLUMNS
+from segmentry.schemas import ASSIGNMENT_COLUMNS, LINE_COLUMNS, MART_COLUMNS, PLANS, SOURCE_COLUMNS
 from segmentry.sources.extract import Extract
 
 ANCHOR = datetime(2025, 6, 30)
@@ -188,4 +188,26 @@ def write_awkward_extract(folder: Path, seed: int = 7) -> None:
         for n, source in enumerate(list(SOURCE_COLUMNS) * 120)
         for width in [len(SOURCE_COLUMNS[source]) + draw.choice([0, 0, 0, 0, 1, -1, -2])]
     ]
+    landed = {
+        "customers": [customer(n % 5 + 2, plan) for n, plan in enumerate([*PLANS, None] * 3)],
+        "product_events": [event(2, "Login", ago(-15))] * 12,
+        "consent_registry": [consent(n) for n in range(2, 9)],
+    }
+    for source, rows in landed.items():
+        texts = [",".join(str(value or "") for value in row) for row in rows]
+        first = len(lines)
+        lines += [(n, source, f"{n % 2}.csv", n % 3 + 2, t) for n, t in enumerate(texts, first)]
     write_parquet(folder / "landing_lines.parquet", LINE_COLUMNS, lines)
+
+    assignments = [
+        (
+            usually([f"CMP_{n}" for n in range(9)], [f"CMP_{n}" for n in range(9, 30)]),
+            customer_id(someone()),
+            usually(["treatment"] * 3 + ["Control"], ["preview", "control "]),
+            moment(),
+        )
+        for _ in range(400)
+    ]
+    write_parquet(
+        folder / "holdout_assignments.parquet", ASSIGNMENT_COLUMNS, with_copies(assignments)
+    )

@@ -6,16 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from segmentry.analytics.segments import high_value_sweep
-from segmentry.audiences import explorer, exports
-from segmentry.audiences.activation import holdout_arm
+from segmentry.audiences import explorer, exports, households
+from segmentry.audiences.activation import holdout_arm, send_plan
 from segmentry.audiences.explorer import AudienceFilter
 from segmentry.schemas import MART_COLUMNS, OPEN_RATE
-from tests.samples import ANCHOR, ago, bag, customer, extract, frame, mart_rows
+from segmentry.sources.folders import Folder
+from tests.samples import ANCHOR, TICK, ago, bag, customer, extract, frame, interaction, mart_rows
 
 
 def csv_rows(folder):
-    """The data rows of all CSV files in a folder, as another tool would read them."""
-    files = Path(folder.removeprefix("file:")).glob("*.csv")
+    """The data rows of all CSV files under a folder, as another tool would read them."""
+    files = Path(folder.removeprefix("file:")).rglob("*.csv")
     return [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
 
 
@@ -65,24 +66,63 @@ def test_reports_on_nobody_have_their_zeros(mart):
     assert bag(sweep.select("customer_count", "gained", "lost")) == {(0, 0, 0): 50}
 
 
+def stop_before_publishing(patch, name_start):
+    """Make the rename to a name that starts so fail, as if the process had ended there."""
+    publish = Folder.publish
+
+    def stop(folder, draft, name):
+        if name.rsplit("/", 1)[-1].startswith(name_start):
+            raise InterruptedError
+        publish(folder, draft, name)
+
+    patch.setattr(Folder, "publish", stop)
+    return pytest.raises(InterruptedError)
+
+
 def test_a_new_export_replaces_the_last_and_an_empty_one_has_its_header(mart, tmp_path):
-    first = exports.export_audience(mart, AudienceFilter(), str(tmp_path))
-    assert sorted(row["customer_id"] for row in csv_rows(first.location())) == ["a", "b"]
-    second = exports.export_audience(mart, AudienceFilter(plans=[]), str(tmp_path))
-    (file,) = Path(second.location()).glob("*.csv")
+    folder = str(tmp_path / "audience")
+    for chosen, expected in ((AudienceFilter(), "ab"), (AudienceFilter(plans=["basic"]), "a")):
+        exports.export_audience(mart, chosen, folder)
+        assert sorted(row["customer_id"] for row in csv_rows(folder)) == list(expected)
+    last = exports.export_audience(mart, AudienceFilter(plans=[]), folder)
+    (file,) = Path(folder).rglob("*.csv")
     assert file.read_text() == ",".join(MART_COLUMNS) + "\n"
-    assert first.read().count() == 0
+    assert last.read().count() == 0
+    assert sorted(len(csv_rows(path)) for path in last.superseded()) == [1, 2]
+
+
+def test_a_stopped_export_is_never_mistaken_for_none(spark, mart, tmp_path, monkeypatch):
+    folder = str(tmp_path / "mart")
+    exports.export_mart(mart, folder)
+    with monkeypatch.context() as patch, stop_before_publishing(patch, "replaced_"):
+        exports.export_mart(mart.limit(1), folder)
+    assert len(csv_rows(folder)) == 4
+    with monkeypatch.context() as patch, stop_before_publishing(patch, "mart"):
+        exports.export_mart(mart.limit(1), folder)
+    with pytest.raises(FileNotFoundError, match="export again"):
+        exports.load_audience(spark, folder, extract(spark), ANCHOR)
+    assert len(exports.export_mart(mart.limit(1), folder).superseded()) == 3
+    assert len(csv_rows(folder)) == 1
+
+
+def test_files_that_no_export_wrote_are_never_moved(mart, tmp_path):
+    (tmp_path / "notes.txt").write_text("stays")
+    for place in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(ValueError, match="no export wrote"):
+            exports.export_mart(mart, str(place))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
 
 
 def test_new_channel_lists_replace_all_earlier_ones(spark, tmp_path):
     columns = "segment_name string, channel string, customer_id string, contact string"
-    exports.export_channel_lists(frame(spark, columns, [("old", "email", "a", "x")]), str(tmp_path))
-    lists = frame(spark, columns, [("new", "sms", "b", "007")])
-    location = exports.export_channel_lists(lists, str(tmp_path)).location()
-    assert [folder.name for folder in Path(location).glob("segment*")] == ["segment_name=new"]
-    assert csv_rows(f"{location}/segment_name=new/channel=sms") == [
-        {"customer_id": "b", "contact": "007"}
-    ]
+    folder = str(tmp_path / "lists")
+    for rows in ([("old", "email", "a", "x")], [], [("new", "sms", "b", "007")]):
+        lists = frame(spark, columns, rows)
+        exported = exports.export_channel_lists(lists, folder).read()
+        assert bag(exported.select(lists.columns)) == bag(rows)
+    assert [own.name for own in Path(folder).glob("segment*")] == ["segment_name=new"]
+    assert csv_rows(folder) == [{"customer_id": "b", "contact": "007"}]
+    assert csv_rows(folder) == csv_rows(f"{folder}/segment_name=new/channel=sms")
 
 
 def test_the_preview_is_used_only_without_an_export(spark, mart, tmp_path):
@@ -93,7 +133,7 @@ def test_the_preview_is_used_only_without_an_export(spark, mart, tmp_path):
     preview = exports.load_audience(spark, folder, extract(spark, [customer(1)]), ANCHOR)
     assert summary(preview) == ("preview", ANCHOR, 1)
 
-    (file,) = Path(exports.export_mart(mart, folder).location()).glob("*.csv")
+    (file,) = Path(exports.export_mart(mart, folder).folder.path).glob("*.csv")
     for place in (folder, str(file)):
         loaded = exports.load_audience(spark, place, extract(spark), ANCHOR)
         assert summary(loaded) == ("export", ago(1), 3)
@@ -107,30 +147,68 @@ def test_an_unreadable_export_is_an_error(spark, tmp_path):
         exports.load_audience(spark, str(tmp_path), extract(spark), ANCHOR)
 
 
-def test_each_change_is_delivered_once_despite_a_stop(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("stop_at", ["0000000002.json", "delivery_"], ids=["record", "files"])
+def test_each_change_is_delivered_once_despite_a_stop(spark, tmp_path, monkeypatch, stop_at):
     def dormant(*names):
         return mart_rows(spark, **{name: {"is_at_risk_dormant": True} for name in names})
 
-    def stop(*_):
-        raise InterruptedError
+    def delivered(folder):
+        return sorted((row["customer_id"], row["action"]) for row in csv_rows(folder))
 
-    deltas = exports.DeltaExport(spark, str(tmp_path))
+    deltas = exports.DeltaExport(spark, str(tmp_path / "changes"))
+    first, second = [("a", "add"), ("b", "add")], [("a", "remove"), ("c", "add")]
     deltas.export(dormant("a", "b"))
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(exports.Table, "commit", stop)
+    with monkeypatch.context() as patch, stop_before_publishing(patch, stop_at):
         deltas.export(dormant("b", "c"))
+    assert delivered(deltas.folder.path) == first
     deltas.export(dormant("b", "c"))
     deltas.export(dormant("b", "c"))
 
-    def delivered(number):
-        rows = csv_rows(f"{deltas.location(number)}/segment_name=at_risk_dormant")
-        return {row["customer_id"]: row["action"] for row in rows}
+    by_number = [f"{deltas.location(number)}/segment_name=at_risk_dormant" for number in (1, 2, 3)]
+    assert list(map(delivered, by_number)) == [first, second, []]
+    assert delivered(deltas.folder.path) == sorted(first + second)
+    written = {*tmp_path.rglob("draft_*"), *tmp_path.rglob("rows_*")}
+    unused = {Path(path.removeprefix("file:")) for path in deltas.superseded()}
+    assert unused < written and len(written - unused) == 1
+
+
+def test_a_household_gets_one_contactable_account_and_a_shop_is_no_household(spark):
+    accounts = [
+        ("keen", "home@example.com", None),
+        ("reachable", " Home@example.com", "01"),
+        ("less keen", None, "0-1"),
+        ("alone", None, None),
+        *((f"at shop {number}", None, "0999") for number in range(4)),
+    ]
+    rates = {"keen": 0.9, "reachable": 0.5}
+    members = {n: {"is_at_risk_dormant": True, OPEN_RATE: rates.get(n, 0.1)} for n, *_ in accounts}
+    customers = frame(spark, "customer_id string, email string, phone_number string", accounts)
+    channels = frame(spark, "customer_id string", zip(["reachable", "reachable", "less keen"]))
+    homes = households.households(customers, max_holders=3)
+    picked = households.household_audience(mart_rows(spark, **members), homes, channels)
+    assert bag(picked.drop("segment_name", "cluster_id")) == bag(
+        [("reachable", 3, True, False), ("alone", 1, False, False)]
+        + [(f"at shop {number}", 1, False, True) for number in range(4)]
+    )
 
-    assert [delivered(n + 1) for n in range(deltas.last_delivery)] == [
-        {"a": "add", "b": "add"},
-        {"a": "remove", "c": "add"},
-        {},
+
+def test_the_send_plan_picks_by_priority_and_holds_back_at_the_cap(spark):
+    lists = [
+        ("high_value_engaged", "email", "CUST_000001", "one@example.com"),
+        ("engagement_declining", "sms", "CUST_000001", "01"),
+        ("engagement_declining", "email", "CUST_000001", "one@example.com"),
+        ("winback_target", "sms", "CUST_000002", "02"),
     ]
+    sends = [interaction(1, "sent", ts, channel="push") for ts in (ago(7) + TICK, ANCHOR)]
+    sends += [interaction(2, "sent", ts) for ts in (ago(7), ago(1), ANCHOR + TICK)]
+    columns = "segment_name string, channel string, customer_id string, contact string"
+    log = extract(spark, interactions=sends).interactions
+    assert bag(send_plan(frame(spark, columns, lists), log, ANCHOR)) == bag(
+        [
+            ("CUST_000001", "engagement_declining", "email", "one@example.com", 2, True),
+            ("CUST_000002", "winback_target", "sms", "02", 1, False),
+        ]
+    )
 
 
 def test_control_groups_have_their_share_and_seeds_are_independent(spark):

@@ -1,20 +1,27 @@
 from datetime import date
+from functools import partial
 
 import pytest
 
 from segmentry.operators.merging import upsert
 from segmentry.operators.metrics import customer_metrics
+from segmentry.operators.segments import Thresholds
 from segmentry.operators.staging import stage
-from segmentry.plans import backfill
+from segmentry.plans import backfill, rules
 from segmentry.plans.build import build, build_with_gates, describe_models, resume
+from segmentry.plans.daily import run_daily
 from segmentry.plans.incremental import ActivityStore
 from segmentry.plans.marts import DATED_MART, LIVE_MART
-from segmentry.plans.models import MODELS, TABLE_NAMES
+from segmentry.plans.models import MODELS, TABLE_NAMES, staging_tables
+from segmentry.plans.rules import Rules
 from segmentry.plans.subscriptions import SubscriptionHistory
+from segmentry.quality.rule_audit import audit_stored_mart
 from segmentry.sources.extract import read_extract
+from segmentry.sources.raw import raw_tables, replace_raw_tables
 from segmentry.sources.tables import Table
-from segmentry.sources.warehouse import FEATURES, QUALITY, SHARED
+from segmentry.sources.warehouse import FEATURES, LANDING, QUALITY, SHARED
 from tests.samples import ANCHOR, ago, bag, customer, customer_id, event, extract, frame, number_of
+from tests.stopping import stopping_at
 
 LATER = ago(-14)
 
@@ -110,8 +117,10 @@ def test_a_selection_leaves_other_models_and_checks_its_own(built):
         {"as_of": "2025-02-30"},
         {"as_of": ANCHOR, "select": ["stg_customers", "no_such_model"]},
         {"as_of": ANCHOR, "select": [DATED_MART.name]},
+        {"as_of": ANCHOR, "rules": Rules(added_segments={"rich": "income > 9"})},
+        {"as_of": ANCHOR, "rules": Rules(added_segments={"busy": "logins_last_30_days + 1"})},
     ],
-    ids=["impossible date", "unknown model", "unbuilt input"],
+    ids=["impossible date", "unknown model", "unbuilt input", "unknown column", "no condition"],
 )
 def test_bad_arguments_are_refused_before_writing(spark, warehouse, arguments):
     with pytest.raises(ValueError):
@@ -145,6 +154,78 @@ def test_a_build_stopped_twice_resumes_where_it_was(spark, built, monkeypatch):
         resume(built, sources)
 
 
+def test_a_build_is_not_resumed_on_other_sources(spark, warehouse, monkeypatch):
+    replace_raw_tables(warehouse, extract(spark, [customer(1)]))
+    with stopping_at(monkeypatch, "stg_customers"):
+        build(warehouse, as_of=ANCHOR)
+    replace_raw_tables(warehouse, extract(spark, [customer(2)]))
+    with pytest.raises(ValueError, match="changed after the stopped build began"):
+        resume(warehouse)
+
+
+def test_changed_rules_replace_the_mart_and_hold_until_they_change_again(spark, built, monkeypatch):
+    def rebuild(**options):
+        build(built, as_of=ANCHOR, select=[DATED_MART.name], check=False, **options)
+        return reader.table(built.catalog_name(SHARED, f"shared_{DATED_MART.name}"))
+
+    reader, before = spark.newSession(), versions(built)
+    standard = bag(rebuild())
+    own = Rules({"upgrade_logins": 1}, ["PP_011"], {"idle": "days_since_last_activity IS NULL"})
+    with stopping_at(monkeypatch, DATED_MART.name):
+        rebuild(rules=own)
+    assert bag(rebuild()) == standard
+
+    flags = ["customer_id", "is_upgrade_candidate", "is_idle"]
+    changed = bag([(customer_id(1), True, False), (customer_id(2), False, True)])
+    assert bag(rebuild(rules=own).select(flags)) == bag(rebuild().select(flags)) == changed
+    assert DATED_MART.rules(built) == own
+    assert not audit_stored_mart(built, staging_tables(built), intended=own).failed
+    assert rebuild(rules=Rules(purpose_codes=["PP_012"])).count() == 0
+    assert bag(rebuild(rules=Rules())) == standard
+    assert {name for name, n in versions(built).items() if n != before[name]} == {DATED_MART.name}
+
+
+def test_a_broken_rule_fails_the_report_and_the_audit(spark, built, monkeypatch):
+    marts = {"as_of": ANCHOR, "clock": ANCHOR, "select": [LIVE_MART.name, DATED_MART.name]}
+    assert not audit_stored_mart(built, staging_tables(built)).failed
+    assert not build(built, rules=Rules({"upgrade_logins": 1}), **marts).failed
+
+    monkeypatch.setattr(rules, "Thresholds", partial(Thresholds, upgrade_logins=1))
+    (failure,) = build(built, rules=Rules(), **marts).failed_checks
+    assert (failure.check_name, failure.failures) == ("segment_rules", 1)
+    for mart in (LIVE_MART, DATED_MART):
+        audit = audit_stored_mart(built, staging_tables(built), mart, ANCHOR)
+        assert audit.failed
+        assert bag(audit.table) == bag([(customer_id(1), "is_upgrade_candidate", "wrongly_set")])
+
+
+def test_landed_files_reach_the_mart_once_despite_a_stop(spark, warehouse, tmp_path, monkeypatch):
+    # Made-up deliveries, one line of which is broken on purpose.
+    files = {
+        "product_events/a.csv": f"e,{customer_id(1)},login,{ago(1)},\n" * 10 + "broken\n",
+        "customers/a.csv": f"{customer_id(2)},,,,basic,churned,\n",
+        "customers/b.csv": f"{customer_id(2)},,,,premium,active,\n",
+    }
+    for name, records in files.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_text(f"header\n{records}")
+    sources = extract(spark, [customer(1), customer(2), customer(2)])
+    replace_raw_tables(warehouse, sources)
+    daily = partial(run_daily, warehouse, str(tmp_path / "in"), ANCHOR, check=False)
+    with stopping_at(monkeypatch, DATED_MART.metrics_name):
+        daily()
+    daily()
+
+    mart = warehouse.read(FEATURES, DATED_MART.name)
+    assert bag(mart.select("subscription_plan", "logins_last_30_days", "is_upgrade_candidate")) == {
+        ("basic", 10, True): 1,
+        ("premium", 0, False): 1,
+    }
+    assert warehouse.read(LANDING, "quarantined_lines").first().line_no == 12
+    replace_raw_tables(warehouse, sources)
+    assert raw_tables(warehouse).events.count() == 0
+
+
 def test_deliveries_in_any_order_give_the_batch_metrics(spark, warehouse, awkward_dir):
     staged = stage(read_extract(spark, awkward_dir))
     cuts = {"new": ">= '2025-06-16'", "old": "< '2025-06-16'"}

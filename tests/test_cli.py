@@ -57,6 +57,20 @@ def test_a_day_of_operations(spark, warehouse, call, tmp_path, capsys):
     assert call("stream", "consent_state", "--feeds", tmp_path / "feeds") == 0
     assert ConsentState(warehouse).read().count() == 1
 
+    (tmp_path / "rules.json").write_text('{"thresholds": {"upgrade_logins": 2}}')
+    rules, today = ("--rules", tmp_path / "rules.json"), ("--as-of", "2025-06-30")
+    assert call("build", "--select", DATED_MART.name, *rules, *today) == call("audit") == 0
+    later = extract(spark, events=[event(1, "login", ago(2), "another")])
+    write_csv(later.events, str(tmp_path / "landing" / "product_events"))
+    assert call("daily", "--landing", tmp_path / "landing", *today) == 0
+    assert (call("audit"), call("audit", *rules)) == (1, 0)
+    assert "is_upgrade_candidate wrongly_set: 1 customers" in capsys.readouterr().out
+    assert call("drift", "--old", "2025-06-30", "--new", "2025-09-30") == 1
+
+    (tmp_path / "ids.csv").write_text("customer_id\nCUST_000001\n")
+    assert call("erase", "--ids", tmp_path / "ids.csv") == 0
+    assert warehouse.read(SHARED, "shared_fct_customer_segments_date").count() == 0
+
 
 def test_a_mart_and_a_model_kept_from_deliveries(spark, warehouse, call, data_root):
     folder = f"{data_root}/sf0.001"
@@ -66,6 +80,10 @@ def test_a_mart_and_a_model_kept_from_deliveries(spark, warehouse, call, data_ro
         assert call("ingest", "--delivery", folder, "--id", "all", "--as-of", "2025-06-30") == 0
     assert bag(warehouse.read(FEATURES, DATED_MART.name)) == bag(current_mart(spark, folder))
 
+    groups = f"{folder}/holdout_assignments.parquet"
+    assert call("lift", "--assignments", groups, "--cutoff", "2025-06-30") == 0
+    assert warehouse.read(REPORTING, "holdout_lift").count() > 0
+
     assert call("train-churn", "--as-of", "2025-05-31") == 0
     assert call("score-churn", "--as-of", "2025-06-30") == 0
     scores = [row.score for row in warehouse.read(REPORTING, "churn_scores").collect()]
@@ -87,7 +105,7 @@ def test_a_ready_made_job_is_stored_as_a_report(warehouse, call, data_root):
     assert warehouse.read(REPORTING, "segment_reach").count() == 5
 
 
-@pytest.mark.parametrize("words", ["build --as-of 2025-02-30", "resume", "check"])
+@pytest.mark.parametrize("words", ["build --as-of 2025-02-30", "resume", "check", "audit"])
 def test_impossible_requests_are_refused_before_anything_is_written(warehouse, call, words):
     with pytest.raises(SystemExit, match="2"):
         call(*words.split())

@@ -90,6 +90,12 @@ CASES = [
     (audiences.household_audience, audiences_sql.HOUSEHOLD_AUDIENCE),
     (audiences.send_plan, audiences_sql.SEND_PLAN),
     (plans.subscription_history, plans_sql.SUBSCRIPTION_HISTORY),
+    (plans.landing_to_mart, plans_sql.MART_AFTER_DAILY_RUN),
+    (plans.mart_rule_change, plans_sql.MART_UNDER_MARKETING_RULES),
+    (compliance.customer_erasure, compliance_sql.ERASURE_RECEIPT),
+    (analytics.holdout_lift, analytics_sql.CAMPAIGN_LIFT),
+    (quality.metric_drift, quality_sql.METRIC_DRIFT),
+    (analytics.subscription_survival, analytics_sql.SURVIVAL_CURVES),
 ]
 each_job = pytest.mark.parametrize("job, query", CASES, ids=[job.__name__ for job, _ in CASES])
 

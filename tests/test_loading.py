@@ -1,15 +1,18 @@
 """CSV files, whole and line by line. All file contents here are made up, many of them broken."""
 
+import csv
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from segmentry.operators.frames import literal_rows
 from segmentry.quality.profiling import profile_columns
 from segmentry.schemas import LINE_COLUMNS, SOURCE_COLUMNS
 from segmentry.session import setting
-from segmentry.sources import landing
-from segmentry.sources.csv_files import load_source_files, raw_tables, read_csv, write_csv
+from segmentry.sources import csv_files, landing
+from segmentry.sources.csv_files import read_csv, write_csv
+from segmentry.sources.raw import load_source_files, raw_tables
 from segmentry.sources.tables import Table
 from segmentry.sources.warehouse import LANDING
 from tests.samples import SKIPPED_TIME, TICK, bag, frame
@@ -29,7 +32,30 @@ def lines(spark, texts, source="consent_registry", file_name="a.csv"):
     return literal_rows(spark, rows, LINE_COLUMNS)
 
 
-def test_every_value_but_the_empty_string_survives_csv(spark, tmp_path):
+@pytest.fixture(params=["whole files", "in splits"])
+def either_reader(request, spark, monkeypatch):
+    if request.param == "in splits":
+        monkeypatch.setattr(csv_files, "BYTES_PER_TASK", 0)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "150"):
+        yield
+
+
+def test_one_large_file_loads_in_several_tasks(spark, tmp_path, monkeypatch):
+    texts = ["plain", 'say "hi"', "\n", "three\n\nlines,", 'long\r\n"' * 90] * 150
+    with (tmp_path / "in.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("number", "text"), *enumerate(texts)])
+    monkeypatch.setattr(csv_files, "BYTES_PER_TASK", 10_000)
+    with (
+        setting(spark, "spark.sql.files.maxPartitionBytes", "10000"),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        rows = read_csv(spark, str(tmp_path / "in.csv"), {"number": "int", "text": "string"})
+        read = rows.withColumn("task", F.spark_partition_id()).collect()
+    assert bag(row[:2] for row in read) == bag(enumerate(texts))
+    assert max(bag(row[2:] for row in read).values()) < len(texts) / 3
+
+
+def test_every_value_but_the_empty_string_survives_csv(spark, tmp_path, either_reader):
     texts = [
         "007",
         " x ",
@@ -90,9 +116,9 @@ def test_an_unreadable_file_fails_the_load_and_keeps_the_earlier_tables(warehous
     ],
     ids=["swapped header", "missing field", "spare field", "misshapen time"],
 )
-def test_reading_is_strict(spark, tmp_path, text):
+def test_reading_is_strict(spark, tmp_path, text, either_reader):
     (tmp_path / "in.csv").write_text(text)
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED_RECORD|wrong header"):
         read_csv(spark, str(tmp_path / "in.csv"), SOURCE_COLUMNS["consent_registry"]).collect()
 
 
@@ -155,6 +181,12 @@ def test_files_load_once_and_bad_lines_are_quarantined(spark, warehouse):
     )
 
 
+def test_a_changed_file_under_an_old_name_is_loaded_once(spark, warehouse):
+    for grant in ("1,PP_011,", "2,PP_011,", "2,PP_011,", "1,PP_011,"):
+        landing.load_lines(warehouse, lines(spark, [CONSENT_HEADER, grant]))
+    assert bag(warehouse.read(LANDING, "consent_registry").select("customer_id")) == bag("12")
+
+
 def test_a_stopped_load_is_completed_by_the_next(spark, warehouse, monkeypatch):
     delivery, commit = lines(spark, [CONSENT_HEADER, "1,PP_011,", "oops"]), Table.commit
 

@@ -1,19 +1,26 @@
 """The shapes of plans that decide how the jobs scale."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from segmentry.cli import ready_made_jobs
 from segmentry.job_inputs import current_mart
+from segmentry.operators.metrics import customer_metrics
 from segmentry.operators.segments import customer_segments
 from segmentry.operators.staging import stage
+from segmentry.plans.build import build_from_files
+from segmentry.plans.models import STAGING_MODELS, staging_tables
 from segmentry.schemas import LOG_DATE
 from segmentry.session import setting
+from segmentry.sources.csv_files import write_csv
+from segmentry.sources.warehouse import STAGING
 from tests.samples import ANCHOR, ago, bag, customer, extract, interaction
 
-# Jobs that only declare a plan, so that all of their work can be inspected without running it.
+# Jobs whose work is all in the plan of their result and in those of the tables that they write.
 DECLARED_JOBS = """
     audience_facets audience_kpis campaign_funnel click_attribution cohort_retention
     consent_changes consent_coverage consent_id_audit contact_pressure dq_not_null
@@ -24,8 +31,15 @@ DECLARED_JOBS = """
 
 
 @pytest.fixture
-def plan_of(spark, data_root, capsys):
+def plan_of(spark, data_root, capsys, monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        writer._df.explain("formatted")
+        write(writer, path)
+
     def explain(job):
+        monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
         with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "10KB"):
             job(spark, f"{data_root}/sf0.1").explain("formatted")
         return capsys.readouterr().out
@@ -38,6 +52,17 @@ def test_no_job_pairs_all_rows_or_leaves_the_jvm(plan_of, name):
     assert not re.search("Cartesian|NestedLoop|EvalPython", plan_of(ready_made_jobs()[name]))
 
 
+@pytest.mark.parametrize(
+    "name",
+    """click_attribution dq_not_null dq_unique holdout_lift landing_load matched_open_rate
+    metric_drift open_propensity send_compliance_audit variant_reconciliation""".split(),
+)
+def test_no_log_is_scanned_more_than_twice(plan_of, name):
+    logs = "product_events|campaign_interactions|landing_lines"
+    scans = Counter(re.findall(rf"Location: .*/({logs})\.", plan_of(ready_made_jobs()[name])))
+    assert 0 < max(scans.values()) <= 2
+
+
 def test_the_mart_shuffles_profiles_consent_and_logs_once_each(plan_of):
     keys = re.findall(r"hashpartitioning\((\w+)#\d+, \d+\)", plan_of(current_mart))
     assert keys == ["customer_id"] * 3
@@ -63,3 +88,21 @@ def test_a_log_partitioned_by_date_is_read_only_as_far_back_as_needed(spark, tmp
     mart.explain("formatted")
     assert re.search(r"PartitionFilters: .*log_date#\d+ >= 2025-05-01", capsys.readouterr().out)
     assert bag(mart) == bag(customer_segments(stage(plain), ANCHOR))
+
+
+def test_logs_staged_from_files_are_read_only_for_the_months_needed(
+    spark, warehouse, tmp_path, capsys
+):
+    times = [ago(1), ago(60), ago(61), None, "0001-01-01T00:00:00", "9999-12-31T00:00:00"]
+    sources = extract(spark, [customer(1)], [], [interaction(1, "delivered", ts) for ts in times])
+    for source, rows in sources.items():
+        write_csv(rows, str(tmp_path / "in" / source))
+    staging = [model.name for model in STAGING_MODELS]
+    build_from_files(warehouse, str(tmp_path / "in"), as_of=ANCHOR, select=staging, check=False)
+
+    metrics = customer_metrics(staging_tables(warehouse), ANCHOR)
+    metrics.explain("formatted")
+    assert re.search(r"PartitionFilters: .*log_month#\d+ >= 2025-05-01", capsys.readouterr().out)
+    assert bag(metrics) == bag(customer_metrics(stage(sources), ANCHOR))
+    in_catalog = spark.table(warehouse.catalog_name(STAGING, "stg_campaign_interactions"))
+    assert bag(in_catalog.drop("log_month")) == bag(sources.interactions)

@@ -8,7 +8,6 @@ import pytest
 from segmentry.operators.segments import customer_segments
 from segmentry.operators.staging import stage
 from segmentry.schemas import SOURCE_COLUMNS
-from segmentry.sources.tables import RunningTable
 from segmentry.sources.warehouse import STREAMS
 from segmentry.streaming.base import read_feed, write_once
 from segmentry.streaming.followups import UnopenedDeliveries
@@ -16,6 +15,7 @@ from segmentry.streaming.gaps import DormancyAlerts, Visits
 from segmentry.streaming.landing import LandedEvents
 from segmentry.streaming.mart import SegmentsMart
 from segmentry.streaming.summaries import ConsentState, EventDedup, HourlyFunnel, QualityMonitor
+from segmentry.streaming.timeliness import Timeliness
 from tests.samples import (
     ANCHOR,
     SKIPPED_TIME,
@@ -47,12 +47,6 @@ class Feed:
         return read_feed(self.spark, str(self.folder), self.source)
 
 
-@pytest.fixture(autouse=True)
-def tables_too_large_to_rewrite(monkeypatch):
-    """Each batch keeps a part of its own, as it would beside a large table."""
-    monkeypatch.setattr(RunningTable, "small_bytes", 0)
-
-
 @pytest.fixture
 def events(spark, tmp_path):
     return Feed(spark, tmp_path, "product_events")
@@ -183,6 +177,18 @@ def test_the_streamed_mart_equals_the_batch_mart_after_every_batch(
         SegmentsMart(warehouse, ago(1)).start(events.deliver(), interactions.deliver(), so_far)
 
 
+def test_a_restart_of_the_streamed_mart_honours_changed_consent(
+    spark, warehouse, events, interactions
+):
+    customers, used = [customer(1), customer(2)], [event(n, "login", ago(2)) for n in (1, 2)]
+    job = SegmentsMart(warehouse, ANCHOR)
+    for consenting, new_events in ((1, used), (2, [])):
+        sources = extract(spark, customers, used, consents=[consent(consenting)])
+        run(job, events.deliver(*new_events), interactions.deliver(), sources)
+        seen = job.read().select("customer_id", "logins_last_30_days")
+        assert bag(seen) == bag([(customer_id(consenting), 1)])
+
+
 def test_visits(warehouse, events):
     job, start = Visits(warehouse), SKIPPED_TIME
     newest = start + HALF_HOUR + timedelta(days=14)
@@ -255,3 +261,47 @@ def test_unopened_deliveries(warehouse, interactions):
     run(job, interactions.deliver(*second))
     job.settle(ago(-30))
     assert bag(job.read()) == bag([trigger(1, 60), trigger(3, 24), trigger(4, 3)])
+
+
+FAR_FUTURE = datetime(2052, 1, 1)
+
+
+def set_aside(job):
+    return bag(job.set_aside.read().select("ts", "reason"))
+
+
+def test_every_event_is_in_a_visit_or_set_aside(warehouse, events):
+    job = Visits(warehouse, limits=Timeliness(lateness_days=2))
+    run_and_crash(job, events.deliver(event(1, "login", ANCHOR), event(9, "login", FAR_FUTURE)))
+
+    # A visit that begins here would end exactly where time has been closed.
+    edge = ago(2, seconds=1) - HALF_HOUR
+    times = {2: ago(1), 3: edge + TICK, 4: edge, 5: ago(400)}
+    run_and_crash(job, events.deliver(*(event(n, "login", ts) for n, ts in times.items())))
+    job.declare_ended()
+    run(job, events.deliver())
+    assert bag(job.read().select("session_start")) == bag(zip([ANCHOR, ago(1), edge + TICK]))
+    assert set_aside(job) == bag(
+        [(FAR_FUTURE, "in_the_future"), (edge, "too_late"), (ago(400), "too_late")]
+    )
+
+
+def test_a_row_from_the_future_raises_no_dormancy_alert(warehouse, events):
+    job = DormancyAlerts(warehouse, limits=Timeliness(clock=ANCHOR))
+    run(job, events.deliver(event(1, None, ago(40)), event(9, None, ago(-90))))
+    job.declare_complete(ANCHOR)
+    late = [event(1, None, ago(20)), event(2, None, ago(35)), event(3, None, ago(200))]
+    run(job, events.deliver(*late))
+    assert bag(job.read()) == bag([(customer_id(2), ago(35).date(), ago(5).date())])
+    assert set_aside(job) == bag([(ago(-90), "in_the_future"), (ago(200), "too_late")])
+
+
+def test_a_row_from_the_future_settles_no_delivery(warehouse, interactions):
+    job = UnopenedDeliveries(warehouse)
+    first = [interaction(1, "delivered", ago(9)), interaction(9, "opened", FAR_FUTURE)]
+    run_and_crash(job, interactions.deliver(*first))
+    second = [interaction(2, "delivered", ago(days)) for days in (8, 90)]
+    run(job, interactions.deliver(interaction(1, "opened", ago(8)), *second))
+    job.settle(ANCHOR)
+    assert bag(job.read()) == bag([(customer_id(2), "CMP_1", "email", ago(8), ago(5))])
+    assert set_aside(job) == bag([(FAR_FUTURE, "in_the_future"), (ago(90), "too_late")])

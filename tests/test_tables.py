@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from segmentry.session import materialize, scratch_folder, side_by_side
+from segmentry.sources import tables
 from segmentry.sources.folders import Folder, ScratchFolder
 from segmentry.sources.tables import RunningTable
 from segmentry.sources.warehouse import FEATURES, SHARED, Warehouse
@@ -60,6 +61,17 @@ def test_a_view_follows_its_table_even_to_new_columns(spark, warehouse):
     assert bag(warehouse.read(SHARED, "shared_numbers")) == bag([(0, "x")])
 
 
+def test_a_session_that_has_read_a_view_sees_every_later_version(spark, warehouse):
+    reader = spark.newSession()
+    names = [warehouse.catalog_name(layer, "numbers") for layer in (SHARED, FEATURES)]
+    for size in (3, 7, 0, 2):
+        warehouse.replace(FEATURES, "numbers", spark.range(size))
+        if size == 3:
+            warehouse.publish_view("numbers", FEATURES, "numbers")
+        assert [reader.table(name).count() for name in names] == [size, size]
+    assert len(spark.catalog.listTables(names[1].split(".")[0])) == 3
+
+
 def test_views_can_be_published_into_a_catalog_that_never_saw_the_table(spark, warehouse):
     warehouse.replace(FEATURES, "numbers", spark.range(2))
     elsewhere = Warehouse(spark, warehouse.root.path, f"{warehouse.namespace}_again")
@@ -76,28 +88,61 @@ def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse):
     assert spark.table(entry).count() == 7
 
 
-def test_a_running_table_adds_small_batches_without_rewriting_its_bulk(spark, warehouse):
+def running_counts(warehouse):
     def fold(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    table = RunningTable(warehouse.folder(FEATURES, "counts"), fold)
-    table.small_bytes = 0
-    table.add(spark.range(50_000).selectExpr("id", "1L AS n"))
-    (bulk,) = table.current().parts
-    for _ in range(9):
-        table.add(spark.range(3).selectExpr("id", "1L AS n"))
-    assert table.current().parts[0] == bulk
-    assert 1 < len(table.current().parts) <= 4
-    assert bag(table.read().groupBy("n").count()) == bag([(10, 3), (1, 49_997)])
+    return RunningTable(warehouse.folder(FEATURES, "counts"), ["id"], fold)
+
+
+def test_a_running_table_stores_each_key_once_without_rewriting_its_bulk(spark, warehouse, capsys):
+    table = running_counts(warehouse)
+    table.replace(spark.range(50_000, numPartitions=5).selectExpr("id", "1L AS n"))
+    bulk = set(table.current().parts)
+    for _ in range(3):
+        table.append(spark.range(4).selectExpr("nullif(id, 3) AS id", "3L AS n"))
+    assert len(bulk & set(table.current().parts)) == 4
+    assert bag(table.read().groupBy("n").count()) == bag([(10, 3), (9, 1), (1, 49_997)])
+    table.read().explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_two_hundred_appends_leave_few_parts(spark, warehouse):
+    table, most = warehouse.table(FEATURES, "log"), 0
+    for number in range(200):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+        most = max(most, len(table.current().parts))
+    assert most <= 16
+    assert bag(table.read()) == bag(zip(range(200)))
+
+
+def test_a_running_table_merges_its_small_files_too(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "PARTS_PER_TIER", 2)
+    table = running_counts(warehouse)
+    for number in range(8):
+        table.append(spark.range(number, number + 1).selectExpr("id", "1L AS n"))
+    assert len(table.current().parts) == 1
+    assert bag(table.read()) == bag((number, 1) for number in range(8))
 
 
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     scratch = scratch_folder(spark)
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir")
     assert Path(scratch.path).parent == Path(shared)
     assert all(Path(shared).name in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_only_a_local_session_may_lack_a_checkpoint_folder_and_it_is_given_none(spark, monkeypatch):
+    context = spark.sparkContext
+    monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
+    monkeypatch.setattr(context, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(context, "setCheckpointDir", pytest.fail)
+    assert materialize(spark.range(3)).count() == 3
+    monkeypatch.setattr(context, "master", "yarn")
+    with pytest.raises(RuntimeError, match="set spark.checkpoint.dir"):
+        scratch_folder(spark)
+
+
 def test_a_scratch_folder_removes_only_itself(spark, tmp_path):
     (tmp_path / "other.txt").write_text("stays")
     with ScratchFolder(Folder(spark, str(tmp_path))) as scratch:
