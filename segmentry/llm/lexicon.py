@@ -1,6 +1,6 @@
 """The input vector of a word, made from the word as a whole and from its character n-grams.
 
-Each of the two gives a learned embedding and a figure of evidence: how much more often
+Each of the two gives a learned embedding and evidence: how much more often
 toxic documents have it than clean ones. The n-grams let new forms of a word be recognised.
 """
 
@@ -16,12 +16,13 @@ from segmentry.llm.words import Words, utf8
 
 GRAM_BYTES = (4, 5, 6, 7, 8)
 EMBEDDING_SIZE = 3
-EVIDENCE_SIZE = 2
+EVIDENCE_SIZE = 3
 INPUT_SIZE = EVIDENCE_SIZE + 2 * EMBEDDING_SIZE
 
 # Rarer words and n-grams are unknown. Evidence is shrunk as if by so many neutral sightings.
 _LEAST_SIGHTINGS = 4
-_NEUTRAL_SIGHTINGS = 40
+_NEUTRAL_SIGHTINGS = 15
+_USUAL_GRAMS = 15
 
 
 class Spellings(NamedTuple):
@@ -44,10 +45,15 @@ class Evidence(NamedTuple):
     of_grams: np.ndarray
 
     def about(self, words: Spellings) -> np.ndarray:
-        """Each word's own evidence, and that of its most telling n-gram."""
+        """Each word's own evidence, that of its most telling n-gram, and that of all of them.
+
+        The last tells a form of a toxic word from a word that shares one n-gram with it.
+        """
+        owners, evidence = run_numbers(words.bounds), self.of_grams[words.grams]
         strongest = np.zeros(len(words.entries), np.float32)
-        np.maximum.at(strongest, run_numbers(words.bounds), self.of_grams[words.grams])
-        return np.column_stack([self.of_words[words.entries], strongest])
+        np.maximum.at(strongest, owners, evidence)
+        together = np.sqrt(np.bincount(owners, evidence**2, len(strongest)) / _USUAL_GRAMS)
+        return np.stack([self.of_words[words.entries], strongest, together], 1, dtype=np.float32)
 
 
 @dataclass

@@ -10,13 +10,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmentry.llm.arrays import bounds_of, run_numbers
 from segmentry.llm.lexicon import EVIDENCE_SIZE, INPUT_SIZE, Evidence, Lexicon, count_sightings
 from segmentry.llm.recurrent import Adam, Pass, Weights, project, sigmoid
-from segmentry.llm.rows import boxed, share, text_or_empty, texts_of
+from segmentry.llm.rows import share, text_or_empty, texts_of
 from segmentry.llm.words import ALPHANUMERIC, Words, slices, split_words
 from segmentry.session import materialize
 
@@ -94,22 +95,21 @@ class ToxicityModel:
 
     def score(self, documents: DataFrame) -> DataFrame:
         """``doc_id``, ``score`` from 0 to 1, and ``predicted``, which is 1 from a score of 0.5."""
-        scored = documents.select("doc_id", self._column(documents, text_or_empty()).alias("score"))
+        scored = documents.select("doc_id", self._column(documents).alias("score"))
         return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
     def drop_toxic(self, documents: DataFrame) -> DataFrame:
         """The rows that are not predicted to be toxic, with all their columns."""
-        scores = self._column(documents, text_or_empty())
-        return boxed(documents, "text").where(scores < THRESHOLD).select("row.*")
+        return documents.where(self._column(documents) < THRESHOLD)
 
     def score_texts(self, texts: pa.Array) -> np.ndarray:
-        words = split_words(texts, ALPHANUMERIC)
+        words = _words(texts)
         spelled, windows = self.lexicon.spell(words.vocabulary), Windows(words)
         inputs = np.hstack([self.evidence.about(spelled), self.lexicon.embed(spelled)])
         logits = windows.logits(self.weights, inputs, np.arange(len(windows.texts)))
         return sigmoid(np.maximum.reduceat(logits, windows.bounds[:-1]))
 
-    def _column(self, documents: DataFrame, text: Column) -> Column:
+    def _column(self, documents: DataFrame) -> Column:
         model = share(documents.sparkSession, self)
 
         @F.arrow_udf("double")
@@ -117,7 +117,7 @@ class ToxicityModel:
             for part in slices(pa.record_batch({"text": texts}) for texts in columns):
                 yield pa.array(model.value.score_texts(part["text"]))
 
-        return toxicity(text)
+        return toxicity(F.make_valid_utf8(text_or_empty()))
 
 
 def train_toxicity(
@@ -150,7 +150,7 @@ def _draw_sample(texts: DataFrame, labels: DataFrame, training: Training) -> pa.
     return (
         texts.join(F.broadcast(clean.union(toxic)), "doc_id")
         .where(F.octet_length("text") <= training.bytes_per_label)
-        .select("text", "toxic")
+        .select(F.make_valid_utf8("text").alias("text"), "toxic")
         .distinct()
         .withColumn("drawn_bytes", F.sum(F.octet_length("text")).over(in_turn))
         .where(F.col("drawn_bytes") <= training.bytes_per_label)
@@ -162,7 +162,7 @@ def _draw_sample(texts: DataFrame, labels: DataFrame, training: Training) -> pa.
 def fit(texts: pa.Array, toxic: np.ndarray, training: Training = Training()) -> ToxicityModel:
     """Fit a model to texts in memory and their labels of 0 and 1."""
     rng = np.random.default_rng(training.seed)
-    words = split_words(texts, ALPHANUMERIC)
+    words = _words(texts)
     folds = np.arange(len(toxic)) % _FOLDS
     sightings = count_sightings(words, 2 * folds + toxic, 2 * _FOLDS).reshape(_FOLDS, 2, -1)
     in_all = sightings.sum(axis=0, dtype=np.int32)
@@ -203,6 +203,10 @@ def fit(texts: pa.Array, toxic: np.ndarray, training: Training = Training()) ->
     return model
 
 
+def _words(texts: pa.Array) -> Words:
+    return split_words(pc.utf8_lower(texts), ALPHANUMERIC)
+
+
 def _first_weights(rng: np.random.Generator) -> Weights:
     """Random weights that call everything clean, but already rank windows by their evidence."""
     weights = Weights.random(INPUT_SIZE, _UNITS, rng)
