@@ -158,15 +158,24 @@ def _round_lane(lane: pa.Table) -> pa.Table:
     """Whole copies whose words add up to what the rates of these documents expect.
 
     Documents queue for one more copy in Pareto order (Rosén, 1997), in which each comes
-    early about as often as its fraction says. It gets the copy if that narrows the gap.
+    early about as often as its fraction says, and get it while it fits. Then the one
+    exchange of two documents that best closes the remaining gap is made.
     """
-    sizes, lots = lane["size"].to_pylist(), lane["lot"].to_numpy()
+    lane = lane.sort_by("lot")
+    sizes, lots = lane["size"].to_numpy(), lane["lot"].to_numpy()
     fractions, copies = np.modf(lane["rate"].to_numpy())
-    missing = math.fsum(fractions * sizes)
     odds = fractions * (1 - lots) / ((1 - fractions) * lots)
-    for row in np.lexsort((lots, -odds)).tolist():
-        if fractions[row] > 0 and sizes[row] < 2 * missing:
-            copies[row] += 1
-            missing -= sizes[row]
+    missing, nobody = math.fsum(fractions * sizes), len(sizes)
+    sizes, copies = np.append(sizes, 0), np.append(copies, 0)
+    served, waiting = [nobody], [nobody]
+    for row in np.argsort(-odds, kind="stable")[: np.count_nonzero(odds)].tolist():
+        fits = sizes[row] <= missing
+        (served if fits else waiting).append(row)
+        missing -= sizes[row] * fits
+
+    gaps = np.abs(missing + sizes[served, None] - sizes[waiting])
+    leaving, joining = np.unravel_index(gaps.argmin(), gaps.shape)
+    served[leaving] = waiting[joining]
+    copies[served] += 1
     kept = lane.select(["doc_id", "size", "source_size", "target", "rate"])
-    return kept.append_column("copies", [copies.astype(np.int32)])
+    return kept.append_column("copies", [copies[:nobody].astype(np.int32)])
