@@ -62,9 +62,10 @@ def near_duplicate_vectors(
     an id count once, and no rows give no rows. Recall is 1 if no audited vector has a link.
     """
     vectors = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
-    vectors = one_row_per_id(vectors, "vec_id")
+    usable = F.when(F.expr(_USABLE), F.col("vector"))
+    vectors = one_row_per_id(vectors, "vec_id").withColumn("vector", usable)
     nodes = materialize(
-        vectors.where(_USABLE)
+        vectors.where("vector IS NOT NULL")
         .groupBy("vector")
         .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     )
