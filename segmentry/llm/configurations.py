@@ -18,6 +18,10 @@ LEARNING_RATE = 0.05
 # Prices start as length to this power. Long pieces are worth a little more than their
 # room, as they are the harder ones to place.
 OPENING_POWER = 1.2
+# The share of the correction that a pass suggests which is applied to the prices of the next.
+PASS_RATE = 0.5
+MAX_PASSES = 8
+TOLERANCE = 0.0005
 
 _BLOCK = 32
 
@@ -31,15 +35,35 @@ def plan_sequences(histogram: np.ndarray) -> Counter[Configuration]:
 
 
 def solve_relaxation(histogram: np.ndarray) -> Counter[Configuration]:
-    """Fractional uses that cover the histogram, by multiplicative weights.
+    """Fractional uses that cover the histogram, by multiplicative weights on prices per length.
 
-    Every length has a price. Each step takes the configuration of the highest price, as
-    far as its scarcest length allows, and multiplies down the prices of what that covered.
-    A covered length drops out (Young, FOCS 2001), so there is at most a step per length.
+    At the optimum, every configuration in use is worth the same. So after each pass, the
+    prices of lengths that ended up in cheap configurations are multiplied up. Passes end
+    once the uses are within one sequence, or ``TOLERANCE``, of what the tokens alone would fill.
+    """
+    shares = np.arange(len(histogram)) / (len(histogram) - 1)
+    good_enough = histogram @ shares * (1 + TOLERANCE) + 1
+    prices, solutions = shares**OPENING_POWER * (histogram > 0), []
+    for _ in range(MAX_PASSES):
+        solutions.append(_cover(histogram, prices.copy()))
+        if solutions[-1].total() <= good_enough:
+            break
+        factors = np.zeros(len(histogram))
+        for configuration, times in solutions[-1].items():
+            lengths = list(configuration)
+            np.add.at(factors, lengths, times / histogram[lengths] / prices[lengths].sum())
+        prices *= factors**PASS_RATE
+    return min(solutions, key=Counter.total)
+
+
+def _cover(histogram: np.ndarray, prices: np.ndarray) -> Counter[Configuration]:
+    """One pass of the sequential covering algorithm (Young, FOCS 2001).
+
+    Each step takes the dearest configuration as far as its scarcest length allows, and
+    multiplies down the prices of what that covered. A covered length drops out, so
+    there is at most a step per length.
     """
-    capacity = len(histogram) - 1
     uncovered = histogram.astype(float)
-    prices = (np.arange(capacity + 1) / capacity) ** OPENING_POWER * (histogram > 0)
     uses: Counter[Configuration] = Counter()
     while prices.any():
         configuration = dearest_configuration(prices)

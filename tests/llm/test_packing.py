@@ -108,3 +108,10 @@ def test_the_program_finds_a_perfect_packing_that_best_fit_misses():
     histogram[[51, 27, 26, 23]] = [600, 600, 600, 1_200]
     assert best_fit(Counter(), histogram).total() == 1_100
     assert plan_sequences(histogram).total() == 900
+
+
+def test_further_passes_close_the_gap_where_short_pieces_are_scarce():
+    lengths = np.random.default_rng(0).lognormal(5.2, 0.3, 20_000).astype(int).clip(1, 512)
+    histogram, least = np.bincount(lengths, minlength=513), lengths.sum() / 512
+    assert plan_sequences(histogram).total() < 1.002 * least
+    assert best_fit(Counter(), histogram).total() > 1.02 * least
