@@ -49,6 +49,14 @@ def positions_in(values: np.ndarray | pa.Array, known: np.ndarray | pa.Array) ->
     return pc.index_in(values, known).fill_null(-1).to_numpy().astype(np.int64)
 
 
+def look_up(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray, missing: int) -> np.ndarray:
+    """The value of each wanted key among the sorted ``keys``, or ``missing``."""
+    if len(keys) == 0:
+        return np.full(wanted.shape, missing)
+    places = np.searchsorted(keys[:-1], wanted)
+    return np.where(keys[places] == wanted, values[places], missing)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of 64-bit integers: the finaliser of the SplitMix64 generator."""
     bits = values.view(np.uint64)

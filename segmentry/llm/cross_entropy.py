@@ -21,12 +21,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.llm import parcels
-from segmentry.llm.arrays import positions_in, run_bounds, run_numbers, run_sums, sum_by_key
+from segmentry.llm.arrays import (
+    look_up,
+    positions_in,
+    run_bounds,
+    run_numbers,
+    run_sums,
+    sum_by_key,
+)
 from segmentry.llm.rows import one_row_per_id, share, texts_of
 from segmentry.llm.words import ALPHANUMERIC, slices, split_words
 from segmentry.session import materialize
 
-# A bigram is two word numbers in one integer. Words beyond this many count as the unknown word.
+# A bigram is two word numbers in one integer.
 WORD_BITS = 20
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 0, 1, 2
 
@@ -42,16 +49,18 @@ _LOSS_UNIT = 2.0**-14
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The hashes of the known words, and each book's count of every word number."""
+    """The known words' hashes in order, their numbers, and each book's count of every number."""
 
     hashes: np.ndarray
+    numbers: np.ndarray
     counts: np.ndarray
     smoothing: float
 
     def bigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The row and the bigram of each token. A text's last token is the boundary."""
         words = split_words(texts, ALPHANUMERIC)
-        numbers = positions_in(words.vocabulary_hashes().view(np.int64), self.hashes) + _FIRST_WORD
+        hashes = words.vocabulary_hashes().view(np.int64)
+        numbers = look_up(hashes, self.hashes, self.numbers, _UNKNOWN)
         tokens = np.insert(numbers[words.codes], words.bounds[1:], _BOUNDARY)
         rows = run_numbers(words.bounds + np.arange(len(words.bounds)))
         return rows, np.roll(tokens, 1) << WORD_BITS | tokens
@@ -63,9 +72,7 @@ class Vocabulary:
         """
         asked, places = np.unique(questions, return_inverse=True)
         wanted = 2 * asked + np.array([[0], [1]])
-        found = np.searchsorted(keys, wanted)
-        together = np.append(counts, 0)[found] * (np.append(keys, -1)[found] == wanted)
-
+        together = look_up(wanted, keys, counts, 0)
         book = wanted % _BOOKS
         previous, word = np.divmod(asked // 2, 1 << WORD_BITS)
         totals = self.counts.sum(axis=1)
@@ -160,7 +167,8 @@ def fit_models(
 
     Args:
         least_count: how often a word must occur in both together to be known. Rarer ones
-            are counted and scored as one unknown word.
+            are counted and scored as one unknown word. It is raised if need be until the
+            vocabulary, which is broadcast, has at most ``2 ** WORD_BITS`` words.
         smoothing: how many occurrences of a word it takes for what followed them to
             weigh as much as the general frequency of words.
     """
@@ -220,18 +228,26 @@ def _count_words(texts: DataFrame, least_count: int, smoothing: float) -> Vocabu
     partial = texts.mapInArrow(count, ", ".join(f"{name} long" for name in ["word", *books]))
     counted = materialize(partial.groupBy("word").agg(*sums))
     in_all = F.expr(" + ".join(books))
-    known = (
-        counted.where(F.col("word").isNotNull() & (in_all >= least_count))
-        .orderBy(in_all.desc(), "word")
-        .limit((1 << WORD_BITS) - _FIRST_WORD)
-        .toArrow()
-    )
+    words = counted.withColumn("in_all", in_all).where("word IS NOT NULL")
+    known = words.where(in_all >= max(least_count, _least_count_that_fits(words))).toArrow()
+    known = known.sort_by([("in_all", "descending"), ("word", "ascending")])
     counts = np.zeros((_BOOKS, _FIRST_WORD + len(known)), np.int64)
     counts[:, _FIRST_WORD:] = [known[book].to_numpy() for book in books]
     for is_end, *totals in counted.groupBy(F.col("word").isNull()).agg(*sums).collect():
         counts[:, _BOUNDARY if is_end else _UNKNOWN] = totals
     counts[:, _UNKNOWN] -= counts[:, _FIRST_WORD:].sum(axis=1)
-    return Vocabulary(known["word"].to_numpy(), counts, smoothing)
+    order = np.argsort(known["word"].to_numpy())
+    return Vocabulary(known["word"].to_numpy()[order], order + _FIRST_WORD, counts, smoothing)
+
+
+def _least_count_that_fits(words: DataFrame) -> int:
+    """From how many occurrences all words get a number. Distinct counts are few: under √(2n)."""
+    numbered = _FIRST_WORD
+    for occurrences, such_words in sorted(words.groupBy("in_all").count().collect(), reverse=True):
+        numbered += such_words
+        if numbered > 1 << WORD_BITS:
+            return occurrences + 1
+    return 1
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

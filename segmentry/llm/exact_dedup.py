@@ -31,8 +31,8 @@ def exact_copies(
     """For each row: ``doc_id``, ``keep_id``, ``group_size`` and ``kept``.
 
     Rows whose normalised texts are the same bytes form a group, and its smallest id
-    is kept. Texts are shuffled only where their hash repeats, and copies are merged
-    in each task before that. Different texts with one hash stay apart.
+    is kept. Different texts with one hash stay apart. A text is shuffled once at most: a
+    sieve spares most whose hash is unique, and copies are merged in each task first.
 
     A null text equals the empty one, and texts of any length are compared whole. A
     repeated row is returned and counted each time. A row without an id counts in its
@@ -83,8 +83,7 @@ def exact_copies(
 def drop_exact_copies(documents: DataFrame, normalise: OfText = single_spaced) -> DataFrame:
     """The kept documents with all their columns: one row per id, and none without an id."""
     documents = one_row_per_id(documents)
-    dropped = exact_copies(documents, normalise).where("NOT kept").select("doc_id")
-    return without_ids(documents, materialize(dropped))
+    return without_ids(documents, exact_copies(documents, normalise).where("NOT kept"))
 
 
 def _by_content(hashed: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ class JaccardJoin:
         """The document with the smallest id of each component, with all its columns."""
         documents = one_row_per_id(documents)
         dropped = self._components(texts_of(documents)).where("doc_id != component_id")
-        return without_ids(documents, materialize(dropped.select("doc_id")))
+        return without_ids(documents, dropped)
 
     def pairs(self, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Every link between different sets, and which documents have each set.

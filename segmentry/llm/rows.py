@@ -6,6 +6,8 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segmentry.session import materialize
+
 # The 64-bit words of a sieve. This bounds its broadcast whatever the number of keys.
 SIEVE_WORDS = 1 << 20
 
@@ -42,32 +44,47 @@ def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     The wanted keys set bits in a table of fixed size. More keys let more other rows
     through, so an exact step must follow; it then has less to shuffle.
     """
-    return _sieved(rows, wanted, key).where("passes").select("row.*")
+    bit = _hashed(F.col(key).cast(wanted.schema[key].dataType))
+    return _tested(boxed(rows, key), _bitmap(wanted, bit), bit).where("passes").select("row.*")
+
+
+def with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is in ``ids``."""
+    return _by_ids(documents, ids, listed=True)
+
+
+def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is not in ``ids``."""
+    return _by_ids(documents, ids, listed=False)
+
+
+def _by_ids(documents: DataFrame, ids: DataFrame, listed: bool) -> DataFrame:
+    """Ids whose exact bitmap fits a sieve cost no shuffle. Beyond, the sieved rows are joined."""
+    own = F.col("doc_id").cast("long")
+    rows, ids = boxed(documents, "doc_id"), materialize(ids.select(own))
+    exact = materialize(_bitmap(ids, own))
+    if exact.count() <= SIEVE_WORDS:
+        return _tested(rows, exact, own).where(F.col("passes") == listed).select("row.*")
+    sieved = _tested(rows, _bitmap(ids, _hashed(own)), _hashed(own))
+    joined = sieved.where("passes").join(ids, "doc_id", "left_semi" if listed else "left_anti")
+    return (joined if listed else joined.unionByName(sieved.where("NOT passes"))).select("row.*")
+
+
+def _hashed(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(64 * SIEVE_WORDS))
 
 
-def with_ids(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The rows whose ``key`` is in ``ids``."""
-    return sieve(rows, ids, key).join(ids.select(key), key, "left_semi")
+def _bitmap(keys: DataFrame, bit: Column) -> DataFrame:
+    return keys.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(_mask(bit)).alias("bits"))
 
 
-def without_ids(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The rows whose ``key`` is not in ``ids``. Only rows that may be in it are shuffled."""
-    sieved = _sieved(rows, ids, key)
-    cleared = sieved.where("passes").join(ids.select(key), key, "left_anti")
-    return sieved.where("NOT passes").select("row.*").union(cleared.select("row.*"))
+def _tested(rows: DataFrame, bitmap: DataFrame, bit: Column) -> DataFrame:
+    found = rows.join(F.broadcast(bitmap), F.shiftright(bit, 6) == F.col("word"), "left")
+    return found.withColumn("passes", F.zeroifnull(F.col("bits").bitwiseAND(_mask(bit))) != 0)
 
 
-def _sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    bit = F.pmod(F.xxhash64(F.col(key).cast(wanted.schema[key].dataType)), F.lit(64 * SIEVE_WORDS))
-    word = F.shiftright(bit, 6).alias("word")
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
-    words = wanted.groupBy(word).agg(F.bit_or(mask).alias("bits"))
-    return (
-        boxed(rows, key)
-        .withColumn("word", word)
-        .join(F.broadcast(words), "word", "left")
-        .withColumn("passes", F.coalesce("bits", F.lit(0)).bitwiseAND(mask) != 0)
-    )
+def _mask(bit: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(63).cast("int"))
 
 
 def share(spark: SparkSession, model: object) -> Broadcast:
