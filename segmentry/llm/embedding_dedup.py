@@ -37,6 +37,8 @@ class Audit:
     Attributes:
         queries: how many vectors, drawn by a hash of their id, are compared with all others.
         least_recall: the mean share of its links that the graph must have per linked query.
+            Queries with few links and with many are judged apart, so that a crowd of near
+            copies cannot hide missed pairs.
         tables: the sets of hyperplanes that seed the first attempt. Each further attempt,
             up to ``attempts``, doubles their number.
     """
@@ -92,8 +94,8 @@ def neighbour_graph(nodes: DataFrame, descent: Descent, audit: Audit) -> tuple[D
             graph = materialize(descent.refine(graph, next(rounds)))
             links, before = graph.agg(F.sum(found)).first()[0] or 0, links
         share_found = found / F.least("degree", F.lit(descent.most_neighbours))
-        audited = graph.join(F.broadcast(truth), "id")
-        recall = audited.agg(F.coalesce(F.avg(share_found), F.lit(1.0))).first()[0]
+        audited = graph.join(F.broadcast(truth), "id").groupBy(F.col("degree") < descent.neighbours)
+        recall = min((mean for _, mean in audited.agg(F.avg(share_found)).collect()), default=1.0)
         if recall >= audit.least_recall:
             break
         tables = range(tables.stop, 2 * tables.stop)
