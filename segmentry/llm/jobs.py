@@ -3,8 +3,6 @@
 Each applies one operator, with the settings below, to a whole table.
 """
 
-from itertools import cycle, islice
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,15 +74,16 @@ def quality_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_models(with_ids(documents, good), documents).score(documents)
 
 
-def repeating_weights(sources: list[str | None]) -> list[int]:
-    return list(islice(cycle(SOURCE_WEIGHTS), len(sources)))
+def repeating_weights() -> Column:
+    """``SOURCE_WEIGHTS`` dealt over and over to the sources in the order of their names."""
+    return F.lit(list(SOURCE_WEIGHTS))[(F.col("rank") % len(SOURCE_WEIGHTS)).cast("int")]
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the mix takes from each document, repeats counted."""
     documents = read_table(spark, data_dir, "documents")
-    return plan_mix(documents, repeating_weights, MIX_VOLUME, MAX_COPIES).selectExpr(
-        "doc_id", "size", "source_size", "target", "size * copies AS taken", "rate", "copies"
+    return plan_mix(documents, repeating_weights(), MIX_VOLUME, MAX_COPIES).selectExpr(
+        "doc_id", "size", "source_size", "target", "size * copies AS taken", "copies"
     )
 
 

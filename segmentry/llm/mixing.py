@@ -9,89 +9,76 @@ so the mix drops and repeats as few documents as it can.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.llm.rows import boxed, one_row_per_id, text_or_empty
 from segmentry.llm.words import count_words, slices
+from segmentry.operators.skew import join_spread
 from segmentry.session import materialize
 
-# A mix is specified source by source, and its table of sources is broadcast.
-MAX_SOURCES = 200_000
-
 # A source is rounded in lanes of about this many documents, so that none fills a task.
 DOCUMENTS_PER_LANE = 1000
 
+# A tilt is final once the expected words are within this share, or half a word, of the target.
 _TOLERANCE = 1e-6
 
-# Given the names of all sources, by code point and with null last, the weight of each.
-Weigh = Callable[[list[str | None]], Sequence[float]]
-
 
 def plan_mix(
-    documents: DataFrame, weigh: Weigh, volume: float = 1.0, max_copies: int = 2, seed: int = 0
+    documents: DataFrame, weight: Column, volume: float = 1.0, max_copies: int = 2, seed: int = 0
 ) -> DataFrame:
     """Per document: ``doc_id``, ``size``, ``source_size``, ``target``, ``rate`` and ``copies``.
 
     A size is the number of words between ASCII white space, however long the text. The
-    sources share ``volume`` times all sizes by weight, but none gets more than
-    ``max_copies`` times its own; the excess goes to the others.
+    sources, of which there may be any number, share ``volume`` times all sizes by weight.
+    None gets more than ``max_copies`` times its own size; the excess goes to the others.
 
     Null is a source like any other. A document whose text is null or has no words is taken
     once and adds nothing. Equal documents get equal rates, and a hash of ``seed`` and the id
     decides their rounding, so reruns agree. Rows without an id are left out, rows that repeat
-    an id count once, and no rows give no rows. More than ``MAX_SOURCES`` sources are an error.
+    an id count once, and no rows give no rows.
+
+    Args:
+        weight: zero or more, from a source's name ``source``, its ``source_size`` and its
+            ``rank``, which counts from 0 in code point order, with null last.
     """
-    return _plan(one_row_per_id(documents), weigh, volume, max_copies, seed)
+    return _plan(one_row_per_id(documents), weight, volume, max_copies, seed)
 
 
 def mix(
-    documents: DataFrame, weigh: Weigh, volume: float = 1.0, max_copies: int = 2, seed: int = 0
+    documents: DataFrame, weight: Column, volume: float = 1.0, max_copies: int = 2, seed: int = 0
 ) -> DataFrame:
     """Each document, with all its columns, as often as ``plan_mix`` says."""
     documents = one_row_per_id(documents)
-    plan = _plan(documents, weigh, volume, max_copies, seed).where("copies > 0")
+    plan = _plan(documents, weight, volume, max_copies, seed).where("copies > 0")
     taken = boxed(documents, "doc_id").join(plan.select("doc_id", "copies"), "doc_id")
     return taken.select(F.inline(F.array_repeat("row", F.col("copies"))))
 
 
-def share_out(total: float, weights: np.ndarray, limits: np.ndarray) -> np.ndarray:
-    """``total`` split by weight, with what exceeds a limit split again among the others."""
-    shares, below = np.zeros(len(weights)), weights > 0
-    while below.any():
-        shares[below] = (total - shares[~below].sum()) * weights[below] / weights[below].sum()
-        above = shares > limits
-        if not above.any():
-            break
-        shares[above], below[above] = limits[above], False
-    return shares
-
-
-def _plan(documents: DataFrame, weigh: Weigh, volume: float, cap: int, seed: int) -> DataFrame:
-    sized = materialize(_with_sizes(documents))
-    cells = materialize(sized.groupBy("source", "size").count())
-    sources = _sources(cells)
-    sizes = sources["source_size"].to_numpy().astype(float)
-    weights = np.array(weigh(sources["source"].to_pylist()), float)
-    if weights.shape != sizes.shape or not (weights >= 0).all():
-        raise ValueError("every source needs a weight of zero or more")
-    targets = share_out(volume * sizes.sum(), weights, cap * sizes)
-    sources = sources.append_column("target", [targets])
-    rated = _with_rates(sized, sources, _solve_tilts(cells, sources, cap), cap)
+def _plan(documents: DataFrame, weight: Column, volume: float, cap: int, seed: int) -> DataFrame:
+    # Inside a struct, a null source joins like any other.
+    sized = materialize(_with_sizes(documents)).withColumn("key", F.struct("source"))
+    cells = materialize(sized.groupBy("key", "size").agg(F.count("*").alias("alike")))
+    totals = cells.groupBy("key", "key.source").agg(
+        F.expr("sum(alike) AS `count`"), F.expr("sum(alike * size) AS source_size")
+    )
+    weighted = _with_ranks(totals).withColumn("weight", weight.cast("double"))
+    sources = weighted.select("key", "count", "source_size", _target(weighted, volume, cap))
+    tilted = _with_tilts(sources, cells, cap)
 
-    lanes = F.ceil(F.col("documents") / DOCUMENTS_PER_LANE)
-    lots = rated.withColumns(
+    lots = join_spread(sized, tilted, ["key"], sizes=tilted).withColumns(
         {
-            "lane": F.pmod(F.hash("doc_id"), lanes),
+            "rate": _rate(cap),
+            "lane": F.pmod(F.hash("doc_id"), F.ceil(F.col("count") / DOCUMENTS_PER_LANE)),
             "lot": (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(2**52)) + 0.5) / 2**52,
         }
     )
     schema = "doc_id long, size long, source_size long, target double, rate double, copies int"
-    return lots.groupBy("number", "lane").applyInArrow(_round_lane, schema)
+    return lots.drop("key").groupBy("source", "lane").applyInArrow(_round_lane, schema)
 
 
 def _with_sizes(documents: DataFrame) -> DataFrame:
@@ -105,53 +92,74 @@ def _with_sizes(documents: DataFrame) -> DataFrame:
     ).mapInArrow(measure, "doc_id long, source string, size long")
 
 
-def _sources(cells: DataFrame) -> pa.Table:
-    totals = cells.groupBy("source").agg(
-        F.expr("sum(`count`) AS documents"), F.expr("sum(`count` * size) AS source_size")
-    )
-    sources = totals.orderBy(F.asc_nulls_last("source")).limit(MAX_SOURCES + 1).toArrow()
-    if len(sources) > MAX_SOURCES:
-        raise ValueError(f"a mix takes {MAX_SOURCES} sources at most; merge the small ones")
-    return sources.append_column("number", [np.arange(len(sources))])
+def _with_ranks(sources: DataFrame) -> DataFrame:
+    """Sort across the cluster; one count per partition then turns stamps into ranks."""
+    stamps = {"part": F.spark_partition_id(), "stamp": F.monotonically_increasing_id()}
+    stamped = materialize(sources.orderBy(F.asc_nulls_last("source")).withColumns(stamps))
+    parts = sorted(stamped.groupBy("part").agg(F.min("stamp"), F.count("*")).collect())
+    shifts, before = np.zeros(parts[-1].part + 1 if parts else 1, np.int64), 0
+    for part, first_stamp, size in parts:
+        shifts[part], before = first_stamp - before, before + size
+    return stamped.withColumn("rank", F.col("stamp") - F.lit(shifts)[F.col("part")])
+
 
+def _target(sources: DataFrame, volume: float, cap: int) -> Column:
+    """Raise the words per unit of weight until no further source reaches its limit."""
+    weight, limit = F.col("weight"), cap * F.col("source_size")
+    is_sound = ((weight >= 0) & (weight < math.inf)).eqNullSafe(True)
+    words, unsound = sources.agg(F.sum("source_size"), F.count_if(~is_sound)).fillna(0).first()
+    if unsound:
+        raise ValueError("every source needs a weight of zero or more")
+    level, known_full = 0.0, None
+    while True:
+        is_full = limit <= level * weight
+        sums = F.sum(F.when(is_full, limit)), F.sum(F.when(~is_full, weight))
+        full, held, open_weight = sources.agg(F.count_if(is_full), *sums).fillna(0).first()
+        if full == known_full or not open_weight:
+            return F.least(level * weight, limit).alias("target")
+        level, known_full = max(level, (volume * words - held) / open_weight), full
 
-def _with_rates(rows: DataFrame, sources: pa.Table, tilts: np.ndarray, cap: int) -> DataFrame:
-    """Rows that have a ``source`` and a ``size``, with their source's columns and ``rate``."""
-    tilted = rows.sparkSession.createDataFrame(sources.append_column("tilt", [tilts]))
-    return rows.join(
-        F.broadcast(tilted.withColumnRenamed("source", "name")), F.expr("source <=> name")
-    ).withColumn("rate", F.expr(f"IF(size = 0, 1, least({cap}, exp(tilt * size)))"))
 
+def _rate(cap: int) -> Column:
+    return F.expr(f"IF(size = 0, 1, least({cap}, exp(tilt * size)))")
 
-def _solve_tilts(cells: DataFrame, sources: pa.Table, cap: int) -> np.ndarray:
+
+def _with_tilts(sources: DataFrame, cells: DataFrame, cap: int) -> DataFrame:
     """Newton's method on the dual. Each step is one aggregation for gradient and curvature.
 
-    A document has one source, so the Hessian is diagonal. The cap puts kinks in the
-    gradient, and a step that leaves the interval known to hold a tilt halves it instead.
+    A document has one source, so the Hessian is diagonal. The cap puts kinks in the gradient,
+    and a step that leaves the interval known to hold a tilt halves it instead. As no size is
+    below one, that interval starts between 0 and the logarithm of the mean rate.
     """
-    targets, sizes = sources["target"].to_numpy(), sources["source_size"].to_numpy()
-    unsolved = (targets > 0) & (targets < cap * sizes)
-    tilts = np.where(unsolved, 0, np.where(targets > 0, math.inf, -math.inf))
-    with np.errstate(divide="ignore", invalid="ignore"):
-        # No size is below one, so the tilt lies between 0 and the logarithm of the mean rate.
-        low, high = np.sort([np.zeros_like(tilts), np.log(targets / sizes)], axis=0)
-        while unsolved.any():
-            taken, curvature = _moments(_with_rates(cells, sources, tilts, cap), cap)
-            unsolved &= np.abs(taken - targets) > np.maximum(_TOLERANCE * targets, 0.5)
-            low, high = np.where(taken < targets, [tilts, high], [low, tilts])
-            newton = tilts - np.log(taken / targets) * taken / curvature
-            stepped = np.where((low <= newton) & (newton <= high), newton, (low + high) / 2)
-            tilts = np.where(unsolved, stepped, tilts)
-    return tilts
-
-
-def _moments(rated_cells: DataFrame, cap: int) -> tuple[np.ndarray, np.ndarray]:
-    moments = rated_cells.groupBy("number").agg(
-        F.expr("sum(rate * size * `count`) AS taken"),
-        F.expr(f"sum(IF(rate < {cap}, rate, 0) * size * size * `count`) AS curvature"),
+    start = "IF(target = 0, double('-inf'), IF(target < {} * source_size, 0, double('inf')))"
+    extreme = "ln(try_divide(target, source_size))"
+    state = sources.selectExpr(
+        "*",
+        f"{start.format(cap)} AS tilt",
+        f"least({extreme}, 0) AS low",
+        f"greatest({extreme}, 0) AS high",
     )
-    moments = moments.toArrow().sort_by("number")
-    return moments["taken"].to_numpy(), moments["curvature"].to_numpy()
+    while True:
+        moments = (
+            cells.join(state, "key")
+            .withColumn("rate", _rate(cap))
+            .groupBy(state.columns)
+            .agg(
+                F.expr("sum(rate * size * alike) AS taken"),
+                F.expr(f"sum(IF(rate < {cap}, rate, 0) * size * size * alike) AS curvature"),
+            )
+        )
+        judged = {
+            "is_solved": f"abs(taken - target) <= greatest({_TOLERANCE} * target, 0.5)",
+            "low": "IF(taken < target, tilt, low)",
+            "high": "IF(taken < target, high, tilt)",
+            "newton": "tilt - ln(try_divide(taken, target)) * try_divide(taken, curvature)",
+        }
+        moments = materialize(moments.withColumns({n: F.expr(sql) for n, sql in judged.items()}))
+        if moments.where("NOT is_solved").isEmpty():
+            return moments.select(*sources.columns, "tilt")
+        step = "IF(is_solved, tilt, IF(newton BETWEEN low AND high, newton, (low + high) / 2))"
+        state = moments.withColumn("tilt", F.expr(step)).select(state.columns)
 
 
 def _round_lane(lane: pa.Table) -> pa.Table:

@@ -2,11 +2,12 @@ import math
 import random
 from collections import Counter
 
-import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from segmentry.llm import mixing
 from segmentry.llm.jobs import repeating_weights
+from segmentry.session import setting
 from tests.llm.corpora import documents, odd_rows, words_of
 from tests.samples import bag
 
@@ -39,7 +40,7 @@ def test_every_source_gets_its_target_at_exponentially_tilted_rates(spark, monke
     names = [*SOURCES[:4], "wordless", *SOURCES[4:]]
     targets = targets_by_bisection(sizes, dict(zip(names, [5, 2, 1] * 3)), 1.5 * sizes.total())
 
-    plan = mixing.plan_mix(documents(spark, corpus()), repeating_weights, 1.5).collect()
+    plan = mixing.plan_mix(documents(spark, corpus()), repeating_weights(), 1.5).collect()
     assert sorted(row.doc_id for row in plan) == sorted(rows)
     assert all(row.size == len(words_of(rows[row.doc_id][1])) for row in plan)
     assert all(math.floor(row.rate) <= row.copies <= math.ceil(row.rate) <= 2 for row in plan)
@@ -56,32 +57,36 @@ def test_every_source_gets_its_target_at_exponentially_tilted_rates(spark, monke
 
 def test_the_mix_repeats_whole_rows_as_planned_whatever_the_partitions(spark):
     docs = documents(spark, corpus()[:400])
-    plan = mixing.plan_mix(docs, repeating_weights, 1.5).collect()
-    mixed = mixing.mix(docs.repartition(7), repeating_weights, 1.5)
+    plan = mixing.plan_mix(docs, repeating_weights(), 1.5).collect()
+    mixed = mixing.mix(docs.repartition(7), repeating_weights(), 1.5)
     assert mixed.columns == docs.columns
     assert bag(mixed.select("doc_id")) == Counter({(row.doc_id,): row.copies for row in plan})
 
 
 def test_equal_documents_are_taken_in_the_right_number_and_a_weight_of_zero_takes_none(spark):
     docs = documents(spark, [(n, "a b c d", "xyz"[n % 3]) for n in range(300)])
-    mixed = mixing.mix(docs, lambda _: [3, 1, 0], 0.8, max_copies=5)
+    mixed = mixing.mix(docs, F.expr("array(3, 1, 0)[int(rank)]"), 0.8, max_copies=5)
     assert bag(mixed.select("source")) == {("x",): 180, ("y",): 60}
 
 
-def test_shares_stop_at_their_limits():
-    weights, limits = np.array([5.0, 2, 1, 0]), np.array([10.0, 50, 100, 100])
-    assert mixing.share_out(100, weights, limits).tolist() == [10, 50, 40, 0]
-    assert mixing.share_out(999, weights, limits).tolist() == [10, 50, 100, 0]
+def test_more_than_the_sources_can_give_takes_all_of_each_as_often_as_allowed(spark):
+    docs = documents(spark, [(n, "a " * n, "xy"[n % 2]) for n in range(1, 9)])
+    assert bag(mixing.plan_mix(docs, F.lit(1), 9, max_copies=3).select("copies")) == {(3,): 8}
 
 
-def test_too_many_sources_and_bad_weights_are_refused(spark, monkeypatch):
-    docs = documents(spark, [(n, "a", str(n)) for n in range(3)])
+def test_many_sources_are_ranked_across_partitions(spark):
+    docs = documents(spark, [(n, "a " * 8, f"{n:04d}") for n in range(900)])
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        plan = mixing.plan_mix(docs, repeating_weights(), 1 / 3, max_copies=1)
+        targets = dict(plan.select("doc_id", "target").collect())
+    assert targets == pytest.approx({n: (5, 2, 1)[n % 3] for n in range(900)})
+
+
+@pytest.mark.parametrize("weight", [-1, None, math.nan])
+def test_a_bad_weight_is_refused(spark, weight):
     with pytest.raises(ValueError, match="needs a weight"):
-        mixing.plan_mix(docs, lambda _: [1, -1, 1])
-    monkeypatch.setattr(mixing, "MAX_SOURCES", 2)
-    with pytest.raises(ValueError, match="2 sources at most"):
-        mixing.plan_mix(docs, repeating_weights)
+        mixing.plan_mix(documents(spark, [(1, "a")]), F.lit(weight))
 
 
 def test_no_rows(spark):
-    assert mixing.plan_mix(documents(spark, []), repeating_weights).collect() == []
+    assert mixing.plan_mix(documents(spark, []), repeating_weights()).collect() == []
