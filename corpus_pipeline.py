@@ -38,7 +38,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop and repeat documents until each source has its share of the words."""
     documents = docs.select(DOCUMENT_COLUMNS)
-    return mix(documents, jobs.repeating_weights, jobs.MIX_VOLUME, jobs.MAX_COPIES)
+    return mix(documents, jobs.repeating_weights(), jobs.MIX_VOLUME, jobs.MAX_COPIES)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
