@@ -8,6 +8,7 @@ from segmentry.functions.timestamps import Moment, to_midnight
 from segmentry.operators.activity import activity, by_day
 from segmentry.operators.metrics import metrics_at_each, with_roster
 from segmentry.plans.marts import DATED_MART
+from segmentry.sources.blocklist import Blocklist
 from segmentry.sources.extract import Extract
 from segmentry.sources.warehouse import FEATURES, Warehouse
 
@@ -37,7 +38,8 @@ class ActivityStore:
         if delivery_id in self.deliveries:
             return False
         notes = {"deliveries": [*self.deliveries, delivery_id]}
-        self.table.append(by_day(activity(events, interactions)), notes)
+        days = by_day(activity(events, interactions))
+        self.table.append(Blocklist(self.warehouse).screen(days), notes)
         return True
 
     def metrics(self, customers: DataFrame, dates: Sequence[Moment]) -> DataFrame:

@@ -97,19 +97,20 @@ class Mart:
         fresh = self.rows(staged, anchor, rules=self.rules(warehouse))
         stored = table.read() if table.exists() else fresh.where("false")
         log = changes(stored, fresh, KEY, ignoring=["as_of_timestamp"])
-        part = table.write_part(log, prefix="changes")
+        part = table.write_part(log)
         remaining = table.read_parts([part], log.schema).where("action != 'delete'").drop("action")
-        note = {"change_log": {"part": part, "schema": log.schema.jsonValue()}}
-        warehouse.replace(FEATURES, self.name, remaining, note)
+        notes = {"side_part": part, "change_log_schema": log.schema.jsonValue()}
+        warehouse.replace(FEATURES, self.name, remaining, notes)
         return self.change_log(warehouse)
 
     def change_log(self, warehouse: Warehouse) -> DataFrame:
         """What the last ``sync`` did to each customer, with the values that it stored."""
         table = warehouse.table(FEATURES, self.name)
-        note = table.current().notes.get("change_log")
-        if note is None:
+        notes = table.current().notes
+        if "side_part" not in notes:
             raise FileNotFoundError(f"{self.name} has never been synced")
-        return table.read_parts([note["part"]], StructType.fromJson(note["schema"]))
+        schema = StructType.fromJson(notes["change_log_schema"])
+        return table.read_parts([notes["side_part"]], schema)
 
 
 DATED_MART = Mart("fct_customer_segments_date", "int_customer_metrics_date", DATED)

@@ -33,6 +33,8 @@ class Rules:
         known = asdict(Thresholds())
         if unknown := sorted(self.thresholds.keys() - known.keys()):
             raise ValueError(f"unknown thresholds {unknown}; choose from {list(known)}")
+        if not all(isinstance(value, int | float) for value in self.thresholds.values()):
+            raise ValueError("thresholds must be numbers")
         for name in self.added_segments:
             if not re.fullmatch("[a-z0-9_]+", name) or f"is_{name}" in MART_COLUMNS:
                 raise ValueError(f"{name!r} cannot name a new segment")

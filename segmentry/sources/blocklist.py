@@ -20,8 +20,11 @@ class Blocklist:
     def __init__(self, warehouse: Warehouse):
         self.table = warehouse.table(PRIVACY, "erased_customers")
 
-    def screen(self, rows: DataFrame, source: str) -> DataFrame:
-        """The raw rows of ``source`` that belong to nobody on the list."""
+    def screen(self, rows: DataFrame, source: str = "customers") -> DataFrame:
+        """The rows, of a table or a stream, that belong to nobody on the list.
+
+        Their ids are spelled as in the raw ``source``.
+        """
         if "customer_id" not in rows.columns or not self.table.exists():
             return rows
         marked = self.mark(rows, possible_ids(F.col("customer_id"), source))

@@ -89,10 +89,16 @@ class Table:
         self.commit(base, base.parts, None, notes)
 
     def superseded(self) -> list[str]:
-        """Folders of earlier versions and broken-off writes, which the table no longer reads."""
-        used = {part.split("/")[0] for part in self.current().parts}
-        parts = [name for name in self.folder.names() if name.startswith("rows_")]
-        return [f"{self.folder.path}/{name}" for name in parts if name not in used]
+        """Folders and files of earlier versions and broken-off writes, which are no longer read.
+
+        A part that holds something other than the rows is kept by noting it as ``side_part``.
+        """
+        version = self.current()
+        partly_used = {part.split("/")[0] for part in version.parts if "/" in part}
+        stored = [name for name in self.folder.names() if name.startswith("rows_")]
+        stored += self._entries_of(partly_used)
+        used = {*version.parts, *partly_used, version.notes.get("side_part")}
+        return [f"{self.folder.path}/{name}" for name in stored if name not in used]
 
     def write_part(
         self, rows: DataFrame, partition_by: Sequence[str] = (), prefix: str = "rows"
@@ -137,6 +143,10 @@ class Table:
     def _combine(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         return stored.unionByName(rows)
 
+    def _entries_of(self, folders: Collection[str]) -> list[str]:
+        entries = ((own, name) for own in folders for name in self.folder.child(own).names())
+        return sorted(f"{own}/{name}" for own, name in entries if not name.startswith("_"))
+
 
 class RunningTable(Table):
     """A table with one row per key, kept current by rewriting only the files that change.
@@ -159,10 +169,7 @@ class RunningTable(Table):
         self, base: Version, parts: Sequence[str], schema: StructType | None, notes: Notes | None
     ) -> None:
         files = [part for part in parts if "/" in part]
-        for part in set(parts) - set(files):
-            names = self.folder.child(part).names()
-            files += [f"{part}/{name}" for name in names if name.endswith(".parquet")]
-        super().commit(base, files, schema, notes)
+        super().commit(base, files + self._entries_of(set(parts) - set(files)), schema, notes)
 
     def _combine(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         return self.fold(stored.unionByName(rows))

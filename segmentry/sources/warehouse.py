@@ -117,8 +117,9 @@ class Warehouse:
         if by_month:
             catalog.recoverPartitions(f"{entry}_{part}")
         sql(f"CREATE OR REPLACE VIEW {entry} COMMENT '{_OWN_VIEW}' AS TABLE {entry}_{part}")
-        for outdated in table.version(version.number - 2).parts if version.number > 2 else ():
-            sql(f"DROP TABLE IF EXISTS {entry}_{outdated}")
+        if version.number > 2:
+            for outdated in set(table.version(version.number - 2).parts) - {part}:
+                sql(f"DROP TABLE IF EXISTS {entry}_{outdated}")
 
     def catalog_name(self, layer: str, name: str) -> str:
         return f"{self.namespace}_{layer}.{name}"

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from segmentry.operators.staging import stage_events
 from segmentry.session import cached
+from segmentry.sources.blocklist import Blocklist
 from segmentry.sources.landing import (
     TEXT_OPTIONS,
     judge_lines,
@@ -46,5 +47,6 @@ class LandedEvents(StreamJob):
 
     def _take(self, lines: DataFrame, batch_id: int) -> None:
         with cached(judge_lines(number_lines(lines), [_SOURCE])) as judged:
-            write_once(self.table, stage_events(loaded_records(judged, _SOURCE)), batch_id)
+            events = Blocklist(self.warehouse).screen(loaded_records(judged, _SOURCE))
+            write_once(self.table, stage_events(events), batch_id)
             write_once(self.quarantine, rejected_lines(judged), batch_id)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from segmentry.functions.timestamps import Moment
+from segmentry.sources.blocklist import Blocklist
 from segmentry.sources.raw import raw_tables
 from segmentry.sources.warehouse import Warehouse
 from segmentry.streaming.base import read_feed
@@ -42,12 +43,13 @@ def start_stream_job(
 ) -> StreamingQuery:
     """Start a job on the files in ``<feeds>/<source>``: CSV for landed events, otherwise Parquet.
 
-    Static inputs are the warehouse's raw tables.
+    Static inputs are the warehouse's raw tables. Customers erased by now are kept out.
     """
     static = raw_tables(warehouse)
 
     def feed(source: str) -> DataFrame:
-        return read_feed(warehouse.spark, f"{feeds}/{source}", source)
+        rows = read_feed(warehouse.spark, f"{feeds}/{source}", source)
+        return Blocklist(warehouse).screen(rows, source)
 
     match name:
         case LandedEvents.name:

@@ -3,12 +3,15 @@ from pathlib import Path
 from segmentry.compliance.erasure import Erasure
 from segmentry.operators.frames import literal_rows
 from segmentry.plans.build import build
+from segmentry.plans.incremental import ActivityStore
 from segmentry.plans.marts import DATED_MART
 from segmentry.plans.models import STAGING_MODELS, staging_tables
 from segmentry.schemas import LINE_COLUMNS
 from segmentry.sources.landing import load_lines
 from segmentry.sources.raw import raw_tables, replace_raw_tables
 from segmentry.sources.warehouse import REPORTING, SHARED
+from segmentry.streaming.launch import start_stream_job
+from segmentry.streaming.summaries import ConsentState
 from tests.samples import ANCHOR, ago, bag, consent, customer, customer_id, event, extract, frame
 from tests.stopping import stopping_at
 
@@ -53,3 +56,15 @@ def test_an_erasure_outlasts_a_stop_and_every_later_load(spark, warehouse, monke
     build(warehouse, sources, as_of=ANCHOR, select=staging, check=False)
     for tables in (staging_tables(warehouse), replace_raw_tables(warehouse, sources)):
         assert [rows.count() for rows in tables.values()] == [1, 2, 0, 2, 6]
+
+
+def test_deliveries_and_streams_keep_erased_customers_out(spark, warehouse, tmp_path):
+    sources = extract(spark, [customer(1), customer(7)], [event(n, None, ANCHOR) for n in (1, 7)])
+    replace_raw_tables(warehouse, sources)
+    Erasure(warehouse).erase(frame(spark, "customer_id string", [(customer_id(7),)]))
+    store = ActivityStore(warehouse)
+    store.apply("first", sources.events, sources.interactions)
+    sources.consents.write.parquet(str(tmp_path / "feeds" / "consent_registry"))
+    start_stream_job(ConsentState.name, warehouse, str(tmp_path / "feeds")).awaitTermination()
+    for rows in (store.table.read(), ConsentState(warehouse).read()):
+        assert bag(rows.select("customer_id")) == bag([(customer_id(1),)])

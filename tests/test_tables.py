@@ -103,6 +103,8 @@ def test_a_running_table_stores_each_key_once_without_rewriting_its_bulk(spark,
         table.append(spark.range(4).selectExpr("nullif(id, 3) AS id", "3L AS n"))
     assert len(bulk & set(table.current().parts)) == 4
     assert bag(table.read().groupBy("n").count()) == bag([(10, 3), (9, 1), (1, 49_997)])
+    (rewritten,) = bulk - set(table.current().parts)
+    assert f"{table.folder.path}/{rewritten}" in table.superseded()
     table.read().explain()
     assert "Exchange" not in capsys.readouterr().out
 
