@@ -12,7 +12,7 @@ nothing for having been counted itself.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -116,8 +116,8 @@ class MatchedModels:
             return destinations, ids, 2 * bigrams + other_folds
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for columns in parcels.pooled(map(questions, slices(batches)), entries_per_task):
-                yield parcels.send(*columns)
+            parts = map(questions, slices(batches))
+            return starmap(parcels.send, parcels.pooled(parts, entries_per_task))
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys, counts = common.value

@@ -5,13 +5,13 @@ toxic documents have it than clean ones. The n-grams let new forms of a word be
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from segmentry.llm.arrays import bounds_of, positions_in, ranges, run_numbers
-from segmentry.llm.recurrent import add_rows
+from segmentry.llm.arrays import bounds_of, positions_in, ranges, run_numbers, sum_by_key
 from segmentry.llm.words import Words, utf8
 
 GRAM_BYTES = (4, 5, 6, 7, 8)
@@ -22,7 +22,9 @@ INPUT_SIZE = EVIDENCE_SIZE + 2 * EMBEDDING_SIZE
 # Rarer words and n-grams are unknown. Evidence is shrunk as if by so many neutral sightings.
 _LEAST_SIGHTINGS = 4
 _NEUTRAL_SIGHTINGS = 15
+
 _USUAL_GRAMS = 15
+_WORDS_PER_STEP = 1 << 15
 
 
 class Spellings(NamedTuple):
@@ -37,6 +39,12 @@ class Spellings(NamedTuple):
         grams = self.grams[ranges(self.bounds[words], sizes)]
         return Spellings(self.entries[words], grams, bounds_of(sizes))
 
+    def pool(self, how: np.ufunc, of_grams: np.ndarray) -> np.ndarray:
+        """A value per n-gram reduced to one per word, which is 0 for a word without any."""
+        pooled, has_grams = np.zeros(len(self.entries), np.float32), np.diff(self.bounds) > 0
+        pooled[has_grams] = how.reduceat(of_grams[self.grams], self.bounds[:-1][has_grams])
+        return pooled
+
 
 class Evidence(NamedTuple):
     """Log odds per word and per n-gram. The last word stands for all unknown ones."""
@@ -49,16 +57,14 @@ class Evidence(NamedTuple):
 
         The last tells a form of a toxic word from a word that shares one n-gram with it.
         """
-        owners, evidence = run_numbers(words.bounds), self.of_grams[words.grams]
-        strongest = np.zeros(len(words.entries), np.float32)
-        np.maximum.at(strongest, owners, evidence)
-        together = np.sqrt(np.bincount(owners, evidence**2, len(strongest)) / _USUAL_GRAMS)
-        return np.stack([self.of_words[words.entries], strongest, together], 1, dtype=np.float32)
+        strongest = words.pool(np.maximum, self.of_grams)
+        together = np.sqrt(words.pool(np.add, self.of_grams**2) / _USUAL_GRAMS)
+        return np.column_stack([self.of_words[words.entries], strongest, together])
 
 
 @dataclass
 class Lexicon:
-    """The words and n-grams of a training sample, with their embeddings."""
+    """The words and, in ascending order, the n-grams of a training sample, with embeddings."""
 
     words: pa.LargeBinaryArray
     grams: np.ndarray
@@ -70,46 +76,45 @@ class Lexicon:
         cls, vocabulary: pa.LargeBinaryArray, sightings: np.ndarray, rng: np.random.Generator
     ) -> "Lexicon":
         """Common words start far apart, so that the network can learn what they do as context."""
-        owners, grams = character_grams(vocabulary)
-        encoded = pa.array(grams).dictionary_encode()
-        common = np.bincount(encoded.indices, sightings[owners]) >= _LEAST_SIGHTINGS
+        grams = np.concatenate([_common_grams(vocabulary, sightings, size) for size in GRAM_BYTES])
         known = sightings >= _LEAST_SIGHTINGS
         spread = np.append(sightings[known], 0)[:, None] / sightings.max(initial=1)
         return cls(
             vocabulary.filter(known),
-            encoded.dictionary.to_numpy()[common],
+            grams,
             rng.normal(0, spread, (len(spread), EMBEDDING_SIZE)).astype(np.float32),
-            np.zeros((common.sum(), EMBEDDING_SIZE), np.float32),
+            np.zeros((len(grams), EMBEDDING_SIZE), np.float32),
         )
 
     def spell(self, vocabulary: pa.LargeBinaryArray) -> Spellings:
         """The given words and, after them, a blank one for padding."""
-        owners, grams = character_grams(vocabulary)
-        grams = positions_in(grams, self.grams)
-        sizes = np.bincount(owners[grams >= 0], minlength=len(vocabulary) + 1)
+        firsts = range(0, len(vocabulary) + 1, _WORDS_PER_STEP)
+        rows, sizes = zip(*(self._known_grams(vocabulary[n : n + _WORDS_PER_STEP]) for n in firsts))
         entries = np.append(positions_in(vocabulary, self.words), -1)
-        return Spellings(entries, grams[grams >= 0], bounds_of(sizes))
+        return Spellings(entries, np.concatenate(rows), bounds_of(np.concatenate([*sizes, [0]])))
 
     def weigh(self, words: Spellings, sightings: np.ndarray) -> Evidence:
         """The evidence in how many clean (row 0) and toxic (row 1) documents have each word."""
         toxic_share = (sightings[1].sum() + 1) / (sightings.sum() + 2)
 
-        def log_odds(rows: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
-            clean, toxic = (np.bincount(rows, seen, size) / _NEUTRAL_SIGHTINGS for seen in counts)
+        def log_odds(rows: np.ndarray, rows_per_word: np.ndarray, size: int) -> np.ndarray:
+            totals = np.zeros((2, size), sightings.dtype)
+            for total, seen in zip(totals, sightings, strict=True):
+                np.add.at(total, rows, seen.repeat(rows_per_word))
+            clean, toxic = totals / _NEUTRAL_SIGHTINGS
             odds = np.log1p(toxic / toxic_share) - np.log1p(clean / (1 - toxic_share))
             return np.maximum(odds, 0).astype(np.float32)
 
         known = words.entries >= 0
         return Evidence(
-            log_odds(words.entries[known], sightings[:, known], len(self.word_vectors)),
-            log_odds(words.grams, sightings.repeat(np.diff(words.bounds), 1), len(self.grams)),
+            log_odds(words.entries[known], known, len(self.word_vectors)),
+            log_odds(words.grams, np.diff(words.bounds), len(self.grams)),
         )
 
     def embed(self, words: Spellings) -> np.ndarray:
         """Each word's own embedding beside the mean of its n-grams'."""
-        sizes = np.diff(words.bounds)
-        sums = add_rows(run_numbers(words.bounds), self.gram_vectors[words.grams], len(sizes))
-        sums /= np.maximum(sizes, 1)[:, None]
+        sums = np.column_stack([words.pool(np.add, unit) for unit in self.gram_vectors.T])
+        sums /= np.maximum(np.diff(words.bounds), 1)[:, None]
         return np.hstack([self.word_vectors[words.entries], sums])
 
     def descend(self, words: Spellings, steps: np.ndarray) -> None:
@@ -121,23 +126,46 @@ class Lexicon:
             np.subtract.at(self.word_vectors[:, unit], words.entries, own[:, unit])
             np.subtract.at(self.gram_vectors[:, unit], words.grams, pooled[:, unit])
 
+    def _known_grams(self, words: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of the words' known n-grams, word by word, and how many each word has."""
+        text = _SpacedWords(words)
+        rows = np.full((len(text.owners), len(GRAM_BYTES)), -1, np.int32)
+        for column, size in enumerate(GRAM_BYTES):
+            first, end = np.searchsorted(self.grams >> np.uint64(8 * size - 8), [1, 256])
+            places, grams = text.grams(size)
+            found = positions_in(grams, self.grams[first:end])
+            rows[places[found >= 0], column] = first + found[found >= 0]
+        known = rows >= 0
+        return rows[known], np.bincount(text.owners, known.sum(axis=1), len(words)).astype(np.int64)
+
 
 def count_sightings(words: Words, groups: np.ndarray, size: int) -> np.ndarray:
     """For each of ``size`` groups of texts and each word, blank included, the texts with it."""
-    width = len(words.vocabulary) + 1
-    pairs = pa.array(run_numbers(words.bounds) * width + words.codes).unique().to_numpy()
-    cells = groups[pairs // width] * width + pairs % width
-    return np.bincount(cells, minlength=size * width).astype(np.int32).reshape(size, width)
-
-
-def character_grams(vocabulary: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
-    """The word and the bytes, as a number, of each n-gram. Words get a space at either end."""
-    data, bounds = utf8(vocabulary)
-    spaced_bounds = bounds_of(np.diff(bounds) + 2)
-    spaced = np.full(spaced_bounds[-1] + 8, ord(" "), np.uint8)
-    spaced[ranges(spaced_bounds[:-1] + 1, np.diff(bounds))] = data
-    eight_bytes = np.ndarray(spaced_bounds[-1], "<u8", spaced, strides=1)
-    owners = run_numbers(spaced_bounds).astype(np.int32)
-    fits = (spaced_bounds[owners + 1] - np.arange(len(owners)))[:, None] >= GRAM_BYTES
-    masks = np.array([(1 << 8 * size) - 1 for size in GRAM_BYTES], np.uint64)
-    return owners.repeat(fits.sum(axis=1)), (eight_bytes[:, None] & masks)[fits]
+    counts = np.zeros((size, len(words.vocabulary) + 1), np.int32)
+    for group, (start, end) in zip(groups, pairwise(words.bounds), strict=True):
+        counts[group, np.unique(words.codes[start:end])] += 1
+    return counts
+
+
+class _SpacedWords:
+    """Words with a space at either end, laid end to end. ``owners`` is the word of each byte."""
+
+    def __init__(self, vocabulary: pa.LargeBinaryArray):
+        data, bounds = utf8(vocabulary)
+        spaced_bounds = bounds_of(np.diff(bounds) + 2)
+        spaced = np.full(spaced_bounds[-1] + 8, ord(" "), np.uint8)
+        spaced[ranges(spaced_bounds[:-1] + 1, np.diff(bounds))] = data
+        self._eight_bytes = np.ndarray(spaced_bounds[-1], "<u8", spaced, strides=1)
+        self.owners = run_numbers(spaced_bounds).astype(np.int32)
+
+    def grams(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where each n-gram of a size starts, and its bytes as a number."""
+        places = np.flatnonzero(self.owners[size - 1 :] == self.owners[: 1 - size])
+        return places, self._eight_bytes[places] & np.uint64((1 << 8 * size) - 1)
+
+
+def _common_grams(vocabulary: pa.LargeBinaryArray, sightings: np.ndarray, size: int) -> np.ndarray:
+    text = _SpacedWords(vocabulary)
+    places, grams = text.grams(size)
+    grams, seen = sum_by_key(grams, sightings[text.owners[places]])
+    return grams[seen >= _LEAST_SIGHTINGS]

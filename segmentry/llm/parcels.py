@@ -67,7 +67,14 @@ def pooled(parts: Iterable[Sequence[np.ndarray]], entries: int) -> Iterator[list
         waiting.append(part)
         held += len(part[0])
         if held >= entries:
-            joined, waiting, held = [np.concatenate(x) for x in zip(*waiting)], [], 0
-            yield joined
+            held = 0
+            yield _drained(waiting)
     if held:
-        yield [np.concatenate(x) for x in zip(*waiting)]
+        yield _drained(waiting)
+
+
+def _drained(parts: list[Sequence[np.ndarray]]) -> list[np.ndarray]:
+    """The parts joined. They are let go, so that no entry is held twice while it is worked on."""
+    columns = [np.concatenate(pieces) for pieces in zip(*parts)]
+    parts.clear()
+    return columns

@@ -94,7 +94,8 @@ class Pass:
             readout=(after.mT @ d_read).sum(axis=0),
             offset=d_logits.sum(keepdims=True),
         )
-        return d_weights, add_rows(self._codes.ravel(), d_steps, len(inputs))
+        d_inputs = [np.bincount(self._codes.ravel(), unit, len(inputs)) for unit in d_steps.T]
+        return d_weights, np.column_stack(d_inputs).astype(inputs.dtype)
 
 
 class Adam:
@@ -115,14 +116,10 @@ class Adam:
 
 def project(weights: Weights, inputs: np.ndarray) -> np.ndarray:
     """What each distinct input vector adds to the gates, computed once and not once per step."""
-    return inputs @ weights.inward + weights.bias
+    projected = inputs @ weights.inward
+    projected += weights.bias
+    return projected
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * values) + 0.5
-
-
-def add_rows(targets: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
-    """A matrix of ``size`` rows, each the sum of the ``rows`` that target it."""
-    sums = [np.bincount(targets, column, size) for column in rows.T]
-    return np.column_stack(sums).astype(rows.dtype)

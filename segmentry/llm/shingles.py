@@ -11,7 +11,7 @@ documents of 1,000 words is under one in a hundred million.
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -72,8 +72,7 @@ def shared_shingle_sets(
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (_entries(part, width, common.value, buckets) for part in slices(batches))
-        for columns in parcels.pooled(parts, entries_per_task):
-            yield parcels.send(*columns)
+        return starmap(parcels.send, parcels.pooled(parts, entries_per_task))
 
     return (
         texts.mapInArrow(deal, parcels.SCHEMA)

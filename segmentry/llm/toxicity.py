@@ -162,7 +162,8 @@ def _draw_sample(texts: DataFrame, labels: DataFrame, training: Training) -> pa.
 def fit(texts: pa.Array, toxic: np.ndarray, training: Training = Training()) -> ToxicityModel:
     """Fit a model to texts in memory and their labels of 0 and 1."""
     rng = np.random.default_rng(training.seed)
-    words = _words(texts)
+    parts = [_words(part["text"]) for part in slices([pa.record_batch({"text": texts})])]
+    words = Words.joined(parts or [_words(texts)])
     folds = np.arange(len(toxic)) % _FOLDS
     sightings = count_sightings(words, 2 * folds + toxic, 2 * _FOLDS).reshape(_FOLDS, 2, -1)
     in_all = sightings.sum(axis=0, dtype=np.int32)
@@ -171,6 +172,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, training: Training = Training()) ->
     model = ToxicityModel(lexicon, lexicon.weigh(spelled, in_all), _first_weights(rng))
     if not toxic.any():
         return model
+    pa.default_memory_pool().release_unused()
 
     # A text is shown the evidence of the other folds only. Its own words would give its
     # label away, and the network would learn a trust in them that new texts do not merit.

@@ -1,6 +1,6 @@
 """Splitting a column of texts into words inside a task, without a Python object per word."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -9,10 +9,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from segmentry.llm.arrays import byte_strings, run_bounds
+from segmentry.llm.arrays import bounds_of, byte_strings, run_bounds
 
 # Texts are worked on in slices of about this size; a longer text is never cut.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 # Which of the 256 byte values belong to a word. Every byte of a non-ASCII character does.
 NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
@@ -31,6 +31,14 @@ class Words(NamedTuple):
         encoded = words.dictionary_encode()
         return cls(encoded.dictionary, encoded.indices.to_numpy(), bounds)
 
+    @classmethod
+    def joined(cls, parts: Sequence["Words"]) -> "Words":
+        """The words of several runs of texts, at least one, under one vocabulary."""
+        coded = [pa.DictionaryArray.from_arrays(part.codes, part.vocabulary) for part in parts]
+        encoded = pa.chunked_array(coded).unify_dictionaries().combine_chunks()
+        bounds = bounds_of(np.concatenate([np.diff(part.bounds) for part in parts]))
+        return cls(encoded.dictionary, encoded.indices.to_numpy(), bounds)
+
     def vocabulary_hashes(self) -> np.ndarray:
         """A 64-bit hash of each distinct word, the same in every task."""
         spellings = self.vocabulary.to_numpy(zero_copy_only=False)
