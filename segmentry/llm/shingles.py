@@ -116,14 +116,10 @@ def _probe(texts: DataFrame, width: int) -> tuple[np.ndarray, int]:
 
     probed = texts.where(f"pmod(xxhash64(doc_id), {_PROBE_EVERY}) = 0")
     seen = materialize(probed.mapInArrow(hashes, "hash long"))
-    common = (
-        seen.groupBy("hash")
-        .count()
-        .where(F.col("count") >= _COMMON_IN_PROBE)
-        .orderBy(F.desc("count"), "hash")
-        .limit(MAX_COMMON_SHINGLES)
-    )
-    return common.toArrow()["hash"].to_numpy(), seen.count() * _PROBE_EVERY
+    total = seen.count()
+    least = max(_COMMON_IN_PROBE, total / MAX_COMMON_SHINGLES)
+    common = seen.groupBy("hash").count().where(F.col("count") >= least)
+    return np.sort(common.toArrow()["hash"].to_numpy()), total * _PROBE_EVERY
 
 
 def _entries(
