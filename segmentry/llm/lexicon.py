@@ -1,7 +1,7 @@
 """The input vector of a word, made from the word as a whole and from its character n-grams.
 
-Each of the two gives a learned embedding and evidence: how much more often
-toxic documents have it than clean ones. The n-grams let new forms of a word be recognised.
+Each of the two gives a learned embedding, and evidence: how much more often toxic
+documents have it than clean ones. The n-grams let new forms of a word be recognised.
 """
 
 from dataclasses import dataclass
@@ -23,7 +23,9 @@ INPUT_SIZE = EVIDENCE_SIZE + 2 * EMBEDDING_SIZE
 _LEAST_SIGHTINGS = 4
 _NEUTRAL_SIGHTINGS = 15
 
+# About how many n-grams a word has, which keeps their joint evidence on the scale of one's.
 _USUAL_GRAMS = 15
+
 _WORDS_PER_STEP = 1 << 15
 
 

@@ -39,7 +39,7 @@ ENCODINGS = (
 _VOWELS = "aeiouAEIOU"
 
 # How far, in standard deviations per square root of its length, an ordinary string stands from
-# a random one in the three tests together, at the least. Identifiers in camel case average 0.9.
+# a random one in the three tests together, at the least. Identifiers in camel case average 1.0.
 _ORDINARY_EFFECT = 0.75
 
 # A single test rejects randomness beyond so many standard deviations.
