@@ -30,7 +30,7 @@ from segmentry.llm.arrays import (
     sum_by_key,
 )
 from segmentry.llm.rows import one_row_per_id, share, texts_of
-from segmentry.llm.words import ALPHANUMERIC, slices, split_words
+from segmentry.llm.words import ALPHANUMERIC, hash_words, slices, split_words
 from segmentry.session import materialize
 
 # A bigram is two word numbers in one integer.
@@ -59,7 +59,7 @@ class Vocabulary:
     def bigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The row and the bigram of each token. A text's last token is the boundary."""
         words = split_words(texts, ALPHANUMERIC)
-        hashes = words.vocabulary_hashes().view(np.int64)
+        hashes = hash_words(words.vocabulary).view(np.int64)
         numbers = look_up(hashes, self.hashes, self.numbers, _UNKNOWN)
         tokens = np.insert(numbers[words.codes], words.bounds[1:], _BOUNDARY)
         rows = run_numbers(words.bounds + np.arange(len(words.bounds)))
@@ -220,7 +220,7 @@ def _count_words(texts: DataFrame, least_count: int, smoothing: float) -> Vocabu
             cells = np.repeat(own * width, np.diff(words.bounds)) + words.codes
             counts = np.bincount(cells, minlength=_BOOKS * width).reshape(_BOOKS, width)
             counts[:, -1] = np.bincount(own, minlength=_BOOKS)
-            hashes = np.append(words.vocabulary_hashes().view(np.int64), 0)
+            hashes = np.append(hash_words(words.vocabulary).view(np.int64), 0)
             word = pa.array(hashes, mask=np.arange(width) == width - 1)
             yield pa.record_batch([word, *counts], ["word", *books])
 

@@ -1,14 +1,13 @@
 """Tokenizing documents and cutting the long ones into pieces that fit a training sequence."""
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from segmentry.llm import tokenizing
-from segmentry.llm.arrays import bounds_of, byte_strings, ranges, run_numbers, run_sums
+from segmentry.llm.arrays import bounds_of, byte_strings, lists, run_numbers
 from segmentry.llm.rows import share, texts_of
 from segmentry.llm.words import Words, slices
 
@@ -83,29 +82,26 @@ class Encoder:
         self._by_stretches = tokenizing.added_tokens_survive_cutting(settings) and (
             tokenizing.is_plain_byte_level(settings) or _is_word_level(settings)
         )
-        self._memo: dict[bytes, bytes] = {}
+        self._memo = tokenizing.Memo(pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
         if self._by_stretches:
-            cut, memo = tokenizing.stretches(texts), self._memo
+            cut = tokenizing.stretches(texts)
         else:
-            cut, memo = Words.of(texts.cast(pa.large_binary()), np.arange(len(texts) + 1)), {}
-        encoded = tokenizing.recall(memo, cut.vocabulary, self._encode_apart)
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        places = ranges(bounds_of(sizes)[cut.codes], sizes[cut.codes])
-        ids = np.frombuffer(b"".join(encoded), "<u4")[places]
-        return ids, run_sums(sizes[cut.codes], cut.bounds)
-
-    def _encode_apart(self, stretches: list[str]) -> list[bytes]:
-        encoded = []
+            cut = Words.of(texts.cast(pa.large_binary()), np.arange(len(texts) + 1))
+        encoded = self._memo.recall(cut.vocabulary, self._encode_apart).take(cut.codes)
+        ids = encoded.flatten().to_numpy().astype("<u4", copy=False)
+        return ids, np.diff(encoded.offsets.to_numpy()[cut.bounds]).astype(np.int64)
+
+    def _encode_apart(self, stretches: list[str]) -> pa.ListArray:
+        ids, sizes = [], []
         for first in range(0, len(stretches), _STRETCHES_PER_CALL):
             some = stretches[first : first + _STRETCHES_PER_CALL]
             tokens = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(tokens.ids, "<u4").tobytes()
-            bounds = 4 * np.searchsorted(tokens.word_ids, np.arange(len(some) + 1))
-            encoded += [ids[start:end] for start, end in pairwise(bounds.tolist())]
-        return encoded
+            ids += tokens.ids
+            sizes += np.bincount(np.array(tokens.word_ids, int), minlength=len(some)).tolist()
+        return lists(np.array(ids, np.uint32), bounds_of(sizes))
 
 
 def _is_word_level(settings: dict) -> bool:

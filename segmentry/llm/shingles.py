@@ -28,7 +28,7 @@ from segmentry.llm.arrays import (
     run_numbers,
     scramble,
 )
-from segmentry.llm.words import slices, split_words
+from segmentry.llm.words import hash_words, slices, split_words
 from segmentry.session import materialize
 
 # The most common shingles are not counted, since each would fill a task. They are spotted in
@@ -92,7 +92,7 @@ def hash_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.diff(words.bounds)
     starts = bounds_of(np.maximum(lengths, width))
     padded = np.zeros(starts[-1] + width, np.uint64)
-    padded[ranges(starts[:-1], lengths)] = words.vocabulary_hashes()[words.codes]
+    padded[ranges(starts[:-1], lengths)] = hash_words(words.vocabulary)[words.codes]
     windows = padded[:-width]
     for step in range(1, width):
         windows = scramble(windows) + padded[step : step - width]

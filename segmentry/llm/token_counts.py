@@ -70,16 +70,16 @@ class TokenCounter:
         self._whole_texts = pa.array(list(whole.values()), pa.large_binary())
         added = sorted((token["content"] for token in settings["added_tokens"]), key=len)
         self._added = re.compile("|".join(map(re.escape, reversed(added))) or "(?!)")
-        self._memo: dict[bytes, int] = {}
+        self._memo = tokenizing.Memo(pa.int32())
 
     def count(self, texts: pa.Array) -> np.ndarray:
         cut = tokenizing.stretches(texts)
         tokens = np.ones(len(cut.vocabulary), np.int64)
         others = np.flatnonzero(positions_in(cut.vocabulary, self._whole_texts) < 0)
-        tokens[others] = tokenizing.recall(self._memo, cut.vocabulary.take(others), self._merge)
+        tokens[others] = self._memo.recall(cut.vocabulary.take(others), self._merge)
         return run_sums(tokens[cut.codes], cut.bounds)
 
-    def _merge(self, stretches: list[str]) -> list[int]:
+    def _merge(self, stretches: list[str]) -> pa.Array:
         """The tokens in each stretch. Only pre-tokens that are not whole go through the merges."""
         split = self._tokenizer.pre_tokenizer.pre_tokenize_str
         merge = self._tokenizer.model.tokenize
@@ -91,4 +91,4 @@ class TokenCounter:
                 for pre_token, _ in split(ordinary):
                     tokens += 1 if pre_token in self._whole_entries else len(merge(pre_token))
             counts.append(tokens)
-        return counts
+        return pa.array(counts, pa.int32())

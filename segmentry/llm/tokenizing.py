@@ -4,18 +4,19 @@ import json
 import os
 import re
 from collections.abc import Callable
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from segmentry.llm.arrays import byte_strings
-from segmentry.llm.words import Words, byte_mask, utf8
+from segmentry.llm.arrays import byte_strings, look_up
+from segmentry.llm.words import Words, byte_mask, hash_words, utf8
 
-# The stretches whose result a worker remembers, at about 130 bytes each.
-MEMO_ENTRIES = 600_000
+# The room in which a worker remembers stretches and their results.
+MEMO_BYTES = 20 << 20
+_MEMO_COLUMNS = ["stretch", "result"]
 
 _SPACE = bytes(bytes([byte]).isspace() for byte in range(256))
 _VISIBLE = bytes(0x21 <= byte <= 0x7E for byte in range(256))
@@ -75,18 +76,34 @@ def stretches(texts: pa.Array) -> Words:
     return Words.of(byte_strings(data, cuts), np.searchsorted(cuts, bounds))
 
 
-def recall(memo: dict, wanted: pa.LargeBinaryArray, compute: Callable[[list[str]], list]) -> list:
-    """``compute`` for each distinct stretch, from ``memo`` where it is there.
+class Memo:
+    """What a worker remembers of the stretches that it has seen, in a few flat arrays.
 
-    The memo takes new results until it is full. Common stretches come early, so
-    it holds them by then, and the rest are computed whenever they occur.
+    It takes new results until it is full. Common stretches come early, so it holds
+    them by then, and the rest are computed whenever they occur.
     """
-    spellings = wanted.to_numpy(zero_copy_only=False).tolist()
-    results = list(map(memo.get, spellings))
-    places = [place for place, result in enumerate(results) if result is None]
-    new = [spellings[place] for place in places]
-    computed = compute([spelling.decode(errors="replace") for spelling in new])
-    for place, result in zip(places, computed, strict=True):
-        results[place] = result
-    memo.update(islice(zip(new, computed, strict=True), MEMO_ENTRIES - len(memo)))
-    return results
+
+    def __init__(self, result_type: pa.DataType):
+        nothing = [pa.array([], pa.large_binary()), pa.array([], result_type)]
+        self._known = pa.record_batch(nothing, _MEMO_COLUMNS)
+        self._hashes, self._rows = np.empty(0, np.uint64), np.empty(0, np.int32)
+
+    def recall(
+        self, wanted: pa.LargeBinaryArray, compute: Callable[[list[str]], pa.Array]
+    ) -> pa.Array:
+        """The result for each of some distinct stretches, calling ``compute`` for the new ones."""
+        hashes = hash_words(wanted)
+        rows = look_up(hashes, self._hashes, self._rows, -1)
+        found = self._known["stretch"].take(pa.array(rows, mask=rows < 0))
+        new = np.flatnonzero(pc.not_equal(found, wanted).fill_null(True))
+        rows[new] = len(self._known) + np.arange(len(new))
+
+        unseen = wanted.take(new)
+        results = compute([stretch.decode(errors="replace") for stretch in unseen.to_numpy(False)])
+        known = pa.concat_batches([self._known, pa.record_batch([unseen, results], _MEMO_COLUMNS)])
+        if known.nbytes <= MEMO_BYTES:
+            new = new[np.argsort(hashes[new])]
+            places = np.searchsorted(self._hashes, hashes[new])
+            self._hashes = np.insert(self._hashes, places, hashes[new])
+            self._known, self._rows = known, np.insert(self._rows, places, rows[new])
+        return known["result"].take(rows)

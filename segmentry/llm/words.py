@@ -39,10 +39,11 @@ class Words(NamedTuple):
         bounds = bounds_of(np.concatenate([np.diff(part.bounds) for part in parts]))
         return cls(encoded.dictionary, encoded.indices.to_numpy(), bounds)
 
-    def vocabulary_hashes(self) -> np.ndarray:
-        """A 64-bit hash of each distinct word, the same in every task."""
-        spellings = self.vocabulary.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+def hash_words(words: pa.LargeBinaryArray) -> np.ndarray:
+    """A 64-bit hash of each word, the same in every task."""
+    spellings = words.to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
 
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,6 +53,7 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + np.int64(64)
         for start, end in pairwise(run_bounds(np.cumsum(sizes) // SLICE_BYTES)):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -43,11 +44,26 @@ def test_no_rows(spark):
 
 
 def test_cutting_into_stretches_changes_no_count_even_with_a_full_memo(monkeypatch):
-    monkeypatch.setattr(tokenizing, "MEMO_ENTRIES", 500)
+    monkeypatch.setattr(tokenizing, "MEMO_BYTES", 50_000)
     texts, counter = scrambled_texts(), TokenCounter(tokenizer_file(COUNTING_TOKENIZER))
     expected = list(map(len, library_ids(COUNTING_TOKENIZER, texts)))
-    for _ in range(2):
-        assert counter.count(pa.array(texts)).tolist() == expected
+    for some in (slice(500), slice(1_000), slice(None), slice(None)):
+        assert counter.count(pa.array(texts[some])).tolist() == expected[some]
+
+
+def test_the_memo_computes_only_new_stretches_and_survives_equal_hashes(monkeypatch):
+    def lengths(stretches):
+        computed.extend(stretches)
+        return pa.array(map(len, stretches), pa.int32())
+
+    def recall(*stretches):
+        return memo.recall(pa.array(stretches, pa.large_binary()), lengths).to_pylist()
+
+    memo, computed = tokenizing.Memo(pa.int32()), []
+    assert recall("a", "bb") + recall("ccc", "a") + recall("bb", "ccc") == [1, 2, 3, 1, 2, 3]
+    assert computed == ["a", "bb", "ccc"]
+    monkeypatch.setattr(tokenizing, "hash_words", lambda words: np.zeros(len(words), np.uint64))
+    assert recall("dddd") + recall("eeeee", "dddd") == [4, 5, 4]
 
 
 @pytest.mark.parametrize("name", [COUNTING_TOKENIZER, PACKING_TOKENIZER])
