@@ -5,14 +5,15 @@ one of the background. They are matched, in that the background's counts are sca
 target's size, so that neither is smoothed more. A document that surprises the target model
 less than the background model resembles the target.
 
-Every bigram of both corpora is counted, and the counts stay on the cluster. Texts fall into
-two folds by their hash and are scored with the counts of the other fold, so a document earns
-nothing for having been counted itself.
+Every word and bigram of both corpora is counted, and the counts stay on the cluster. Texts
+fall into two folds by their hash and are scored with the counts of the other fold, so a
+document earns nothing for having been counted itself.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby, starmap
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,15 +28,21 @@ from segmentry.llm.arrays import (
     run_bounds,
     run_numbers,
     run_sums,
+    scramble,
     sum_by_key,
 )
 from segmentry.llm.rows import one_row_per_id, share, texts_of
 from segmentry.llm.words import ALPHANUMERIC, hash_words, slices, split_words
 from segmentry.session import materialize
 
-# A bigram is two word numbers in one integer.
-WORD_BITS = 20
-_BOUNDARY, _UNKNOWN, _FIRST_WORD = 0, 1, 2
+# The commonest words are listed: numbered in so many bits, and broadcast with their counts. Any
+# other word is known by its hash and counted in a bucket. The list changes no result.
+NUMBER_BITS = 18
+_BOUNDARY, _UNLISTED, _FIRST_WORD = 0, 1, 2
+
+# The key of a bigram is its context and then its word's number. The context is the number of
+# the word before or, unless both are listed, a hash of the two. The key of a word is negative.
+_HASHED_CONTEXT = 1 << 42
 
 # Bigrams with more than this share of all occurrences are broadcast; so there are few of them.
 _COMMON_SHARE = 2.0**-18
@@ -47,40 +54,74 @@ _BOOKS = 4
 _LOSS_UNIT = 2.0**-14
 
 
+class Tokens(NamedTuple):
+    """Each token's row and the key of its bigram, and that of its word if unlisted, or else 0."""
+
+    rows: np.ndarray
+    bigrams: np.ndarray
+    unlisted: np.ndarray
+
+    @property
+    def homes(self) -> np.ndarray:
+        """What decides a bigram's bucket. An unlisted word's bigrams lie with its own count."""
+        return np.where(self.unlisted < 0, self.unlisted, self.bigrams)
+
+
 @dataclass(frozen=True)
 class Vocabulary:
-    """The known words' hashes in order, their numbers, and each book's count of every number."""
+    """The listed words' hashes in order, their numbers, and each book's count of every number.
+
+    ``size`` counts the words of both corpora, the boundary, and one for any word in neither.
+    """
 
     hashes: np.ndarray
     numbers: np.ndarray
     counts: np.ndarray
+    size: int
     smoothing: float
 
-    def bigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The row and the bigram of each token. A text's last token is the boundary."""
+    def tokens(self, texts: pa.Array) -> Tokens:
+        """A text's tokens are its words and then the boundary, which also precedes the first."""
         words = split_words(texts, ALPHANUMERIC)
         hashes = hash_words(words.vocabulary).view(np.int64)
-        numbers = look_up(hashes, self.hashes, self.numbers, _UNKNOWN)
-        tokens = np.insert(numbers[words.codes], words.bounds[1:], _BOUNDARY)
-        rows = run_numbers(words.bounds + np.arange(len(words.bounds)))
-        return rows, np.roll(tokens, 1) << WORD_BITS | tokens
+        numbers = np.append(look_up(hashes, self.hashes, self.numbers, _UNLISTED), _BOUNDARY)
+        hashes = np.append(hashes, 0)
+        own = np.insert(words.codes, words.bounds[1:], -1)
+        before = np.roll(own, 1)
+
+        contexts, is_unlisted = numbers[before], numbers == _UNLISTED
+        hashed = is_unlisted[own] | is_unlisted[before]
+        pairs = scramble(hashes[before[hashed]]).view(np.int64) ^ hashes[own[hashed]]
+        contexts[hashed] = _HASHED_CONTEXT | pairs % _HASHED_CONTEXT
+        return Tokens(
+            rows=run_numbers(words.bounds + np.arange(len(words.bounds))),
+            bigrams=contexts << NUMBER_BITS | numbers[own],
+            unlisted=np.where(is_unlisted, hashes | -(1 << 56), 0)[own],
+        )
 
-    def losses(self, questions: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    def losses(
+        self, questions: np.ndarray, unlisted: np.ndarray, keys: np.ndarray, counts: np.ndarray
+    ) -> np.ndarray:
         """Each token's loss under the background model (row 0) and the target model (row 1).
 
-        A question is ``2 * bigram + fold``. ``keys`` are sorted, each ``4 * bigram + book``.
+        A question is ``2 * bigram + fold``. ``keys`` are sorted, each ``4 * key + book``.
+
+        A token's chance is divided by the count of the word before it, which may lie in another
+        bucket. But in a text every token precedes one other, so each is divided by its own
+        count instead, and the text's loss comes out the same.
         """
-        asked, places = np.unique(questions, return_inverse=True)
-        wanted = 2 * asked + np.array([[0], [1]])
-        together = look_up(wanted, keys, counts, 0)
+        asked, firsts, places = np.unique(questions, return_index=True, return_inverse=True)
+        wanted, unlisted = 2 * asked + np.array([[0], [1]]), unlisted[firsts]
         book = wanted % _BOOKS
-        previous, word = np.divmod(asked // 2, 1 << WORD_BITS)
+        of_word = self.counts[book, asked // 2 % (1 << NUMBER_BITS)]
+        rare = np.flatnonzero(unlisted)
+        of_word[:, rare] = look_up(_BOOKS * unlisted[rare] + book[:, rare], keys, counts, 0)
+
         totals = self.counts.sum(axis=1)
         scale = totals[book[1]] / np.maximum(totals[book], 1)
-        alone = self.counts[book, word] * scale + 0.5
-        alone /= totals[book] * scale + 0.5 * self.counts.shape[1]
-        chance = together * scale + self.smoothing * alone
-        chance /= self.counts[book, previous] * scale + self.smoothing
+        alone = (of_word * scale + 0.5) / (totals[book] * scale + 0.5 * self.size)
+        chance = look_up(wanted, keys, counts, 0) * scale + self.smoothing * alone
+        chance /= of_word * scale + self.smoothing
         return np.rint(-np.log2(chance) / _LOSS_UNIT).astype(np.int32)[:, places]
 
 
@@ -107,13 +148,13 @@ class MatchedModels:
         buckets, entries_per_task = self.buckets, self.entries_per_task
 
         def questions(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-            rows, bigrams = vocabulary.value.bigrams(part["text"])
+            rows, bigrams, unlisted = tokens = vocabulary.value.tokens(part["text"])
             ids = part["doc_id"].to_numpy()[rows]
             # Every task knows the common bigrams, so those go wherever their document's id leads.
             anywhere = positions_in(bigrams, common.value[0] // _BOOKS) >= 0
             other_folds = 1 - part["fold"].to_numpy()[rows]
-            destinations = parcels.bucket_of(np.where(anywhere, ids, bigrams), buckets)
-            return destinations, ids, 2 * bigrams + other_folds
+            destinations = parcels.bucket_of(np.where(anywhere, ids, tokens.homes), buckets)
+            return destinations, ids, 2 * bigrams + other_folds, unlisted
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts = map(questions, slices(batches))
@@ -123,15 +164,15 @@ class MatchedModels:
             keys, counts = common.value
             rows = (row for batch in batches for row in batch.to_pylist())
             for asks, alike in groupby(rows, lambda row: row["asks"]):
-                opened = (parcels.unwrap(row["parcel"], 2) for row in alike)
+                opened = (parcels.unwrap(row["parcel"], 3 if asks else 2) for row in alike)
                 if not asks:
                     keys, counts = np.hstack([common.value, *opened])
                     keys, firsts = np.unique(keys, return_index=True)
                     counts = counts[firsts]
                     continue
-                for ids, asked in parcels.pooled(opened, entries_per_task // 3):
+                for ids, asked, unlisted in parcels.pooled(opened, entries_per_task // 3):
                     bounds = run_bounds(ids)
-                    losses = vocabulary.value.losses(asked, keys, counts)
+                    losses = vocabulary.value.losses(asked, unlisted, keys, counts)
                     sums = [run_sums(row, bounds) for row in losses]
                     ids = ids[bounds[:-1]]
                     yield parcels.send(parcels.bucket_of(ids, buckets), ids, np.diff(bounds), *sums)
@@ -159,16 +200,12 @@ class MatchedModels:
 def fit_models(
     target: DataFrame,
     background: DataFrame,
-    least_count: int = 2,
     smoothing: float = 1000.0,
     entries_per_task: int = parcels.ENTRIES_PER_TASK,
 ) -> MatchedModels:
     """Count every row of both corpora. With an empty target, every score is 0.
 
     Args:
-        least_count: how often a word must occur in both together to be known. Rarer ones
-            are counted and scored as one unknown word. It is raised if need be until the
-            vocabulary, which is broadcast, has at most ``2 ** WORD_BITS`` words.
         smoothing: how many occurrences of a word it takes for what followed them to
             weigh as much as the general frequency of words.
     """
@@ -178,24 +215,32 @@ def fit_models(
         for side, corpus in enumerate([background, target])
     ]
     texts = sides[0].union(sides[1])
-    known = _count_words(texts, least_count, smoothing)
-    vocabulary, tokens = share(spark, known), int(known.counts.sum())
-    buckets = parcels.bucket_count(spark, tokens, entries_per_task)
-
-    def keys_of(part: pa.RecordBatch) -> list[np.ndarray]:
-        rows, bigrams = vocabulary.value.bigrams(part["text"])
-        return [_BOOKS * bigrams + part["book"].to_numpy()[rows]]
+    known = _count_words(texts, smoothing)
+    vocabulary, in_all = share(spark, known), int(known.counts.sum())
+    buckets = parcels.bucket_count(spark, in_all, entries_per_task)
+
+    def keys_of(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        tokens = vocabulary.value.tokens(part["text"])
+        books, rare = part["book"].to_numpy()[tokens.rows], np.flatnonzero(tokens.unlisted)
+        keys = _BOOKS * np.append(tokens.bigrams, tokens.unlisted[rare])
+        homes = np.append(tokens.homes, tokens.unlisted[rare])
+        return keys + np.append(books, books[rare]), parcels.bucket_of(homes, buckets)
+
+    def tally(keys: np.ndarray, destinations: np.ndarray) -> pa.RecordBatch:
+        order = np.argsort(keys)
+        bounds = run_bounds(keys[order])
+        firsts = order[bounds[:-1]]
+        return parcels.send(destinations[firsts], keys[firsts], np.diff(bounds))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (keys,) in parcels.pooled(map(keys_of, slices(batches)), entries_per_task):
-            keys, counts = np.unique(keys, return_counts=True)
-            yield parcels.send(parcels.bucket_of(keys // _BOOKS, buckets), keys, counts)
+        return starmap(tally, parcels.pooled(map(keys_of, slices(batches)), entries_per_task))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = sum_by_key(*parcels.receive(batches, 2))
-        yield parcels.send(parcels.bucket_of(keys // _BOOKS, buckets), keys, counts)
+        bucket, entries = parcels.receive_bucket(batches, 2)
+        keys, counts = sum_by_key(*entries)
+        yield parcels.send(np.full(len(keys), bucket), keys, counts)
         bounds = run_bounds(keys // _BOOKS)
-        common = (run_sums(counts, bounds) > 1 + tokens * _COMMON_SHARE)[run_numbers(bounds)]
+        common = (run_sums(counts, bounds) > 1 + in_all * _COMMON_SHARE)[run_numbers(bounds)]
         yield parcels.send(np.full(common.sum(), -1), keys[common], counts[common])
 
     counted = texts.mapInArrow(count, parcels.SCHEMA).repartitionById(buckets, "bucket")
@@ -209,7 +254,7 @@ def _with_folds(texts: DataFrame) -> DataFrame:
     return texts.withColumn("fold", F.crc32("text") % 2)
 
 
-def _count_words(texts: DataFrame, least_count: int, smoothing: float) -> Vocabulary:
+def _count_words(texts: DataFrame, smoothing: float) -> Vocabulary:
     books = [f"book_{book}" for book in range(_BOOKS)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,23 +274,26 @@ def _count_words(texts: DataFrame, least_count: int, smoothing: float) -> Vocabu
     counted = materialize(partial.groupBy("word").agg(*sums))
     in_all = F.expr(" + ".join(books))
     words = counted.withColumn("in_all", in_all).where("word IS NOT NULL")
-    known = words.where(in_all >= max(least_count, _least_count_that_fits(words))).toArrow()
+    # There are few distinct counts: under the square root of twice the number of tokens.
+    spectrum = sorted(words.groupBy("in_all").count().collect(), reverse=True)
+    known = words.where(in_all >= _least_count_that_fits(spectrum)).toArrow()
     known = known.sort_by([("in_all", "descending"), ("word", "ascending")])
     counts = np.zeros((_BOOKS, _FIRST_WORD + len(known)), np.int64)
     counts[:, _FIRST_WORD:] = [known[book].to_numpy() for book in books]
     for is_end, *totals in counted.groupBy(F.col("word").isNull()).agg(*sums).collect():
-        counts[:, _BOUNDARY if is_end else _UNKNOWN] = totals
-    counts[:, _UNKNOWN] -= counts[:, _FIRST_WORD:].sum(axis=1)
-    order = np.argsort(known["word"].to_numpy())
-    return Vocabulary(known["word"].to_numpy()[order], order + _FIRST_WORD, counts, smoothing)
+        counts[:, _BOUNDARY if is_end else _UNLISTED] = totals
+    counts[:, _UNLISTED] -= counts[:, _FIRST_WORD:].sum(axis=1)
+    hashes, size = known["word"].to_numpy(), _FIRST_WORD + sum(words for _, words in spectrum)
+    order = np.argsort(hashes)
+    return Vocabulary(hashes[order], order + _FIRST_WORD, counts, size, smoothing)
 
 
-def _least_count_that_fits(words: DataFrame) -> int:
-    """From how many occurrences all words get a number. Distinct counts are few: under √(2n)."""
+def _least_count_that_fits(spectrum: list[tuple[int, int]]) -> int:
+    """From how many occurrences all words can be listed, given how many have each, most first."""
     numbered = _FIRST_WORD
-    for occurrences, such_words in sorted(words.groupBy("in_all").count().collect(), reverse=True):
+    for occurrences, such_words in spectrum:
         numbered += such_words
-        if numbered > 1 << WORD_BITS:
+        if numbered > 1 << NUMBER_BITS:
             return occurrences + 1
     return 1
 

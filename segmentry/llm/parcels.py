@@ -60,6 +60,12 @@ def receive(batches: Iterable[pa.RecordBatch], width: int) -> np.ndarray:
     return np.concatenate([np.empty((width, 0), np.int64), *opened], axis=1)
 
 
+def receive_bucket(batches: Iterable[pa.RecordBatch], width: int) -> tuple[int, np.ndarray]:
+    """The one bucket that some parcels belong to, or 0 without any, and its entries."""
+    batches = list(batches)
+    return batches[0]["bucket"][0].as_py() if batches else 0, receive(batches, width)
+
+
 def pooled(parts: Iterable[Sequence[np.ndarray]], entries: int) -> Iterator[list[np.ndarray]]:
     """Sets of columns joined end to end until they hold the given number of entries."""
     waiting, held = [], 0

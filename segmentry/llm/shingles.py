@@ -140,11 +140,7 @@ def _entries(
 
 def _name_shared(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """Count one bucket's hashes, and send a token for each shared one back to its documents."""
-    batches = list(batches)
-    if not batches:
-        return
-    bucket = batches[0]["bucket"][0].as_py()
-    ids, values = parcels.receive(batches, 2)
+    bucket, (ids, values) = parcels.receive_bucket(batches, 2)
     returns = (values < 0) | (values >= _COUNTED)
 
     order = np.argsort(values)

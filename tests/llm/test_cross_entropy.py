@@ -10,17 +10,15 @@ from segmentry.llm import cross_entropy
 from segmentry.llm.cross_entropy import fit_models
 from tests.llm.corpora import documents, odd_rows, plain_words_of, prose
 
-END, UNKNOWN, SMOOTHING = "<end>", "<unknown>", 20.0
+END, SMOOTHING = "<end>", 20.0
 
 
 def entropies_by_brute_force(target, background, scored):
     """Per id: tokens, and bits per token under each model, by dictionaries of all counts."""
-    seen = Counter(word for _, text in target + background for word in plain_words_of(text))
-    size = sum(count >= 2 for count in seen.values()) + 2
+    size = len({word for _, text in target + background for word in plain_words_of(text)}) + 2
 
     def bigrams(text):
-        words = (word if seen[word] >= 2 else UNKNOWN for word in plain_words_of(text))
-        return list(pairwise([END, *words, END]))
+        return list(pairwise([END, *plain_words_of(text), END]))
 
     def fold(text):
         return zlib.crc32((text or "").encode()) % 2
@@ -47,14 +45,21 @@ def entropies_by_brute_force(target, background, scored):
     }
 
 
-@pytest.mark.parametrize("common_share", [2.0**-18, 2.0**-11, 1], ids=["many", "some", "none"])
-def test_scores_do_not_depend_on_which_bigrams_are_broadcast(spark, monkeypatch, common_share):
+@pytest.mark.parametrize(
+    "number_bits, common_share",
+    [(18, 2.0**-18), (5, 2.0**-14), (1, 1)],
+    ids=["most", "some", "none"],
+)
+def test_scores_do_not_depend_on_which_counts_are_broadcast(
+    spark, monkeypatch, number_bits, common_share
+):
+    monkeypatch.setattr(cross_entropy, "NUMBER_BITS", number_bits)
     monkeypatch.setattr(cross_entropy, "_COMMON_SHARE", common_share)
     background = odd_rows(*(prose(n, 5 * n) for n in range(30)), *["ka lo " * 50] * 20)
     target = [(n, prose(100 + n, 200) + " lo ka" * 9) for n in range(12)]
     scored = [*background, (900, "never seen before"), (901, target[0][1])]
     models = fit_models(
-        documents(spark, target), documents(spark, background), 2, SMOOTHING, entries_per_task=7_000
+        documents(spark, target), documents(spark, background), SMOOTHING, entries_per_task=7_000
     )
     found = models.score(documents(spark, scored)).collect()
     expected = entropies_by_brute_force(target, background, scored)
