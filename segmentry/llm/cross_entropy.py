@@ -31,7 +31,7 @@ from segmentry.llm.arrays import (
     scramble,
     sum_by_key,
 )
-from segmentry.llm.rows import one_row_per_id, share, texts_of
+from segmentry.llm.rows import in_few_files, one_row_per_id, share, texts_of
 from segmentry.llm.words import ALPHANUMERIC, hash_words, slices, split_words
 from segmentry.session import materialize
 
@@ -244,7 +244,7 @@ def fit_models(
         yield parcels.send(np.full(common.sum(), -1), keys[common], counts[common])
 
     counted = texts.mapInArrow(count, parcels.SCHEMA).repartitionById(buckets, "bucket")
-    shards = materialize(counted.mapInArrow(merge, parcels.SCHEMA))
+    shards = materialize(in_few_files(counted.mapInArrow(merge, parcels.SCHEMA)))
     common = parcels.receive(shards.where("bucket < 0").toArrow().to_batches(), 2)
     common = spark.sparkContext.broadcast(common[:, np.argsort(common[0])])
     return MatchedModels(vocabulary, common, shards.where("bucket >= 0"), buckets, entries_per_task)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from segmentry.llm import parcels
 from segmentry.llm.arrays import scramble
-from segmentry.llm.rows import one_row_per_id, texts_of, without_ids
+from segmentry.llm.rows import in_few_files, one_row_per_id, texts_of, without_ids
 from segmentry.llm.shingles import shared_shingle_sets
 from segmentry.llm.signature_tree import SignatureTree
 from segmentry.llm.tiles import deal_into_tiles, meetings
@@ -109,9 +109,8 @@ class JaccardJoin:
 
     def _tiles(self, texts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Every document's set, the distinct sets that may link, and their groups and tiles."""
-        sets = materialize(
-            shared_shingle_sets(texts, self.width, self.percent, self.entries_per_task)
-        )
+        sets = shared_shingle_sets(texts, self.width, self.percent, self.entries_per_task)
+        sets = materialize(in_few_files(sets))
         classes = materialize(
             sets.where("set_key IS NOT NULL")
             .groupBy("set_key")

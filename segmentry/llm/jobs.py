@@ -15,7 +15,7 @@ from segmentry.llm.licences import scan_licences
 from segmentry.llm.mixing import plan_mix
 from segmentry.llm.packing import pack
 from segmentry.llm.pieces import token_pieces
-from segmentry.llm.rows import with_ids
+from segmentry.llm.rows import in_few_files, with_ids
 from segmentry.llm.secret_scan import CANDIDATE, scan_secrets
 from segmentry.llm.token_counts import count_tokens
 from segmentry.llm.tokenizing import tokenizer_file
@@ -44,7 +44,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def place_pieces(documents: DataFrame) -> DataFrame:
     """The packed pieces, with a checksum standing for their token ids."""
     pieces = token_pieces(documents, tokenizer_file(PACKING_TOKENIZER), SEQUENCE_TOKENS)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack(in_few_files(digests), SEQUENCE_TOKENS)
 
 
 def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.filter("matches", lambda match: match["template"] < len(BASE_TEMPLATES))
     listed = "array_join(array_sort(array_distinct({}.label)), ',')".format
     return (
-        scan_licences(read_table(spark, data_dir, "documents"))
+        in_few_files(scan_licences(read_table(spark, data_dir, "documents")))
         .withColumn("base", base)
         .selectExpr(
             "doc_id",
@@ -71,7 +72,7 @@ def quality_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document reads like those labelled good, as against the whole corpus."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     good = read_table(spark, data_dir, "labels").where("quality = 1")
-    return fit_models(with_ids(documents, good), documents).score(documents)
+    return in_few_files(fit_models(with_ids(documents, good), documents).score(documents))
 
 
 def repeating_weights() -> Column:
@@ -100,14 +101,15 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, and whether it is among those held out from training."""
     scores = toxicity_model(spark, data_dir).score(read_table(spark, data_dir, "documents"))
-    return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+    held_out = is_held_out().alias("held_out")
+    return in_few_files(scores).select("doc_id", held_out, "score", "predicted")
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether the tokens exceed the limit."""
     documents = read_table(spark, data_dir, "documents")
     counts = count_tokens(documents, tokenizer_file(COUNTING_TOKENIZER))
-    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+    return in_few_files(counts).withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segmentry.llm.rows import boxed, one_row_per_id, text_or_empty
+from segmentry.llm.rows import boxed, in_few_files, one_row_per_id, text_or_empty
 from segmentry.llm.words import count_words, slices
 from segmentry.operators.skew import join_spread
 from segmentry.session import materialize
@@ -61,7 +61,7 @@ def mix(
 
 def _plan(documents: DataFrame, weight: Column, volume: float, cap: int, seed: int) -> DataFrame:
     # Inside a struct, a null source joins like any other.
-    sized = materialize(_with_sizes(documents)).withColumn("key", F.struct("source"))
+    sized = materialize(in_few_files(_with_sizes(documents))).withColumn("key", F.struct("source"))
     cells = materialize(sized.groupBy("key", "size").agg(F.count("*").alias("alike")))
     totals = cells.groupBy("key", "key.source").agg(
         F.expr("sum(alike) AS `count`"), F.expr("sum(alike * size) AS source_size")

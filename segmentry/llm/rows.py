@@ -38,6 +38,11 @@ def boxed(rows: DataFrame, key: str) -> DataFrame:
     return rows.select(key, F.struct("*").alias("row"))
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """The small output of many busy tasks, regrouped so that each does not write a tiny file."""
+    return rows.hint("rebalance")
+
+
 def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Every row whose ``key`` is in ``wanted`` and some others, without shuffling ``rows``.
 

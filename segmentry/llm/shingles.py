@@ -28,6 +28,7 @@ from segmentry.llm.arrays import (
     run_numbers,
     scramble,
 )
+from segmentry.llm.rows import in_few_files
 from segmentry.llm.words import hash_words, slices, split_words
 from segmentry.session import materialize
 
@@ -115,7 +116,7 @@ def _probe(texts: DataFrame, width: int) -> tuple[np.ndarray, int]:
             yield pa.record_batch({"hash": hash_shingles(part["text"], width)[1]})
 
     probed = texts.where(f"pmod(xxhash64(doc_id), {_PROBE_EVERY}) = 0")
-    seen = materialize(probed.mapInArrow(hashes, "hash long"))
+    seen = materialize(in_few_files(probed.mapInArrow(hashes, "hash long")))
     total = seen.count()
     least = max(_COMMON_IN_PROBE, total / MAX_COMMON_SHINGLES)
     common = seen.groupBy("hash").count().where(F.col("count") >= least)
