@@ -33,7 +33,7 @@ from segmentry.llm.arrays import (
 )
 from segmentry.llm.rows import in_few_files, one_row_per_id, share, texts_of
 from segmentry.llm.words import ALPHANUMERIC, hash_words, slices, split_words
-from segmentry.session import materialize
+from segmentry.session import materialize, setting
 
 # The commonest words are listed: numbered in so many bits, and broadcast with their counts. Any
 # other word is known by its hash and counted in a bucket. The list changes no result.
@@ -244,12 +244,19 @@ def fit_models(
         yield parcels.send(np.full(common.sum(), -1), keys[common], counts[common])
 
     counted = texts.mapInArrow(count, parcels.SCHEMA).repartitionById(buckets, "bucket")
-    shards = materialize(in_few_files(counted.mapInArrow(merge, parcels.SCHEMA)))
+    shards = _stored(in_few_files(counted.mapInArrow(merge, parcels.SCHEMA)))
     common = parcels.receive(shards.where("bucket < 0").toArrow().to_batches(), 2)
     common = spark.sparkContext.broadcast(common[:, np.argsort(common[0])])
     return MatchedModels(vocabulary, common, shards.where("bucket >= 0"), buckets, entries_per_task)
 
 
+def _stored(counts: DataFrame) -> DataFrame:
+    """``materialize``, freeing the large shuffle at once and not at some garbage collection."""
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with setting(counts.sparkSession, cleanup, "true"):
+        return materialize(counts)
+
+
 def _with_folds(texts: DataFrame) -> DataFrame:
     return texts.withColumn("fold", F.crc32("text") % 2)
 
@@ -271,7 +278,7 @@ def _count_words(texts: DataFrame, smoothing: float) -> Vocabulary:
 
     sums = [F.coalesce(F.sum(book), F.lit(0)).alias(book) for book in books]
     partial = texts.mapInArrow(count, ", ".join(f"{name} long" for name in ["word", *books]))
-    counted = materialize(partial.groupBy("word").agg(*sums))
+    counted = _stored(partial.groupBy("word").agg(*sums))
     in_all = F.expr(" + ".join(books))
     words = counted.withColumn("in_all", in_all).where("word IS NOT NULL")
     # There are few distinct counts: under the square root of twice the number of tokens.
