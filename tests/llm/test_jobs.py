@@ -1,8 +1,10 @@
 """The ready-made jobs and the pipeline on the sample tables."""
 
 import hashlib
+import random
 import zlib
 from collections import Counter
+from string import ascii_letters, digits
 
 import pyarrow.parquet as pq
 import pytest
@@ -53,7 +55,8 @@ def test_licence_labels(spark, folder_of):
 
 def test_secret_spans(spark, folder_of):
     # Both keys are made up for the test.
-    folder = folder_of(f"token={'0f' * 16} q7Zr2LxVb9TgKd4WnYp8HsC3mJu6EaR5fXo1BiNt", None)
+    key = "".join(random.Random(0).choices(ascii_letters + digits, k=40))
+    folder = folder_of(f"token={'0f' * 16} {key}", None)
     base = "assign:6:38,hex:6:38"
     assert bag(jobs.secret_spans(spark, folder)) == bag(
         [
