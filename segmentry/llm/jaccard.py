@@ -120,20 +120,25 @@ class JaccardJoin:
                 *(F.first(name).alias(name) for name in ("n_shingles", "tokens", "rarest")),
             )
         )
-        postings = classes.selectExpr(
+        # A set is posted in the size bands of itself and of the smallest set that it could link
+        # with. So an anthology does not meet each of the short texts that it contains.
+        band = "floor(log2({}) / 2)".format
+        bands = f"sequence({band(f'n_shingles * {self.percent} / 100')}, {band('n_shingles')})"
+        postings = classes.withColumn("band", F.explode(F.expr(bands))).selectExpr(
             "class_id",
+            "band",
             f"1 + n_shingles DIV {_SHINGLES_PER_PLACE} AS weight",
             "explode(rarest) AS token",
         )
         # Near copies have many rare tokens in common. Tokens with the same first holder
         # form one group, so that the copies meet a few times and not once per token.
         holders = (
-            postings.groupBy("token")
+            postings.groupBy("token", "band")
             .agg(F.min("class_id").alias("group"), F.count("*").alias("count"))
             .where("`count` > 1")
         )
         members = (
-            join_spread(postings, holders, ["token"], sizes=holders)
+            join_spread(postings, holders, ["token", "band"], sizes=holders)
             .select("group", "class_id", "weight", F.lit(False).alias("settled"))
             .distinct()
         )

@@ -84,6 +84,12 @@ def test_pairs_lose_no_link_between_different_sets(spark, join):
     )
 
 
+def test_an_anthology_is_not_sent_to_the_groups_of_the_texts_in_it(spark):
+    texts = [prose(seed, 100) for seed in range(40)]
+    *_, tiled = JaccardJoin()._tiles(documents(spark, enumerate([*texts, " ".join(texts)])))
+    assert tiled.isEmpty()
+
+
 def test_no_rows(spark):
     assert JaccardJoin().components(documents(spark, [])).collect() == []
 
