@@ -26,27 +26,38 @@ _USABLE = """
     AND exists(vector, x -> x != 0)
 """
 
-# Descent has converged when a round adds less than this share to the links.
+# Descent has converged when a round adds less than this share to the links of unsaturated nodes.
 _LEAST_GAIN = 0.001
 
+# The first attempt has so many tables at least, and enough that a pair at the threshold shares
+# no cell with at most this chance.
+_LEAST_TABLES = 10
+_SEEDING_MISS = 0.01
+
 
 @dataclass(frozen=True)
 class Audit:
     """How recall is measured, and what is done when it falls short.
 
     Attributes:
-        queries: how many vectors, drawn by a hash of their id, are compared with all others.
+        queries: about how many vectors at least, drawn by a hash of their id, are compared with
+            all others. More are compared in blocks of that size.
         least_recall: the mean share of its links that the graph must have per linked query.
             Queries with few links and with many are judged apart, so that a crowd of near
             copies cannot hide missed pairs.
-        tables: the sets of hyperplanes that seed the first attempt. Each further attempt,
-            up to ``attempts``, doubles their number.
+        tables: the sets of hyperplanes that seed the first attempt; by default their number
+            grows with the input. Each further attempt, up to ``attempts``, doubles it.
+        share: the least share of all vectors that is drawn.
+        witnesses: drawing goes on until so many queries have few links, or no vector is left.
+            The rarer near duplicates are, the closer the audit comes to comparing all pairs.
     """
 
     queries: int = 2_000
     least_recall: float = 0.98
-    tables: int = 10
+    tables: int | None = None
     attempts: int = 4
+    share: float = 0.02
+    witnesses: int = 100
 
 
 def near_duplicate_vectors(
@@ -61,7 +72,8 @@ def near_duplicate_vectors(
 
     A vector that is null, empty or zero, or has a null or non-finite part, links with nothing,
     and so do vectors of different lengths. Rows without an id are left out, rows that repeat
-    an id count once, and no rows give no rows. Recall is 1 if no audited vector has a link.
+    an id count once, and no rows give no rows. An audit that sees no link reports a recall
+    of 1 only after it has compared all pairs.
     """
     vectors = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
     usable = F.when(F.expr(_USABLE), F.col("vector"))
@@ -84,15 +96,13 @@ def near_duplicate_vectors(
 
 def neighbour_graph(nodes: DataFrame, descent: Descent, audit: Audit) -> tuple[DataFrame, float]:
     """The graph of distinct vectors (``id``, ``vector``, ``copies``), and its audited recall."""
-    size, truth = nodes.count(), _true_degrees(nodes, descent.threshold, audit.queries)
-    graph, rounds, tables = descent.start(nodes), count(), range(audit.tables)
+    size = nodes.count()
+    truth = _audited_degrees(nodes, size, descent, audit)
+    tables = range(audit.tables or max(_LEAST_TABLES, descent.tables_for(size, _SEEDING_MISS)))
+    graph, rounds = descent.start(nodes), count()
     found = F.size(descent.links())
     for _ in range(audit.attempts):
-        graph = materialize(descent.seed(graph, size, tables))
-        links, before = graph.agg(F.sum(found)).first()[0] or 0, -1
-        while links > before * (1 + _LEAST_GAIN):
-            graph = materialize(descent.refine(graph, next(rounds)))
-            links, before = graph.agg(F.sum(found)).first()[0] or 0, links
+        graph = _descend(materialize(descent.seed(graph, size, tables)), descent, rounds)
         share_found = found / F.least("degree", F.lit(descent.most_neighbours))
         audited = graph.join(F.broadcast(truth), "id").groupBy(F.col("degree") < descent.neighbours)
         recall = min((mean for _, mean in audited.agg(F.avg(share_found)).collect()), default=1.0)
@@ -104,10 +114,35 @@ def neighbour_graph(nodes: DataFrame, descent: Descent, audit: Audit) -> tuple[D
     return graph, recall
 
 
-def _true_degrees(nodes: DataFrame, threshold: float, queries: int) -> DataFrame:
-    """By brute force, the number of links of each audited node that has any."""
-    drawn = nodes.orderBy(F.xxhash64("id"), "id").limit(queries).select("id", "vector")
-    drawn = nodes.sparkSession.sparkContext.broadcast(drawn.toArrow())
+def _descend(graph: DataFrame, descent: Descent, rounds: Iterator[int]) -> DataFrame:
+    """Refine until the lists that can still grow hardly do, however many others are full."""
+    found = F.size(descent.links())
+    totals = F.sum(found), F.sum(F.when(found < descent.most_neighbours, found))
+    links = graph.agg(F.sum(found)).first()[0] or 0
+    while True:
+        graph, before = materialize(descent.refine(graph, next(rounds))), links
+        links, unsaturated = graph.agg(*map(F.zeroifnull, totals)).first()
+        if links - before <= _LEAST_GAIN * unsaturated:
+            return graph
+
+
+def _audited_degrees(nodes: DataFrame, size: int, descent: Descent, audit: Audit) -> DataFrame:
+    """The true degrees of as many blocks of nodes as it takes to judge the sparse links."""
+    blocks = max(math.ceil(size / audit.queries), 1)
+    least_blocks = blocks * max(audit.share, audit.queries / max(size, 1))
+    truth, sparse = None, F.col("degree") < descent.neighbours
+    for block in range(blocks):
+        drawn = nodes.where(F.pmod(F.xxhash64("id"), blocks) == block)
+        degrees = _true_degrees(nodes, drawn, descent.threshold)
+        truth = materialize(degrees if truth is None else truth.union(degrees))
+        if block + 1 >= least_blocks and truth.where(sparse).count() >= audit.witnesses:
+            break
+    return truth
+
+
+def _true_degrees(nodes: DataFrame, drawn: DataFrame, threshold: float) -> DataFrame:
+    """By brute force, the number of links of each drawn node that has any."""
+    drawn = nodes.sparkSession.sparkContext.broadcast(drawn.select("id", "vector").toArrow())
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asking = dict(by_length(drawn.value))
@@ -118,11 +153,11 @@ def _true_degrees(nodes: DataFrame, threshold: float, queries: int) -> DataFrame
                         Vectors(rows["vector"]), np.ones(len(rows), np.int64), threshold
                     )
                     ids = asking[length]["id"].to_numpy()
-                    yield pa.record_batch({"id": ids, "degree": degrees})
+                    yield pa.record_batch({"id": ids, "degree": degrees}).filter(degrees > 0)
 
     with_itself = nodes.select("vector").mapInArrow(compare, "id long, degree long")
     degrees = with_itself.groupBy("id").agg(F.expr("sum(degree) - 1 AS degree"))
-    return materialize(degrees.where("degree > 0"))
+    return degrees.where("degree > 0")
 
 
 def _summarise(graph: DataFrame, descent: Descent) -> DataFrame:

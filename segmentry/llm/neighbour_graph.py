@@ -52,9 +52,14 @@ class Descent:
     def links(self) -> Column:
         return F.filter("neighbours", lambda neighbour: neighbour["cosine"] >= self.threshold)
 
+    def tables_for(self, size: int, miss: float) -> int:
+        """How many tables leave a pair at the threshold in no common cell with chance ``miss``."""
+        together = (1 - math.acos(self.threshold) / math.pi) ** self._planes(size)
+        return math.ceil(math.log(miss) / math.log1p(-together)) if 0 < together < 1 else 1
+
     def seed(self, graph: DataFrame, size: int, tables: range) -> DataFrame:
         """Let the ``size`` nodes meet in the cells of one set of hyperplanes per table."""
-        planes = math.ceil(math.log2(max(2 * size / self.meeting_size, 1)))
+        planes = self._planes(size)
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -75,6 +80,9 @@ class Descent:
         places = F.explode(F.array_append("neighbours.id", F.col("id"))).alias("place")
         return self._meet(graph, self._travellers(graph, places), number)
 
+    def _planes(self, size: int) -> int:
+        return math.ceil(math.log2(max(2 * size / self.meeting_size, 1)))
+
     def _room(self) -> Column:
         """The length that a list may have: the first doubling that its links do not fill."""
         doublings = F.length(F.bin(F.floor(F.size(self.links()) / self.neighbours)))

@@ -58,6 +58,27 @@ def test_a_poor_start_is_noticed_by_the_audit_and_made_good(spark):
     assert recall == pytest.approx(len(pairs) / linked.sum()) and recall >= 0.95
 
 
+@pytest.mark.parametrize("crowd", [[], [(150, 0.05)]], ids=["alone", "beside a crowd"])
+def test_rare_pairs_are_audited_although_the_first_queries_hold_none(spark, crowd):
+    points = clusters(4, [*[(2, 0.25)] * 6, *[(1, 0)] * 1_000, *crowd])
+    linked = true_links(points)
+    rare = linked.sum(axis=1) == 1
+    ids = [n for (n,) in spark.range(len(points)).orderBy(F.xxhash64("id")).collect()]
+    order = np.argsort(rare, kind="stable")[np.argsort(ids)]
+    points, rare = points[order], np.flatnonzero(rare[order]).tolist()
+    descent, audit = Descent(meeting_size=16), Audit(queries=300, tables=1, attempts=1)
+    graph, recall = neighbour_graph(nodes(spark, points), descent, audit)
+    found = graph.where(F.col("id").isin(rare) & (F.size(descent.links()) > 0)).count()
+    assert found < len(rare)
+    assert recall <= found / len(rare) + 1e-9
+
+
+@pytest.mark.parametrize("size, planes", [(10**4, 6), (10**6, 12), (10**7, 16), (10**9, 22)])
+def test_seeding_does_not_thin_with_size(size, planes):
+    together = (1 - math.acos(0.9) / math.pi) ** planes
+    assert 0.005 < (1 - together) ** Descent().tables_for(size, 0.01) <= 0.01
+
+
 def test_neighbours_of_neighbours_complete_the_lists_and_full_lists_grow(spark):
     points, descent = clusters(3, [(20, 0.2)] * 30), Descent(neighbours=4, meeting_size=16)
     graph = materialize(descent.seed(descent.start(nodes(spark, points)), len(points), range(3)))
