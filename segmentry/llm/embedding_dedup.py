@@ -34,6 +34,12 @@ _LEAST_GAIN = 0.001
 _LEAST_TABLES = 10
 _SEEDING_MISS = 0.01
 
+# So many centres of saturated components are broadcast at once.
+_CENTRES_PER_BLOCK = 2_000
+
+# Bounds on angles keep this margin, in radians, against rounding.
+_ANGLE_SLACK = 1e-6
+
 
 @dataclass(frozen=True)
 class Audit:
@@ -68,7 +74,8 @@ def near_duplicate_vectors(
     Two rows link if the search finds that the cosine of their ``embedding`` reaches the
     threshold; a pair below it never does. A component is known by its smallest id, which is
     kept. Equal vectors are searched as one and all link with each other. Where a list of
-    neighbours is saturated, the links of its whole component are counted exactly.
+    neighbours is saturated, all links of its component are found exactly, within it and to
+    any other vector.
 
     A vector that is null, empty or zero, or has a null or non-finite part, links with nothing,
     and so do vectors of different lengths. Rows without an id are left out, rows that repeat
@@ -85,7 +92,8 @@ def near_duplicate_vectors(
     )
     graph, recall = neighbour_graph(nodes, descent, audit)
     sizes = nodes.selectExpr("vector", "copies AS `count`")
-    return join_spread(vectors, _summarise(graph, descent), ["vector"], "left", sizes).select(
+    summary = graph.select("vector", "copies", "root", "linked")
+    return join_spread(vectors, summary, ["vector"], "left", sizes).select(
         "vec_id",
         F.expr("coalesce(linked + copies - 1, 0) AS n_links"),
         F.expr("coalesce(root, vec_id) AS component_id"),
@@ -95,23 +103,27 @@ def near_duplicate_vectors(
 
 
 def neighbour_graph(nodes: DataFrame, descent: Descent, audit: Audit) -> tuple[DataFrame, float]:
-    """The graph of distinct vectors (``id``, ``vector``, ``copies``), and its audited recall."""
+    """The graph of distinct vectors (``id``, ``vector``, ``copies``), and its audited recall.
+
+    Each node also gets the ``root`` of its component and the number of rows ``linked`` with it.
+    """
     size = nodes.count()
     truth = _audited_degrees(nodes, size, descent, audit)
     tables = range(audit.tables or max(_LEAST_TABLES, descent.tables_for(size, _SEEDING_MISS)))
     graph, rounds = descent.start(nodes), count()
-    found = F.size(descent.links())
     for _ in range(audit.attempts):
         graph = _descend(materialize(descent.seed(graph, size, tables)), descent, rounds)
-        share_found = found / F.least("degree", F.lit(descent.most_neighbours))
-        audited = graph.join(F.broadcast(truth), "id").groupBy(F.col("degree") < descent.neighbours)
-        recall = min((mean for _, mean in audited.agg(F.avg(share_found)).collect()), default=1.0)
+        summary = materialize(_summarise(graph, descent))
+        share_found = F.col("linked") / F.col("truly_linked")
+        bands = [F.col("degree") < most for most in (descent.neighbours, descent.most_neighbours)]
+        audited = summary.join(truth, "id").groupBy(bands).agg(F.avg(share_found))
+        recall = min((mean for *_, mean in audited.collect()), default=1.0)
         if recall >= audit.least_recall:
             break
         tables = range(tables.stop, 2 * tables.stop)
     else:
         _LOG.warning("the neighbour graph has a recall of only %.3f", recall)
-    return graph, recall
+    return summary, recall
 
 
 def _descend(graph: DataFrame, descent: Descent, rounds: Iterator[int]) -> DataFrame:
@@ -141,27 +153,35 @@ def _audited_degrees(nodes: DataFrame, size: int, descent: Descent, audit: Audit
 
 
 def _true_degrees(nodes: DataFrame, drawn: DataFrame, threshold: float) -> DataFrame:
-    """By brute force, the number of links of each drawn node that has any."""
-    drawn = nodes.sparkSession.sparkContext.broadcast(drawn.select("id", "vector").toArrow())
+    """By brute force, the ``degree`` and the rows ``truly_linked`` of each linked drawn node."""
+    drawn = nodes.sparkSession.sparkContext.broadcast(drawn.toArrow())
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asking = dict(by_length(drawn.value))
         for batch in batches:
             for length, rows in by_length(batch):
                 if length in asking:
-                    degrees = Vectors(asking[length]["vector"]).weigh_links(
-                        Vectors(rows["vector"]), np.ones(len(rows), np.int64), threshold
+                    weights = np.column_stack([np.ones(len(rows), np.int64), rows["copies"]])
+                    degrees, linked = (
+                        Vectors(asking[length]["vector"])
+                        .weigh_links(Vectors(rows["vector"]), weights, threshold)
+                        .T.copy()
                     )
-                    ids = asking[length]["id"].to_numpy()
-                    yield pa.record_batch({"id": ids, "degree": degrees}).filter(degrees > 0)
+                    own = {name: asking[length][name].to_numpy() for name in ("id", "copies")}
+                    counted = pa.record_batch({**own, "degree": degrees, "linked": linked})
+                    yield counted.filter(degrees > 0)
 
-    with_itself = nodes.select("vector").mapInArrow(compare, "id long, degree long")
-    degrees = with_itself.groupBy("id").agg(F.expr("sum(degree) - 1 AS degree"))
+    with_itself = nodes.select("vector", "copies").mapInArrow(
+        compare, "id long, copies long, degree long, linked long"
+    )
+    degrees = with_itself.groupBy("id").agg(
+        F.expr("sum(degree) - 1 AS degree"), F.expr("sum(linked) - max(copies) AS truly_linked")
+    )
     return degrees.where("degree > 0")
 
 
 def _summarise(graph: DataFrame, descent: Descent) -> DataFrame:
-    """Each node's ``vector``, ``copies``, component ``root``, and the rows ``linked`` with it."""
+    """Add each node's component ``root`` and the number of rows ``linked`` with it."""
     listed = graph.select("id", "copies", F.explode(descent.links()).alias("other"))
     both_ways = "stack(2, id, other.id, other.copies, other.id, id, copies) AS (id, other, copies)"
     degrees = (
@@ -173,30 +193,80 @@ def _summarise(graph: DataFrame, descent: Descent) -> DataFrame:
         .join(degrees, "id", "left")
         .withColumn("root", F.coalesce("root", "id"))
         .withColumn("saturated", F.size(descent.links()) >= descent.most_neighbours)
-        .drop("neighbours", "anchors")
     )
     if nodes.where("saturated").isEmpty():
-        return nodes.selectExpr("vector", "copies", "root", "coalesce(listed, 0) AS linked")
-    return nodes.join(_count_in_dense_components(nodes, descent), "id", "left").selectExpr(
-        "vector", "copies", "root", "coalesce(counted, listed, 0) AS linked"
+        return nodes.selectExpr(*graph.columns, "root", "coalesce(listed, 0) AS linked")
+
+    members, spheres = _dense_components(nodes)
+    within = _count_within(members, descent)
+    across = materialize(_link_across(members, _within_reach(nodes, spheres, descent), descent))
+    crossing = across.groupBy("id").agg(F.sum("crossing").alias("crossing"))
+    merged = connected_components(across.select("group", "root")).toDF("root", "merged")
+    return (
+        join_spread(nodes, merged, ["root"], "left")
+        .join(within, "id", "left")
+        .join(crossing, "id", "left")
+        .selectExpr(
+            *graph.columns,
+            "coalesce(merged, root) AS root",
+            "coalesce(counted, listed, 0) + coalesce(crossing, 0) AS linked",
+        )
     )
 
 
-def _count_in_dense_components(nodes: DataFrame, descent: Descent) -> DataFrame:
-    """The rows linked with each node of a component that has a saturated list; no pair is emitted.
+def _dense_components(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members of the components that have a saturated list, and a sphere around each.
 
-    Nodes within half the threshold's angle of their component's centre all link with each
-    other, by the triangle inequality. Only the others are compared, in tiles.
+    A sphere has the mean of its ``group`` as ``centre``, and as ``radius`` the widest ``angle``
+    between that and a member.
     """
-    threshold = descent.threshold
     dense = (
         nodes.groupBy(F.col("root").alias("group"))
         .agg(F.count("*").alias("count"), F.max("saturated").alias("dense"))
         .where("dense")
     )
-    members = nodes.selectExpr("root AS `group`", "id", "vector", "copies", "1 AS weight")
+    members = nodes.selectExpr("root AS `group`", "id", "vector", "copies")
     members = materialize(join_spread(members, dense, ["group"], "left_semi", dense))
-    members = materialize(_mark_cores(members, math.sqrt((1 + threshold) / 2) + 1e-9))
+    centres = materialize(
+        members.select("group", F.posexplode("vector"))
+        .groupBy("group", "pos")
+        .agg(F.avg("col").alias("mean"), F.count("*").alias("count"))
+        .groupBy("group")
+        .agg(
+            F.expr("array_sort(collect_list((pos, mean))).mean AS vector"),
+            F.max("count").alias("count"),
+        )
+        # The bounds hold around any direction, so any will do for a mean that has none.
+        .withColumn("centre", F.expr(f"IF({_USABLE}, vector, array_repeat(1D, size(vector)))"))
+        .drop("vector")
+    )
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, rows in by_length(batch):
+                own, centre = Vectors(rows["vector"]), Vectors(rows["centre"])
+                cosines = (own.values * centre.values).sum(axis=1) / (own.norms * centre.norms)
+                angles = pa.array(np.arccos(cosines.clip(-1, 1)))
+                yield rows.drop_columns(["centre", "count"]).append_column("angle", angles)
+
+    members = materialize(
+        join_spread(members, centres, ["group"], sizes=centres).mapInArrow(
+            measure, f"{members.schema.toDDL()}, angle double"
+        )
+    )
+    radii = members.groupBy("group").agg(F.max("angle").alias("radius"))
+    return members, materialize(centres.join(radii, "group"))
+
+
+def _count_within(members: DataFrame, descent: Descent) -> DataFrame:
+    """The rows of its own group that link with each member; no pair is emitted.
+
+    Members within half the threshold's angle of their centre all link with each other,
+    by the triangle inequality. Only the others are compared, in tiles.
+    """
+    threshold = descent.threshold
+    settled = F.col("angle") <= math.acos(threshold) / 2 - _ANGLE_SLACK
+    members = members.withColumns({"settled": settled, "weight": F.lit(1)})
 
     def count_links(meeting: pa.Table) -> pa.Table:
         in_low = meeting["tile"].to_numpy() == meeting["low"].to_numpy()
@@ -224,23 +294,81 @@ def _count_in_dense_components(nodes: DataFrame, descent: Descent) -> DataFrame:
     return compared.union(implied).groupBy("id").agg(F.sum("counted").alias("counted"))
 
 
-def _mark_cores(members: DataFrame, least_cosine: float) -> DataFrame:
-    """Add ``settled``: whether a vector has at least that cosine with the mean of its group."""
-    centres = (
-        members.select("group", F.posexplode("vector"))
-        .groupBy("group", "pos")
-        .agg(F.avg("col").alias("mean"), F.count("*").alias("count"))
-        .groupBy("group")
+def _within_reach(nodes: DataFrame, spheres: DataFrame, descent: Descent) -> DataFrame:
+    """Each node once per other ``group`` whose sphere cannot rule out a link with it.
+
+    Of two groups only the later one visits the earlier, so that no pair is compared twice.
+    """
+    reach = F.col("radius") + math.acos(descent.threshold) + _ANGLE_SLACK
+    least_cosine = F.when(reach < math.pi, F.cos(reach)).otherwise(-2.0).alias("least_cosine")
+    spheres = spheres.select("group", F.col("centre").alias("vector"), least_cosine)
+    blocks, visits = math.ceil(spheres.count() / _CENTRES_PER_BLOCK), None
+    for block in range(blocks):
+        more = _visits(nodes, spheres.where(F.pmod(F.xxhash64("group"), blocks) == block))
+        visits = materialize(more if visits is None else visits.union(more))
+    dense = spheres.selectExpr("`group` AS root", "true AS dense")
+    visits = join_spread(visits, dense, ["root"], "left").where("dense IS NULL OR `group` < root")
+    return materialize(
+        visits.select("group", "id").join(nodes.select("id", "root", "vector", "copies"), "id")
+    )
+
+
+def _visits(nodes: DataFrame, spheres: DataFrame) -> DataFrame:
+    """The pairs of a node and another ``group`` with whose centre it has the ``least_cosine``."""
+    spheres = nodes.sparkSession.sparkContext.broadcast(spheres.toArrow())
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hosts = dict(by_length(spheres.value))
+        for batch in batches:
+            for length, rows in by_length(batch):
+                if length in hosts:
+                    centres, groups = Vectors(hosts[length]["vector"]), hosts[length]["group"]
+                    least = hosts[length]["least_cosine"].to_numpy()
+                    for own, theirs in Vectors(rows["vector"]).reaching(centres, least):
+                        visited = pa.array(groups.to_numpy()[theirs])
+                        yield rows.select(["id", "root"]).take(own).append_column("group", visited)
+
+    visits = nodes.select("id", "root", "vector").mapInArrow(
+        compare, "id long, root long, `group` long"
+    )
+    return visits.where("root != `group`")
+
+
+def _link_across(members: DataFrame, visitors: DataFrame, descent: Descent) -> DataFrame:
+    """Compare each group's members with its visitors, a tile of either at a time.
+
+    A node with links at a meeting gets one row: the ``group``, its own ``root``, and
+    ``crossing``, the rows of the other side that it links with.
+    """
+    threshold, capacity = descent.threshold, 2 * descent.meeting_size
+    rows = members.selectExpr("`group`", "id", "`group` AS root", "vector", "copies")
+    rows = rows.unionByName(visitors).withColumn("home", F.expr("root = `group`"))
+    sizes = materialize(
+        rows.groupBy("group")
         .agg(
-            F.expr("array_sort(collect_list((pos, mean))).mean AS centre"),
-            F.max("count").alias("count"),
+            F.count("*").alias("count"),
+            F.expr(f"ceil(count_if(home) / {capacity}) AS home_tiles"),
+            F.expr(f"ceil(count_if(NOT home) / {capacity}) AS away_tiles"),
         )
+        .where("away_tiles > 0")
     )
-    dot = "aggregate(zip_with({}, {}, (x, y) -> double(x) * y), 0D, (sum, x) -> sum + x)".format
-    norms = f"sqrt({dot('vector', 'vector')}) * sqrt({dot('centre', 'centre')})"
-    cosine = F.expr(f"try_divide({dot('vector', 'centre')}, {norms})")
+
+    def count_links(meeting: pa.Table) -> pa.Table:
+        home, copies = meeting["home"].to_numpy(), meeting["copies"].to_numpy()
+        crossing = np.zeros(len(meeting), np.int64)
+        if home.any() and not home.all():
+            hosts, guests = (Vectors(meeting["vector"].filter(side)) for side in (home, ~home))
+            crossing[home] = hosts.weigh_links(guests, copies[~home], threshold)
+            if crossing.any():
+                crossing[~home] = guests.weigh_links(hosts, copies[home], threshold)
+        counted = meeting.select(["group", "root", "id"]).append_column("crossing", [crossing])
+        return counted.filter(crossing > 0)
+
+    tiles = "explode(IF({0}, array(pmod(xxhash64(id), {1})), sequence(0L, {1} - 1)))".format
     return (
-        join_spread(members, centres, ["group"], sizes=centres)
-        .withColumn("settled", F.coalesce(cosine.between(least_cosine, 2), F.lit(False)))
-        .drop("centre", "count")
+        join_spread(rows, sizes, ["group"], sizes=sizes)
+        .withColumn("home_tile", F.expr(tiles("home", "home_tiles")))
+        .withColumn("away_tile", F.expr(tiles("NOT home", "away_tiles")))
+        .groupBy("group", "home_tile", "away_tile")
+        .applyInArrow(count_links, "`group` long, root long, id long, crossing long")
     )

@@ -34,11 +34,19 @@ class Vectors:
 
     def weigh_links(self, others: "Vectors", weights: np.ndarray, threshold: float) -> np.ndarray:
         """For each vector, the summed weights of the ``others`` that it links with."""
-        sums = np.zeros(len(self.norms), np.int64)
+        sums = np.zeros((len(self.norms), *weights.shape[1:]), np.int64)
         for own, theirs in product(_blocks(len(sums)), _blocks(len(weights))):
             sums[own] += (self.cosines(own, others, theirs) >= threshold) @ weights[theirs]
         return sums
 
+    def reaching(
+        self, others: "Vectors", least: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In blocks, the rows here and in ``others`` whose cosine reaches the other's ``least``."""
+        for own, theirs in product(_blocks(len(self.norms)), _blocks(len(least))):
+            a, b = np.nonzero(self.cosines(own, others, theirs) >= least[theirs])
+            yield own.start + a, theirs.start + b
+
 
 def _blocks(rows: int) -> list[slice]:
     return [slice(first, first + _ROWS_PER_BLOCK) for first in range(0, rows, _ROWS_PER_BLOCK)]

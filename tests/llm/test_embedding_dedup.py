@@ -48,6 +48,21 @@ def test_links_and_components_are_those_of_comparing_all_pairs(spark):
     )
 
 
+def test_crowds_are_joined_by_a_single_link_and_so_is_a_lone_vector(spark):
+    """Two crowds on a circle, a member of each leaning towards the other, and one leaning away."""
+    angles = np.radians([*[0] * 400, *[45] * 400, 10, 35, -10, -35])
+    points = np.random.default_rng(5).normal(0, 0.002, (len(angles), 32))
+    points[:, :2] += np.column_stack([np.cos(angles), np.sin(angles)])
+    points = np.concatenate([points, points[-4:], points[-3:]]).astype(np.float32)
+    linked = true_links(points)
+    assert set(smallest_reachable(range(len(points)), np.argwhere(linked).tolist()).values()) == {0}
+    descent, audit = Descent(most_neighbours=8, meeting_size=16), Audit(tables=1, attempts=1)
+    rows = embeddings(spark, list(enumerate(points.tolist())))
+    assert bag(near_duplicate_vectors(rows, descent, audit)) == bag(
+        (n, links, 0, n == 0, 1.0) for n, links in enumerate(linked.sum(axis=1).tolist())
+    )
+
+
 def test_a_poor_start_is_noticed_by_the_audit_and_made_good(spark):
     points = clusters(2, [(2, 0.3)] * 700)
     descent, audit = Descent(meeting_size=32), Audit(tables=2, least_recall=0.95)
