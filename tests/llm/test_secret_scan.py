@@ -2,7 +2,7 @@
 
 import random
 import re
-from string import ascii_letters, ascii_uppercase, digits
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pytest
@@ -75,6 +75,30 @@ def test_random_keys_are_discovered_among_names_and_patterns(spark):
     assert all(flagged[n] == [("random", 2, 2 + len(keys[n]))] for n in true)
 
 
+def test_keys_are_discovered_behind_a_prefix_and_in_a_path(spark):
+    draw = random.Random(9)
+    # The keys and their surroundings are made up for the test.
+    places = [
+        ("key-", ascii_lowercase + digits, ""),
+        ("SEED_", ascii_uppercase + "234567", "_OLD"),
+        ("/srv/my_app/", ascii_lowercase + digits, "/read-me"),
+        ("hooks/", ascii_letters + digits + "_-", "/a_b+c"),
+    ]
+    keys = [(a, "".join(draw.choices(own, k=40)), b) for a, own, b in places for _ in range(40)]
+    names = ["/my_app/" + "-".join(draw.choices(NAME_PARTS, k=5)) for _ in range(200)]
+    docs = documents(spark, enumerate(f"é {run}." for run in [*map("".join, keys), *names]))
+    flagged = {row.doc_id: row.spans for row in scan_secrets(docs).collect() if row.spans}
+    exact = [
+        flagged.get(n) == [("random", 2 + len(before), 42 + len(before))]
+        for n, (before, _, _) in enumerate(keys)
+    ]
+    covered = [any(a <= 8 and b >= 48 for _, a, b in flagged.get(n, [])) for n in range(120, 160)]
+    assert all(sum(own) >= 0.85 * 40 for own in (exact[:40], exact[40:80], exact[80:120], covered))
+    assert max(flagged) < len(keys)
+    for spans in flagged.values():
+        assert all(a.start < b.start and a.end < b.end for a, b in zip(spans, spans[1:]))
+
+
 @pytest.mark.parametrize("encoding", ENCODINGS, ids=lambda encoding: encoding.name)
 def test_random_strings_get_standard_scores_in_each_test(spark, encoding):
     draw, alphabet = random.Random(8), "".join(encoding.classes)
