@@ -57,7 +57,7 @@ def test_secret_spans(spark, folder_of):
     # Both keys are made up for the test.
     key = "".join(random.Random(0).choices(ascii_letters + digits, k=40))
     folder = folder_of(f"token={'0f' * 16} {key}", None)
-    base = "assign:6:38,hex:6:38"
+    base = "assign:0:38,hex:6:38"
     assert bag(jobs.secret_spans(spark, folder)) == bag(
         [
             (0, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},random:39:79"),

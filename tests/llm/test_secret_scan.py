@@ -29,7 +29,7 @@ NAME_PARTS = """
 
 def known_spans(text):
     spans = [
-        (*match.span(group), rank, kind)
+        (*match.span(), rank, kind)
         for rank, (kind, pattern, group, least) in enumerate(FORMS)
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -54,6 +54,16 @@ def test_known_forms_are_found_where_the_regular_expressions_find_them(spark):
     assert bag(found) == bag((doc_id, known_spans(text)) for doc_id, text in rows)
 
 
+def test_an_assignment_spans_its_keyword_but_only_its_value_must_be_long(spark):
+    texts = ['😀 Password": "hunter22" x', "password = hunter2", f"my_apikey=AKIA{'Z' * 12}"]
+    found = scan_secrets(documents(spark, enumerate(texts))).collect()
+    assert {row.doc_id: row.spans for row in found} == {
+        0: [("assign", 2, 22)],
+        1: [],
+        2: [("assign", 3, 26), ("access", 10, 26)],
+    }
+
+
 def test_random_keys_are_discovered_among_names_and_patterns(spark):
     draw = random.Random(7)
     alphabets = {
