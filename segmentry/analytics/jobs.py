@@ -15,7 +15,7 @@ from segmentry.job_inputs import (
 from segmentry.operators.consent import eligible_customers
 from segmentry.operators.customers import upgrade_outcomes
 from segmentry.operators.metrics import customer_metrics
-from segmentry.plans.backfill import daily_metrics
+from segmentry.plans.backfill import daily_metrics, history_partitions
 from segmentry.reporting_dates import AS_OF, HISTORY_DATES
 from segmentry.sources.warehouse import REPORTING, Warehouse
 
@@ -40,7 +40,11 @@ def segment_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = staged_extract(spark, data_dir)
     first, last = HISTORY_DATES
     history = daily_metrics(staged, first, last)
-    return segments.segment_spells(eligible_customers(staged), history, last)
+
+    # Divided like the history, the profiles join it without its being shuffled again.
+    partitions = history_partitions(staged, first, last)
+    eligible = eligible_customers(staged).repartition(partitions, "customer_id")
+    return segments.segment_spells(eligible.hint("shuffle_hash"), history, last)
 
 
 def segment_response(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from datetime import date, timedelta
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +17,23 @@ from segmentry.sources.warehouse import FEATURES, Warehouse
 # How many dates one pass over the logs fills. A stopped backfill loses at most one pass.
 DATES_PER_PASS = 31
 
+# A task holds the totals of about this many pairs of customer and date at most.
+ROWS_PER_TASK = 500_000
+
 _PARTITION = "as_of_date"
 
 
+def history_partitions(staged: Extract, first: Moment, last: Moment) -> int:
+    """Among how many tasks the customers of a daily history are divided.
+
+    Spark would go by the bytes shuffled, which say little about the rows that they become.
+    A small history uses the idle cores too, for tasks down to a tenth of the usual size.
+    """
+    full_tasks = staged.customers.count() * len(_dates(first, last)) / ROWS_PER_TASK
+    cores = staged.customers.sparkSession.sparkContext.defaultParallelism
+    return ceil(max(1, full_tasks, min(cores, 10 * full_tasks)))
+
+
 def daily_metrics(staged: Extract, first: Moment, last: Moment) -> DataFrame:
     """Every customer's metrics at each midnight from ``first`` to ``last``.
 
@@ -40,7 +55,8 @@ def daily_metrics(staged: Extract, first: Moment, last: Moment) -> DataFrame:
     )
 
     listed = with_roster(daily, staged.customers.select("customer_id").distinct())
-    return metrics_at_each(listed.repartition("customer_id"), _dates(first, last), past_only=True)
+    divided = listed.repartition(history_partitions(staged, first, last), "customer_id")
+    return metrics_at_each(divided, _dates(first, last), past_only=True)
 
 
 class MetricsHistory:
