@@ -1,9 +1,10 @@
 """Session set-up, shared scratch space, and running independent Spark jobs side by side."""
 
 import tempfile
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from pathlib import Path
 from typing import TypeVar
 
@@ -27,6 +28,13 @@ SETTINGS = {
 }
 
 _COALESCE_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
+# Enough for the dates of a month or the months of five years.
+FOLDERS_PER_TASK = 64
+
+_holds: dict[tuple[SparkSession, str], tuple[int, ExitStack]] = {}
+_holds_lock = threading.Lock()
 
 
 def build_session(
@@ -101,3 +109,32 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, earlier)
+
+
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a task writes its rows straight to their partition folders.
+
+    By default it would first sort them all, in memory and then on disk. Now it sorts only
+    the rows that are left once it has ``FOLDERS_PER_TASK`` files open.
+    """
+    writers = max(FOLDERS_PER_TASK, int(spark.conf.get(_OPEN_WRITERS)))
+    return _shared_setting(spark, _OPEN_WRITERS, str(writers))
+
+
+@contextmanager
+def _shared_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """A ``setting`` for blocks that run side by side: the first sets it, the last restores it."""
+    with _holds_lock:
+        holders, undo = _holds.get((spark, key), (0, ExitStack()))
+        if not holders:
+            undo.enter_context(setting(spark, key, value))
+        _holds[spark, key] = holders + 1, undo
+    try:
+        yield
+    finally:
+        with _holds_lock:
+            holders, undo = _holds.pop((spark, key))
+            if holders > 1:
+                _holds[spark, key] = holders - 1, undo
+            else:
+                undo.close()

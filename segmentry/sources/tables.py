@@ -18,7 +18,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from segmentry.session import cached
+from segmentry.session import cached, unsorted_writes
 from segmentry.sources.folders import Folder
 
 Notes = Mapping[str, Any]
@@ -105,8 +105,12 @@ class Table:
     ) -> str:
         """Write rows to a new subfolder, which no reader sees before it is committed."""
         part = f"{prefix}_{uuid.uuid4().hex}"
-        writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
-        writer.parquet(f"{self.folder.path}/{part}")
+        path = f"{self.folder.path}/{part}"
+        if partition_by:
+            with unsorted_writes(rows.sparkSession):
+                rows.write.partitionBy(*partition_by).parquet(path)
+        else:
+            rows.write.parquet(path)
         return part
 
     def read_parts(self, parts: Sequence[str], schema: StructType | str) -> DataFrame:

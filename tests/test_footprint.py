@@ -1,17 +1,41 @@
 """What the jobs hold in one task, shuffle and write. All rows are made up for the tests."""
 
 import re
+from itertools import takewhile
 
 import pytest
 from pyspark.sql import functions as F
 
 from segmentry.analytics.jobs import segment_spells
 from segmentry.job_inputs import staged_extract
-from segmentry.plans import backfill
+from segmentry.plans import backfill, jobs
 from segmentry.reporting_dates import HISTORY_DATES
-from segmentry.session import setting
+from segmentry.session import setting, unsorted_writes
 from tests.samples import bag
 
+OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+def plans_run_by(spark, work):
+    """The plans of the queries that ``work`` runs, under Spark's default way of writing."""
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return (listed.apply(place) for place in reversed(range(listed.size())))
+
+    last = next((run.executionId() for run in executions()), -1)
+    with setting(spark, OPEN_WRITERS, "0"):
+        work()
+    own = takewhile(lambda run: run.executionId() > last, executions())
+    return [run.physicalPlanDescription() for run in own]
+
+
+def sorts_to_write(plans, column):
+    """For each write that is partitioned by ``column``, whether it sorts its rows."""
+    writes = [plan for plan in plans if re.search(rf"\[{column}#\d+\], Parquet", plan)]
+    return [bool(re.search(rf"{column}#\d+ ASC", plan)) for plan in writes]
+
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_a_task_gets_a_bounded_share_of_a_daily_history(spark, data_root, monkeypatch, scale):
@@ -25,3 +49,18 @@ def test_spells_do_not_shuffle_the_daily_history(spark, awkward_dir, capsys):
         segment_spells(spark, awkward_dir).explain("formatted")
     plan = capsys.readouterr().out
     assert not re.search(r"\) (Exchange|Sort)\nInput .*as_of_timestamp", plan)
+
+
+def test_a_backfill_writes_its_dates_without_a_sort(spark, awkward_dir):
+    plans = plans_run_by(spark, lambda: jobs.metrics_backfill(spark, awkward_dir))
+    assert sorts_to_write(plans, "as_of_date") == [False]
+
+
+def test_overlapping_writes_keep_their_setting_until_the_last_ends(spark):
+    first, second = unsorted_writes(spark), unsorted_writes(spark)
+    with setting(spark, OPEN_WRITERS, "0"):
+        first.__enter__()
+        with second:
+            first.__exit__(None, None, None)
+            assert int(spark.conf.get(OPEN_WRITERS)) > backfill.DATES_PER_PASS
+        assert spark.conf.get(OPEN_WRITERS) == "0"
