@@ -64,3 +64,8 @@ def test_overlapping_writes_keep_their_setting_until_the_last_ends(spark):
             first.__exit__(None, None, None)
             assert int(spark.conf.get(OPEN_WRITERS)) > backfill.DATES_PER_PASS
         assert spark.conf.get(OPEN_WRITERS) == "0"
+
+
+def test_gated_builds_side_by_side_stage_their_logs_without_a_sort(spark, awkward_dir):
+    plans = plans_run_by(spark, lambda: jobs.gated_build(spark, awkward_dir))
+    assert sorts_to_write(plans, "log_month") == [False] * 4
