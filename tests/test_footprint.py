@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from segmentry.analytics.jobs import segment_spells
 from segmentry.job_inputs import staged_extract
 from segmentry.plans import backfill, jobs
-from segmentry.reporting_dates import HISTORY_DATES
+from segmentry.plans.build import build, resume
+from segmentry.reporting_dates import AS_OF, HISTORY_DATES
 from segmentry.session import setting, unsorted_writes
+from segmentry.sources.extract import read_extract
 from tests.samples import bag
 
 OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
@@ -69,3 +71,15 @@ def test_overlapping_writes_keep_their_setting_until_the_last_ends(spark):
 def test_gated_builds_side_by_side_stage_their_logs_without_a_sort(spark, awkward_dir):
     plans = plans_run_by(spark, lambda: jobs.gated_build(spark, awkward_dir))
     assert sorts_to_write(plans, "log_month") == [False] * 4
+
+
+def test_a_resumed_build_stages_its_log_without_a_sort(spark, warehouse, awkward_dir, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    sources = read_extract(spark, awkward_dir)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(warehouse, "replace", stop)
+        build(warehouse, sources, as_of=AS_OF, select=["stg_product_events"], check=False)
+    plans = plans_run_by(spark, lambda: resume(warehouse, sources))
+    assert sorts_to_write(plans, "log_month") == [False]
