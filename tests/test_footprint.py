@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from segmentry.analytics.jobs import segment_spells
+from segmentry.compliance.erasure import Erasure
 from segmentry.job_inputs import staged_extract
 from segmentry.plans import backfill, jobs
 from segmentry.plans.build import build, resume
@@ -83,3 +84,11 @@ def test_a_resumed_build_stages_its_log_without_a_sort(spark, warehouse, awkward
         build(warehouse, sources, as_of=AS_OF, select=["stg_product_events"], check=False)
     plans = plans_run_by(spark, lambda: resume(warehouse, sources))
     assert sorts_to_write(plans, "log_month") == [False]
+
+
+def test_an_erasure_rewrites_a_staged_log_without_a_sort(spark, warehouse, awkward_dir):
+    sources = read_extract(spark, awkward_dir)
+    build(warehouse, sources, as_of=AS_OF, select=["stg_product_events"], check=False)
+    departed = sources.events.agg(F.max("customer_id").alias("customer_id"))
+    plans = plans_run_by(spark, lambda: Erasure(warehouse).erase(departed))
+    assert sorts_to_write(plans, "log_month") == [False]
