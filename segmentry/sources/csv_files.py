@@ -31,6 +31,7 @@ _WRITE_OPTIONS = {
     # Small files are quickest to read back, so a large partition goes to several.
     "maxRecordsPerFile": 200_000,
 }
+_GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 _READ_OPTIONS = {
     **_DIALECT,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
@@ -41,9 +42,12 @@ _READ_OPTIONS = {
 }
 
 
-def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a new folder of CSV files, each with a header."""
-    rows.write.partitionBy(*partition_by).options(**_WRITE_OPTIONS).csv(path)
+def write_csv(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), compressed: bool = False
+) -> None:
+    """Write a new folder of CSV files, each with a header; ``compressed`` ones end in ``.gz``."""
+    options = _WRITE_OPTIONS | (_GZIP_OPTIONS if compressed else {})
+    rows.write.partitionBy(*partition_by).options(**options).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:

@@ -12,7 +12,9 @@ from segmentry.job_inputs import staged_extract
 from segmentry.plans import backfill, jobs
 from segmentry.plans.build import build, resume
 from segmentry.reporting_dates import AS_OF, HISTORY_DATES
+from segmentry.schemas import SOURCE_COLUMNS
 from segmentry.session import setting, unsorted_writes
+from segmentry.sources.csv_files import read_csv, write_csv
 from segmentry.sources.extract import read_extract
 from tests.samples import bag
 
@@ -92,3 +94,15 @@ def test_an_erasure_rewrites_a_staged_log_without_a_sort(spark, warehouse, awkwa
     departed = sources.events.agg(F.max("customer_id").alias("customer_id"))
     plans = plans_run_by(spark, lambda: Erasure(warehouse).erase(departed))
     assert sorts_to_write(plans, "log_month") == [False]
+
+
+def test_compressed_csv_files_hold_the_same_rows_in_a_third_of_the_room(spark, data_root, tmp_path):
+    events = read_extract(spark, f"{data_root}/sf0.001").events
+    sizes, loaded = {}, {}
+    for compressed in (False, True):
+        folder = tmp_path / str(compressed)
+        write_csv(events, str(folder), compressed=compressed)
+        sizes[compressed] = sum(file.stat().st_size for file in folder.glob("part-*"))
+        loaded[compressed] = bag(read_csv(spark, str(folder), SOURCE_COLUMNS["product_events"]))
+    assert loaded[True] == loaded[False]
+    assert sizes[True] < sizes[False] / 3
