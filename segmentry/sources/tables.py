@@ -11,11 +11,13 @@ A table has one writer at a time. Nothing is ever overwritten or removed;
 """
 
 import uuid
+import zlib
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from segmentry.session import cached, unsorted_writes
@@ -29,6 +31,9 @@ _VERSIONS = "_versions"
 # logarithmic number of parts, and a row is rewritten a logarithmic number of times.
 PARTS_PER_TIER = 8
 
+# The most keys that a running table broadcasts to pick out the rows that a batch changes.
+BROADCAST_KEYS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Version:
@@ -133,14 +138,14 @@ class Table:
         self._known = version
 
     def _add(
-        self, base: Version, rows: DataFrame, notes: Notes | None, touched: Collection[str] = ()
+        self, base: Version, rows: DataFrame, notes: Notes | None, replaced: Collection[str] = ()
     ) -> None:
-        """Write ``rows`` as one part with the ``touched`` ones and those of every full tier."""
+        """Write ``rows`` in place of the ``replaced`` parts, as one part with every full tier."""
         folders, tier, full = {part.split("/")[0] for part in base.parts}, 0, ()
         while sum(name.startswith(f"rows_{tier}_") for name in folders) >= PARTS_PER_TIER - 1:
             tier, full = tier + 1, (*full, f"rows_{tier}_")
-        kept = [part for part in base.parts if part not in touched and not part.startswith(full)]
-        if absorbed := sorted(set(base.parts) - set(kept)):
+        kept = [part for part in base.parts if part not in replaced and not part.startswith(full)]
+        if absorbed := sorted(set(base.parts) - {*kept, *replaced}):
             rows = self._combine(self.read(absorbed), rows)
         self.commit(base, [*kept, self.write_part(rows, (), f"rows_{tier}")], rows.schema, notes)
 
@@ -167,7 +172,14 @@ class RunningTable(Table):
         """Fold ``rows`` in. Of the files that hold none of their keys, only the keys are read."""
         base = self.current()
         with cached(self.fold(rows)) as folded:
-            self._add(base, folded, notes, self._files_with(folded) if base.parts else ())
+            if not base.parts:
+                self._add(base, folded, notes)
+                return
+            stored = self.read().select(*self.keys, F.crc32("_metadata.file_name").alias("_file"))
+            with cached(self._matching(stored, folded)) as changed:
+                touched = self._files_of(changed)
+                merged = self._merged(self.read(touched), folded, changed) if touched else folded
+                self._add(base, merged, notes, touched)
 
     def commit(
         self, base: Version, parts: Sequence[str], schema: StructType | None, notes: Notes | None
@@ -178,12 +190,23 @@ class RunningTable(Table):
     def _combine(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         return self.fold(stored.unionByName(rows))
 
-    def _files_with(self, rows: DataFrame) -> set[str]:
-        stored = self.read().select(*self.keys, "_metadata.file_name")
-        same_key = [stored[key].eqNullSafe(rows[key]) for key in self.keys]
-        holders = stored.join(rows, same_key, "left_semi").select("file_name").distinct()
-        names = {name for (name,) in holders.collect()}
-        return {part for part in self.current().parts if part.split("/")[1] in names}
+    def _merged(self, stored: DataFrame, batch: DataFrame, changed: DataFrame) -> DataFrame:
+        """Both as one. Where they share few keys, only the rows of those are shuffled."""
+        if changed.count() > min(BROADCAST_KEYS, stored.count() // 2):
+            return self._combine(stored, batch)
+        both, keys = stored.unionByName(batch), F.broadcast(changed.select(*self.keys))
+        folded = self.fold(self._matching(both, keys))
+        return self._matching(both, keys, "left_anti").unionByName(folded)
+
+    def _matching(self, rows: DataFrame, other: DataFrame, how: str = "left_semi") -> DataFrame:
+        same_key = [F.col(f"own.{key}").eqNullSafe(F.col(f"other.{key}")) for key in self.keys]
+        return rows.alias("own").join(other.alias("other"), same_key, how)
+
+    def _files_of(self, changed: DataFrame) -> list[str]:
+        """Names are shuffled as checksums. Two that collide only cost a needless rewrite."""
+        checksums = {checksum for (checksum,) in changed.select("_file").distinct().collect()}
+        parts = self.current().parts
+        return [part for part in parts if zlib.crc32(part.split("/")[1].encode()) in checksums]
 
 
 def _record_name(number: int) -> str:

@@ -109,6 +109,26 @@ def test_a_running_table_stores_each_key_once_without_rewriting_its_bulk(spark,
     assert "Exchange" not in capsys.readouterr().out
 
 
+def test_a_running_table_folds_only_the_keys_that_a_batch_brings(spark, warehouse):
+    def fold(rows):
+        count = F.expr("IF(id BETWEEN 2 AND 999, raise_error('folded again'), n)")
+        return rows.groupBy("id").agg(F.sum(count).alias("n"))
+
+    table = RunningTable(warehouse.folder(FEATURES, "counts"), ["id"], fold)
+    table.replace(spark.range(1_000, numPartitions=2).selectExpr("nullif(id, 0) AS id", "1L AS n"))
+    table.append(spark.sql("SELECT explode(array(NULL, 1L, 1L, 1000L)) AS id, 5L AS n"))
+    unchanged = [(key, 1) for key in range(2, 1_000)]
+    assert bag(table.read()) == bag([(None, 6), (1, 11), (1_000, 5), *unchanged])
+
+
+def test_a_running_table_takes_more_changes_than_it_broadcasts(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "BROADCAST_KEYS", 2)
+    table = running_counts(warehouse)
+    for start, end in ((0, 1_000), (995, 1_005)):
+        table.append(spark.range(start, end).selectExpr("id", "1L AS n"))
+    assert bag(table.read()) == bag((key, 1 + (995 <= key < 1_000)) for key in range(1_005))
+
+
 def test_two_hundred_appends_leave_few_parts(spark, warehouse):
     table, most = warehouse.table(FEATURES, "log"), 0
     for number in range(200):
