@@ -106,3 +106,10 @@ def test_compressed_csv_files_hold_the_same_rows_in_a_third_of_the_room(spark, d
         loaded[compressed] = bag(read_csv(spark, str(folder), SOURCE_COLUMNS["product_events"]))
     assert loaded[True] == loaded[False]
     assert sizes[True] < sizes[False] / 3
+
+
+def test_a_checked_build_stages_both_logs_without_a_sort(spark, warehouse, awkward_dir):
+    sources = read_extract(spark, awkward_dir)
+    names = ["stg_customers", "stg_product_events", "stg_campaign_interactions"]
+    plans = plans_run_by(spark, lambda: build(warehouse, sources, as_of=AS_OF, select=names))
+    assert sorts_to_write(plans, "log_month") == [False] * 2
