@@ -113,3 +113,8 @@ def test_a_checked_build_stages_both_logs_without_a_sort(spark, warehouse, awkwa
     names = ["stg_customers", "stg_product_events", "stg_campaign_interactions"]
     plans = plans_run_by(spark, lambda: build(warehouse, sources, as_of=AS_OF, select=names))
     assert sorts_to_write(plans, "log_month") == [False] * 2
+
+
+def test_a_change_of_rules_stages_the_logs_once_and_without_a_sort(spark, awkward_dir):
+    plans = plans_run_by(spark, lambda: jobs.mart_rule_change(spark, awkward_dir))
+    assert sorts_to_write(plans, "log_month") == [False] * 2
