@@ -13,9 +13,10 @@ from segmentry.plans import backfill, jobs
 from segmentry.plans.build import build, resume
 from segmentry.reporting_dates import AS_OF, HISTORY_DATES
 from segmentry.schemas import SOURCE_COLUMNS
-from segmentry.session import setting, unsorted_writes
+from segmentry.session import FOLDERS_PER_TASK, setting, unsorted_writes
 from segmentry.sources.csv_files import read_csv, write_csv
 from segmentry.sources.extract import read_extract
+from segmentry.sources.warehouse import STAGING
 from tests.samples import bag
 
 OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
@@ -118,3 +119,14 @@ def test_a_checked_build_stages_both_logs_without_a_sort(spark, warehouse, awkwa
 def test_a_change_of_rules_stages_the_logs_once_and_without_a_sort(spark, awkward_dir):
     plans = plans_run_by(spark, lambda: jobs.mart_rule_change(spark, awkward_dir))
     assert sorts_to_write(plans, "log_month") == [False] * 2
+
+
+def test_events_are_staged_without_a_sort(spark, awkward_dir):
+    plans = plans_run_by(spark, lambda: jobs.stage_events(spark, awkward_dir))
+    assert sorts_to_write(plans, "log_month") == [False]
+
+
+def test_a_log_with_more_months_than_open_files_is_stored_whole(spark, warehouse):
+    month = f"add_months(DATE '2001-01-01', int(id % {FOLDERS_PER_TASK + 6})) AS log_month"
+    rows = spark.range(500, numPartitions=1).selectExpr("id", month)
+    assert bag(warehouse.replace(STAGING, "log", rows)) == bag(rows)
