@@ -34,6 +34,10 @@ PARTS_PER_TIER = 8
 # The most keys that a running table broadcasts to pick out the rows that a batch changes.
 BROADCAST_KEYS = 1_000_000
 
+_FILE_OPTIONS = {
+    "compression": "zstd",
+}
+
 
 @dataclass(frozen=True)
 class Version:
@@ -111,11 +115,12 @@ class Table:
         """Write rows to a new subfolder, which no reader sees before it is committed."""
         part = f"{prefix}_{uuid.uuid4().hex}"
         path = f"{self.folder.path}/{part}"
+        writer = rows.write.options(**_FILE_OPTIONS)
         if partition_by:
             with unsorted_writes(rows.sparkSession):
-                rows.write.partitionBy(*partition_by).parquet(path)
+                writer.partitionBy(*partition_by).parquet(path)
         else:
-            rows.write.parquet(path)
+            writer.parquet(path)
         return part
 
     def read_parts(self, parts: Sequence[str], schema: StructType | str) -> DataFrame:

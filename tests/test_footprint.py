@@ -10,14 +10,14 @@ from segmentry.analytics.jobs import segment_spells
 from segmentry.compliance.erasure import Erasure
 from segmentry.job_inputs import staged_extract
 from segmentry.plans import backfill, jobs
-from segmentry.plans.build import build, resume
+from segmentry.plans.build import build, build_with_gates, resume
 from segmentry.reporting_dates import AS_OF, HISTORY_DATES
 from segmentry.schemas import SOURCE_COLUMNS
 from segmentry.session import FOLDERS_PER_TASK, setting, unsorted_writes
 from segmentry.sources.csv_files import read_csv, write_csv
-from segmentry.sources.extract import read_extract
+from segmentry.sources.extract import Extract, read_extract
 from segmentry.sources.warehouse import STAGING
-from tests.samples import bag
+from tests.samples import bag, customer, extract
 
 OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -43,6 +43,23 @@ def sorts_to_write(plans, column):
     return [bool(re.search(rf"{column}#\d+ ASC", plan)) for plan in writes]
 
 
+def with_events(spark, folder, count, files=1):
+    """Sources with ``count`` events of 100 customers, in ``files`` of Spark's default Parquet."""
+    spark.range(count, numPartitions=files).selectExpr(
+        "format_string('EVT_%010d', id) AS event_id",
+        "format_string('CUST_%06d', id % 100) AS customer_id",
+        "'login' AS event_type",
+        "timestampadd(MILLISECOND, id * 500 + hash(id) % 250, TIMESTAMP_NTZ '2025-06-02') event_ts",
+        "'{}' AS event_properties",
+    ).write.parquet(str(folder))
+    others = extract(spark, [customer(number) for number in range(100)])
+    return Extract.of(**{**others, "product_events": spark.read.parquet(str(folder))})
+
+
+def parquet_bytes(folder, table):
+    return sum(file.stat().st_size for file in folder.glob(f"{table}/**/*.parquet"))
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_a_task_gets_a_bounded_share_of_a_daily_history(spark, data_root, monkeypatch, scale):
     monkeypatch.setattr(backfill, "ROWS_PER_TASK", 1_500)
@@ -130,3 +147,12 @@ def test_a_log_with_more_months_than_open_files_is_stored_whole(spark, warehouse
     month = f"add_months(DATE '2001-01-01', int(id % {FOLDERS_PER_TASK + 6})) AS log_month"
     rows = spark.range(500, numPartitions=1).selectExpr("id", month)
     assert bag(warehouse.replace(STAGING, "log", rows)) == bag(rows)
+
+
+def test_a_gated_build_stores_a_log_in_less_room_than_default_parquet(spark, warehouse, tmp_path):
+    sources = with_events(spark, tmp_path / "given", 50_000)
+    names = ["stg_customers", "stg_product_events"]
+    result = build_with_gates(warehouse, sources, as_of=AS_OF, select=names)
+    assert result.outcomes["stg_product_events"].row_count == 50_000
+    stored = parquet_bytes(tmp_path, "**/stg_product_events")
+    assert 0 < stored < 0.7 * parquet_bytes(tmp_path, "given")
