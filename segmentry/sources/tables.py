@@ -36,6 +36,8 @@ BROADCAST_KEYS = 1_000_000
 
 _FILE_OPTIONS = {
     "compression": "zstd",
+    # Stores ids and times, which are too varied for a dictionary, as steps from the row before.
+    "parquet.writer.version": "v2",
 }
 
 

@@ -3,6 +3,7 @@
 import re
 from itertools import takewhile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -156,3 +157,18 @@ def test_a_gated_build_stores_a_log_in_less_room_than_default_parquet(spark, war
     assert result.outcomes["stg_product_events"].row_count == 50_000
     stored = parquet_bytes(tmp_path, "**/stg_product_events")
     assert 0 < stored < 0.7 * parquet_bytes(tmp_path, "given")
+
+
+def test_a_restaged_log_takes_less_room_than_compression_alone_leaves(spark, warehouse, tmp_path):
+    sources = with_events(spark, tmp_path / "given", 50_000)
+    sources.events.write.parquet(str(tmp_path / "compressed"), compression="zstd")
+    for _ in range(2):
+        build(warehouse, sources, as_of=AS_OF, select=["stg_product_events"], check=False)
+    staged = warehouse.read(STAGING, "stg_product_events").drop("log_month")
+    assert bag(staged) == bag(sources.events)
+    each = parquet_bytes(tmp_path, "**/stg_product_events") / 2
+    assert 0 < each < parquet_bytes(tmp_path, "compressed")
+    for file in tmp_path.glob("**/stg_product_events/**/*.parquet"):
+        column = pq.read_metadata(file).row_group(0).column
+        assert "DELTA_BYTE_ARRAY" in column(staged.columns.index("event_id")).encodings
+        assert "DELTA_BINARY_PACKED" in column(staged.columns.index("event_ts")).encodings
