@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.functions.text import padded_customer_id, trimmed_customer_id
+from segmentry.sources.tables import BROADCAST_KEYS
 from segmentry.sources.warehouse import PRIVACY, Warehouse
 
 
@@ -15,7 +16,7 @@ def possible_ids(given_id: Column, source: str) -> list[Column]:
 
 
 class Blocklist:
-    """A stored table of ids. Spark knows its size, and broadcasts it while that allows."""
+    """A stored table of ids. While it can be broadcast, the rows it screens are not shuffled."""
 
     def __init__(self, warehouse: Warehouse):
         self.table = warehouse.table(PRIVACY, "erased_customers")
@@ -33,9 +34,14 @@ class Blocklist:
     def mark(self, rows: DataFrame, ids: list[Column]) -> DataFrame:
         """``rows`` with ``is_erased``: whether one of ``ids`` is on the list."""
         rows = rows.withColumn("is_erased", F.lit(False))
-        for own_id in ids if self.table.exists() else ():
+        if not self.table.exists():
+            return rows
+        listed = self.table.read().toDF("listed")
+        if listed.count() <= BROADCAST_KEYS:
+            listed = F.broadcast(listed)
+        for own_id in ids:
             rows = (
-                rows.join(self.table.read().toDF("listed"), own_id == F.col("listed"), "left")
+                rows.join(listed, own_id == F.col("listed"), "left")
                 .withColumn("is_erased", F.expr("is_erased OR listed IS NOT NULL"))
                 .drop("listed")
             )

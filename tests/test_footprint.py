@@ -15,6 +15,7 @@ from segmentry.plans.build import build, build_with_gates, resume
 from segmentry.reporting_dates import AS_OF, HISTORY_DATES
 from segmentry.schemas import SOURCE_COLUMNS
 from segmentry.session import FOLDERS_PER_TASK, setting, unsorted_writes
+from segmentry.sources import blocklist
 from segmentry.sources.csv_files import read_csv, write_csv
 from segmentry.sources.extract import Extract, read_extract
 from segmentry.sources.warehouse import STAGING
@@ -172,3 +173,18 @@ def test_a_restaged_log_takes_less_room_than_compression_alone_leaves(spark, war
         column = pq.read_metadata(file).row_group(0).column
         assert "DELTA_BYTE_ARRAY" in column(staged.columns.index("event_id")).encodings
         assert "DELTA_BINARY_PACKED" in column(staged.columns.index("event_ts")).encodings
+
+
+@pytest.mark.parametrize("too_many", [False, True])
+def test_an_erasure_shuffles_a_log_only_for_too_many_ids(
+    spark, warehouse, tmp_path, monkeypatch, too_many
+):
+    if too_many:
+        monkeypatch.setattr(blocklist, "BROADCAST_KEYS", 9)
+    events = with_events(spark, tmp_path / "given", 1_000).events
+    warehouse.replace(STAGING, "stg_product_events", events)
+    has_left = F.col("customer_id") < "CUST_000010"
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plans = plans_run_by(spark, lambda: Erasure(warehouse).erase(events.where(has_left)))
+    assert any(re.search(r"\) Exchange\nInput .*event_id", plan) for plan in plans) == too_many
+    assert bag(warehouse.read(STAGING, "stg_product_events")) == bag(events.where(~has_left))
