@@ -34,6 +34,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def total_rows(frames: Iterable[DataFrame]) -> int:
+    """How many rows the frames have together, counted in one job."""
+    return union_all(rows.select() for rows in frames).count()
+
+
 def literal_rows(
     spark: SparkSession, rows: Iterable[Sequence], columns: Mapping[str, str]
 ) -> DataFrame:

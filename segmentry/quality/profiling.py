@@ -5,7 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmentry.operators.frames import literal_rows, union_all
+from segmentry.operators.frames import literal_rows, total_rows, union_all
+from segmentry.session import bounded_tasks, materialize
+
+# A task holds every distinct value of every column that it reads, at many times their stored size.
+BYTES_PER_TASK = 8 << 20
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -36,6 +40,8 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.expr("sum(copies * length(text)) AS total_chars"),
         )
     )
+    with bounded_tasks(measured.sparkSession, BYTES_PER_TASK, total_rows(tables.values())):
+        measured = materialize(measured)
     described = literal_rows(
         measured.sparkSession,
         [(number, *column) for number, column in enumerate(columns)],

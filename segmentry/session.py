@@ -1,10 +1,12 @@
 """Session set-up, shared scratch space, and running independent Spark jobs side by side."""
 
+import re
 import tempfile
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, ExitStack, contextmanager
+from math import ceil
 from pathlib import Path
 from typing import TypeVar
 
@@ -29,12 +31,20 @@ SETTINGS = {
 
 _COALESCE_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+_FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+
+# Under ``bounded_tasks``, a shuffle has a partition for every so many rows.
+ROWS_PER_PARTITION = 500_000
 
 # Enough for the dates of a month or the months of five years.
 FOLDERS_PER_TASK = 64
 
 _holds: dict[tuple[SparkSession, str], tuple[int, ExitStack]] = {}
-_holds_lock = threading.Lock()
+_holds_lock = threading.RLock()
 
 
 def build_session(
@@ -121,12 +131,36 @@ def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
     return _shared_setting(spark, _OPEN_WRITERS, str(writers))
 
 
+@contextmanager
+def bounded_tasks(spark: SparkSession, task_bytes: int, row_count: int = 0) -> Iterator[None]:
+    """Within the block, more input makes more tasks and not larger ones.
+
+    A task reads about ``task_bytes`` of files or of a shuffle at most, and shuffles have
+    enough partitions for ``row_count`` rows. Where the session, or a block running beside
+    this one, asks for smaller tasks, that holds.
+    """
+    with ExitStack() as held:
+        with _holds_lock:
+            wanted = {key: min(task_bytes, _to_bytes(spark.conf.get(key))) for key in _TASK_SIZES}
+            usual = spark.conf.get("spark.sql.shuffle.partitions")
+            partitions = int(spark.conf.get(_FIRST_PARTITIONS, usual))
+            wanted[_FIRST_PARTITIONS] = max(partitions, ceil(row_count / ROWS_PER_PARTITION))
+            for key, value in wanted.items():
+                held.enter_context(_shared_setting(spark, key, str(value)))
+        yield
+
+
+def _to_bytes(size: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 @contextmanager
 def _shared_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """A ``setting`` for blocks that run side by side: the first sets it, the last restores it."""
+    """A ``setting`` for blocks that run side by side: each sets it, the last restores it."""
     with _holds_lock:
         holders, undo = _holds.get((spark, key), (0, ExitStack()))
-        if not holders:
+        if not holders or spark.conf.get(key) != value:
             undo.enter_context(setting(spark, key, value))
         _holds[spark, key] = holders + 1, undo
     try:

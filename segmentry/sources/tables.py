@@ -38,6 +38,8 @@ _FILE_OPTIONS = {
     "compression": "zstd",
     # Stores ids and times, which are too varied for a dictionary, as steps from the row before.
     "parquet.writer.version": "v2",
+    # A row group is what a writer buffers per open file, and the least that a task can read.
+    "parquet.block.size": 8 << 20,
 }
 
 

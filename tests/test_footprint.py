@@ -1,20 +1,23 @@
 """What the jobs hold in one task, shuffle and write. All rows are made up for the tests."""
 
 import re
+import uuid
 from itertools import takewhile
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from segmentry import session
 from segmentry.analytics.jobs import segment_spells
 from segmentry.compliance.erasure import Erasure
 from segmentry.job_inputs import staged_extract
 from segmentry.plans import backfill, jobs
 from segmentry.plans.build import build, build_with_gates, resume
+from segmentry.quality.profiling import profile_columns
 from segmentry.reporting_dates import AS_OF, HISTORY_DATES
 from segmentry.schemas import SOURCE_COLUMNS
-from segmentry.session import FOLDERS_PER_TASK, setting, unsorted_writes
+from segmentry.session import FOLDERS_PER_TASK, bounded_tasks, setting, unsorted_writes
 from segmentry.sources import blocklist
 from segmentry.sources.csv_files import read_csv, write_csv
 from segmentry.sources.extract import Extract, read_extract
@@ -58,6 +61,23 @@ def with_events(spark, folder, count, files=1):
     return Extract.of(**{**others, "product_events": spark.read.parquet(str(folder))})
 
 
+def most_tasks(spark, work):
+    """The tasks of the widest stage of ``work`` when no core is idle. A file counts as 4 MB."""
+    tag, tracker = uuid.uuid4().hex, spark.sparkContext.statusTracker()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", tag)
+    try:
+        with (
+            setting(spark, "spark.sql.files.minPartitionNum", "1"),
+            setting(spark, "spark.sql.shuffle.partitions", "1"),
+        ):
+            plans_run_by(spark, work)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    own = map(tracker.getJobInfo, tracker.getJobIdsForGroup(tag))
+    stages = (tracker.getStageInfo(stage) for job in own for stage in job.stageIds)
+    return max(stage.numTasks for stage in stages if stage)
+
+
 def parquet_bytes(folder, table):
     return sum(file.stat().st_size for file in folder.glob(f"{table}/**/*.parquet"))
 
@@ -188,3 +208,36 @@ def test_an_erasure_shuffles_a_log_only_for_too_many_ids(
         plans = plans_run_by(spark, lambda: Erasure(warehouse).erase(events.where(has_left)))
     assert any(re.search(r"\) Exchange\nInput .*event_id", plan) for plan in plans) == too_many
     assert bag(warehouse.read(STAGING, "stg_product_events")) == bag(events.where(~has_left))
+
+
+def test_a_profile_divides_a_large_table_among_small_tasks(spark, tmp_path):
+    events, profile = with_events(spark, tmp_path / "given", 640, files=32).events, []
+    assert most_tasks(spark, lambda: profile.extend(profile_columns({"e": events}).collect())) == 16
+    distinct = {row.column_name: row.distinct_count for row in profile}
+    assert (distinct["event_id"], distinct["customer_id"]) == (640, 100)
+
+
+def test_a_large_stored_file_can_be_divided_among_tasks(spark, warehouse):
+    rows = spark.range(400_000, numPartitions=1).selectExpr("unhex(sha2(string(id), 512)) AS noise")
+    stored = warehouse.replace(STAGING, "noise", rows)
+    with bounded_tasks(spark, 8 << 20):
+        sizes = stored.groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in sizes) < 300_000
+
+
+def test_overlapping_bounds_keep_the_strictest_and_restore_the_session(spark):
+    split = "spark.sql.files.maxPartitionBytes"
+    partitions = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+    def held():
+        return spark.conf.get(split), spark.conf.get(partitions, None)
+
+    with setting(spark, split, "2k"):
+        loose = bounded_tasks(spark, 4096)
+        loose.__enter__()
+        assert held() == ("2048", "8")
+        with bounded_tasks(spark, 1024, 20 * session.ROWS_PER_PARTITION):
+            loose.__exit__(None, None, None)
+            with bounded_tasks(spark, 4096):
+                assert held() == ("1024", "20")
+        assert held() == ("2k", None)
