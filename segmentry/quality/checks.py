@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.functions.text import quoted, quoted_list
-from segmentry.operators.frames import union_all
+from segmentry.operators.frames import total_rows, union_all
 from segmentry.plans.marts import DATED_MART, LIVE_MART
 from segmentry.plans.models import staging_name
 from segmentry.schemas import (
@@ -25,12 +25,16 @@ from segmentry.schemas import (
     STATUSES,
     TIME_COLUMNS,
 )
+from segmentry.session import bounded_tasks, materialize
 
 UNIQUE = "unique"
 NOT_NULL = "not_null"
 RELATIONSHIPS = "relationships"
 ACCEPTED_VALUES = "accepted_values"
 
+# A task holds every key that it reads, at many times their stored size.
+BYTES_PER_TASK = 16 << 20
+
 Tables = Mapping[str, DataFrame]
 
 
@@ -128,6 +132,7 @@ def offending_values(tables: Tables, checks: Sequence[Check]) -> DataFrame:
 
     A parent table's keys join the count with no weight and clear their value,
     so relationships need no join and a frequent value is reduced before the shuffle.
+    The values are counted at once, in tasks of a bounded size, and read back from scratch space.
     """
     entries = defaultdict(list)
     for number, check in enumerate(checks):
@@ -142,13 +147,16 @@ def offending_values(tables: Tables, checks: Sequence[Check]) -> DataFrame:
         for name, rows in entries.items()
     )
     rows_allowed = ", ".join("1" if check.kind == UNIQUE else "0" for check in checks)
-    return (
+    offending = (
         suspects.where("matters")
         .groupBy("number", "value")
         .agg(F.expr("sum(weight) AS row_count"), F.expr("min(weight) = 0 AS has_parent"))
         .where(f"NOT has_parent AND row_count > array({rows_allowed})[number]")
         .drop("has_parent")
     )
+    row_count = total_rows(tables[name] for name in entries)
+    with bounded_tasks(offending.sparkSession, BYTES_PER_TASK, row_count):
+        return materialize(offending)
 
 
 def list_offending_values(tables: Tables, kind: str, value_name: str) -> DataFrame:

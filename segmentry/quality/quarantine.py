@@ -16,7 +16,7 @@ from segmentry.quality.checks import (
     checks_on,
     offending_values,
 )
-from segmentry.session import materialize, side_by_side
+from segmentry.session import side_by_side
 from segmentry.sources.extract import Extract
 from segmentry.sources.tables import Table
 from segmentry.sources.warehouse import QUALITY, Warehouse
@@ -40,7 +40,7 @@ def faulty_keys(staged: Extract) -> DataFrame:
     """
     tables = {staging_name(source): rows for source, rows in staged.items()}
     tables[_KEPT_CUSTOMERS] = unique_customers(staged.customers.select("customer_id"))
-    return materialize(offending_values(tables, _TABLE_WIDE_CHECKS))
+    return offending_values(tables, _TABLE_WIDE_CHECKS)
 
 
 def screen(rows: DataFrame, source: str, faulty: DataFrame) -> DataFrame:

@@ -14,7 +14,9 @@ from segmentry.compliance.erasure import Erasure
 from segmentry.job_inputs import staged_extract
 from segmentry.plans import backfill, jobs
 from segmentry.plans.build import build, build_with_gates, resume
+from segmentry.quality.checks import key
 from segmentry.quality.profiling import profile_columns
+from segmentry.quality.report import column_report
 from segmentry.reporting_dates import AS_OF, HISTORY_DATES
 from segmentry.schemas import SOURCE_COLUMNS
 from segmentry.session import FOLDERS_PER_TASK, bounded_tasks, setting, unsorted_writes
@@ -241,3 +243,19 @@ def test_overlapping_bounds_keep_the_strictest_and_restore_the_session(spark):
             with bounded_tasks(spark, 4096):
                 assert held() == ("1024", "20")
         assert held() == ("2k", None)
+
+
+def test_checks_count_keys_in_small_tasks_on_both_sides_of_the_shuffle(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(session, "ROWS_PER_PARTITION", 100)
+    events, report = with_events(spark, tmp_path / "given", 1_200, files=32).events, {}
+
+    def check():
+        checks = [*key("log", "event_id"), *key("log", "customer_id")]
+        for row in column_report({"log": events}, checks).where("failures > 0").collect():
+            report[row.check_name, row.column_name] = row.failures
+
+    assert most_tasks(spark, check) == 8
+    assert re.search(r"hashpartitioning\(\S+ value#\d+, 12\)", "".join(plans_run_by(spark, check)))
+    assert report == {("unique", "customer_id"): 100}
