@@ -1,6 +1,7 @@
 """The models of a build: five staging tables, two metrics tables, two marts, four views."""
 
 from collections.abc import Callable, Iterable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cache, partial
@@ -16,10 +17,15 @@ from segmentry.operators.staging import STAGERS, stage
 from segmentry.plans.marts import DATED_MART, LIVE_MART, Mart
 from segmentry.plans.rules import Rules
 from segmentry.schemas import LOG_MONTH, TIME_COLUMNS
+from segmentry.session import bounded_tasks
 from segmentry.sources.blocklist import Blocklist
 from segmentry.sources.extract import LOGS, Extract
 from segmentry.sources.warehouse import FEATURES, SHARED, STAGING, Warehouse
 
+# A task holds totals for each customer in its share of a log. A smaller share would hold fewer,
+# but reduce less before the shuffle.
+BYTES_PER_TASK = 64 << 20
+
 
 @dataclass(frozen=True)
 class Run:
@@ -75,9 +81,15 @@ def _staging_model(source: str) -> Model:
     return Model(staging_name(source), STAGING, "table", (), write)
 
 
+def _sized_for(customers: DataFrame) -> AbstractContextManager[None]:
+    return bounded_tasks(customers.sparkSession, BYTES_PER_TASK, customers.count())
+
+
 def _metrics_model(mart: Mart) -> Model:
     def write(run: Run) -> None:
-        mart.replace_metrics(run.warehouse, staging_tables(run.warehouse), run.anchor(mart))
+        staged = staging_tables(run.warehouse)
+        with _sized_for(staged.customers):
+            mart.replace_metrics(run.warehouse, staged, run.anchor(mart))
 
     needs = map(staging_name, ("customers", "product_events", "campaign_interactions"))
     return Model(mart.metrics_name, FEATURES, "table", tuple(needs), write)
@@ -87,7 +99,8 @@ def _mart_model(mart: Mart) -> Model:
     def write(run: Run) -> None:
         metrics = run.warehouse.read(FEATURES, mart.metrics_name)
         staged = staging_tables(run.warehouse)
-        mart.merge(run.warehouse, staged, run.anchor(mart), metrics, run.rules)
+        with _sized_for(staged.customers):
+            mart.merge(run.warehouse, staged, run.anchor(mart), metrics, run.rules)
 
     needs = map(staging_name, ("customers", "consent_registry", "consent_purpose_code"))
     return Model(mart.name, FEATURES, "incremental", (*needs, mart.metrics_name), write)

@@ -259,3 +259,13 @@ def test_checks_count_keys_in_small_tasks_on_both_sides_of_the_shuffle(
     assert most_tasks(spark, check) == 8
     assert re.search(r"hashpartitioning\(\S+ value#\d+, 12\)", "".join(plans_run_by(spark, check)))
     assert report == {("unique", "customer_id"): 100}
+
+
+def test_a_change_of_rules_has_a_partition_for_every_so_many_customers(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(session, "ROWS_PER_PARTITION", 5)
+    for source, rows in with_events(spark, tmp_path / "given", 200).items():
+        rows.write.parquet(str(tmp_path / f"{source}.parquet"))
+    plans = plans_run_by(spark, lambda: jobs.mart_rule_change(spark, str(tmp_path)))
+    assert set(re.findall(r"hashpartitioning\(customer_id#\d+, (\d+)\)", "".join(plans))) == {"20"}
