@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from segmentry.functions.text import quoted
 from segmentry.schemas import LOG_MONTH
-from segmentry.session import scratch_folder, side_by_side
+from segmentry.session import bounded_tasks, scratch_folder, side_by_side
 from segmentry.sources.folders import Folder
 from segmentry.sources.tables import Notes, Table, Version
 
@@ -24,6 +24,9 @@ MODELS = "models"
 STREAMS = "streams"
 PRIVACY = "privacy"
 
+# A task's share of a log, which it must sort if it meets more months than it may have files open.
+LOG_BYTES_PER_TASK = 16 << 20
+
 _OWN_VIEW = "The current version of a segmentry table"
 
 
@@ -75,8 +78,11 @@ class Warehouse:
         bases = {place: self.table(*place).current() for place in contents}
 
         def write(place: tuple[str, str]) -> str:
-            rows = contents[place]
-            return self.table(*place).write_part(rows, [c for c in rows.columns if c == LOG_MONTH])
+            table, rows = self.table(*place), contents[place]
+            if LOG_MONTH not in rows.columns:
+                return table.write_part(rows)
+            with bounded_tasks(self.spark, LOG_BYTES_PER_TASK):
+                return table.write_part(rows, [LOG_MONTH])
 
         parts = side_by_side(self.spark, write, contents)
         for (place, rows), part in zip(contents.items(), parts, strict=True):

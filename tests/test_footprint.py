@@ -269,3 +269,9 @@ def test_a_change_of_rules_has_a_partition_for_every_so_many_customers(
         rows.write.parquet(str(tmp_path / f"{source}.parquet"))
     plans = plans_run_by(spark, lambda: jobs.mart_rule_change(spark, str(tmp_path)))
     assert set(re.findall(r"hashpartitioning\(customer_id#\d+, (\d+)\)", "".join(plans))) == {"20"}
+
+
+@pytest.mark.parametrize("files", [16, 32])
+def test_more_events_are_staged_by_more_tasks_of_the_same_size(spark, tmp_path, files):
+    with_events(spark, tmp_path / "product_events.parquet", 10 * files, files)
+    assert most_tasks(spark, lambda: jobs.stage_events(spark, str(tmp_path))) == files // 4
